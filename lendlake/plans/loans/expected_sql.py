@@ -214,3 +214,181 @@ SELECT s.sublan_id, s.obs_month,
   o.last_nach_date
 FROM spine s LEFT JOIN outcome o USING (sublan_id, obs_month)
 """
+
+# Daily state by direct day-by-day recursion per loan (the literal bookkeeping rules).
+DAILY_STATE = LEDGER_SPINE + f"""
+, days AS (
+  SELECT sublan_id, CAST(d AS DATE) AS obs_date,
+         CAST(row_number() OVER (PARTITION BY sublan_id ORDER BY d) AS INTEGER) AS day_num
+  FROM (SELECT sublan_id, unnest(generate_series(CAST(first_date AS TIMESTAMP),
+                                                 CAST(greatest(first_date, horizon) AS TIMESTAMP),
+                                                 INTERVAL 1 DAY)) AS d FROM bounds)
+),
+mor AS (
+  SELECT s.sublan_id, s.obs_month,
+    CASE WHEN EXISTS (SELECT 1 FROM n WHERE n.sublan_id = s.sublan_id AND n.h = 'interest income'
+                        AND n.sg = 'moratorium' AND n.entry_date BETWEEN s.obs_start AND s.obs_end)
+           OR EXISTS (SELECT 1 FROM n WHERE n.sublan_id = s.sublan_id AND n.t = 'eom moratorium'
+                        AND n.sg = 'eom_moratorium' AND strftime(n.due_date, '%Y%m') = s.obs_month)
+         THEN 1 ELSE 0 END AS mm
+  FROM spine s
+),
+raw AS (
+  SELECT d.sublan_id, d.obs_date, d.day_num, coalesce(any_value(m.mm), 0) AS mm,
+    coalesce(sum(CASE WHEN a = 'loan account monthly instalment' AND e IN {INST_SETS} THEN debit - credit END), 0) AS inst0,
+    coalesce(sum(CASE WHEN a = 'loan account principal' AND e IN {INST_SETS} THEN credit - debit END), 0) AS p0,
+    coalesce(sum(CASE WHEN h = 'interest income' AND e IN {INST_SETS} THEN credit - debit END), 0) AS i0,
+    coalesce(sum(CASE
+      WHEN a = 'loan account processing fees' AND e IN ('processing fees','gst processing fees') THEN debit - credit
+      WHEN a = 'broken period interest' THEN credit - debit
+      WHEN h = 'insurance dealer' THEN credit - debit
+      WHEN a = 'loan account foreclosure fees' AND e IN ('foreclosure fees','gst foreclosure fees') THEN debit - credit
+      WHEN a = 'days interest' THEN credit - debit
+      WHEN a = 'loan account late payment fees' AND e IN ('late payment fees','gst late payment fees') THEN debit - credit
+      WHEN a = 'penalty interest' THEN credit - debit END), 0) AS charges,
+    coalesce(sum(CASE WHEN a = 'penalty waiver' AND e = 'receipt' THEN debit - credit END), 0) AS waiver,
+    coalesce(sum(CASE WHEN a IN ('loan account dues','loan account instalment dues','loan account future dues',
+                                 'loan account monthly instalment','loan account prepayment')
+                      THEN debit - credit END), 0) AS dues,
+    coalesce(sum(CASE WHEN a = 'loan account principal' THEN debit - credit END), 0) AS princ,
+    max(CASE WHEN t = 'eom moratorium' THEN 1 ELSE 0 END) AS eom
+  FROM days d
+  LEFT JOIN n ON n.sublan_id = d.sublan_id AND n.entry_date = d.obs_date
+  LEFT JOIN mor m ON m.sublan_id = d.sublan_id AND m.obs_month = strftime(d.obs_date, '%Y%m')
+  GROUP BY d.sublan_id, d.obs_date, d.day_num
+),
+post AS (
+  SELECT sublan_id, obs_date, day_num, mm, coalesce(eom, 0) AS eom,
+    CAST(CASE WHEN mm = 1 AND inst0 > 0 THEN 0 ELSE inst0 END AS DECIMAL(38,2)) AS inst,
+    CAST(CASE WHEN inst0 <> 0 AND NOT (mm = 1 AND inst0 > 0) THEN p0 ELSE 0 END AS DECIMAL(38,2)) AS principal,
+    CAST(CASE WHEN inst0 <> 0 AND NOT (mm = 1 AND inst0 > 0) THEN i0 ELSE 0 END AS DECIMAL(38,2)) AS interest,
+    CAST(CASE WHEN mm = 1 AND inst0 > 0 THEN inst0 ELSE 0 END AS DECIMAL(38,2)) AS deferred,
+    CAST(charges AS DECIMAL(38,2)) AS charges, CAST(waiver AS DECIMAL(38,2)) AS waiver,
+    CAST(sum(dues) OVER w AS DECIMAL(38,2)) AS d,
+    CAST(sum(princ) OVER w AS DECIMAL(38,2)) AS closing_principal,
+    max(CASE WHEN (CASE WHEN inst0 <> 0 AND NOT (mm = 1 AND inst0 > 0) THEN p0 ELSE 0 END) > 0
+               OR (CASE WHEN inst0 <> 0 AND NOT (mm = 1 AND inst0 > 0) THEN i0 ELSE 0 END) > 0
+             THEN 1 ELSE 0 END) OVER w AS comp
+  FROM raw WINDOW w AS (PARTITION BY sublan_id ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+wf AS (
+  WITH RECURSIVE r(sublan_id, day_num, p, e, i) AS (
+    SELECT sublan_id, day_num, p, e,
+           CAST(CASE WHEN comp = 1 AND least(inst, d - p - e) > 0 THEN least(inst, d - p - e) ELSE 0 END
+                AS DECIMAL(38,2))
+    FROM (SELECT *, CAST(CASE WHEN eom = 1 THEN 0 ELSE least(deferred, d - p) END AS DECIMAL(38,2)) AS e
+          FROM (SELECT *, CAST(least(charges - waiver, d) AS DECIMAL(38,2)) AS p FROM post WHERE day_num = 1))
+    UNION ALL
+    SELECT sublan_id, day_num, p, e,
+           CAST(CASE WHEN comp = 1 AND least(pi + inst, d - p - e) > 0 THEN least(pi + inst, d - p - e) ELSE 0 END
+                AS DECIMAL(38,2))
+    FROM (SELECT *, CAST(CASE WHEN eom = 1 THEN 0 ELSE least(pe + deferred, d - p) END AS DECIMAL(38,2)) AS e
+          FROM (SELECT b.*, r.i AS pi, r.e AS pe, CAST(least(r.p + b.charges - b.waiver, b.d) AS DECIMAL(38,2)) AS p
+                FROM r JOIN post b ON b.sublan_id = r.sublan_id AND b.day_num = r.day_num + 1))
+  )
+  SELECT post.*, r.p, r.e, r.i FROM post JOIN r USING (sublan_id, day_num)
+),
+comps AS (
+  SELECT sublan_id, obs_date AS cday, 0 AS ord, principal AS amt, 'principal' AS typ FROM wf WHERE principal > 0
+  UNION ALL
+  SELECT sublan_id, obs_date, 1, interest, 'interest' FROM wf WHERE interest > 0
+),
+cover AS (
+  SELECT w.sublan_id, w.obs_date, c.cday, c.ord, c.amt, c.typ, w.i,
+         sum(c.amt) OVER (PARTITION BY w.sublan_id, w.obs_date ORDER BY c.cday DESC, c.ord DESC
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS suffix,
+         row_number() OVER (PARTITION BY w.sublan_id, w.obs_date ORDER BY c.cday DESC, c.ord DESC) AS rn_newest
+  FROM wf w JOIN comps c ON c.sublan_id = w.sublan_id AND c.cday <= w.obs_date
+  WHERE w.i > 0
+),
+aged AS (
+  SELECT sublan_id, obs_date,
+    sum(CASE WHEN typ = 'principal' THEN
+          CASE WHEN suffix <= i THEN amt WHEN suffix - amt < i THEN i - (suffix - amt) ELSE 0 END END)
+      + coalesce(max(CASE WHEN rn_newest = 1 AND typ = 'principal' THEN greatest(i - tot, 0) END), 0) AS cp,
+    sum(CASE WHEN typ = 'interest' THEN
+          CASE WHEN suffix <= i THEN amt WHEN suffix - amt < i THEN i - (suffix - amt) ELSE 0 END END)
+      + coalesce(max(CASE WHEN rn_newest = 1 AND typ = 'interest' THEN greatest(i - tot, 0) END), 0) AS ci,
+    CASE WHEN max(i) > max(tot) THEN max(CASE WHEN rn_newest = 1 THEN cday END)
+         ELSE min(CASE WHEN suffix - amt < i THEN cday END) END AS dpd_start
+  FROM (SELECT *, max(suffix) OVER (PARTITION BY sublan_id, obs_date) AS tot FROM cover)
+  GROUP BY sublan_id, obs_date
+),
+daily AS (
+  SELECT w.*, CAST(coalesce(a.cp, 0) AS DECIMAL(38,2)) AS cip, CAST(coalesce(a.ci, 0) AS DECIMAL(38,2)) AS cii,
+    a.dpd_start,
+    CAST(coalesce((SELECT count(*) FROM wf x WHERE x.sublan_id = w.sublan_id AND x.obs_date > a.dpd_start
+                     AND x.obs_date <= w.obs_date AND x.mm = 0), 0) AS INTEGER) AS dpd_days
+  FROM wf w LEFT JOIN aged a USING (sublan_id, obs_date)
+)
+"""
+
+LOAN_DAILY_POSTINGS_SQL = DAILY_STATE + """
+SELECT sublan_id, obs_date, CAST(inst AS DECIMAL(22,2)) AS inst, CAST(principal AS DECIMAL(22,2)) AS principal,
+  CAST(interest AS DECIMAL(22,2)) AS interest, CAST(deferred AS DECIMAL(22,2)) AS deferred,
+  CAST(charges AS DECIMAL(28,2)) AS charges, CAST(waiver AS DECIMAL(22,2)) AS waiver
+FROM post
+"""
+
+LOAN_DAILY_BALANCES_SQL = DAILY_STATE + """
+SELECT sublan_id, obs_date, CAST(d AS DECIMAL(22,2)) AS closing_dues_account,
+  CAST(closing_principal AS DECIMAL(22,2)) AS closing_principal FROM post
+"""
+
+LOAN_DUES_WATERFALL_SQL = DAILY_STATE + """
+SELECT sublan_id, obs_date, CAST(d AS DECIMAL(22,2)) AS closing_dues_account, p AS closing_penalty_dues,
+  e AS closing_eom_adjustment, i AS closing_instalment, CAST(d - p - e - i AS DECIMAL(38,2)) AS closing_primary_dues,
+  CAST(d AS DECIMAL(22,2)) AS closing_all_dues
+FROM wf
+"""
+
+LOAN_FIFO_AGEING_SQL = DAILY_STATE + """
+SELECT sublan_id, obs_date, cip AS closing_instalment_principal, cii AS closing_instalment_interest,
+  dpd_start, dpd_days FROM daily
+"""
+
+LOAN_MONTH_ROLLUP_SQL = DAILY_STATE + """
+, dd AS (
+  SELECT *, strftime(obs_date, '%Y%m') AS obs_month,
+    coalesce(lag(d) OVER w, 0) AS o_all, coalesce(lag(p) OVER w, 0) AS o_pen,
+    coalesce(lag(d - p - e - i) OVER w, 0) AS o_pri, coalesce(lag(i) OVER w, 0) AS o_inst,
+    coalesce(lag(d) OVER w, 0) + inst + charges
+      + 2 * CASE WHEN eom = 1 THEN -coalesce(lag(e) OVER w, 0) ELSE deferred END - d AS ko
+  FROM daily WINDOW w AS (PARTITION BY sublan_id ORDER BY obs_date)
+)
+SELECT sublan_id, obs_month,
+  CAST(arg_min(o_all, obs_date) AS DECIMAL(38,2)) AS opening_all_dues,
+  CAST(arg_min(o_pen, obs_date) AS DECIMAL(38,2)) AS opening_penalty_dues,
+  CAST(arg_min(o_pri, obs_date) AS DECIMAL(38,2)) AS opening_primary_dues,
+  CAST(arg_min(o_inst, obs_date) AS DECIMAL(38,2)) AS opening_instalment,
+  CAST(arg_max(d, obs_date) AS DECIMAL(38,2)) AS closing_all_dues,
+  CAST(arg_max(p, obs_date) AS DECIMAL(38,2)) AS closing_penalty_dues,
+  CAST(arg_max(d - p - e - i, obs_date) AS DECIMAL(38,2)) AS closing_primary_dues,
+  CAST(arg_max(i, obs_date) AS DECIMAL(38,2)) AS closing_instalment,
+  CAST(arg_max(cip, obs_date) AS DECIMAL(38,2)) AS closing_instalment_principal,
+  CAST(arg_max(cii, obs_date) AS DECIMAL(38,2)) AS closing_instalment_interest,
+  CAST(arg_max(dpd_days, obs_date) AS INTEGER) AS eom_dpd_days,
+  CAST(sum(ko) AS DECIMAL(38,2)) AS knocked_off
+FROM dd GROUP BY sublan_id, obs_month
+"""
+
+LOAN_GRACE_DPD_SQL = DAILY_STATE + """
+, m AS (
+  SELECT s.sublan_id, s.obs_month, x.dpd_days AS m_dpd, x.closing_principal AS m_cp, x.i AS m_i,
+    x.cip AS m_cip, x.cii AS m_cii, g.dpd_days AS g_dpd, g.closing_principal AS g_cp, g.i AS g_i,
+    g.cip AS g_cip, g.cii AS g_cii, g.obs_date IS NOT NULL AS has_g
+  FROM spine s
+  JOIN daily x ON x.sublan_id = s.sublan_id AND x.obs_date = s.obs_end
+  LEFT JOIN daily g ON g.sublan_id = s.sublan_id
+    AND g.obs_date = CAST(date_trunc('month', s.obs_start) + INTERVAL 1 MONTH + INTERVAL 1 DAY AS DATE)
+)
+SELECT sublan_id, obs_month, m_dpd AS eom_dpd_days,
+  CAST(CASE WHEN has_g THEN least(m_dpd, g_dpd) ELSE m_dpd END AS INTEGER) AS dpd_days,
+  CAST(m_cp AS DECIMAL(22,2)) AS eom_closing_principal,
+  CAST(CASE WHEN has_g THEN least(m_cp, g_cp) ELSE m_cp END AS DECIMAL(22,2)) AS closing_principal,
+  m_cip AS eom_closing_instalment_principal,
+  CASE WHEN has_g AND g_i < m_i THEN g_i ELSE m_i END AS closing_instalment,
+  CASE WHEN has_g AND g_i < m_i THEN g_cip ELSE m_cip END AS closing_instalment_principal,
+  CASE WHEN has_g AND g_i < m_i THEN g_cii ELSE m_cii END AS closing_instalment_interest
+FROM m
+"""

@@ -199,6 +199,8 @@ def ledger_days(clean: DataFrame) -> DataFrame:
         .alias("status_leg"),
         F.max(F.when(_a("current meta"), F.struct(F.col("id"), F.col("current_meta").alias("v"))))
         .alias("terms_leg"),
+        F.collect_set(F.when(_t("eom moratorium") & (norm("subgroup") == "eom_moratorium"),
+                             F.trunc("due_date", "month"))).alias("eom_due_months"),
     ]
     return legs.groupBy("sublan_id", "entry_date").agg(*aggs)
 
