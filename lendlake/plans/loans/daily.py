@@ -391,7 +391,10 @@ def bucket_index(dpd: Column) -> Column:
 
 
 def bucket_name(idx: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n, _, _ in DPD_BUCKETS]), idx + 1)
+    expr = F.lit(None).cast("string")
+    for i, (name, _, _) in enumerate(DPD_BUCKETS):
+        expr = F.when(idx == i, F.lit(name)).otherwise(expr)
+    return expr
 
 
 def dpd_buckets(grace: DataFrame) -> DataFrame:

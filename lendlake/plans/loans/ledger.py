@@ -142,6 +142,7 @@ def leg_measures() -> dict[str, tuple[Column, Column]]:
                            "loan account future dues"), d_minus_c),
         "instalment_dues": (_a("loan account instalment dues"), d_minus_c),
         "account_dues": (_a("loan account dues"), d_minus_c),
+        "statement_excess": (_a("loan account excess"), c_minus_d),
     }
 
 
@@ -155,7 +156,8 @@ MEASURE_NAMES = ("inst", "inst_interest", "inst_principal", "bank_receipts", "lo
                  "fees_income_foreclosure", "fees_income_insurance", "loan_amount",
                  "pending_disbursal", "loan_line_available", "excess_amount", "late_payment_fees",
                  "penalty_interest", "bpi", "insurance_fees", "foreclosure_fees", "other_interest",
-                 "waiver", "principal", "dues", "dues_legacy", "instalment_dues", "account_dues")
+                 "waiver", "principal", "dues", "dues_legacy", "instalment_dues", "account_dues",
+                 "statement_excess")
 
 
 def bounce_leg() -> Column:
