@@ -33,11 +33,15 @@ def with_bounds(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
     aggregations that follow reuse that partitioning.
     """
     w = Window.partitionBy("sublan_id")
-    return days.withColumns({
+    cols = {
         "first_date": F.min("entry_date").over(w),
         "horizon": F.coalesce(F.max(F.when(F.col("closed_leg") == 1, F.col("entry_date"))).over(w),
                               F.lit(as_of)),
-    })
+    }
+    if "eom_due_months" in days.columns:
+        # Months (first days) named as due months by end-of-month moratorium legs of the loan.
+        cols["eom_months"] = F.array_distinct(F.flatten(F.collect_list("eom_due_months").over(w)))
+    return days.withColumns(cols)
 
 
 def month_spine(bounds: DataFrame) -> DataFrame:

@@ -25,20 +25,18 @@ The per-loan windows hold one row per day of the loan's life, bounded by the cal
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
+from lendlake.functions.money import from_cents
 from lendlake.plans.loans.calendar import with_bounds
 from lendlake.plans.loans.ledger import CHARGE_MEASURES, clean_ledger, ledger_days
 from lendlake.sources.tables import read_table
 
 D22 = T.DecimalType(22, 2)
-D28 = T.DecimalType(28, 2)
 D38 = T.DecimalType(38, 2)
 
 DAY_MEASURES = ("inst", "inst_interest", "inst_principal", "waiver", "dues", "dues_legacy",
@@ -54,54 +52,41 @@ def _run(*extra: str):
 
 
 def _d38(c: Column) -> Column:
-    return c.cast(D38)
+    """Internal money columns are long cents."""
+    return c.cast("long")
 
 
-def _zero(t=D22) -> Column:
-    return F.lit(0).cast(t)
+def _zero(t=None) -> Column:
+    return F.lit(0).cast("long")
 
 
 def dense_days(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Every day of every loan's life with that day's ledger sums and moratorium markers.
 
-    The day spine, the per-day sums and the moratorium due months are stacked and shuffled
-    once by loan, then summed per day; the spine marker keeps only days of the spine.
+    Posting days are shuffled once by loan. Each posting day then expands into itself plus the
+    quiet days up to the next posting day (or the loan's last day), so the dense spine is
+    generated in place without a join or a second shuffle.
     """
     b = with_bounds(days, as_of).withColumn("last_day", F.greatest("first_date", "horizon"))
-    spine = (
-        b.groupBy("sublan_id").agg(F.min("first_date").alias("first_date"),
-                                   F.min("last_day").alias("last_day"))
-        .select("sublan_id", F.explode(F.sequence("first_date", "last_day")).alias("obs_date"),
-                F.lit(1).alias("is_spine"))
-    )
-    sums = b.filter(F.col("entry_date") <= F.col("last_day")).select(
-        "sublan_id", F.col("entry_date").alias("obs_date"),
-        *[F.col(m) for m in DAY_MEASURES],
-        F.col("eom_day"),
-        F.when(F.col("entry_date") <= F.col("horizon"), F.col("moratorium_interest")).alias("mor_interest"),
-    )
-    eom_due = (
-        b.select("sublan_id", "first_date", "last_day", F.explode("eom_due_months").alias("m"))
-        .filter((F.col("m") >= F.trunc("first_date", "month")) & (F.col("m") <= F.col("last_day")))
-        .select("sublan_id", F.greatest("m", "first_date").alias("obs_date"), F.lit(1).alias("eom_due"))
-    )
-    stacked = (
-        spine.unionByName(sums, allowMissingColumns=True)
-        .unionByName(eom_due, allowMissingColumns=True)
-        .repartition("sublan_id")
+    b = b.filter(F.col("entry_date") <= F.col("last_day"))
+    nxt = F.lead("entry_date", 1).over(Window.partitionBy("sublan_id").orderBy("entry_date"))
+    b = b.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), F.col("last_day")))
+    b = b.withColumn("mor_interest", F.when(F.col("entry_date") <= F.col("horizon"),
+                                            F.col("moratorium_interest")).otherwise(F.lit(0)))
+    gen = b.select("*", F.posexplode(F.sequence("entry_date", "_until")).alias("_pos", "obs_date"))
+    posting = F.col("_pos") == 0
+    gen = gen.select(
+        "sublan_id", "obs_date",
+        *[F.when(posting, F.col(m)).otherwise(_zero()).alias(m) for m in DAY_MEASURES],
+        F.when(posting, F.col("eom_day")).otherwise(F.lit(0)).alias("eom_day"),
+        F.when(posting, F.col("mor_interest")).otherwise(F.lit(0)).alias("mor_interest"),
+        F.array_contains("eom_months", F.trunc("obs_date", "month")).cast("int").alias("eom_due"),
     )
-    per_day = stacked.groupBy("sublan_id", "obs_date").agg(
-        F.max("is_spine").alias("is_spine"),
-        *[F.coalesce(F.sum(m), _zero()).cast(D22).alias(m) for m in DAY_MEASURES],
-        F.coalesce(F.max("eom_day"), F.lit(0)).alias("eom_day"),
-        F.coalesce(F.max("mor_interest"), F.lit(0)).alias("mor_interest"),
-        F.coalesce(F.max("eom_due"), F.lit(0)).alias("eom_due"),
-    ).filter(F.col("is_spine") == 1).drop("is_spine")
     month_w = Window.partitionBy("sublan_id", "obs_month")
     return (
-        per_day.withColumn("obs_month", F.date_format("obs_date", "yyyyMM"))
+        gen.withColumn("obs_month", F.date_format("obs_date", "yyyyMM"))
         .withColumn("moratorium_month",
-                    F.max(F.greatest("mor_interest", "eom_due")).over(month_w).cast("int"))
+                    F.greatest(F.max("mor_interest").over(month_w), F.col("eom_due")).cast("int"))
         .withColumn("day_num", F.row_number().over(_w()).cast("int"))
     )
 
@@ -116,7 +101,7 @@ def postings(d: DataFrame) -> DataFrame:
         "p_interest": F.when(billed & ~deferring, F.col("inst_interest")).otherwise(_zero()),
         "p_deferred": F.when(deferring, F.col("inst")).otherwise(_zero()),
         "p_inst": F.when(deferring, _zero()).otherwise(F.col("inst")),
-        "p_charges": charges.cast(D28),
+        "p_charges": charges,
         "p_waiver": F.col("waiver"),
     })
 
@@ -124,8 +109,8 @@ def postings(d: DataFrame) -> DataFrame:
 def balances(d: DataFrame, dues_measure: str = "dues") -> DataFrame:
     """Step 2: closing dues and closing principal as running sums."""
     return d.withColumns({
-        "closing_dues_account": F.sum(dues_measure).over(_run()).cast(D22),
-        "closing_principal": F.sum("principal").over(_run()).cast(D22),
+        "closing_dues_account": F.sum(dues_measure).over(_run()),
+        "closing_principal": F.sum("principal").over(_run()),
     })
 
 
@@ -149,22 +134,28 @@ def waterfall(d: DataFrame, use_waiver: bool = True) -> DataFrame:
     d = d.withColumn("_x", _d38(F.col("_si") + F.least(F.lit(0), F.min(F.col("_cap") - F.col("_si")).over(_run("_comp")))))
     d = d.withColumn("closing_instalment",
                      _d38(F.when((F.col("_comp") == 1) & (F.col("_x") > 0), F.col("_x")).otherwise(_zero())))
-    return d.withColumn("_fold", F.max(F.when((F.col("_comp") == 1) & (F.col("_x") < 0), 1).otherwise(0))
-                        .over(Window.partitionBy("sublan_id")))
+    d = d.withColumn("_fold", F.max(F.when((F.col("_comp") == 1) & (F.col("_x") < 0), 1).otherwise(0))
+                     .over(Window.partitionBy("sublan_id")))
+    return d.withColumn("closing_instalment", F.when(F.col("_fold") == 1, exact_instalment())
+                        .otherwise(F.col("closing_instalment")))
+
 
+def exact_instalment() -> Column:
+    """The instalment bucket by direct iteration over the loan's days so far.
 
-def _exact_instalment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The instalment bucket by direct iteration over one loan's days (exact decimals)."""
-    pdf = pdf.sort_values("obs_date")
-    prev = Decimal(0)
-    out = []
-    for inst, cap, comp in zip(pdf["p_inst"], pdf["_cap"], pdf["_comp"]):
-        a = min(prev + Decimal(inst), Decimal(cap))
-        prev = a if (a > 0 and comp == 1) else Decimal(0)
-        out.append(prev)
-    pdf = pdf.copy()
-    pdf["closing_instalment"] = out
-    return pdf
+    Used only for loans where the closed form's floor would bind. The running
+    ``collect_list`` and fold cost grows with the square of the loan's day count, which the
+    calendar bounds; other loans collect nothing.
+    """
+    step = F.struct(F.col("p_inst").alias("inst"), F.col("_cap").alias("cap"),
+                    F.col("_comp").alias("comp"))
+    prefix = F.collect_list(F.when(F.col("_fold") == 1, step)).over(_run())
+
+    def merge(acc, x):
+        a = F.least(acc + x["inst"], x["cap"])
+        return F.when((a > 0) & (x["comp"] == 1), a).otherwise(_zero())
+
+    return F.aggregate(prefix, _zero(), merge)
 
 
 def fifo(d: DataFrame) -> DataFrame:
@@ -185,28 +176,26 @@ def fifo(d: DataFrame) -> DataFrame:
         "_newest_interest": F.last(F.when(is_comp_day, F.col("_pi") > 0), ignorenulls=True).over(_run()),
     })
 
-    # Exact fold for loans where the closed form's floor would bind.
-    normal = d.filter(F.col("_fold") == 0)
-    folded = d.filter(F.col("_fold") == 1).groupBy("sublan_id").applyInPandas(_exact_instalment, d.schema)
-    days = normal.unionByName(folded)
-
+    # Components (principal before interest of each day) and days are merged in one sort by
+    # value per loan: each day finds the component whose cumulative span holds T - I.
     t_before = F.col("_t") - F.col("_pp") - F.col("_pi")
-    comp_cols = ["sublan_id", "_key", "_kind", "_c"]
-    comps_p = d.filter(F.col("_pp") > 0).select(
-        "sublan_id", _d38(t_before).alias("_key"), F.lit(0).alias("_kind"),
-        F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(False).alias("is_interest"),
-                 _d38(t_before).alias("start"), _d38(F.col("_tp") - F.col("_pp")).alias("pp"),
-                 _d38(F.col("_ti") - F.col("_pi")).alias("ip")).alias("_c"))
-    comps_i = d.filter(F.col("_pi") > 0).select(
-        "sublan_id", _d38(t_before + F.col("_pp")).alias("_key"), F.lit(0).alias("_kind"),
-        F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(True).alias("is_interest"),
-                 _d38(t_before + F.col("_pp")).alias("start"), _d38(F.col("_tp")).alias("pp"),
-                 _d38(F.col("_ti") - F.col("_pi")).alias("ip")).alias("_c"))
+    comp_p = F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(False).alias("is_interest"),
+                      _d38(t_before).alias("start"), _d38(F.col("_tp") - F.col("_pp")).alias("pp"),
+                      _d38(F.col("_ti") - F.col("_pi")).alias("ip"))
+    comp_i = F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(True).alias("is_interest"),
+                      _d38(t_before + F.col("_pp")).alias("start"), _d38(F.col("_tp")).alias("pp"),
+                      _d38(F.col("_ti") - F.col("_pi")).alias("ip"))
     inst = F.col("closing_instalment")
     lookup = F.when((inst > 0) & (inst <= F.col("_t")), _d38(F.col("_t") - inst))
-    day_rows = days.withColumns({"_key": lookup, "_kind": F.lit(1)})
-    merged = day_rows.unionByName(comps_p.select(*comp_cols), allowMissingColumns=True) \
-        .unionByName(comps_i.select(*comp_cols), allowMissingColumns=True)
+    rows = F.filter(F.array(
+        F.struct(F.lit(1).alias("kind"), lookup.alias("key"), F.when(F.lit(False), comp_p).alias("c")),
+        F.struct(F.lit(0).alias("kind"), _d38(t_before).alias("key"),
+                 F.when(F.col("_pp") > 0, comp_p).alias("c")),
+        F.struct(F.lit(0).alias("kind"), _d38(t_before + F.col("_pp")).alias("key"),
+                 F.when(F.col("_pi") > 0, comp_i).alias("c")),
+    ), lambda r: (r["kind"] == 1) | r["c"].isNotNull())
+    merged = d.select("*", F.explode(rows).alias("_r")).select(
+        "*", F.col("_r.kind").alias("_kind"), F.col("_r.key").alias("_key"), F.col("_r.c").alias("_c")).drop("_r")
     order = Window.partitionBy("sublan_id").orderBy(F.col("_key").asc_nulls_first(), "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = merged.withColumn("_k", F.last("_c", ignorenulls=True).over(order)).filter(F.col("_kind") == 1)
@@ -283,24 +272,28 @@ def daily_from_table(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_
 def daily_postings(d: DataFrame) -> DataFrame:
     return d.select(
         "sublan_id", "obs_date",
-        F.col("p_inst").cast(D22).alias("inst"), F.col("p_principal").cast(D22).alias("principal"),
-        F.col("p_interest").cast(D22).alias("interest"), F.col("p_deferred").cast(D22).alias("deferred"),
-        F.col("p_charges").cast(D28).alias("charges"), F.col("p_waiver").cast(D22).alias("waiver"))
+        from_cents("p_inst", 22).alias("inst"), from_cents("p_principal", 22).alias("principal"),
+        from_cents("p_interest", 22).alias("interest"), from_cents("p_deferred", 22).alias("deferred"),
+        from_cents("p_charges", 28).alias("charges"), from_cents("p_waiver", 22).alias("waiver"))
 
 
 def daily_balances(d: DataFrame) -> DataFrame:
-    return d.select("sublan_id", "obs_date", "closing_dues_account", "closing_principal")
+    return d.select("sublan_id", "obs_date", from_cents("closing_dues_account", 22).alias("closing_dues_account"),
+                    from_cents("closing_principal", 22).alias("closing_principal"))
 
 
 def dues_waterfall(d: DataFrame) -> DataFrame:
-    return d.select("sublan_id", "obs_date", "closing_dues_account", "closing_penalty_dues",
-                    "closing_eom_adjustment", "closing_instalment", "closing_primary_dues",
-                    F.col("closing_all_dues").cast(D22).alias("closing_all_dues"))
+    return d.select("sublan_id", "obs_date", from_cents("closing_dues_account", 22).alias("closing_dues_account"),
+                    *[from_cents(c, 38).alias(c) for c in (
+                        "closing_penalty_dues", "closing_eom_adjustment", "closing_instalment",
+                        "closing_primary_dues")],
+                    from_cents("closing_all_dues", 22).alias("closing_all_dues"))
 
 
 def fifo_ageing(d: DataFrame) -> DataFrame:
-    return d.select("sublan_id", "obs_date", "closing_instalment_principal", "closing_instalment_interest",
-                    "dpd_start", "dpd_days")
+    return d.select("sublan_id", "obs_date", from_cents("closing_instalment_principal", 38).alias(
+        "closing_instalment_principal"), from_cents("closing_instalment_interest", 38).alias(
+        "closing_instalment_interest"), "dpd_start", "dpd_days")
 
 
 DAILY_OBSERVATION_COLUMNS = (
@@ -315,13 +308,23 @@ DAILY_OBSERVATION_COLUMNS = (
 
 
 def daily_observations(d: DataFrame) -> DataFrame:
-    return d.withColumns({
-        "inst": F.col("p_inst").cast(D22), "principal": F.col("p_principal").cast(D22),
-        "interest": F.col("p_interest").cast(D22), "deferred": F.col("p_deferred").cast(D22),
-        "charges": F.col("p_charges"), "waiver": F.col("p_waiver"),
-        "closing_all_dues": F.col("closing_all_dues").cast(D22),
-        "eom_moratorium": F.col("eom_day").cast("int"),
-    }).select(*DAILY_OBSERVATION_COLUMNS)
+    money = {
+        "inst": ("p_inst", 22), "principal": ("p_principal", 22), "interest": ("p_interest", 22),
+        "deferred": ("p_deferred", 22), "charges": ("p_charges", 28), "waiver": ("p_waiver", 22),
+        "closing_dues_account": ("closing_dues_account", 22), "closing_principal": ("closing_principal", 22),
+        "closing_all_dues": ("closing_all_dues", 22),
+    }
+    cols = []
+    for c in DAILY_OBSERVATION_COLUMNS:
+        if c in money:
+            cols.append(from_cents(*money[c]).alias(c))
+        elif c.startswith(("opening_", "closing_")) or c == "knocked_off":
+            cols.append(from_cents(c, 38).alias(c))
+        elif c == "eom_moratorium":
+            cols.append(F.col("eom_day").cast("int").alias(c))
+        else:
+            cols.append(F.col(c))
+    return d.select(*cols)
 
 
 def month_rollup_state(d: DataFrame) -> DataFrame:
@@ -335,7 +338,7 @@ def month_rollup_state(d: DataFrame) -> DataFrame:
         "g_dpd_days", "g_closing_principal", "g_closing_instalment", "g_closing_instalment_principal",
         "g_closing_instalment_interest"), F.col("obs_date"))
     m = d.groupBy("sublan_id", "obs_month").agg(
-        first.alias("f"), last.alias("l"), F.sum("knocked_off").cast(D38).alias("knocked_off"))
+        first.alias("f"), last.alias("l"), F.sum("knocked_off").alias("knocked_off"))
     m = m.select("sublan_id", "obs_month", "f.*", "l.*", "knocked_off")
     has_g = F.col("g_dpd_days").isNotNull()
     g_better = has_g & (F.col("g_closing_instalment") < F.col("closing_instalment"))
@@ -355,24 +358,24 @@ def month_rollup_state(d: DataFrame) -> DataFrame:
 
 
 def month_rollup(m: DataFrame) -> DataFrame:
-    return m.select(
-        "sublan_id", "obs_month", "opening_all_dues", "opening_penalty_dues", "opening_primary_dues",
-        "opening_instalment", F.col("closing_all_dues").cast(D38).alias("closing_all_dues"),
-        "closing_penalty_dues", "closing_primary_dues", "closing_instalment",
-        "closing_instalment_principal", "closing_instalment_interest",
-        F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"), "knocked_off")
+    money = ("opening_all_dues", "opening_penalty_dues", "opening_primary_dues", "opening_instalment",
+             "closing_all_dues", "closing_penalty_dues", "closing_primary_dues", "closing_instalment",
+             "closing_instalment_principal", "closing_instalment_interest")
+    return m.select("sublan_id", "obs_month", *[from_cents(c, 38).alias(c) for c in money],
+                    F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
+                    from_cents("knocked_off", 38).alias("knocked_off"))
 
 
 def grace_dpd(m: DataFrame) -> DataFrame:
     return m.select(
         "sublan_id", "obs_month", F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
         F.col("grace_dpd_days").cast("int").alias("dpd_days"),
-        F.col("eom_closing_principal").cast(D22).alias("eom_closing_principal"),
-        F.col("grace_closing_principal").cast(D22).alias("closing_principal"),
-        F.col("eom_closing_instalment_principal").cast(D38).alias("eom_closing_instalment_principal"),
-        F.col("grace_closing_instalment").cast(D38).alias("closing_instalment"),
-        F.col("grace_closing_instalment_principal").cast(D38).alias("closing_instalment_principal"),
-        F.col("grace_closing_instalment_interest").cast(D38).alias("closing_instalment_interest"),
+        from_cents("eom_closing_principal", 22).alias("eom_closing_principal"),
+        from_cents("grace_closing_principal", 22).alias("closing_principal"),
+        from_cents("eom_closing_instalment_principal", 38).alias("eom_closing_instalment_principal"),
+        from_cents("grace_closing_instalment", 38).alias("closing_instalment"),
+        from_cents("grace_closing_instalment_principal", 38).alias("closing_instalment_principal"),
+        from_cents("grace_closing_instalment_interest", 38).alias("closing_instalment_interest"),
     )
 
 
@@ -425,8 +428,8 @@ def relevant_principal(split: DataFrame, grace: DataFrame) -> DataFrame:
     suffix = Window.partitionBy("sublan_id").orderBy(F.col("obs_month").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = j.withColumns({
-        "instalment_consumed": _d38(F.col("cum_instalment") - F.col("closing_instalment")),
-        "_sm": _d38(F.min("cum_instalment").over(suffix)),
+        "instalment_consumed": (F.col("cum_instalment") - F.col("closing_instalment")).cast(D38),
+        "_sm": F.min("cum_instalment").over(suffix).cast(D38),
     })
     months = j.select("sublan_id", F.col("_sm").alias("_key"), F.lit(0).alias("_kind"),
                       F.struct("obs_month", "closing_principal").alias("_m"))

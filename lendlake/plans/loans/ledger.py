@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lendlake.functions.money import cents
 from lendlake.functions.text import norm
 from lendlake.sources.tables import SCHEMAS, read_table
 
@@ -103,15 +103,16 @@ def _t(v: str) -> Column:
 
 
 def leg_measures() -> dict[str, tuple[Column, Column]]:
-    """name -> (condition, signed amount). Sums per loan and day feed every money measure."""
-    d_minus_c = F.col("debit") - F.col("credit")
-    c_minus_d = F.col("credit") - F.col("debit")
+    """name -> (condition, signed amount in cents). Sums per loan and day feed every money
+    measure."""
+    d_minus_c = cents("debit") - cents("credit")
+    c_minus_d = cents("credit") - cents("debit")
     inst = _e(*INSTALMENT_SETS)
     return {
         "inst": (_a("loan account monthly instalment") & inst, d_minus_c),
         "inst_interest": (_h("interest income") & inst, c_minus_d),
         "inst_principal": (_a("loan account principal") & inst, c_minus_d),
-        "bank_receipts": (_h("bank"), F.col("debit")),
+        "bank_receipts": (_h("bank"), cents("debit")),
         "loan_line_utilized": (_a("loan disbursed"), c_minus_d),
         "processing_fees": (_a("loan account processing fees")
                             & _e("processing fees", "gst processing fees"), d_minus_c),
@@ -172,14 +173,13 @@ def _first_date(cond: Column) -> Column:
 def ledger_days(clean: DataFrame) -> DataFrame:
     """One row per loan and value date: every leg measure summed, plus the day's markers.
 
-    This is the only pass over raw legs for the monthly and daily jobs. Partial aggregation
-    collapses a busy loan's legs on the map side, so a hot loan costs one row per day after
-    the shuffle.
+    This is the only pass over raw legs for the monthly and daily jobs. Money is summed as long
+    cents. Partial aggregation collapses a busy loan's legs on the map side, so a hot loan
+    costs one row per day after the shuffle.
     """
     legs = loan_legs(clean)
-    zero = F.lit(0).cast(T.DecimalType(13, 2))
     aggs = [
-        F.sum(F.when(cond, amount).otherwise(zero)).cast(T.DecimalType(22, 2)).alias(name)
+        F.sum(F.when(cond, amount).otherwise(F.lit(0).cast("long"))).alias(name)
         for name, (cond, amount) in leg_measures().items()
     ]
     aggs += [

@@ -25,6 +25,7 @@ from lendlake.plans.loans.calendar import month_spine, with_bounds
 from lendlake.plans.loans.ledger import (
     MEASURE_NAMES, clean_ledger, eom_moratorium_due_months, ledger_days, loan_legs,
 )
+from lendlake.functions.money import from_cents
 from lendlake.functions.text import norm
 from lendlake.sources.tables import read_table
 
@@ -69,7 +70,7 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF,
     flows = in_window.groupBy("sublan_id", F.date_format("entry_date", "yyyyMM").alias("obs_month")).agg(*aggs)
 
     months = spine.join(flows, ["sublan_id", "obs_month"], "left")
-    zero = F.lit(0).cast(D22)
+    zero = F.lit(0).cast("long")
     months = months.withColumns({f"m_{m}": F.coalesce(F.col(f"m_{m}"), zero) for m in MEASURE_NAMES})
     months = months.withColumn("m_bounce_legs", F.coalesce("m_bounce_legs", F.lit(0)).cast("long"))
 
@@ -79,7 +80,7 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF,
     else:
         months = months.withColumn("eom_due", F.lit(None).cast("int"))
 
-    running = {f"c_{m}": F.sum(f"m_{m}").over(_running()).cast(D32) for m in MEASURE_NAMES}
+    running = {f"c_{m}": F.sum(f"m_{m}").over(_running()) for m in MEASURE_NAMES}
     running.update({
         "c_bounce_legs": F.sum("m_bounce_legs").over(_running()).cast("long"),
         "sanction_date": F.min("m_sanction_date").over(_running()),
@@ -105,7 +106,7 @@ def month_ledger_from_table(spark: SparkSession, tables_dir: str,
 
 
 def _d22(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(D22)
+    return from_cents(c, 22)
 
 
 # --------------------------------------------------------------------------------------------
@@ -145,9 +146,9 @@ def cumulative_balances(months: DataFrame) -> DataFrame:
             _d22("c_penalty_interest").alias("cum_penalty_interest"),
             _d22(cum_penalty).alias("cum_penalty_dues"),
         )
-        .withColumn("penalty_dues", _d22(F.col("cum_penalty_dues")
-                                         - F.lag("cum_penalty_dues", 1).over(_month_w())))
-        .withColumn("penalty_dues", F.coalesce("penalty_dues", F.lit(0).cast(D22)))
+        .withColumn("penalty_dues", F.coalesce(
+            F.col("cum_penalty_dues") - F.lag("cum_penalty_dues", 1).over(_month_w()),
+            F.lit(0).cast(D22)).cast(D22))
     )
 
 
@@ -163,19 +164,22 @@ def milestones(months: DataFrame) -> DataFrame:
 
 def instalment_split(months: DataFrame) -> DataFrame:
     billed = F.col("m_inst") != 0
-    zero = F.lit(0).cast(D22)
+    zero = F.lit(0).cast("long")
     split = months.select(
+        "sublan_id", "obs_month", F.col("m_inst").alias("_i"),
+        F.when(billed, F.col("m_inst_interest")).otherwise(zero).alias("_ii"),
+        F.when(billed, F.col("m_inst_principal")).otherwise(zero).alias("_ip"),
+    )
+    return split.select(
         "sublan_id", "obs_month",
-        _d22("m_inst").alias("instalment"),
-        F.when(billed, _d22("m_inst_interest")).otherwise(zero).alias("instalment_interest"),
-        F.when(billed, _d22("m_inst_principal")).otherwise(zero).alias("instalment_principal"),
+        from_cents("_i", 22).alias("instalment"),
+        from_cents("_ii", 22).alias("instalment_interest"),
+        from_cents("_ip", 22).alias("instalment_principal"),
+        from_cents(F.sum("_i").over(_running()), 32).alias("cum_instalment"),
+        from_cents(F.sum("_ii").over(_running()), 32).alias("cum_instalment_interest"),
+        from_cents(F.sum("_ip").over(_running()), 32).alias("cum_instalment_principal"),
+        from_cents(F.coalesce(F.lag("_i", 1).over(_month_w()), zero), 22).alias("previous_instalment"),
     )
-    return split.withColumns({
-        "cum_instalment": F.sum("instalment").over(_running()).cast(D32),
-        "cum_instalment_interest": F.sum("instalment_interest").over(_running()).cast(D32),
-        "cum_instalment_principal": F.sum("instalment_principal").over(_running()).cast(D32),
-        "previous_instalment": F.coalesce(F.lag("instalment", 1).over(_month_w()), zero),
-    })
 
 
 def moratorium_flags(months: DataFrame) -> DataFrame:

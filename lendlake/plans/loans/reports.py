@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
+from lendlake.functions.money import cents, from_cents
 from lendlake.functions.text import norm
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, loan_legs
 from lendlake.plans.loans.monthly import month_ledger
@@ -35,9 +36,9 @@ def _zero():
 def portfolio_summary(months: DataFrame) -> DataFrame:
     return months.groupBy("obs_month").agg(
         F.count("*").alias("live_loans"),
-        F.sum("m_loan_line_utilized").cast(D32).alias("disbursed"),
-        F.sum("m_bank_receipts").cast(D32).alias("bank_receipts"),
-        F.sum(F.col("c_principal").cast(D22)).cast(D32).alias("closing_principal"),
+        from_cents(F.sum("m_loan_line_utilized"), 32).alias("disbursed"),
+        from_cents(F.sum("m_bank_receipts"), 32).alias("bank_receipts"),
+        from_cents(F.sum("c_principal"), 32).alias("closing_principal"),
     )
 
 
@@ -67,19 +68,21 @@ def vintage_receipts(days: DataFrame, last_month: date = LEDGER_AS_OF) -> DataFr
         .groupBy("cohort_start", "months_on_book").agg(F.sum("bank_receipts").alias("receipts"))
     )
     cohorts = loans.groupBy("cohort_start").agg(
-        F.count("*").alias("loans"), F.sum("sanctioned").cast(D32).alias("sanctioned_total"))
+        F.count("*").alias("loans"), F.sum("sanctioned").alias("sanctioned_total"))
     span = F.months_between(end, "cohort_start").cast("int")
     grid = cohorts.filter(span >= 0).select(
         "*", F.explode(F.sequence(F.lit(0), span)).alias("months_on_book"))
     running = Window.partitionBy("cohort_start").orderBy("months_on_book") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = grid.join(receipts, ["cohort_start", "months_on_book"], "left").withColumn(
-        "cum_receipts", F.coalesce(F.sum("receipts").over(running), F.lit(0)).cast(D32))
+        "cum_receipts", F.coalesce(F.sum("receipts").over(running), F.lit(0)))
     return out.select(
         F.date_format("cohort_start", "yyyyMM").alias("cohort"), "months_on_book", "loans",
-        "sanctioned_total", "cum_receipts",
+        from_cents("sanctioned_total", 32).alias("sanctioned_total"),
+        from_cents("cum_receipts", 32).alias("cum_receipts"),
         F.when(F.col("sanctioned_total") != 0,
-               (F.col("cum_receipts") / F.col("sanctioned_total")).cast("double")).alias("receipt_ratio"))
+               F.col("cum_receipts").cast("double") / F.col("sanctioned_total").cast("double"))
+        .alias("receipt_ratio"))
 
 
 def loan_vintage_receipts(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
@@ -89,18 +92,18 @@ def loan_vintage_receipts(spark: SparkSession, tables_dir: str, as_of: date = LE
     is_sanction = F.col("norm_account") == "loan sanction"
     days = legs.groupBy("sublan_id", "entry_date").agg(
         F.count(F.when(is_sanction, 1)).alias("loan_amount_legs"),
-        F.sum(F.when(is_sanction, F.col("debit") - F.col("credit")).otherwise(_zero())).alias("loan_amount"),
-        F.sum(F.when(F.col("norm_head") == "bank", F.col("debit")).otherwise(_zero())).alias("bank_receipts"),
+        F.sum(F.when(is_sanction, cents("debit") - cents("credit")).otherwise(0)).alias("loan_amount"),
+        F.sum(F.when(F.col("norm_head") == "bank", cents("debit")).otherwise(0)).alias("bank_receipts"),
     )
     return vintage_receipts(days, as_of)
 
 
 def line_utilization(clean: DataFrame) -> DataFrame:
     account_level = norm("sublan_id") == ACCOUNT_LEVEL_ID
-    c_minus_d = F.col("credit") - F.col("debit")
+    c_minus_d = cents("credit") - cents("debit")
 
     def acct_sum(cond):
-        return F.sum(F.when(cond, c_minus_d).otherwise(_zero()))
+        return F.sum(F.when(cond, c_minus_d).otherwise(0))
 
     per_loan = clean.groupBy("lan_id", "sublan_id").agg(
         F.first(account_level).alias("is_account"),
@@ -112,10 +115,10 @@ def line_utilization(clean: DataFrame) -> DataFrame:
     acc = F.col("is_account")
     return per_loan.groupBy("lan_id").agg(
         F.coalesce(F.sum(F.when(acc, F.col("legs"))), F.lit(0)).cast("long").alias("account_legs"),
-        F.coalesce(F.sum(F.when(acc, F.col("line_credit"))), _zero()).cast(D22).alias("line_credit"),
-        F.coalesce(F.sum(F.when(acc, F.col("pending"))), _zero()).cast(D22).alias("pending_disbursement"),
+        from_cents(F.coalesce(F.sum(F.when(acc, F.col("line_credit"))), F.lit(0))).alias("line_credit"),
+        from_cents(F.coalesce(F.sum(F.when(acc, F.col("pending"))), F.lit(0))).alias("pending_disbursement"),
         F.count(F.when(~acc, 1)).cast("long").alias("loans"),
-        F.coalesce(F.sum(F.when(~acc, F.col("disbursed"))), _zero()).cast(D22).alias("disbursed"),
+        from_cents(F.coalesce(F.sum(F.when(~acc, F.col("disbursed"))), F.lit(0))).alias("disbursed"),
     )
 
 
@@ -129,10 +132,10 @@ def credit_line_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dealer_summary(clean: DataFrame) -> DataFrame:
     payouts = clean.filter((F.col("norm_entry_set") == "beneficiary disbursal") & (F.col("norm_head") == "dealer"))
     per_drawdown = payouts.groupBy(F.trim("account").alias("dealer"), "sublan_id", "subgroup").agg(
-        F.sum("credit").alias("paid"), F.min("entry_date").alias("first_payout"),
+        F.sum(cents("credit")).alias("paid"), F.min("entry_date").alias("first_payout"),
         F.max("entry_date").alias("last_payout"))
     return per_drawdown.groupBy("dealer").agg(
-        F.count("*").cast("long").alias("drawdowns"), F.sum("paid").cast(D22).alias("paid"),
+        F.count("*").cast("long").alias("drawdowns"), from_cents(F.sum("paid")).alias("paid"),
         F.min("first_payout").alias("first_payout"), F.max("last_payout").alias("last_payout"))
 
 
@@ -162,8 +165,8 @@ def closure_details(clean: DataFrame) -> DataFrame:
     close = loan_legs(clean).filter(F.col("norm_entry_set") == "close")
     return close.groupBy("sublan_id").agg(
         F.min("entry_date").alias("closure_date"),
-        F.coalesce(F.sum(F.when(F.col("norm_account") == "loan account principal", F.col("credit"))),
-                   _zero()).cast(D22).alias("closure_amount"),
+        from_cents(F.coalesce(F.sum(F.when(F.col("norm_account") == "loan account principal",
+                                           cents("credit"))), F.lit(0))).alias("closure_amount"),
         F.max((F.col("norm_account") == "principal transfer").cast("int")).alias("_pt"),
         F.max((F.col("norm_account") == "transfer within limit").cast("int")).alias("_tw"),
     ).select(
@@ -186,20 +189,21 @@ def instalments_left(clean: DataFrame) -> DataFrame:
     is_receipt = ((F.col("norm_entry_set") == "receipt")
                   & (F.col("norm_account") == "loan account instalment dues") & (F.col("credit") > 0))
     rel = legs.filter(is_debit | is_receipt).select(
-        "sublan_id", "id", "due_date", "debit", "credit", is_debit.alias("is_debit"))
+        "sublan_id", "id", "due_date", "debit", cents("debit").alias("_d"), cents("credit").alias("_c"),
+        is_debit.alias("is_debit"))
     loan = Window.partitionBy("sublan_id")
     running = Window.partitionBy("sublan_id").orderBy("id").rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)
     rel = rel.withColumns({
-        "_r": F.coalesce(F.sum(F.when(~F.col("is_debit"), F.col("credit"))).over(loan), _zero()),
-        "_s": F.sum(F.when(F.col("is_debit"), F.col("debit")).otherwise(_zero())).over(running),
+        "_r": F.coalesce(F.sum(F.when(~F.col("is_debit"), F.col("_c"))).over(loan), F.lit(0)),
+        "_s": F.sum(F.when(F.col("is_debit"), F.col("_d")).otherwise(0)).over(running),
     })
     left = rel.filter(F.col("is_debit") & (F.col("_s") > F.col("_r"))).withColumn(
-        "left_amount", F.least(F.col("debit"), F.col("_s") - F.col("_r")).cast(D22))
+        "_left", F.least(F.col("_d"), F.col("_s") - F.col("_r")))
     return left.select(
-        "sublan_id", "id", "due_date", "debit", "left_amount",
+        "sublan_id", "id", "due_date", "debit", from_cents("_left").alias("left_amount"),
         F.count("*").over(loan).cast("long").alias("instalments_left"),
-        F.sum("left_amount").over(loan).cast(T.DecimalType(32, 2)).alias("total_left"))
+        from_cents(F.sum("_left").over(loan), 32).alias("total_left"))
 
 
 def loan_instalments_left(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,18 +221,18 @@ def ledger_statement(clean: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bal = days.select(
         "sublan_id", "entry_date",
-        F.sum("principal").over(running).alias("b0"), F.sum("instalment_dues").over(running).alias("b1"),
-        F.sum("account_dues").over(running).alias("b2"), F.sum("statement_excess").over(running).alias("b3"))
+        *[from_cents(F.sum(m).over(running)).alias(f"b{k}") for k, m in enumerate(
+            ("principal", "instalment_dues", "account_dues", "statement_excess"))])
     zero = F.lit(0).cast(D22)
     rows = F.array(
         F.struct(F.lit(0).alias("k"), F.lit("Loan Account Principal").alias("account"),
-                 F.col("b0").cast(D22).alias("debit"), zero.alias("credit")),
+                 F.col("b0").alias("debit"), zero.alias("credit")),
         F.struct(F.lit(1).alias("k"), F.lit("Loan Account Instalment Dues").alias("account"),
-                 F.col("b1").cast(D22).alias("debit"), zero.alias("credit")),
+                 F.col("b1").alias("debit"), zero.alias("credit")),
         F.struct(F.lit(2).alias("k"), F.lit("Loan Account Dues").alias("account"),
-                 F.col("b2").cast(D22).alias("debit"), zero.alias("credit")),
+                 F.col("b2").alias("debit"), zero.alias("credit")),
         F.struct(F.lit(3).alias("k"), F.lit("Loan Account Excess").alias("account"),
-                 zero.alias("debit"), F.col("b3").cast(D22).alias("credit")),
+                 zero.alias("debit"), F.col("b3").alias("credit")),
     )
     summary = bal.select("sublan_id", "entry_date", F.explode(rows).alias("r")).select(
         "sublan_id",
