@@ -30,15 +30,16 @@ def latest_attributes(eav: DataFrame, key: Iterable[str] = EAV_KEY) -> DataFrame
         *[F.col(f"_b.{c}").alias(c) for c in extra])
 
 
-def pivot_values(eav: DataFrame, fields: dict[str, Column], by: str | list[str] = "object_id") -> DataFrame:
+def pivot_values(eav: DataFrame, fields: dict[str, Column], by: str | list[str] = "object_id",
+                 value: Column | None = None) -> DataFrame:
     """Pivot: ``fields`` maps an output name to a condition selecting that field's rows.
 
-    Each field takes the greatest ``meta_value`` among its rows (one row per key after
-    :func:`latest_attributes`, so usually the only one).
+    Each field takes the greatest ``value`` (default ``meta_value``) among its rows (one row
+    per key after :func:`latest_attributes`, so usually the only one).
     """
     by = [by] if isinstance(by, str) else by
-    return eav.groupBy(*by).agg(*[
-        F.max(F.when(cond, F.col("meta_value"))).alias(name) for name, cond in fields.items()])
+    value = F.col("meta_value") if value is None else value
+    return eav.groupBy(*by).agg(*[F.max(F.when(cond, value)).alias(name) for name, cond in fields.items()])
 
 
 def has_key(eav: DataFrame, meta_key: str, by: str = "object_id") -> DataFrame:
