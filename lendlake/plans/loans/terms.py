@@ -48,3 +48,115 @@ def loan_mandate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct-debit mandate and agreement details of each loan."""
     return mandate_terms(read_table(spark, tables_dir, "sublan"),
                          read_table(spark, tables_dir, "sublan_collection"))
+
+
+def _parsed_json(col: str, path: str) -> Column:
+    return F.expr(f"try_variant_get(try_parse_json({col}), '$.{path}', 'string')")
+
+
+def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) -> DataFrame:
+    """Static terms per loan from the product layout or the scheme layout.
+
+    A loan is a product loan if it has a core ``product_id``; otherwise a scheme loan whose
+    labels come from the fixed scheme configuration.
+    """
+    from lendlake.functions.text import numeric_prefix
+    from lendlake.plans.origination.attributes import current_values
+
+    loans = sublan.filter(F.col("coll_id") == "sublan")
+
+    def key(coll_type: str, k: str) -> Column:
+        return (F.col("coll_type") == coll_type) & (F.col("meta_key") == k)
+
+    spec = {
+        "product_id": key("core", "product_id"), "core_lapp_id": key("core", "lapp_id"),
+        "core_nbfc": key("core", "nbfc"), "core_va": key("core", "virtual_account"),
+        "lan_id": key("core", "lan_id"), "loan_city_label": key("core", "loan_city_label"),
+        "hypothecation": key("core", "debt_hypothecation"), "dealer_discount": key("core", "dealer_discount"),
+        "ld_tenure": key("loan_details", "loan_tenure"), "ld_rate": key("loan_details", "interest_rate"),
+        "ld_amount": key("loan_details", "sanction_amount"), "ld_setup": key("loan_details", "setup_date"),
+        "ld_adv": key("loan_details", "advance_instalments"), "ld_end": key("loan_details", "loan_end_date"),
+        "product_json": key("loan_details", "product_json"),
+        "scheme_id": key("sublan", "scheme_id"), "s_lapp_id": key("sublan", "lapp_id"),
+        "s_nbfc": key("sublan", "nbfc"), "s_va": key("sublan", "virtual_account"),
+        "s_tenure": key("sublan", "tenure"), "s_rate": key("sublan", "interest_rate"),
+        "s_amount": key("sublan", "sanction_amount"), "s_setup": key("sublan", "setup_date"),
+        "s_adv": key("sublan", "advance_instalments"), "s_emi_end": key("sublan", "emi_end_date"),
+        "dealer_code": key("dealer", "dealer_code"),
+    }
+    w = pivot_values(loans, spec).withColumnRenamed("object_id", "sublan_id")
+
+    conf = schemes.groupBy("object_id").agg(*[
+        F.max(F.when((F.col("coll_id") == c) & (F.col("meta_key") == k), F.col("meta_value"))).alias(n)
+        for n, c, k in (("sc_label", "scheme", "scheme_label"), ("sc_bureau", "scheme", "bureau_account_type"),
+                        ("sc_category", "scheme", "product_category"),
+                        ("sc_method", "instalment_method", "default"),
+                        ("sc_beneficiary", "disbursal_beneficiary", "default"))]).withColumnRenamed("object_id", "scheme_id")
+    lan_customer = sublan.filter((F.col("coll_id") == "lan") & (F.col("meta_key") == "customer_id")).groupBy(
+        F.col("object_id").alias("lan_id")).agg(F.max("meta_value").alias("lan_customer_id"))
+    app = current_values(lapp_meta, "lapp")
+    app_fields = pivot_values(app, {"app_customer_id": F.col("meta_key") == "customer_id",
+                                    "decision_end_use": F.col("meta_key") == "decision_end_use"}).withColumnRenamed(
+        "object_id", "s_lapp_id")
+    t = (w.join(F.broadcast(conf), "scheme_id", "left").join(lan_customer, "lan_id", "left")
+         .join(app_fields, "s_lapp_id", "left"))
+
+    product = F.col("product_id").isNotNull()
+
+    def pick(p: str, s: str) -> Column:
+        return F.when(product, F.col(p)).otherwise(F.col(s))
+
+    tenure = numeric_prefix(pick("ld_tenure", "s_tenure"), integer=True).try_cast("int")
+    setup = F.try_to_date(pick("ld_setup", "s_setup"), "yyyy-MM-dd")
+    by_tenure = F.add_months(setup, tenure)
+    emi_end = F.try_to_date(F.regexp_replace(F.trim("s_emi_end"), r"\s+", " "), "d MMMM, yyyy")
+    end_date = F.when(product, F.try_to_date("ld_end", "yyyy-MM-dd")).otherwise(F.coalesce(emi_end, by_tenure))
+    adv = pick("ld_adv", "s_adv")
+    return t.select(
+        "sublan_id", F.when(product, F.col("sublan_id")).otherwise(F.col("lan_id")).alias("loan_id"), "lan_id",
+        pick("core_lapp_id", "s_lapp_id").alias("lapp_id"),
+        pick("lan_customer_id", "app_customer_id").alias("customer_id"),
+        pick("core_nbfc", "s_nbfc").alias("nbfc"),
+        F.when(product, "product").otherwise("scheme").alias("product_or_scheme"),
+        F.when(~product, F.col("sc_category")).alias("product_category"),
+        pick("product_id", "scheme_id").alias("loan_product"),
+        F.when(product, _parsed_json("product_json", "base.label")).otherwise(F.col("sc_label")).alias("loan_product_label"),
+        F.when(product, _parsed_json("product_json", "bureau.account_type")).otherwise(F.col("sc_bureau"))
+        .alias("bureau_account_type"),
+        F.when(product, _parsed_json("product_json", "instalment.instalment_method")).otherwise(F.col("sc_method"))
+        .alias("sublan_instalment_method"),
+        F.when(product, _parsed_json("product_json", "disbursal.beneficiary")).otherwise(F.col("sc_beneficiary"))
+        .alias("disbursal_beneficiary"),
+        tenure.alias("sublan_loan_tenure"),
+        numeric_prefix(pick("ld_rate", "s_rate")).try_cast("decimal(10,2)").alias("sublan_loan_interest_rate"),
+        numeric_prefix(pick("ld_amount", "s_amount")).try_cast("decimal(12,2)").alias("sublan_loan_amount"),
+        setup.alias("sublan_setup_date"),
+        F.when(F.coalesce(F.trim(adv), F.lit("")) == "", F.lit(0))
+        .otherwise(numeric_prefix(adv, integer=True).try_cast("int")).alias("sublan_advance_instalments"),
+        F.when(product, _parsed_json("product_json", "dealer.type")).otherwise(F.col("dealer_code"))
+        .alias("sublan_dealer_code"),
+        pick("core_va", "s_va").alias("sublan_virtual_account"),
+        end_date.alias("sublan_loan_end_date"),
+        F.date_format(end_date, "dd MMMM, yyyy").alias("sublan_loan_end_date_label"),
+        F.when(product, by_tenure).alias("_end_by_tenure"),
+        F.when(product, _parsed_json("product_json", "base.end_use")).otherwise(F.col("decision_end_use"))
+        .alias("loan_end_use"),
+        "loan_city_label", "hypothecation", "dealer_code", "dealer_discount",
+    )
+
+
+def loan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Static loan terms per loan from the product or scheme layout."""
+    from lendlake.plans.loans.ledger import clean_ledger, loan_legs
+
+    t = static_terms(read_table(spark, tables_dir, "sublan"), read_table(spark, tables_dir, "loan_scheme"),
+                     read_table(spark, tables_dir, "lapp_meta"))
+    legs = loan_legs(clean_ledger(read_table(spark, tables_dir, "loan_entries")))
+    doc = legs.filter(F.col("norm_account") == "current meta").groupBy("sublan_id").agg(
+        F.max(F.struct("id", "current_meta")).alias("_d"))
+    doc = doc.select("sublan_id", F.try_to_date(_parsed_json("_d.current_meta", "end_date"), "yyyy-MM-dd")
+                     .alias("_meta_end"))
+    t = t.join(doc, "sublan_id", "left")
+    end = F.when(F.col("product_or_scheme") == "product", F.coalesce("_meta_end", "_end_by_tenure"))
+    return t.withColumns({"loan_end_date": end,
+                          "loan_end_date_label": F.date_format(end, "dd MMMM, yyyy")}).drop("_meta_end", "_end_by_tenure")

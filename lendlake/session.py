@@ -49,3 +49,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back with lineage cut.
+
+    For results that several parts of one job reuse: they are computed once, and a lost
+    executor recovers them from the checkpoint rather than recomputing the whole chain.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
