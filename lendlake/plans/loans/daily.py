@@ -106,34 +106,52 @@ def postings(d: DataFrame) -> DataFrame:
     })
 
 
-def balances(d: DataFrame, dues_measure: str = "dues") -> DataFrame:
-    """Step 2: closing dues and closing principal as running sums."""
+def balances(d: DataFrame, dues_measure: str = "dues", use_waiver: bool = True) -> DataFrame:
+    """Step 2, and every running total later steps need, in one window pass over the days.
+
+    Closing dues and principal, the running sum behind the penalty bucket, the moratorium
+    restart groups, whether an instalment component exists yet, component totals, the count
+    of non-moratorium days and the newest component day only depend on the postings, so they
+    share one sort and one window operator.
+    """
+    added = F.col("p_charges") - F.col("p_waiver") if use_waiver else F.col("p_charges")
+    pos_p = F.when(F.col("p_principal") > 0, F.col("p_principal")).otherwise(_zero())
+    pos_i = F.when(F.col("p_interest") > 0, F.col("p_interest")).otherwise(_zero())
+    d = d.withColumns({"_pp": pos_p, "_pi": pos_i})
+    comp_day = (F.col("_pp") > 0) | (F.col("_pi") > 0)
+    r = _run()
     return d.withColumns({
-        "closing_dues_account": F.sum(dues_measure).over(_run()),
-        "closing_principal": F.sum("principal").over(_run()),
+        "closing_dues_account": F.sum(dues_measure).over(r),
+        "closing_principal": F.sum("principal").over(r),
+        "_s": F.sum(added).over(r),
+        "_grp": F.sum("eom_day").over(r),
+        "_comp": F.max(F.when(comp_day, 1).otherwise(0)).over(r),
+        "_tp": F.sum("_pp").over(r),
+        "_ti": F.sum("_pi").over(r),
+        "_n": F.sum(F.when(F.col("moratorium_month") == 0, 1).otherwise(0)).over(r),
+        "_newest_day": F.last(F.when(comp_day, F.col("obs_date")), ignorenulls=True).over(r),
+        "_newest_interest": F.last(F.when(comp_day, F.col("_pi") > 0), ignorenulls=True).over(r),
     })
 
 
 def waterfall(d: DataFrame, use_waiver: bool = True) -> DataFrame:
     """Step 3: penalty, deferred and instalment buckets by the closed forms above."""
     dues = F.col("closing_dues_account")
-    added = F.col("p_charges") - F.col("p_waiver") if use_waiver else F.col("p_charges")
-    d = d.withColumn("_s", _d38(F.sum(added).over(_run())))
-    d = d.withColumn("closing_penalty_dues",
-                     _d38(F.col("_s") + F.least(F.lit(0), F.min(dues - F.col("_s")).over(_run()))))
-    d = d.withColumn("_grp", F.sum("eom_day").over(_run()))
+    comp_day = (F.col("_pp") > 0) | (F.col("_pi") > 0)
+    d = d.withColumns({
+        "closing_penalty_dues": F.col("_s") + F.least(F.lit(0), F.min(dues - F.col("_s")).over(_run())),
+        "_newest_n": F.last(F.when(comp_day, F.col("_n")), ignorenulls=True).over(_run()),
+    })
     eom = F.col("eom_day") == 1
-    d = d.withColumn("_se", _d38(F.sum(F.when(eom, _zero()).otherwise(F.col("p_deferred"))).over(_run("_grp"))))
+    d = d.withColumn("_se", F.sum(F.when(eom, _zero()).otherwise(F.col("p_deferred"))).over(_run("_grp")))
     cap_e = dues - F.col("closing_penalty_dues")
-    d = d.withColumn("closing_eom_adjustment", _d38(F.when(eom, _zero()).otherwise(
-        F.col("_se") + F.least(F.lit(0), F.min(F.when(~eom, cap_e - F.col("_se"))).over(_run("_grp"))))))
-    has_comp = (F.col("p_principal") > 0) | (F.col("p_interest") > 0)
-    d = d.withColumn("_comp", F.max(F.when(has_comp, 1).otherwise(0)).over(_run()))
-    d = d.withColumn("_cap", _d38(dues - F.col("closing_penalty_dues") - F.col("closing_eom_adjustment")))
-    d = d.withColumn("_si", _d38(F.sum("p_inst").over(_run("_comp"))))
-    d = d.withColumn("_x", _d38(F.col("_si") + F.least(F.lit(0), F.min(F.col("_cap") - F.col("_si")).over(_run("_comp")))))
+    d = d.withColumn("closing_eom_adjustment", F.when(eom, _zero()).otherwise(
+        F.col("_se") + F.least(F.lit(0), F.min(F.when(~eom, cap_e - F.col("_se"))).over(_run("_grp")))))
+    d = d.withColumn("_cap", dues - F.col("closing_penalty_dues") - F.col("closing_eom_adjustment"))
+    d = d.withColumn("_si", F.sum("p_inst").over(_run("_comp")))
+    d = d.withColumn("_x", F.col("_si") + F.least(F.lit(0), F.min(F.col("_cap") - F.col("_si")).over(_run("_comp"))))
     d = d.withColumn("closing_instalment",
-                     _d38(F.when((F.col("_comp") == 1) & (F.col("_x") > 0), F.col("_x")).otherwise(_zero())))
+                     F.when((F.col("_comp") == 1) & (F.col("_x") > 0), F.col("_x")).otherwise(_zero()))
     d = d.withColumn("_fold", F.max(F.when((F.col("_comp") == 1) & (F.col("_x") < 0), 1).otherwise(0))
                      .over(Window.partitionBy("sublan_id")))
     return d.withColumn("closing_instalment", F.when(F.col("_fold") == 1, exact_instalment())
@@ -160,21 +178,7 @@ def exact_instalment() -> Column:
 
 def fifo(d: DataFrame) -> DataFrame:
     """Steps 4-5: covered principal and interest, the oldest covered due day and DPD."""
-    pos_p = F.when(F.col("p_principal") > 0, F.col("p_principal")).otherwise(_zero())
-    pos_i = F.when(F.col("p_interest") > 0, F.col("p_interest")).otherwise(_zero())
-    d = d.withColumns({"_pp": pos_p, "_pi": pos_i})
-    d = d.withColumns({
-        "_tp": _d38(F.sum("_pp").over(_run())),
-        "_ti": _d38(F.sum("_pi").over(_run())),
-        "_n": F.sum(F.when(F.col("moratorium_month") == 0, 1).otherwise(0)).over(_run()),
-    })
-    d = d.withColumn("_t", _d38(F.col("_tp") + F.col("_ti")))
-    is_comp_day = (F.col("_pp") > 0) | (F.col("_pi") > 0)
-    d = d.withColumns({
-        "_newest_day": F.last(F.when(is_comp_day, F.col("obs_date")), ignorenulls=True).over(_run()),
-        "_newest_n": F.last(F.when(is_comp_day, F.col("_n")), ignorenulls=True).over(_run()),
-        "_newest_interest": F.last(F.when(is_comp_day, F.col("_pi") > 0), ignorenulls=True).over(_run()),
-    })
+    d = d.withColumn("_t", F.col("_tp") + F.col("_ti"))
 
     # Components (principal before interest of each day) and days are merged in one sort by
     # value per loan: each day finds the component whose cumulative span holds T - I.
@@ -255,7 +259,7 @@ def daily_state(days: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = Fals
     dues accounts."""
     d = dense_days(days, as_of)
     d = postings(d)
-    d = balances(d, "dues_legacy" if legacy else "dues")
+    d = balances(d, "dues_legacy" if legacy else "dues", use_waiver=not legacy)
     d = waterfall(d, use_waiver=not legacy)
     d = fifo(d)
     return openings(d)

@@ -41,29 +41,38 @@ def quarantine_reason() -> Column:
     )
 
 
-def split_ledger(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): clean legs once each with normalised text; rejects with a reason."""
+# Columns the loan jobs read. Legs sharing an id are identical copies, so a ``distinct`` over
+# these columns keeps each leg once; it groups on the values themselves (a hash aggregate),
+# which is cheaper than keeping the first of every column per id.
+JOB_COLUMNS = ("id", "lan_id", "sublan_id", "entry_date", "due_date", "txn_set", "txn_set_id", "entry_set",
+               "head", "account", "subgroup", "debit", "credit", "success_ref", "current_meta")
+
+
+def split_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined): clean legs once each with normalised text; rejects with a reason.
+
+    ``columns`` limits the clean legs to the columns a job reads (all columns when None).
+    """
     tagged = raw.withColumn("reject_reason", quarantine_reason())
     quarantined = tagged.filter(F.col("reject_reason").isNotNull())
-    clean = (
-        tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        .dropDuplicates(["id"])
-        .withColumns({
-            "norm_head": norm("head"),
-            "norm_entry_set": norm("entry_set"),
-            "norm_account": norm("account"),
-        })
-    )
+    kept = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    if columns is not None:
+        kept = kept.select(*columns)
+    clean = kept.distinct().withColumns({
+        "norm_head": norm("head"),
+        "norm_entry_set": norm("entry_set"),
+        "norm_account": norm("account"),
+    })
     return clean, quarantined
 
 
-def clean_ledger(raw: DataFrame) -> DataFrame:
-    return split_ledger(raw)[0]
+def clean_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS) -> DataFrame:
+    return split_ledger(raw, columns)[0]
 
 
 def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean ledger: each leg once, declared types, normalised classification text."""
-    return clean_ledger(read_table(spark, tables_dir, "loan_entries"))
+    return clean_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
 
 
 def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -72,7 +81,7 @@ def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     The clean table is bucketed into files by ``sublan_id`` hash so that later jobs reading one
     loan, or joining by loan, touch few files.
     """
-    clean, quarantined = split_ledger(read_table(spark, tables_dir, "loan_entries"))
+    clean, quarantined = split_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
     quarantined.write.mode("errorifexists").parquet(f"{out_dir}/loan_entries_quarantine")
     (clean.repartition("sublan_id").write.mode("errorifexists")
      .parquet(f"{out_dir}/loan_entries_clean"))
