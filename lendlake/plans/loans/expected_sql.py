@@ -392,3 +392,212 @@ SELECT sublan_id, obs_month, m_dpd AS eom_dpd_days,
   CASE WHEN has_g AND g_i < m_i THEN g_cii ELSE m_cii END AS closing_instalment_interest
 FROM m
 """
+
+# All clean legs (account-level ones included) with normalised text.
+ALL_LEGS = """
+WITH legs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id) AS rn FROM loan_entries
+    WHERE id IS NOT NULL AND sublan_id IS NOT NULL AND entry_date IS NOT NULL
+      AND (debit IS NOT NULL OR credit IS NOT NULL)) WHERE rn = 1
+),
+al AS (
+  SELECT *, lower(trim(head)) AS h, lower(trim(account)) AS a, lower(trim(entry_set)) AS e,
+         lower(trim(txn_set)) AS t, lower(trim(sublan_id)) = 'lan' AS acct_level
+  FROM legs
+)
+"""
+
+PORTFOLIO_MONTHLY_SUMMARY_SQL = LEDGER_SPINE + """
+SELECT obs_month, count(*) AS live_loans, CAST(sum(dis) AS DECIMAL(32,2)) AS disbursed,
+  CAST(sum(rec) AS DECIMAL(32,2)) AS bank_receipts, CAST(sum(cp) AS DECIMAL(32,2)) AS closing_principal
+FROM (
+  SELECT sublan_id, obs_month,
+    coalesce(sum(CASE WHEN in_month AND a = 'loan disbursed' THEN credit - debit END), 0) AS dis,
+    coalesce(sum(CASE WHEN in_month AND h = 'bank' THEN debit END), 0) AS rec,
+    coalesce(sum(CASE WHEN a = 'loan account principal' THEN debit - credit END), 0) AS cp
+  FROM sl GROUP BY sublan_id, obs_month)
+GROUP BY obs_month
+"""
+
+CREDIT_LINE_UTILIZATION_SQL = ALL_LEGS + """
+SELECT lan_id, CAST(count(CASE WHEN acct_level THEN 1 END) AS BIGINT) AS account_legs,
+  CAST(coalesce(sum(CASE WHEN acct_level AND a = 'loan line' THEN credit - debit END), 0) AS DECIMAL(22,2))
+    AS line_credit,
+  CAST(coalesce(sum(CASE WHEN acct_level AND a = 'loan account pending disbursement' THEN credit - debit END), 0)
+       AS DECIMAL(22,2)) AS pending_disbursement,
+  CAST(count(DISTINCT CASE WHEN NOT acct_level THEN sublan_id END) AS BIGINT) AS loans,
+  CAST(coalesce(sum(CASE WHEN NOT acct_level AND a = 'loan disbursed' THEN credit - debit END), 0) AS DECIMAL(22,2))
+    AS disbursed
+FROM al GROUP BY lan_id
+"""
+
+DEALER_DISBURSAL_SUMMARY_SQL = ALL_LEGS + """
+SELECT trim(account) AS dealer, CAST(count(DISTINCT (sublan_id, subgroup)) AS BIGINT) AS drawdowns,
+  CAST(sum(credit) AS DECIMAL(22,2)) AS paid, min(entry_date) AS first_payout, max(entry_date) AS last_payout
+FROM al WHERE e = 'beneficiary disbursal' AND h = 'dealer' GROUP BY 1
+"""
+
+NACH_BOUNCE_RATE_SQL = ALL_LEGS + """
+, p AS (
+  SELECT txn_set_id, strftime(min(entry_date), '%Y%m') AS obs_month, max(CASE WHEN e = 'bounce' THEN 1 ELSE 0 END) AS b
+  FROM al WHERE NOT acct_level GROUP BY txn_set_id HAVING max(CASE WHEN t = 'nach update' THEN 1 ELSE 0 END) = 1)
+SELECT obs_month, count(*) AS presentations, CAST(sum(b) AS BIGINT) AS bounced,
+  CAST(sum(b) AS DOUBLE) / count(*) AS bounce_rate
+FROM p GROUP BY obs_month
+"""
+
+LOAN_CLOSURE_DETAILS_SQL = ALL_LEGS + """
+SELECT sublan_id, min(entry_date) AS closure_date, strftime(min(entry_date), '%Y%m') AS closure_month,
+  CAST(coalesce(sum(CASE WHEN a = 'loan account principal' THEN credit END), 0) AS DECIMAL(22,2)) AS closure_amount,
+  CASE WHEN max(CASE WHEN a = 'principal transfer' THEN 1 ELSE 0 END) = 1 THEN 'Principal Transfer'
+       WHEN max(CASE WHEN a = 'transfer within limit' THEN 1 ELSE 0 END) = 1 THEN 'Transfer within'
+       ELSE 'Bank' END AS closure_mode
+FROM al WHERE NOT acct_level AND e = 'close' GROUP BY sublan_id
+"""
+
+LOAN_INSTALMENTS_LEFT_SQL = ALL_LEGS + """
+, d AS (
+  SELECT sublan_id, id, due_date, debit,
+    sum(debit) OVER (PARTITION BY sublan_id ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+  FROM al WHERE NOT acct_level AND t = 'monthly instalment' AND e = 'instalment'
+    AND a = 'loan account monthly instalment' AND debit > 0),
+r AS (SELECT sublan_id, sum(credit) AS r FROM al WHERE NOT acct_level AND e = 'receipt'
+      AND a = 'loan account instalment dues' AND credit > 0 GROUP BY sublan_id),
+left_rows AS (
+  SELECT d.sublan_id, d.id, d.due_date, d.debit, CAST(least(d.debit, d.s - coalesce(r.r, 0)) AS DECIMAL(22,2))
+    AS left_amount
+  FROM d LEFT JOIN r USING (sublan_id) WHERE d.s > coalesce(r.r, 0))
+SELECT *, count(*) OVER (PARTITION BY sublan_id) AS instalments_left,
+  CAST(sum(left_amount) OVER (PARTITION BY sublan_id) AS DECIMAL(32,2)) AS total_left
+FROM left_rows
+"""
+
+LOAN_VINTAGE_RECEIPTS_SQL = ALL_LEGS + """
+, loans AS (
+  SELECT sublan_id, date_trunc('month', min(entry_date)) AS cohort_start, sum(debit - credit) AS sanctioned
+  FROM al WHERE NOT acct_level AND a = 'loan sanction' GROUP BY sublan_id),
+cohorts AS (SELECT cohort_start, count(*) AS loans, sum(sanctioned) AS sanctioned_total FROM loans GROUP BY 1),
+grid AS (
+  SELECT c.*, m AS months_on_book FROM cohorts c,
+    range(0, CAST(datediff('month', c.cohort_start, DATE '2023-12-01') + 1 AS BIGINT)) t(m)),
+rec AS (SELECT l.cohort_start, x.entry_date, x.debit FROM al x JOIN loans l USING (sublan_id) WHERE x.h = 'bank')
+SELECT strftime(g.cohort_start, '%Y%m') AS cohort, CAST(g.months_on_book AS INTEGER) AS months_on_book, g.loans,
+  CAST(g.sanctioned_total AS DECIMAL(32,2)) AS sanctioned_total,
+  CAST(coalesce((SELECT sum(r.debit) FROM rec r WHERE r.cohort_start = g.cohort_start
+                 AND r.entry_date <= last_day(g.cohort_start + to_months(CAST(g.months_on_book AS INTEGER)))), 0)
+       AS DECIMAL(32,2)) AS cum_receipts,
+  CASE WHEN g.sanctioned_total = 0 THEN NULL ELSE
+    CAST(coalesce((SELECT sum(r.debit) FROM rec r WHERE r.cohort_start = g.cohort_start
+                   AND r.entry_date <= last_day(g.cohort_start + to_months(CAST(g.months_on_book AS INTEGER)))), 0)
+         AS DOUBLE) / CAST(g.sanctioned_total AS DOUBLE) END AS receipt_ratio
+FROM grid g
+"""
+
+LOAN_LEDGER_STATEMENT_SQL = ALL_LEGS + """
+, l AS (SELECT * FROM al WHERE NOT acct_level),
+days AS (SELECT DISTINCT sublan_id, entry_date FROM l),
+bal AS (
+  SELECT d.sublan_id, d.entry_date,
+    coalesce(sum(CASE WHEN l.a = 'loan account principal' THEN l.debit - l.credit END), 0) AS b0,
+    coalesce(sum(CASE WHEN l.a = 'loan account instalment dues' THEN l.debit - l.credit END), 0) AS b1,
+    coalesce(sum(CASE WHEN l.a = 'loan account dues' THEN l.debit - l.credit END), 0) AS b2,
+    coalesce(sum(CASE WHEN l.a = 'loan account excess' THEN l.credit - l.debit END), 0) AS b3
+  FROM days d JOIN l ON l.sublan_id = d.sublan_id AND l.entry_date <= d.entry_date GROUP BY ALL)
+SELECT sublan_id, id, entry_date, account, CAST(debit AS DECIMAL(22,2)) AS debit, CAST(credit AS DECIMAL(22,2)) AS credit,
+  0 AS is_summary FROM l
+UNION ALL
+SELECT sublan_id, CAST('9999999990' || strftime(entry_date, '%Y%m%d') AS BIGINT), entry_date, 'Loan Account Principal',
+  CAST(b0 AS DECIMAL(22,2)), CAST(0 AS DECIMAL(22,2)), 1 FROM bal
+UNION ALL
+SELECT sublan_id, CAST('9999999991' || strftime(entry_date, '%Y%m%d') AS BIGINT), entry_date,
+  'Loan Account Instalment Dues', CAST(b1 AS DECIMAL(22,2)), CAST(0 AS DECIMAL(22,2)), 1 FROM bal
+UNION ALL
+SELECT sublan_id, CAST('9999999992' || strftime(entry_date, '%Y%m%d') AS BIGINT), entry_date, 'Loan Account Dues',
+  CAST(b2 AS DECIMAL(22,2)), CAST(0 AS DECIMAL(22,2)), 1 FROM bal
+UNION ALL
+SELECT sublan_id, CAST('9999999993' || strftime(entry_date, '%Y%m%d') AS BIGINT), entry_date, 'Loan Account Excess',
+  CAST(0 AS DECIMAL(22,2)), CAST(b3 AS DECIMAL(22,2)), 1 FROM bal
+"""
+
+DRAWDOWN_LEGS = ALL_LEGS + """
+, l AS (SELECT * FROM al WHERE NOT acct_level),
+dd AS (SELECT DISTINCT sublan_id, subgroup AS drawdown_id FROM l WHERE t = 'drawdown' AND subgroup IS NOT NULL),
+br AS (SELECT DISTINCT l.sublan_id, dd.drawdown_id, l.txn_set_id FROM l JOIN dd
+       ON l.sublan_id = dd.sublan_id AND l.subgroup = dd.drawdown_id),
+dl AS (SELECT br.drawdown_id, l.* FROM br JOIN l ON l.sublan_id = br.sublan_id AND l.txn_set_id = br.txn_set_id)
+"""
+
+LOAN_DRAWDOWNS_SQL = DRAWDOWN_LEGS + """
+, g AS (
+  SELECT sublan_id, drawdown_id,
+    arg_min(struct_pack(d := entry_date, c := credit), id) FILTER (WHERE a = 'open drawdown') AS op,
+    arg_min(entry_date, id) FILTER (WHERE a = 'open drawdown instalment') AS op_inst,
+    arg_max(struct_pack(d := due_date), id) FILTER (WHERE a = 'open drawdown accrual') AS acc,
+    arg_max(struct_pack(d := entry_date, v := debit), id)
+      FILTER (WHERE e = 'beneficiary disbursal' AND a = 'loan account principal') AS disb,
+    arg_max(struct_pack(a := account, r := success_ref), id) FILTER (WHERE e = 'beneficiary disbursal' AND h = 'dealer')
+      AS dealer,
+    arg_max(struct_pack(c := credit), id) FILTER (WHERE e = 'beneficiary disbursal' AND h = 'interest income') AS subv,
+    arg_max(struct_pack(d := due_date), id) FILTER (WHERE a = 'register drawdown nach') AS nach
+  FROM dl GROUP BY sublan_id, drawdown_id)
+SELECT sublan_id, drawdown_id,
+  CAST(row_number() OVER (PARTITION BY sublan_id ORDER BY drawdown_id) AS INTEGER) AS row_num,
+  CASE WHEN op IS NOT NULL THEN op.d ELSE op_inst END AS open_date,
+  CASE WHEN op IS NOT NULL THEN op.c WHEN op_inst IS NOT NULL THEN disb.v END AS open_amount,
+  acc.d AS accrual_date, disb.d AS drawdown_disbursal_date, disb.v AS drawdown_disbursal_amount,
+  dealer.a AS dealer, dealer.r AS success_ref, subv.c AS dealer_subvention, nach.d AS nach_date,
+  CAST(nach.d + INTERVAL 5 DAY AS DATE) AS nach_max_date
+FROM g
+"""
+
+LOAN_DRAWDOWN_STATUS_SQL = DRAWDOWN_LEGS + """
+, g AS (
+  SELECT sublan_id, drawdown_id,
+    arg_max(a, id) FILTER (WHERE h = 'drawdown nach') AS nach_leg,
+    count(*) FILTER (WHERE h = 'drawdown nach') AS n_nach,
+    max(CASE WHEN h = 'drawdown' AND a = 'close drawdown' THEN 1 ELSE 0 END) AS closed,
+    max(CASE WHEN h = 'drawdown onhold' AND a = 'open drawdown onhold' THEN 1 ELSE 0 END) AS onhold,
+    max(CASE WHEN t = 'nach update' AND e = 'receipt' THEN 1 ELSE 0 END) AS ok,
+    max(CASE WHEN t = 'nach update' AND e = 'drawdown nach not presented' THEN 1 ELSE 0 END) AS soft,
+    max(CASE WHEN t = 'nach update' AND e = 'bounce' THEN 1 ELSE 0 END) AS bounce
+  FROM dl GROUP BY sublan_id, drawdown_id)
+SELECT sublan_id, drawdown_id,
+  CASE WHEN n_nach > 0 THEN CASE nach_leg WHEN 'register drawdown nach' THEN 'Disbursed'
+                                          WHEN 'open drawdown nach' THEN 'Instalment Posted'
+                                          WHEN 'close drawdown nach' THEN 'NACH Presented' END
+       WHEN closed = 1 THEN 'Closed' WHEN onhold = 1 THEN 'Onhold' END AS drawdown_status,
+  CASE WHEN ok = 1 THEN 'Success' WHEN soft = 1 THEN 'Soft Bounce' WHEN bounce = 1 THEN 'Bounce'
+       ELSE 'Not Processed' END AS nach_status
+FROM g
+"""
+
+LOAN_MANDATE_TERMS_SQL = """
+WITH loans AS (SELECT DISTINCT object_id AS sublan_id FROM sublan WHERE coll_id = 'sublan'),
+core AS (
+  SELECT object_id AS sublan_id,
+    max(CASE WHEN meta_key = 'nach_id' THEN meta_value END) AS nach_id,
+    max(CASE WHEN meta_key = 'nach_max_amount' THEN meta_value END) AS nach_max_amount,
+    max(CASE WHEN meta_key = 'agreement_id' THEN meta_value END) AS agreement_id,
+    max(CASE WHEN meta_key = 'ops_process_id' THEN meta_value END) AS ops_process_id
+  FROM sublan WHERE coll_type = 'core' GROUP BY object_id),
+t AS (SELECT l.sublan_id, c.nach_id, c.nach_max_amount, coalesce(c.agreement_id, c.ops_process_id) AS g
+      FROM loans l LEFT JOIN core c USING (sublan_id))
+SELECT t.sublan_id, t.nach_id,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.nach_id AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'nach' AND s.meta_key = 'nach_status') AS nach_status,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.nach_id AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'nach' AND s.meta_key = 'nach_umrn') AS nach_umrn,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.nach_id AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'nach' AND s.meta_key = 'nach_mandate_id') AS nach_mandate_id,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.nach_id AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'nach' AND s.meta_key = 'nach_process') AS nach_process,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.nach_id AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'nach' AND s.meta_key = 'nach_frequency') AS nach_frequency,
+  t.nach_max_amount,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.g AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'agreement' AND s.meta_key = 'agreement_process') AS agreement_process,
+  (SELECT max(meta_value) FROM sublan_collection s WHERE s.object_id = t.g AND s.reference_id = t.sublan_id
+   AND s.coll_type = 'agreement' AND s.meta_key = 'agreement_created_date') AS agreement_created_date
+FROM t
+"""
