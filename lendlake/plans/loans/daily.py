@@ -18,8 +18,9 @@ without a loop, with windows over the loan's days:
 * **Days past due** is a difference of two running counts of non-moratorium days.
 
 The whole chain shuffles the per-day ledger sums once by loan; every later window reuses
-that partitioning, apart from the merge in the FIFO lookup which re-partitions by loan.
-The per-loan windows hold one row per day of the loan's life, bounded by the calendar.
+that partitioning (the FIFO merge only re-sorts). The per-loan windows hold one row per day
+of the loan's life, bounded by the calendar; monthly results use a sparse spine of posting
+days and month boundaries only.
 """
 
 from __future__ import annotations
@@ -60,12 +61,18 @@ def _zero(t=None) -> Column:
     return F.lit(0).cast("long")
 
 
-def dense_days(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
+def dense_days(days: DataFrame, as_of: date = LEDGER_AS_OF, sparse: bool = False) -> DataFrame:
     """Every day of every loan's life with that day's ledger sums and moratorium markers.
 
     Posting days are shuffled once by loan. Each posting day then expands into itself plus the
-    quiet days up to the next posting day (or the loan's last day), so the dense spine is
+    quiet days up to the next posting day (or the loan's last day), so the day spine is
     generated in place without a join or a second shuffle.
+
+    With ``sparse`` only the days a monthly result can depend on are generated: posting days,
+    the first, second and last day of each month and the loan's last day. On a quiet day every bucket keeps
+    yesterday's value (no charges, billing, payments or deferrals move it), so monthly
+    openings, closings, grace values and knocked-off sums are unchanged, at a fraction of
+    the rows. Days past due count calendar days arithmetically and do not need quiet days.
     """
     b = with_bounds(days, as_of).withColumn("last_day", F.greatest("first_date", "horizon"))
     b = b.filter(F.col("entry_date") <= F.col("last_day"))
@@ -73,22 +80,41 @@ def dense_days(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
     b = b.withColumn("_until", F.coalesce(F.date_sub(nxt, 1), F.col("last_day")))
     b = b.withColumn("mor_interest", F.when(F.col("entry_date") <= F.col("horizon"),
                                             F.col("moratorium_interest")).otherwise(F.lit(0)))
-    gen = b.select("*", F.posexplode(F.sequence("entry_date", "_until")).alias("_pos", "obs_date"))
+    if sparse:
+        months = F.sequence(F.trunc("entry_date", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
+        special = F.concat(F.flatten(F.transform(months, lambda m: F.array(m, F.date_add(m, 1), F.last_day(m)))),
+                           F.array(F.col("last_day")))
+        later = F.filter(special, lambda c: (c > F.col("entry_date")) & (c <= F.col("_until")))
+        dates = F.array_sort(F.array_distinct(F.concat(F.array(F.col("entry_date")), later)))
+    else:
+        dates = F.sequence("entry_date", "_until")
+    gen = b.select("*", F.posexplode(dates).alias("_pos", "obs_date"))
     posting = F.col("_pos") == 0
     gen = gen.select(
-        "sublan_id", "obs_date",
+        "sublan_id", "obs_date", "first_date", "last_day",
         *[F.when(posting, F.col(m)).otherwise(_zero()).alias(m) for m in DAY_MEASURES],
         F.when(posting, F.col("eom_day")).otherwise(F.lit(0)).alias("eom_day"),
         F.when(posting, F.col("mor_interest")).otherwise(F.lit(0)).alias("mor_interest"),
         F.array_contains("eom_months", F.trunc("obs_date", "month")).cast("int").alias("eom_due"),
     )
     month_w = Window.partitionBy("sublan_id", "obs_month")
-    return (
+    gen = (
         gen.withColumn("obs_month", F.date_format("obs_date", "yyyyMM"))
         .withColumn("moratorium_month",
                     F.greatest(F.max("mor_interest").over(month_w), F.col("eom_due")).cast("int"))
-        .withColumn("day_num", F.row_number().over(_w()).cast("int"))
+        .withColumn("day_num", (F.datediff("obs_date", "first_date") + 1).cast("int"))
     )
+    # Non-moratorium days of the spine up to each day: whole earlier months plus this month so far.
+    month_start = F.greatest(F.trunc("obs_date", "month"), F.col("first_date"))
+    month_end = F.least(F.last_day("obs_date"), F.col("last_day"))
+    open_month = F.col("moratorium_month") == 0
+    gen = gen.withColumns({
+        "_month_days": F.when(open_month, F.datediff(month_end, month_start) + 1).otherwise(F.lit(0)),
+        "_within": F.when(open_month, F.datediff("obs_date", month_start) + 1).otherwise(F.lit(0)),
+        "_month_last": F.coalesce(F.lead("obs_month", 1).over(_w()) != F.col("obs_month"), F.lit(True)),
+    })
+    closed_months = F.when(F.col("_month_last"), F.col("_month_days")).otherwise(F.lit(0))
+    return gen.withColumn("_n", (F.sum(closed_months).over(_run()) - closed_months + F.col("_within")).cast("long"))
 
 
 def postings(d: DataFrame) -> DataFrame:
@@ -128,7 +154,6 @@ def balances(d: DataFrame, dues_measure: str = "dues", use_waiver: bool = True)
         "_comp": F.max(F.when(comp_day, 1).otherwise(0)).over(r),
         "_tp": F.sum("_pp").over(r),
         "_ti": F.sum("_pi").over(r),
-        "_n": F.sum(F.when(F.col("moratorium_month") == 0, 1).otherwise(0)).over(r),
         "_newest_day": F.last(F.when(comp_day, F.col("obs_date")), ignorenulls=True).over(r),
         "_newest_interest": F.last(F.when(comp_day, F.col("_pi") > 0), ignorenulls=True).over(r),
     })
@@ -249,15 +274,24 @@ def openings(d: DataFrame) -> DataFrame:
     deferred_k = F.when(F.col("eom_day") == 1, -F.col("opening_eom_adjustment")).otherwise(F.col("p_deferred"))
     d = d.withColumn("knocked_off", _d38(F.col("opening_all_dues") + F.col("p_inst") + F.col("p_charges")
                                          + 2 * deferred_k - F.col("closing_dues_account")))
-    return d.withColumns({f"g_{c}": F.lead(c, 2).over(w) for c in (
+    # Values on the day two days later (the 2nd of next month when this is a month end); in
+    # the sparse spine that day is one or two rows ahead.
+    target = F.date_add("obs_date", 2)
+
+    def ahead(c: str) -> Column:
+        return (F.when(F.lead("obs_date", 1).over(w) == target, F.lead(c, 1).over(w))
+                .when(F.lead("obs_date", 2).over(w) == target, F.lead(c, 2).over(w)))
+
+    return d.withColumns({f"g_{c}": ahead(c) for c in (
         "dpd_days", "closing_principal", "closing_instalment", "closing_instalment_principal",
         "closing_instalment_interest")})
 
 
-def daily_state(days: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False) -> DataFrame:
+def daily_state(days: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False,
+                sparse: bool = False) -> DataFrame:
     """All daily columns. ``legacy`` applies the older rule set: no penalty waiver and three
-    dues accounts."""
-    d = dense_days(days, as_of)
+    dues accounts. ``sparse`` evaluates only the days monthly results need."""
+    d = dense_days(days, as_of, sparse)
     d = postings(d)
     d = balances(d, "dues_legacy" if legacy else "dues", use_waiver=not legacy)
     d = waterfall(d, use_waiver=not legacy)
@@ -266,8 +300,9 @@ def daily_state(days: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = Fals
 
 
 def daily_from_table(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF,
-                     legacy: bool = False) -> DataFrame:
-    return daily_state(ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"))), as_of, legacy)
+                     legacy: bool = False, sparse: bool = False) -> DataFrame:
+    return daily_state(ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"))), as_of, legacy,
+                       sparse)
 
 
 # --------------------------------------------------------------------------------------------
@@ -477,17 +512,17 @@ def loan_daily_observations(spark: SparkSession, tables_dir: str, as_of: date =
 
 def loan_month_rollup(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Daily buckets rolled up to loan months."""
-    return month_rollup(month_rollup_state(daily_from_table(spark, tables_dir, as_of)))
+    return month_rollup(month_rollup_state(daily_from_table(spark, tables_dir, as_of, sparse=True)))
 
 
 def loan_grace_dpd(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Monthly DPD and closing principal with a one-day grace into the next month."""
-    return grace_dpd(month_rollup_state(daily_from_table(spark, tables_dir, as_of)))
+    return grace_dpd(month_rollup_state(daily_from_table(spark, tables_dir, as_of, sparse=True)))
 
 
 def loan_dpd_buckets(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Delinquency bucket per loan month and its movement against the previous month."""
-    return dpd_buckets(grace_dpd(month_rollup_state(daily_from_table(spark, tables_dir, as_of))))
+    return dpd_buckets(grace_dpd(month_rollup_state(daily_from_table(spark, tables_dir, as_of, sparse=True))))
 
 
 def loan_relevant_principal(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
@@ -496,7 +531,7 @@ def loan_relevant_principal(spark: SparkSession, tables_dir: str, as_of: date =
 
     clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"))
     days = ledger_days(clean)
-    grace = grace_dpd(month_rollup_state(daily_state(days, as_of)))
+    grace = grace_dpd(month_rollup_state(daily_state(days, as_of, sparse=True)))
     return relevant_principal(instalment_split(month_ledger(days, as_of)), grace)
 
 

@@ -27,7 +27,7 @@ def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFr
                          lapp_meta: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False) -> DataFrame:
     days = materialize(ledger_days(clean))
     months = materialize(monthly.month_ledger(days, as_of, eom_moratorium_due_months(clean)))
-    roll = materialize(daily.month_rollup_state(daily.daily_state(days, as_of, legacy=legacy)))
+    roll = materialize(daily.month_rollup_state(daily.daily_state(days, as_of, legacy=legacy, sparse=True)))
     grace = daily.grace_dpd(roll)
     split = monthly.instalment_split(months)
     base = months.select(

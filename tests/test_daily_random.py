@@ -69,3 +69,16 @@ def book_dir(spark, tmp_path_factory):
 ], ids=["postings", "waterfall", "fifo", "rollup", "grace"])
 def test_random_books(spark, book_dir, job, sql):
     assert_same_rows(job(spark, book_dir), sql, book_dir)
+
+
+def test_sparse_spine_gives_the_same_months(spark, book_dir):
+    from lendlake.plans.loans.ledger import clean_ledger, ledger_days
+    from lendlake.sources.tables import read_table
+
+    days = ledger_days(clean_ledger(read_table(spark, book_dir, "loan_entries")))
+    dense = daily.grace_dpd(daily.month_rollup_state(daily.daily_state(days)))
+    sparse = daily.grace_dpd(daily.month_rollup_state(daily.daily_state(days, sparse=True)))
+    roll_d = daily.month_rollup(daily.month_rollup_state(daily.daily_state(days)))
+    roll_s = daily.month_rollup(daily.month_rollup_state(daily.daily_state(days, sparse=True)))
+    assert sorted(dense.collect()) == sorted(sparse.collect())
+    assert sorted(roll_d.collect()) == sorted(roll_s.collect())
