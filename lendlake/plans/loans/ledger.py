@@ -183,8 +183,11 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     """One row per loan and value date: every leg measure summed, plus the day's markers.
 
     This is the only pass over raw legs for the monthly and daily jobs. Money is summed as long
-    cents. Partial aggregation collapses a busy loan's legs on the map side, so a hot loan
-    costs one row per day after the shuffle.
+    cents, so the aggregate is a code-generated hash aggregate over fixed-width values.
+    Partial aggregation collapses a busy loan's legs on the map side, so a hot loan costs one
+    row per day after the shuffle. The few marker legs whose text is carried (status, terms
+    documents, end-of-month moratorium due months) are aggregated apart, over those legs
+    only, and joined back on the same (loan, day) key.
     """
     legs = loan_legs(clean)
     aggs = [
@@ -197,8 +200,7 @@ def ledger_days(clean: DataFrame) -> DataFrame:
         F.max(F.when(_h("interest income") & (norm("subgroup") == "moratorium"), 1)
               .otherwise(0)).alias("moratorium_interest"),
         F.max(F.when(_a("closed"), 1).otherwise(0)).alias("closed_leg"),
-        F.min(F.when(_a("closed"), F.struct(F.col("id"), F.col("entry_date").alias("v"))))
-        .alias("closed_leg_first"),
+        F.min(F.when(_a("closed"), F.col("id"))).alias("_closed_id"),
         _first_date(_a("loan sanction")).alias("sanction_date"),
         _first_date(_a("loan disbursed")).alias("first_loan_line_utilization_date"),
         F.max(F.when(_h("bank") & (F.col("debit") > 0), F.col("entry_date")))
@@ -206,14 +208,20 @@ def ledger_days(clean: DataFrame) -> DataFrame:
         _first_date(_t("monthly instalment")).alias("instalment_start_date"),
         _first_date(_a("loan account returns", "loan account late payment fees"))
         .alias("first_bounce_date"),
-        F.max(F.when(_h("loan status"), F.struct(F.col("id"), F.trim("account").alias("v"))))
-        .alias("status_leg"),
+    ]
+    sums = legs.groupBy("sublan_id", "entry_date").agg(*aggs)
+    eom_due = _t("eom moratorium") & (norm("subgroup") == "eom_moratorium")
+    markers = legs.filter(_h("loan status") | _a("current meta") | eom_due).groupBy("sublan_id", "entry_date").agg(
+        F.max(F.when(_h("loan status"), F.struct(F.col("id"), F.trim("account").alias("v")))).alias("status_leg"),
         F.max(F.when(_a("current meta"), F.struct(F.col("id"), F.col("current_meta").alias("v"))))
         .alias("terms_leg"),
-        F.collect_set(F.when(_t("eom moratorium") & (norm("subgroup") == "eom_moratorium"),
-                             F.trunc("due_date", "month"))).alias("eom_due_months"),
-    ]
-    return legs.groupBy("sublan_id", "entry_date").agg(*aggs)
+        F.collect_set(F.when(eom_due, F.trunc("due_date", "month"))).alias("eom_due_months"),
+    )
+    return sums.join(markers, ["sublan_id", "entry_date"], "left").withColumns({
+        "closed_leg_first": F.when(F.col("_closed_id").isNotNull(),
+                                   F.struct(F.col("_closed_id").alias("id"), F.col("entry_date").alias("v"))),
+        "eom_due_months": F.coalesce("eom_due_months", F.array().cast("array<date>")),
+    }).drop("_closed_id")
 
 
 def eom_moratorium_due_months(clean: DataFrame) -> DataFrame:
