@@ -222,14 +222,3 @@ def ledger_days(clean: DataFrame) -> DataFrame:
                                    F.struct(F.col("_closed_id").alias("id"), F.col("entry_date").alias("v"))),
         "eom_due_months": F.coalesce("eom_due_months", F.array().cast("array<date>")),
     }).drop("_closed_id")
-
-
-def eom_moratorium_due_months(clean: DataFrame) -> DataFrame:
-    """(sublan_id, due_month) of end-of-month moratorium legs, by their due date."""
-    return (
-        loan_legs(clean)
-        .filter(_t("eom moratorium") & (norm("subgroup") == "eom_moratorium")
-                & F.col("due_date").isNotNull())
-        .select("sublan_id", F.date_format("due_date", "yyyyMM").alias("obs_month"))
-        .distinct()
-    )

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
-from lendlake.plans.loans.calendar import month_spine, with_bounds
+from lendlake.plans.loans.calendar import with_bounds
 from lendlake.plans.loans.ledger import (
-    MEASURE_NAMES, clean_ledger, eom_moratorium_due_months, ledger_days, loan_legs,
+    MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
 )
 from lendlake.functions.money import from_cents
 from lendlake.functions.text import norm
@@ -45,40 +45,56 @@ def _loan_w():
     return Window.partitionBy("sublan_id")
 
 
-def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF,
-                 eom_due_months: DataFrame | None = None) -> DataFrame:
-    """Loan x month rows with in-month sums (``m_*``), to-date sums (``c_*``) and markers."""
-    bounded = with_bounds(days, as_of)
-    bounds = bounded.groupBy("sublan_id").agg(F.min("first_date").alias("first_date"),
-                                              F.min("horizon").alias("horizon"))
-    spine = month_spine(bounds)
+def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
+    """Loan x month rows with in-month sums (``m_*``), to-date sums (``c_*``) and markers.
 
-    in_window = bounded.filter(F.col("entry_date") <= F.col("horizon"))
-    aggs = [F.sum(m).alias(f"m_{m}") for m in MEASURE_NAMES]
-    aggs += [
-        F.sum("bounce_legs").alias("m_bounce_legs"),
-        F.max("moratorium_interest").alias("m_moratorium_interest"),
-        F.min("sanction_date").alias("m_sanction_date"),
-        F.min("first_loan_line_utilization_date").alias("m_first_util_date"),
-        F.max("last_bank_receipt_date").alias("m_last_bank_receipt_date"),
-        F.min("instalment_start_date").alias("m_instalment_start_date"),
-        F.min("first_bounce_date").alias("m_first_bounce_date"),
-        F.min("closed_leg_first").alias("m_closed_leg_first"),
-        F.max("status_leg").alias("m_status_leg"),
-        F.max("terms_leg").alias("m_terms_leg"),
-    ]
-    flows = in_window.groupBy("sublan_id", F.date_format("entry_date", "yyyyMM").alias("obs_month")).agg(*aggs)
+    Months with legs are summed from the day rows; each such month then expands into itself
+    plus the quiet months up to the next one (or the horizon's month), so the month spine is
+    generated in place, without a join. End-of-month moratorium due months come with the day
+    rows.
+    """
+    loan = Window.partitionBy("sublan_id")
+    bounded = with_bounds(days, as_of).withColumn("final_status_leg", F.max("status_leg").over(loan))
+    counted = F.col("entry_date") <= F.col("horizon")
+    # The first day is kept even past the horizon, with nothing counted, so a loan whose
+    # horizon precedes its first entry still has its one month.
+    rows = bounded.filter(counted | (F.col("entry_date") == F.col("first_date")))
 
-    months = spine.join(flows, ["sublan_id", "obs_month"], "left")
-    zero = F.lit(0).cast("long")
-    months = months.withColumns({f"m_{m}": F.coalesce(F.col(f"m_{m}"), zero) for m in MEASURE_NAMES})
-    months = months.withColumn("m_bounce_legs", F.coalesce("m_bounce_legs", F.lit(0)).cast("long"))
+    def c(name: str, zero=None):
+        return F.when(counted, F.col(name)).otherwise(zero)
 
-    if eom_due_months is not None:
-        flagged = eom_due_months.withColumn("eom_due", F.lit(1))
-        months = months.join(flagged, ["sublan_id", "obs_month"], "left")
-    else:
-        months = months.withColumn("eom_due", F.lit(None).cast("int"))
+    zero = F.lit(0).cast("long")
+    aggs = [F.sum(c(m, zero)).alias(f"m_{m}") for m in MEASURE_NAMES]
+    aggs += [
+        F.sum(c("bounce_legs", zero)).alias("m_bounce_legs"),
+        F.max(c("moratorium_interest", F.lit(0))).alias("m_moratorium_interest"),
+        F.min(c("sanction_date")).alias("m_sanction_date"),
+        F.min(c("first_loan_line_utilization_date")).alias("m_first_util_date"),
+        F.max(c("last_bank_receipt_date")).alias("m_last_bank_receipt_date"),
+        F.min(c("instalment_start_date")).alias("m_instalment_start_date"),
+        F.min(c("first_bounce_date")).alias("m_first_bounce_date"),
+        F.min(c("closed_leg_first")).alias("m_closed_leg_first"),
+        F.max(c("status_leg")).alias("m_status_leg"),
+        F.max(c("terms_leg")).alias("m_terms_leg"),
+        F.first("first_date").alias("first_date"), F.first("horizon").alias("horizon"),
+        F.first("eom_months").alias("eom_months"), F.first("final_status_leg").alias("final_status_leg"),
+    ]
+    flows = rows.groupBy("sublan_id", F.trunc("entry_date", "month").alias("_m")).agg(*aggs)
+    last_month = F.greatest(F.trunc("first_date", "month"), F.trunc("horizon", "month"))
+    nxt = F.lead("_m", 1).over(Window.partitionBy("sublan_id").orderBy("_m"))
+    flows = flows.withColumn("_until", F.coalesce(F.add_months(nxt, -1), last_month))
+    gen = flows.select("*", F.posexplode(F.sequence("_m", "_until", F.expr("interval 1 month"))).alias("_pos", "obs_start"))
+    first = F.col("_pos") == 0
+    carried = [f"m_{m}" for m in MEASURE_NAMES] + ["m_bounce_legs", "m_moratorium_interest"]
+    markers = ["m_sanction_date", "m_first_util_date", "m_last_bank_receipt_date", "m_instalment_start_date",
+               "m_first_bounce_date", "m_closed_leg_first", "m_status_leg", "m_terms_leg"]
+    months = gen.select(
+        "sublan_id", F.date_format("obs_start", "yyyyMM").alias("obs_month"), "obs_start",
+        F.least(F.last_day("obs_start"), F.col("horizon")).alias("obs_end"), "final_status_leg",
+        *[F.when(first, F.col(m)).otherwise(F.lit(0)).cast("long").alias(m) for m in carried],
+        *[F.when(first, F.col(m)).alias(m) for m in markers],
+        F.array_contains("eom_months", F.col("obs_start")).cast("int").alias("eom_due"),
+    )
 
     running = {f"c_{m}": F.sum(f"m_{m}").over(_running()) for m in MEASURE_NAMES}
     running.update({
@@ -91,9 +107,7 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF,
         "closed_leg_first": F.min("m_closed_leg_first").over(_running()),
         "status_leg": F.max("m_status_leg").over(_running()),
         "terms_leg": F.max("m_terms_leg").over(_running()),
-        "final_status_leg": F.max("m_status_leg").over(_loan_w()),
-        "moratorium_month": F.when((F.coalesce("m_moratorium_interest", F.lit(0)) == 1)
-                                   | (F.coalesce("eom_due", F.lit(0)) == 1), 1).otherwise(0),
+        "moratorium_month": F.when((F.col("m_moratorium_interest") == 1) | (F.col("eom_due") == 1), 1).otherwise(0),
     })
     months = months.withColumns(running)
     return months.withColumn("moratorium", F.max("moratorium_month").over(_loan_w()))
@@ -102,7 +116,7 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF,
 def month_ledger_from_table(spark: SparkSession, tables_dir: str,
                             as_of: date = LEDGER_AS_OF) -> DataFrame:
     clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"))
-    return month_ledger(ledger_days(clean), as_of, eom_moratorium_due_months(clean))
+    return month_ledger(ledger_days(clean), as_of)
 
 
 def _d22(c: str | Column) -> Column:
