@@ -275,3 +275,10 @@ def change_seed(clean: DataFrame) -> DataFrame:
 def loan_change_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily full reseed: every loan in the ledger marked as changed."""
     return change_seed(_clean(spark, tables_dir))
+
+
+def queue_loan_changes(spark: SparkSession, queue_dir: str, seed: DataFrame) -> int:
+    """Append seed rows to the loan change queue, skipping loans already queued."""
+    from lendlake.sources import sinks
+
+    return sinks.publish(spark, queue_dir, lambda current: sinks.insert_missing(current, seed, ["object_id"]))

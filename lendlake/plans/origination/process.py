@@ -213,3 +213,19 @@ def channel_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("approval_done_dt").alias("approved"),
         F.count(F.when(norm("current_stage") == "rejected", 1)).alias("rejected"),
     ).withColumn("approval_rate", (F.col("approved") / F.col("applications")).cast("double"))
+
+
+def publish_process_table(spark: SparkSession, table_dir: str, rebuilt: DataFrame, apps: DataFrame) -> int:
+    """Replace the process rows of the rebuilt applications (``apps.object_id``), each key once."""
+    from lendlake.sources import sinks
+
+    rows = rebuilt.dropDuplicates(["object_id", "process_name", "process_id"])
+    return sinks.publish(spark, table_dir,
+                         lambda current: sinks.replace_by_key(current, rows, ["object_id"], apps))
+
+
+def queue_application_changes(spark: SparkSession, queue_dir: str, seed: DataFrame) -> int:
+    """Append seed rows to the application change queue, skipping objects already queued."""
+    from lendlake.sources import sinks
+
+    return sinks.publish(spark, queue_dir, lambda current: sinks.insert_missing(current, seed, ["object_id"]))

@@ -160,3 +160,18 @@ def purge_junk_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sweep_orphan_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unarchived application objects with attributes but no application id."""
     return orphans(read_table(spark, tables_dir, "lapp_meta"))
+
+
+def publish_archive(spark: SparkSession, archive_dir: str, store_dir: str, rows: DataFrame, store: DataFrame,
+                    as_of: datetime = APP_AS_OF, kind: str = "lapp") -> tuple[int, int]:
+    """Write the archive first (existing ids win), then the pruned attribute store.
+
+    Returns the two version numbers. Objects whose id was already archived are not pruned
+    again from their attributes.
+    """
+    from lendlake.sources import sinks
+
+    key = f"{kind}_id"
+    a = sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, rows, [key]))
+    s = sinks.publish(spark, store_dir, lambda _: apply_archive(store, rows, as_of, kind))
+    return a, s

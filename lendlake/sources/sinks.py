@@ -90,3 +90,21 @@ def update_from(current: DataFrame, changes: DataFrame, keys: Iterable[str], col
     joined = current.join(ch, keys, "left")
     return joined.select(*[F.when(F.col("_hit"), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
                            if c in columns else F.col(c) for c in current.columns])
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    versions = complete_versions(spark, table_dir)
+    return versions[-1] + 1 if versions else 0
+
+
+def publish(spark: SparkSession, table_dir: str, change, version: int | None = None) -> int:
+    """Write ``change(current)`` as the next version of ``table_dir`` and return its number.
+
+    ``change`` maps the newest complete version (None for a new table) to the new table. The
+    new version is materialised before the previous one could ever be removed, and no version
+    is written over the folder it reads from.
+    """
+    v = next_version(spark, table_dir) if version is None else version
+    base = read_before(spark, table_dir, v)
+    write_version(change(base), table_dir, v)
+    return v

@@ -69,3 +69,19 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     base = sinks.read_before(spark, f"{run}/output", last)
     again = sinks.replace_by_key(base, rebuilt, ["sublan_id"], dirty)
     assert sorted(map(tuple, again.collect())) == rows
+
+
+def test_publish_replaces_by_key_and_skips_queued(spark, tmp_path):
+    from lendlake.sources import sinks
+
+    table = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    sinks.publish(spark, table, lambda cur: sinks.insert_missing(cur, first, ["k"]))
+    more = spark.createDataFrame([("b", 9), ("c", 3)], "k string, v int")
+    sinks.publish(spark, table, lambda cur: sinks.insert_missing(cur, more, ["k"]))
+    assert sorted(map(tuple, sinks.read_latest(spark, table).collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    rebuilt = spark.createDataFrame([("b", 5)], "k string, v int")
+    asked = spark.createDataFrame([("b",), ("c",)], "k string")
+    sinks.publish(spark, table, lambda cur: sinks.replace_by_key(cur, rebuilt, ["k"], asked))
+    assert sorted(map(tuple, sinks.read_latest(spark, table).collect())) == [("a", 1), ("b", 5)]
+    assert sinks.complete_versions(spark, table) == [0, 1, 2]
