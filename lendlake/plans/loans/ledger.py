@@ -75,6 +75,11 @@ def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
 
 
+def loan_ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows the ingest rejects (missing id, loan, value date or both amounts), with the reason."""
+    return split_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)[1]
+
+
 def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the clean ledger and its quarantine as two tables under ``out_dir``.
 

@@ -44,7 +44,9 @@ BUREAU_COST = {"cibil": 49, "crif": 22}
 
 
 def unique_log(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["id"])
+    """Each log row once: rows sharing an id are identical copies, so a plain ``distinct``
+    (a hash aggregate on the values) keeps one of each."""
+    return log.distinct()
 
 
 def funnel_milestones(log: DataFrame) -> DataFrame:
