@@ -485,19 +485,28 @@ def relevant_principal(split: DataFrame, grace: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 # Query entry points over a folder of tables.
 
+def _posted_days(spark: SparkSession, tables_dir: str, as_of: date) -> DataFrame:
+    return postings(dense_days(ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"))), as_of))
+
+
 def loan_daily_postings(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Per loan and day: instalment and its parts, deferred amount, charges and waivers."""
-    return daily_postings(daily_from_table(spark, tables_dir, as_of))
+    return daily_postings(_posted_days(spark, tables_dir, as_of))
 
 
 def loan_daily_balances(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Closing dues and closing principal at the end of every day of every loan."""
-    return daily_balances(daily_from_table(spark, tables_dir, as_of))
+    return daily_balances(balances(_posted_days(spark, tables_dir, as_of)))
 
 
 def loan_dues_waterfall(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Outstanding dues per day split into penalty, deferred, instalment and primary buckets."""
-    return dues_waterfall(daily_from_table(spark, tables_dir, as_of))
+    d = waterfall(balances(_posted_days(spark, tables_dir, as_of)))
+    return dues_waterfall(d.withColumns({
+        "closing_all_dues": F.col("closing_dues_account"),
+        "closing_primary_dues": F.col("closing_dues_account") - F.col("closing_penalty_dues")
+        - F.col("closing_eom_adjustment") - F.col("closing_instalment"),
+    }))
 
 
 def loan_fifo_ageing(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:

@@ -49,7 +49,7 @@ def bounce_scores(months: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     labelled = assembler.transform(feats.filter(F.col("label").isNotNull()))
     held_out = F.pmod(F.xxhash64("sublan_id"), F.lit(5)) == 0
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(labelled.filter(~held_out))
+    model = LogisticRegression(maxIter=20, regParam=0.01).fit(labelled.filter(~held_out))
     test = model.transform(labelled.filter(held_out))
     metrics = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
                        F.count("*").alias("rows")).first().asDict()
