@@ -601,3 +601,15 @@ SELECT t.sublan_id, t.nach_id,
    AND s.coll_type = 'agreement' AND s.meta_key = 'agreement_created_date') AS agreement_created_date
 FROM t
 """
+
+LOAN_COLLECTION_EFFICIENCY_SQL = LEDGER_SPINE + f"""
+SELECT obs_month, count(*) AS loans, CAST(sum(b) AS DECIMAL(32,2)) AS billed, CAST(sum(r) AS DECIMAL(32,2)) AS received,
+  CASE WHEN sum(b) <> 0 THEN CAST(sum(r) AS DOUBLE) / CAST(sum(b) AS DOUBLE) END AS collection_ratio
+FROM (
+  SELECT sublan_id, obs_month,
+    coalesce(sum(CASE WHEN in_month AND a = 'loan account monthly instalment' AND e IN {INST_SETS}
+                      THEN debit - credit END), 0) AS b,
+    coalesce(sum(CASE WHEN in_month AND h = 'bank' THEN debit END), 0) AS r
+  FROM sl GROUP BY sublan_id, obs_month)
+GROUP BY obs_month
+"""

@@ -92,6 +92,12 @@ def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> No
      .parquet(f"{out_dir}/loan_entries_clean"))
 
 
+def ledger_extract(clean: DataFrame, loan_ids: DataFrame) -> DataFrame:
+    """The legs of chosen loans (``loan_ids`` has a sublan_id column): a semi-join, so the
+    chosen keys filter the ledger without adding columns or rows."""
+    return clean.join(loan_ids.select("sublan_id").distinct(), "sublan_id", "left_semi")
+
+
 def loan_legs(clean: DataFrame) -> DataFrame:
     """Legs of real loans: the account-level id is left out."""
     return clean.filter(norm("sublan_id") != ACCOUNT_LEVEL_ID)

@@ -42,6 +42,20 @@ def portfolio_summary(months: DataFrame) -> DataFrame:
     )
 
 
+def collection_efficiency(months: DataFrame) -> DataFrame:
+    """Per calendar month: instalments billed, bank receipts and receipts over billing."""
+    g = months.groupBy("obs_month").agg(F.count("*").alias("loans"), F.sum("m_inst").alias("_b"),
+                                        F.sum("m_bank_receipts").alias("_r"))
+    return g.select("obs_month", "loans", from_cents("_b", 32).alias("billed"), from_cents("_r", 32).alias("received"),
+                    F.when(F.col("_b") != 0, F.col("_r").cast("double") / F.col("_b").cast("double"))
+                    .alias("collection_ratio"))
+
+
+def loan_collection_efficiency(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
+    """Portfolio collection efficiency per month: bank receipts against instalments billed."""
+    return collection_efficiency(month_ledger(ledger_days(_clean(spark, tables_dir)), as_of))
+
+
 def portfolio_monthly_summary(spark: SparkSession, tables_dir: str,
                               as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Portfolio totals per calendar month: live loans, disbursed, receipts, principal."""

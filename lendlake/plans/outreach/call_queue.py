@@ -18,13 +18,13 @@ so joining them to the queue by mobile adds at most the queue's own rows.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import APP_AS_OF
-from lendlake.functions.dates import parse_date, parse_ts
+from lendlake.functions.dates import parse_date, parse_ts, within_lookback
 from lendlake.functions.text import is_blank, mobile_validity, norm_r
 from lendlake.operators.eav import pivot_values
 from lendlake.plans.origination.attributes import current_values
@@ -61,7 +61,7 @@ def _pick_per_mobile(cands: DataFrame, queue: DataFrame, agencies: DataFrame, ki
 
 
 def _recent(turnaround_end: Column, as_of: datetime) -> Column:
-    return F.to_date(parse_ts(turnaround_end)) >= F.lit((as_of - timedelta(days=LOOKBACK_DAYS)).date())
+    return within_lookback(parse_ts(turnaround_end), LOOKBACK_DAYS, as_of)
 
 
 def application_candidates(lapp_cur: DataFrame, queue: DataFrame, agencies: DataFrame,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.text import norm
-from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days
+from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, ledger_extract
 from lendlake.plans.loans.monthly import month_balances, month_ledger
 from lendlake.sources import sinks
 from lendlake.sources.tables import SCHEMAS, table_path
@@ -84,7 +84,7 @@ def _dirty_loans(batch: DataFrame) -> DataFrame:
 
 def loan_balances_rebuild(as_of: date = LEDGER_AS_OF) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:
-        legs = received.join(dirty, "sublan_id", "left_semi")
+        legs = ledger_extract(received, dirty)
         return month_balances(month_ledger(ledger_days(clean_ledger(legs)), as_of))
     return rebuild
 

@@ -144,3 +144,13 @@ def test_plain_fields_defaults(spark):
     assert (r["current_status"], r["is_archived"], r["lan_id"], r["lead_id"]) == ("", "no", "", None)
     assert r["rejected_reason"] == "low score"
     assert r["mobile_number"] is None
+
+
+def test_date_keys_and_lookback(spark):
+    from lendlake.functions.dates import shift_date_key, within_lookback
+
+    df = spark.createDataFrame([("20231231", datetime(2023, 12, 2, 0, 0)), ("TBD", datetime(2023, 12, 1, 23, 0))],
+                               "k string, t timestamp_ntz")
+    rows = df.select(shift_date_key(F.col("k"), 1).alias("k"),
+                     within_lookback(F.col("t"), 30, datetime(2024, 1, 1)).alias("recent")).collect()
+    assert [(r["k"], r["recent"]) for r in rows] == [("20240101", True), (None, False)]
