@@ -210,3 +210,58 @@ SELECT coalesce(lower(trim(channel_code)), '') AS channel, count(*) AS applicati
   CAST(count(approval_done_dt) AS DOUBLE) / count(*) AS approval_rate
 FROM pf LEFT JOIN done USING (lapp_id) GROUP BY 1
 """
+
+# Call queue candidates (as_of 2024-01-01 00:00:00; 30-day lookback; idle over 30 minutes).
+_AGENCY = "ag AS (SELECT object_id, min(agency) AS agency FROM call_center_agencies GROUP BY object_id)"
+_OPEN = ("op AS (SELECT mobile_number, count(*) AS n_open FROM callcenter_queue "
+         "WHERE lower(rtrim(stage)) = 'open' GROUP BY mobile_number)")
+
+CALL_APPLICATION_CANDIDATES_SQL = "WITH " + CURRENT + f"""
+, w AS (
+  SELECT object_id, {_v('cc_queue')} AS cc, {_v('lapp_stage')} AS stage, {_v('lapp_status')} AS status,
+    {_v('mobile_number')} AS mobile_number, {_v('turnaround_end')} AS te
+  FROM lcur GROUP BY object_id),
+c AS (
+  SELECT object_id, mobile_number FROM w
+  WHERE lower(rtrim(cc)) = 'initiated' AND lower(rtrim(stage)) IN ('incomplete-application', 'channel-app')
+    AND status IS NOT NULL AND lower(rtrim(status)) <> 'no-offers'
+    AND trim(mobile_number) <> '' AND coalesce({VALID_MOBILE.format(c='mobile_number')}, false)
+    AND CAST(try_strptime(te, '%Y-%m-%d %H:%M:%S') AS DATE) >= DATE '2023-12-02'
+    AND floor((epoch(TIMESTAMP '2024-01-01 00:00:00') - epoch(try_strptime(te, '%Y-%m-%d %H:%M:%S'))) / 60) >= 31
+    AND object_id NOT IN (SELECT object_id FROM callcenter_queue WHERE lower(rtrim(object_type)) = 'lapp')),
+pm AS (SELECT mobile_number, min(object_id) AS object_id, count(*) AS n FROM c GROUP BY mobile_number),
+{_OPEN}, {_AGENCY}
+SELECT pm.object_id, 'lapp' AS object_type, pm.mobile_number, CAST(pm.n * coalesce(op.n_open, 0) AS BIGINT) AS open_count,
+  ag.agency
+FROM pm LEFT JOIN op USING (mobile_number) JOIN ag USING (object_id)
+"""
+
+CALL_LEAD_CANDIDATES_SQL = "WITH " + CURRENT + ", " + LEAD_CURRENT + f"""
+, w AS (
+  SELECT object_id, {_v('cc_queue', 'leadcur')} AS cc, {_v('lead_stage', 'leadcur')} AS stage,
+    {_v('mobile_number', 'leadcur')} AS mobile_number, {_v('turnaround_end', 'leadcur')} AS te
+  FROM leadcur GROUP BY object_id),
+c AS (
+  SELECT object_id, mobile_number FROM w
+  WHERE lower(rtrim(cc)) = 'initiated' AND lower(rtrim(stage)) = 'lead'
+    AND trim(mobile_number) <> '' AND coalesce({VALID_MOBILE.format(c='mobile_number')}, false)
+    AND CAST(try_strptime(te, '%Y-%m-%d %H:%M:%S') AS DATE) >= DATE '2023-12-02'
+    AND object_id NOT IN (SELECT object_id FROM callcenter_queue WHERE lower(rtrim(object_type)) = 'lead')
+    AND object_id NOT IN (SELECT meta_value FROM lcur WHERE meta_key = 'lead_id' AND meta_value IS NOT NULL)),
+pm AS (SELECT mobile_number, min(object_id) AS object_id, count(*) AS n FROM c GROUP BY mobile_number),
+{_OPEN}, {_AGENCY}
+SELECT pm.object_id, 'lead' AS object_type, pm.mobile_number, CAST(pm.n * coalesce(op.n_open, 0) AS BIGINT) AS open_count,
+  ag.agency
+FROM pm LEFT JOIN op USING (mobile_number) JOIN ag USING (object_id)
+"""
+
+CALL_CLOSE_MOVED_AHEAD_SQL = "WITH " + CURRENT + f"""
+, w AS (SELECT object_id, {_v('lapp_stage')} AS stage FROM lcur GROUP BY object_id
+        HAVING count(CASE WHEN meta_key = 'cc_queue' THEN 1 END) > 0),
+moved AS (SELECT object_id FROM w WHERE stage IS NOT NULL
+          AND lower(rtrim(stage)) NOT IN ('incomplete-application', 'channel-app'))
+SELECT DISTINCT q.object_id, q.object_type, q.mobile_number, q.agency, 'closed' AS stage, 'do-not-call' AS status,
+  'Application moved ahead' AS reason, q.object_date, q.calling_count
+FROM callcenter_queue q JOIN moved USING (object_id)
+WHERE lower(rtrim(q.stage)) <> 'closed'
+"""

@@ -22,6 +22,9 @@ CASES = [
     (links.application_credit_exposure, X.APPLICATION_CREDIT_EXPOSURE_SQL),
     (links.application_outreach_counters, X.APPLICATION_OUTREACH_COUNTERS_SQL),
     (call_queue.agency_queue_load, X.AGENCY_QUEUE_LOAD_SQL),
+    (call_queue.call_application_candidates, X.CALL_APPLICATION_CANDIDATES_SQL),
+    (call_queue.call_lead_candidates, X.CALL_LEAD_CANDIDATES_SQL),
+    (call_queue.call_close_moved_ahead, X.CALL_CLOSE_MOVED_AHEAD_SQL),
     (archive.sweep_orphan_applications, X.SWEEP_ORPHAN_APPLICATIONS_SQL),
     (archive.purge_junk_applications, X.PURGE_JUNK_APPLICATIONS_SQL),
 ]
