@@ -265,3 +265,47 @@ SELECT DISTINCT q.object_id, q.object_type, q.mobile_number, q.agency, 'closed'
 FROM callcenter_queue q JOIN moved USING (object_id)
 WHERE lower(rtrim(q.stage)) <> 'closed'
 """
+
+
+def _archive_doc(table: str) -> str:
+    return f"""
+docs AS (
+  SELECT object_id, to_json(list(struct_pack(coll_id := coll_id, coll_type := coll_type, meta_key := meta_key,
+                                             meta_value := meta_value)
+                                 ORDER BY meta_key, coll_id, coll_type, meta_value NULLS FIRST)) AS doc
+  FROM (SELECT DISTINCT object_id, coll_id, coll_type, meta_key, meta_value FROM {table}) GROUP BY object_id)
+"""
+
+
+def _archive_apps(stage: str, cutoff: str, statuses: str | None) -> str:
+    status_test = f"AND lower(rtrim(status)) IN {statuses}" if statuses else ""
+    return "WITH " + CURRENT + f"""
+, w AS (
+  SELECT a.object_id, {_v('lapp_stage')} AS stage, {_v('lapp_status')} AS status, {_v('is_archived')} AS arch,
+    {_v('lapp_date')} AS d
+  FROM apps a LEFT JOIN lcur ON lcur.object_id = a.object_id GROUP BY a.object_id),
+act AS (SELECT lapp_id AS object_id, max(process_dt) AS last_dt FROM process_turnaround GROUP BY lapp_id),
+""" + _archive_doc("lapp_meta") + f"""
+SELECT w.object_id AS lapp_id, TRY_CAST(w.d AS DATE) AS lapp_date, TIMESTAMP '2024-01-01 00:00:00' AS stamp,
+  w.stage AS lapp_stage, docs.doc AS lapp_meta, 1 AS is_lapp_meta, 1 AS lapp_meta_deleted
+FROM w JOIN act USING (object_id) LEFT JOIN docs USING (object_id)
+WHERE lower(rtrim(w.stage)) = '{stage}' {status_test} AND coalesce(lower(rtrim(w.arch)), '') <> 'yes'
+  AND TRY_CAST(w.d AS DATE) <= DATE '{cutoff}' AND CAST(act.last_dt AS DATE) <= DATE '{cutoff}'
+"""
+
+
+ARCHIVE_INCOMPLETE_APPLICATIONS_SQL = _archive_apps("incomplete-application", "2023-12-17",
+                                                    "('your-needs', 'no-offers')")
+ARCHIVE_REJECTED_APPLICATIONS_SQL = _archive_apps("rejected", "2023-09-01", None)
+
+ARCHIVE_LEADS_SQL = "WITH " + LEAD_CURRENT + """
+, w AS (
+  SELECT object_id, max(CASE WHEN meta_key = 'is_archived' THEN meta_value END) AS arch,
+    max(CASE WHEN meta_key = 'lead_date' THEN meta_value END) AS d
+  FROM leadcur GROUP BY object_id HAVING count(CASE WHEN meta_key = 'lead_id' THEN 1 END) > 0),
+""" + _archive_doc("lead_meta") + """
+SELECT w.object_id AS lead_id, TRY_CAST(w.d AS DATE) AS lead_date, TIMESTAMP '2024-01-01 00:00:00' AS stamp,
+  docs.doc AS lead_meta, 1 AS is_lead_meta, 1 AS lead_meta_deleted
+FROM w LEFT JOIN docs USING (object_id)
+WHERE coalesce(lower(rtrim(w.arch)), '') <> 'yes' AND TRY_CAST(w.d AS DATE) <= DATE '2020-07-01'
+"""

@@ -154,3 +154,18 @@ def test_date_keys_and_lookback(spark):
     rows = df.select(shift_date_key(F.col("k"), 1).alias("k"),
                      within_lookback(F.col("t"), 30, datetime(2024, 1, 1)).alias("recent")).collect()
     assert [(r["k"], r["recent"]) for r in rows] == [("20240101", True), (None, False)]
+
+
+def test_archive_document_round_trips(spark, sf001):
+    from lendlake.plans.retention import archive
+    from lendlake.sources.tables import read_table
+
+    rows = archive.archive_rejected_applications(spark, sf001)
+    parsed = rows.select("lapp_id", F.explode(F.from_json(
+        "lapp_meta", "array<struct<coll_id:string,coll_type:string,meta_key:string,meta_value:string>>")).alias("r")) \
+        .select(F.col("lapp_id").alias("object_id"), "r.*")
+    meta = read_table(spark, sf001, "lapp_meta").join(rows.select(F.col("lapp_id").alias("object_id")), "object_id",
+                                                      "left_semi")
+    want = meta.select("object_id", "coll_id", "coll_type", "meta_key", "meta_value").distinct()
+    assert rows.count() > 0
+    assert parsed.subtract(want).count() == 0 and want.subtract(parsed).count() == 0

@@ -27,6 +27,9 @@ CASES = [
     (call_queue.call_close_moved_ahead, X.CALL_CLOSE_MOVED_AHEAD_SQL),
     (archive.sweep_orphan_applications, X.SWEEP_ORPHAN_APPLICATIONS_SQL),
     (archive.purge_junk_applications, X.PURGE_JUNK_APPLICATIONS_SQL),
+    (archive.archive_incomplete_applications, X.ARCHIVE_INCOMPLETE_APPLICATIONS_SQL),
+    (archive.archive_rejected_applications, X.ARCHIVE_REJECTED_APPLICATIONS_SQL),
+    (archive.archive_leads, X.ARCHIVE_LEADS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
