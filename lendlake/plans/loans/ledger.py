@@ -83,12 +83,13 @@ def loan_ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the clean ledger and its quarantine as two tables under ``out_dir``.
 
-    The clean table is bucketed into files by ``sublan_id`` hash so that later jobs reading one
-    loan, or joining by loan, touch few files.
+    Rows are sorted by loan and value date inside each file (no extra shuffle, so a loan
+    with a large share of the ledger does not land in one task), which keeps each loan's
+    legs in few row groups for readers that filter by loan.
     """
     clean, quarantined = split_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
     quarantined.write.mode("errorifexists").parquet(f"{out_dir}/loan_entries_quarantine")
-    (clean.repartition("sublan_id").write.mode("errorifexists")
+    (clean.sortWithinPartitions("sublan_id", "entry_date").write.mode("errorifexists")
      .parquet(f"{out_dir}/loan_entries_clean"))
 
 
