@@ -85,3 +85,14 @@ def test_publish_replaces_by_key_and_skips_queued(spark, tmp_path):
     sinks.publish(spark, table, lambda cur: sinks.replace_by_key(cur, rebuilt, ["k"], asked))
     assert sorted(map(tuple, sinks.read_latest(spark, table).collect())) == [("a", 1), ("b", 5)]
     assert sinks.complete_versions(spark, table) == [0, 1, 2]
+
+
+def test_clean_ledger_written_with_quarantine(spark, tmp_path):
+    from lendlake.plans.loans import ledger
+
+    out = str(tmp_path / "ledger")
+    ledger.write_clean_ledger(spark, sf_dir("0.001"), out)
+    clean = spark.read.parquet(f"{out}/loan_entries_clean")
+    assert clean.count() == ledger.ledger_ingest(spark, sf_dir("0.001")).count()
+    assert clean.select("id").distinct().count() == clean.count()
+    assert "reject_reason" in spark.read.parquet(f"{out}/loan_entries_quarantine").columns
