@@ -366,6 +366,35 @@ def daily_observations(d: DataFrame) -> DataFrame:
     return d.select(*cols)
 
 
+def expand_quiet_days(d: DataFrame) -> DataFrame:
+    """The dense loan x day table from the state on the sparse spine.
+
+    Between two rows of the sparse spine every day is quiet, and the sparse rows include each
+    month's first, second and last day, so a quiet stretch never leaves its month: its days
+    keep the buckets, balances and ageing of the row before them, post nothing, knock off
+    nothing, open with the same values they close with, and add one day past due per day when
+    their month is not under moratorium.
+    """
+    nxt = F.lead("obs_date", 1).over(_w())
+    d = d.withColumn("_to", F.coalesce(F.date_sub(nxt, 1), F.col("obs_date")))
+    g = d.select("*", F.posexplode(F.sequence("obs_date", "_to")).alias("_q", "_day"))
+    quiet = F.col("_q") > 0
+    zero = _zero()
+    flows = ("p_inst", "p_principal", "p_interest", "p_deferred", "p_charges", "p_waiver", "knocked_off")
+    opened = {f"opening_{c}": f"closing_{c}" for c in (
+        "penalty_dues", "eom_adjustment", "instalment", "instalment_principal", "instalment_interest",
+        "primary_dues", "all_dues")}
+    cols = {c: F.when(quiet, zero).otherwise(F.col(c)) for c in flows}
+    cols.update({o: F.when(quiet, F.col(c)).otherwise(F.col(o)) for o, c in opened.items()})
+    cols.update({
+        "eom_day": F.when(quiet, F.lit(0)).otherwise(F.col("eom_day")),
+        "dpd_days": F.when(F.col("dpd_start").isNull(), F.lit(0)).otherwise(
+            F.col("dpd_days") + F.when(F.col("moratorium_month") == 0, F.col("_q")).otherwise(F.lit(0))).cast("int"),
+    })
+    g = g.withColumns(cols).drop("obs_date").withColumnRenamed("_day", "obs_date")
+    return g.withColumn("day_num", (F.datediff("obs_date", "first_date") + 1).cast("int")).drop("_q", "_to")
+
+
 def month_rollup_state(d: DataFrame) -> DataFrame:
     """Per loan month: openings of the first day, closings of the last, knocked-off summed,
     and the grace comparison against the 2nd of the next month."""
@@ -511,12 +540,12 @@ def loan_dues_waterfall(spark: SparkSession, tables_dir: str, as_of: date = LEDG
 
 def loan_fifo_ageing(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """FIFO ageing of unpaid instalments: unpaid parts, oldest unpaid due day, days past due."""
-    return fifo_ageing(daily_from_table(spark, tables_dir, as_of))
+    return fifo_ageing(expand_quiet_days(daily_from_table(spark, tables_dir, as_of, sparse=True)))
 
 
 def loan_daily_observations(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
-    """The loan x day observation table."""
-    return daily_observations(daily_from_table(spark, tables_dir, as_of))
+    """The loan x day observation table (evaluated on the sparse spine, then expanded)."""
+    return daily_observations(expand_quiet_days(daily_from_table(spark, tables_dir, as_of, sparse=True)))
 
 
 def loan_month_rollup(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:

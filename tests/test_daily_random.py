@@ -82,3 +82,14 @@ def test_sparse_spine_gives_the_same_months(spark, book_dir):
     roll_s = daily.month_rollup(daily.month_rollup_state(daily.daily_state(days, sparse=True)))
     assert sorted(dense.collect()) == sorted(sparse.collect())
     assert sorted(roll_d.collect()) == sorted(roll_s.collect())
+
+
+def test_expanded_sparse_equals_dense(spark, book_dir):
+    from lendlake.plans.loans.ledger import clean_ledger, ledger_days
+    from lendlake.sources.tables import read_table
+
+    days = ledger_days(clean_ledger(read_table(spark, book_dir, "loan_entries")))
+    dense = daily.daily_observations(daily.daily_state(days))
+    expanded = daily.daily_observations(daily.expand_quiet_days(daily.daily_state(days, sparse=True)))
+    assert dense.count() == expanded.count()
+    assert dense.subtract(expanded).count() == 0 and expanded.subtract(dense).count() == 0
