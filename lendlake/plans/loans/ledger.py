@@ -62,17 +62,24 @@ def split_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS)
         "norm_head": norm("head"),
         "norm_entry_set": norm("entry_set"),
         "norm_account": norm("account"),
+        "norm_txn_set": norm("txn_set"),
+        "norm_subgroup": norm("subgroup"),
+        "norm_sublan_id": norm("sublan_id"),
     })
     return clean, quarantined
 
 
+# Normalised columns used inside the jobs only; the published clean ledger carries the first three.
+INTERNAL_NORMS = ("norm_txn_set", "norm_subgroup", "norm_sublan_id")
+
+
 def clean_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS) -> DataFrame:
     return split_ledger(raw, columns)[0]
 
 
 def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean ledger: each leg once, declared types, normalised classification text."""
-    return clean_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
+    return clean_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None).drop(*INTERNAL_NORMS)
 
 
 def loan_ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +96,7 @@ def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> No
     """
     clean, quarantined = split_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)
     quarantined.write.mode("errorifexists").parquet(f"{out_dir}/loan_entries_quarantine")
-    (clean.sortWithinPartitions("sublan_id", "entry_date").write.mode("errorifexists")
+    (clean.drop(*INTERNAL_NORMS).sortWithinPartitions("sublan_id", "entry_date").write.mode("errorifexists")
      .parquet(f"{out_dir}/loan_entries_clean"))
 
 
@@ -101,7 +108,7 @@ def ledger_extract(clean: DataFrame, loan_ids: DataFrame) -> DataFrame:
 
 def loan_legs(clean: DataFrame) -> DataFrame:
     """Legs of real loans: the account-level id is left out."""
-    return clean.filter(norm("sublan_id") != ACCOUNT_LEVEL_ID)
+    return clean.filter(F.col("norm_sublan_id") != ACCOUNT_LEVEL_ID)
 
 
 # --------------------------------------------------------------------------------------------
@@ -120,7 +127,7 @@ def _e(*v: str) -> Column:
 
 
 def _t(v: str) -> Column:
-    return norm("txn_set") == v
+    return F.col("norm_txn_set") == v
 
 
 def leg_measures() -> dict[str, tuple[Column, Column]]:
@@ -209,7 +216,7 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     aggs += [
         F.count(F.when(bounce_leg(), F.lit(1))).alias("bounce_legs"),
         F.max(F.when(_t("eom moratorium"), 1).otherwise(0)).alias("eom_day"),
-        F.max(F.when(_h("interest income") & (norm("subgroup") == "moratorium"), 1)
+        F.max(F.when(_h("interest income") & (F.col("norm_subgroup") == "moratorium"), 1)
               .otherwise(0)).alias("moratorium_interest"),
         F.max(F.when(_a("closed"), 1).otherwise(0)).alias("closed_leg"),
         F.min(F.when(_a("closed"), F.col("id"))).alias("_closed_id"),
@@ -222,7 +229,7 @@ def ledger_days(clean: DataFrame) -> DataFrame:
         .alias("first_bounce_date"),
     ]
     sums = legs.groupBy("sublan_id", "entry_date").agg(*aggs)
-    eom_due = _t("eom moratorium") & (norm("subgroup") == "eom_moratorium")
+    eom_due = _t("eom moratorium") & (F.col("norm_subgroup") == "eom_moratorium")
     markers = legs.filter(_h("loan status") | _a("current meta") | eom_due).groupBy("sublan_id", "entry_date").agg(
         F.max(F.when(_h("loan status"), F.struct(F.col("id"), F.trim("account").alias("v")))).alias("status_leg"),
         F.max(F.when(_a("current meta"), F.struct(F.col("id"), F.col("current_meta").alias("v"))))

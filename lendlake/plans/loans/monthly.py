@@ -26,7 +26,6 @@ from lendlake.plans.loans.ledger import (
     MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
 )
 from lendlake.functions.money import from_cents
-from lendlake.functions.text import norm
 from lendlake.sources.tables import read_table
 
 D22 = T.DecimalType(22, 2)
@@ -258,7 +257,7 @@ def last_debit_outcome(clean: DataFrame, months: DataFrame) -> DataFrame:
         F.max(F.when(is_outcome, 1)).alias("outcome"),
     )
     txn_days = (
-        legs.withColumn("nach", (norm("txn_set") == "nach update").cast("int"))
+        legs.withColumn("nach", (F.col("norm_txn_set") == "nach update").cast("int"))
         .groupBy("sublan_id", "txn_set_id", "entry_date").agg(F.max("nach").alias("nach"))
     )
     spine = months.select("sublan_id", "obs_month", "obs_start", "obs_end")

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import cents, from_cents
-from lendlake.functions.text import norm
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, loan_legs
 from lendlake.plans.loans.monthly import month_ledger
 from lendlake.sources.tables import read_table
@@ -113,7 +112,7 @@ def loan_vintage_receipts(spark: SparkSession, tables_dir: str, as_of: date = LE
 
 
 def line_utilization(clean: DataFrame) -> DataFrame:
-    account_level = norm("sublan_id") == ACCOUNT_LEVEL_ID
+    account_level = F.col("norm_sublan_id") == ACCOUNT_LEVEL_ID
     c_minus_d = cents("credit") - cents("debit")
 
     def acct_sum(cond):
@@ -139,7 +138,7 @@ def line_utilization(clean: DataFrame) -> DataFrame:
 def credit_line_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan account: account-level line movements against money disbursed through its loans."""
     clean = _clean(spark, tables_dir).withColumn("sublan_id", F.when(
-        norm("sublan_id") == ACCOUNT_LEVEL_ID, F.lit(ACCOUNT_LEVEL_ID)).otherwise(F.col("sublan_id")))
+        F.col("norm_sublan_id") == ACCOUNT_LEVEL_ID, F.lit(ACCOUNT_LEVEL_ID)).otherwise(F.col("sublan_id")))
     return line_utilization(clean)
 
 
@@ -160,7 +159,7 @@ def dealer_disbursal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bounce_rate(clean: DataFrame) -> DataFrame:
     per_txn = loan_legs(clean).groupBy("txn_set_id").agg(
-        F.max((norm("txn_set") == "nach update").cast("int")).alias("nach"),
+        F.max((F.col("norm_txn_set") == "nach update").cast("int")).alias("nach"),
         F.min("entry_date").alias("first_date"),
         F.max((F.col("norm_entry_set") == "bounce").cast("int")).alias("bounced"),
     ).filter(F.col("nach") == 1)
@@ -198,7 +197,7 @@ def loan_closure_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def instalments_left(clean: DataFrame) -> DataFrame:
     """Unpaid billed instalments after applying all instalment receipts oldest first."""
     legs = loan_legs(clean)
-    is_debit = ((norm("txn_set") == "monthly instalment") & (F.col("norm_entry_set") == "instalment")
+    is_debit = ((F.col("norm_txn_set") == "monthly instalment") & (F.col("norm_entry_set") == "instalment")
                 & (F.col("norm_account") == "loan account monthly instalment") & (F.col("debit") > 0))
     is_receipt = ((F.col("norm_entry_set") == "receipt")
                   & (F.col("norm_account") == "loan account instalment dues") & (F.col("credit") > 0))
