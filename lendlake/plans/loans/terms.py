@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import blank_to_null, norm
 from lendlake.operators.eav import pivot_values
 from lendlake.sources.tables import read_table
 
