@@ -372,7 +372,7 @@ SELECT sublan_id, obs_month,
 FROM dd GROUP BY sublan_id, obs_month
 """
 
-LOAN_GRACE_DPD_SQL = DAILY_STATE + """
+GRACE_STATE = DAILY_STATE + """
 , m AS (
   SELECT s.sublan_id, s.obs_month, x.dpd_days AS m_dpd, x.closing_principal AS m_cp, x.i AS m_i,
     x.cip AS m_cip, x.cii AS m_cii, g.dpd_days AS g_dpd, g.closing_principal AS g_cp, g.i AS g_i,
@@ -382,7 +382,7 @@ LOAN_GRACE_DPD_SQL = DAILY_STATE + """
   LEFT JOIN daily g ON g.sublan_id = s.sublan_id
     AND g.obs_date = CAST(date_trunc('month', s.obs_start) + INTERVAL 1 MONTH + INTERVAL 1 DAY AS DATE)
 )
-SELECT sublan_id, obs_month, m_dpd AS eom_dpd_days,
+, grace AS (SELECT sublan_id, obs_month, m_dpd AS eom_dpd_days,
   CAST(CASE WHEN has_g THEN least(m_dpd, g_dpd) ELSE m_dpd END AS INTEGER) AS dpd_days,
   CAST(m_cp AS DECIMAL(22,2)) AS eom_closing_principal,
   CAST(CASE WHEN has_g THEN least(m_cp, g_cp) ELSE m_cp END AS DECIMAL(22,2)) AS closing_principal,
@@ -390,9 +390,12 @@ SELECT sublan_id, obs_month, m_dpd AS eom_dpd_days,
   CASE WHEN has_g AND g_i < m_i THEN g_i ELSE m_i END AS closing_instalment,
   CASE WHEN has_g AND g_i < m_i THEN g_cip ELSE m_cip END AS closing_instalment_principal,
   CASE WHEN has_g AND g_i < m_i THEN g_cii ELSE m_cii END AS closing_instalment_interest
-FROM m
+FROM m)
 """
 
+LOAN_GRACE_DPD_SQL = GRACE_STATE + "SELECT * FROM grace"
+
+
 # All clean legs (account-level ones included) with normalised text.
 ALL_LEGS = """
 WITH legs AS (
@@ -613,3 +616,47 @@ FROM (
   FROM sl GROUP BY sublan_id, obs_month)
 GROUP BY obs_month
 """
+
+BUCKETS = """
+, b AS (
+  SELECT sublan_id, obs_month, dpd_days,
+    CASE WHEN dpd_days <= 0 THEN 0 WHEN dpd_days <= 30 THEN 1 WHEN dpd_days <= 60 THEN 2 WHEN dpd_days <= 90 THEN 3
+         WHEN dpd_days <= 120 THEN 4 WHEN dpd_days <= 150 THEN 5 WHEN dpd_days <= 180 THEN 6 WHEN dpd_days <= 270 THEN 7
+         WHEN dpd_days <= 365 THEN 8 WHEN dpd_days <= 450 THEN 9 WHEN dpd_days <= 540 THEN 10 ELSE 11 END AS idx
+  FROM grace),
+names AS (SELECT * FROM (VALUES (0, 'Regular'), (1, '1-30'), (2, '31-60'), (3, '61-90'), (4, '91-120'),
+  (5, '121-150'), (6, '151-180'), (7, '181-270'), (8, '271-365'), (9, '366-450'), (10, '451-540'), (11, '541+'))
+  v(i, name)),
+bl AS (SELECT b.*, lag(idx) OVER (PARTITION BY sublan_id ORDER BY obs_month) AS prev FROM b),
+buckets AS (
+  SELECT bl.sublan_id, bl.obs_month, CAST(bl.dpd_days AS INTEGER) AS dpd_days, n1.name AS dpd_bucket,
+    CAST(bl.idx AS INTEGER) AS bucket_index, coalesce(n2.name, '') AS previous_dpd,
+    CASE WHEN bl.prev IS NULL OR bl.prev = bl.idx THEN 'stable' WHEN bl.idx > bl.prev THEN 'flow'
+         WHEN bl.idx = 0 THEN 'normalize' ELSE 'Roll Back' END AS dpd_movement
+  FROM bl JOIN names n1 ON n1.i = bl.idx LEFT JOIN names n2 ON n2.i = bl.prev)
+"""
+
+LOAN_DPD_BUCKETS_SQL = GRACE_STATE + BUCKETS + "SELECT * FROM buckets"
+
+DPD_ROLL_RATES_SQL = GRACE_STATE + BUCKETS + """
+, c AS (SELECT obs_month, previous_dpd AS from_bucket, dpd_bucket AS to_bucket, count(*) AS loans
+        FROM buckets GROUP BY ALL)
+SELECT *, CAST(loans AS DOUBLE) / sum(loans) OVER (PARTITION BY obs_month, from_bucket) AS share FROM c
+"""
+
+LOAN_RELEVANT_PRINCIPAL_SQL = GRACE_STATE + f"""
+, ms AS (
+  SELECT sublan_id, obs_month,
+    {_sum(f"a = 'loan account monthly instalment' AND e IN {INST_SETS}", "debit - credit")} AS instalment
+  FROM sl GROUP BY sublan_id, obs_month),
+cum AS (SELECT sublan_id, obs_month, sum(instalment) OVER (PARTITION BY sublan_id ORDER BY obs_month
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_instalment FROM ms),
+j AS (SELECT c.sublan_id, c.obs_month, c.cum_instalment, g.closing_instalment, g.closing_principal,
+        CAST(c.cum_instalment - g.closing_instalment AS DECIMAL(38,2)) AS instalment_consumed
+      FROM cum c JOIN grace g USING (sublan_id, obs_month))
+SELECT sublan_id, obs_month, instalment_consumed,
+  CAST((SELECT j2.closing_principal FROM j j2 WHERE j2.sublan_id = j.sublan_id
+        AND j2.cum_instalment <= j.instalment_consumed ORDER BY j2.obs_month DESC LIMIT 1) AS DECIMAL(22,2))
+    AS relevant_principal
+FROM j
+"""
