@@ -660,3 +660,14 @@ SELECT sublan_id, obs_month, instalment_consumed,
     AS relevant_principal
 FROM j
 """
+
+LEDGER_INGEST_SQL = """
+SELECT DISTINCT *, lower(trim(head)) AS norm_head, lower(trim(entry_set)) AS norm_entry_set,
+  lower(trim(account)) AS norm_account
+FROM loan_entries
+WHERE id IS NOT NULL AND sublan_id IS NOT NULL AND entry_date IS NOT NULL AND (debit IS NOT NULL OR credit IS NOT NULL)
+"""
+
+DRAWDOWN_DATASET_SQL = "WITH d AS (" + LOAN_DRAWDOWNS_SQL + "), s AS (" + LOAN_DRAWDOWN_STATUS_SQL + """)
+SELECT d.*, s.drawdown_status, s.nach_status FROM d JOIN s USING (sublan_id, drawdown_id)
+"""

@@ -309,3 +309,59 @@ SELECT w.object_id AS lead_id, TRY_CAST(w.d AS DATE) AS lead_date, TIMESTAMP '20
 FROM w LEFT JOIN docs USING (object_id)
 WHERE coalesce(lower(rtrim(w.arch)), '') <> 'yes' AND TRY_CAST(w.d AS DATE) <= DATE '2020-07-01'
 """
+
+APPLICATION_FUNNEL_DAILY_SQL = "WITH f AS (" + APPLICATION_FUNNEL_MILESTONES_SQL + """),
+u AS (UNPIVOT f ON COLUMNS(* EXCLUDE (lapp_id)) INTO NAME milestone VALUE ts)
+SELECT CAST(ts AS DATE) AS day, milestone, count(*) AS applications FROM u WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+LEAD_CONVERSION_SQL = "WITH " + CURRENT + ", " + LEAD_CURRENT + f"""
+, leads AS (SELECT DISTINCT object_id FROM lead_meta WHERE coll_id = 'lead'),
+lm AS (SELECT object_id, right(max(meta_value), 10) AS mobile FROM leadcur WHERE meta_key = 'mobile_number'
+       GROUP BY object_id HAVING coalesce({VALID_MOBILE.format(c='max(meta_value)')}, false)),
+am AS (SELECT object_id, {_v('lead_id')} AS lead_id, {_v('mobile_number')} AS m FROM lcur GROUP BY object_id),
+matches AS (
+  SELECT l.object_id AS lead_id, a.object_id AS app_id, a.lead_id = l.object_id AS by_ref,
+    coalesce(lm.mobile IS NOT NULL AND {VALID_MOBILE.format(c='a.m')} AND right(a.m, 10) = lm.mobile, false) AS by_mob
+  FROM leads l LEFT JOIN lm USING (object_id) JOIN am a
+    ON a.lead_id = l.object_id OR (lm.mobile IS NOT NULL AND right(a.m, 10) = lm.mobile
+                                   AND coalesce({VALID_MOBILE.format(c='a.m')}, false)))
+SELECT l.object_id AS lead_id, CAST(coalesce(max(CASE WHEN by_ref THEN 1 ELSE 0 END), 0) AS INTEGER) AS by_reference,
+  CAST(coalesce(max(CASE WHEN by_mob THEN 1 ELSE 0 END), 0) AS INTEGER) AS by_mobile,
+  count(DISTINCT app_id) AS applications, min(app_id) AS first_application_id
+FROM leads l LEFT JOIN matches m ON m.lead_id = l.object_id GROUP BY l.object_id
+"""
+
+CALL_SUPPRESS_IN_PROGRESS_SQL = "WITH a AS (" + CALL_APPLICATION_CANDIDATES_SQL + "), b AS (" + \
+    CALL_LEAD_CANDIDATES_SQL + "), " + CURRENT + f"""
+, busy AS (SELECT {_v('mobile_number')} AS m FROM lcur GROUP BY object_id
+           HAVING lower(rtrim({_v('lapp_stage')})) IN ('credit-appraisal', 'cpv', 'credit-decision', 'credit-approval'))
+SELECT * FROM (SELECT * FROM a UNION ALL SELECT * FROM b)
+WHERE mobile_number NOT IN (SELECT m FROM busy WHERE m IS NOT NULL)
+"""
+
+APPLICATION_OPS_PROCESS_SQL = "WITH p AS (" + APPLICATION_PLAIN_FIELDS_SQL + """),
+loans AS (
+  SELECT object_id, max(CASE WHEN meta_key = 'lan_id' THEN meta_value END) AS lan_id,
+    max(CASE WHEN meta_key = 'ops_process' THEN meta_value END) AS ops,
+    max(CASE WHEN meta_key = 'ops_process_id' THEN meta_value END) AS pid
+  FROM sublan WHERE coll_id = 'sublan' AND coll_type = 'core' GROUP BY object_id)
+SELECT p.lapp_id, p.lan_id,
+  coalesce((SELECT max(l.pid) FROM loans l WHERE l.lan_id = p.lan_id AND lower(trim(l.ops)) = 'active'), '')
+    AS process_id
+FROM p WHERE trim(p.lan_id) <> ''
+"""
+
+APPLICATION_VERIFICATION_CHECKS_SQL = """
+WITH r AS (SELECT * FROM sublan_collection WHERE coll_type IN ('bv', 'cpv_office', 'cpv_resi')),
+g AS (
+  SELECT object_id, max(reference_id) AS lapp_id, """ + ", ".join(
+    f"max(CASE WHEN meta_key = '{c}_{k}' AND trim(meta_value) <> '' THEN meta_value END) AS {c}_{k}"
+    for c in ("bv", "cpv_office", "cpv_resi") for k in ("created_date", "closed_date", "vendor")) + """
+  FROM r GROUP BY object_id)
+SELECT object_id AS process_id, lapp_id, """ + ", ".join(
+    f"try_strptime({c}_created_date, '%Y-%m-%d %H:%M:%S') AS {c}_init_dt, "
+    f"try_strptime({c}_closed_date, '%Y-%m-%d %H:%M:%S') AS {c}_done_dt, left({c}_vendor, 100) AS {c}_vendor"
+    for c in ("bv", "cpv_office", "cpv_resi")) + """
+FROM g
+"""

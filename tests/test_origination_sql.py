@@ -19,6 +19,11 @@ CASES = [
     (process.application_bureau_pulls, X.APPLICATION_BUREAU_PULLS_SQL),
     (process.application_stage_turnaround, X.APPLICATION_STAGE_TURNAROUND_SQL),
     (process.channel_conversion, X.CHANNEL_CONVERSION_SQL),
+    (process.application_funnel_daily, X.APPLICATION_FUNNEL_DAILY_SQL),
+    (attributes.lead_conversion, X.LEAD_CONVERSION_SQL),
+    (call_queue.call_suppress_in_progress, X.CALL_SUPPRESS_IN_PROGRESS_SQL),
+    (links.application_ops_process, X.APPLICATION_OPS_PROCESS_SQL),
+    (links.application_verification_checks, X.APPLICATION_VERIFICATION_CHECKS_SQL),
     (links.application_credit_exposure, X.APPLICATION_CREDIT_EXPOSURE_SQL),
     (links.application_outreach_counters, X.APPLICATION_OUTREACH_COUNTERS_SQL),
     (call_queue.agency_queue_load, X.AGENCY_QUEUE_LOAD_SQL),
