@@ -365,3 +365,53 @@ SELECT object_id AS process_id, lapp_id, """ + ", ".join(
     for c in ("bv", "cpv_office", "cpv_resi")) + """
 FROM g
 """
+
+_NUM = "'^(-?[0-9]+(\\.[0-9]+)?)'"
+_INT = "'^(-?[0-9]+)'"
+
+
+def _prefix(x: str, pattern: str = _NUM) -> str:
+    return (f"CASE WHEN {x} IS NULL OR trim({x}) = '' THEN NULL "
+            f"ELSE coalesce(nullif(regexp_extract({x}, {pattern}, 1), ''), '0') END")
+
+
+def _int_below(x: str, limit: int) -> str:
+    p = f"TRY_CAST({_prefix(x, _INT)} AS DECIMAL(38,0))"
+    return f"CASE WHEN {p} IS NULL THEN NULL WHEN {p} < {limit} THEN CAST({p} AS INTEGER) ELSE 0 END"
+
+
+APPLICATION_CLEAN_ATTRIBUTES_SQL = "WITH " + CURRENT + f"""
+, w AS (
+  SELECT a.object_id, {_v('req_amount')} AS req_amount, {_v('req_tenure')} AS req_tenure, {_v('dob')} AS dob,
+    {_v('fixed_income')} AS fixed_income, {_v('cibil_score')} AS cibil, {_v('crif_score')} AS crif,
+    {_v('home_zipcode')} AS hz, {_v('office_zipcode')} AS oz, {_v('read_bank_statement')} AS rbs,
+    {_v('auto_approval')} AS aa, {_v('auto_rejection_rule')} AS ar
+  FROM apps a LEFT JOIN lcur ON lcur.object_id = a.object_id GROUP BY a.object_id),
+d AS (SELECT *, CAST(try_strptime(trim(dob), '%Y-%m-%d') AS DATE) AS dd FROM w),
+y AS (SELECT *, 2024 - year(dd) - CASE WHEN month(dd) > 1 OR day(dd) > 1 THEN 1 ELSE 0 END AS yrs FROM d)
+SELECT object_id AS lapp_id,
+  TRY_CAST(TRY_CAST({_prefix('req_amount')} AS DECIMAL(38,10)) AS DECIMAL(11,0)) AS req_amount,
+  {_int_below('req_tenure', 240)} AS requested_tenure,
+  CASE WHEN dd IS NULL THEN NULL WHEN yrs BETWEEN 21 AND 99 THEN CAST(yrs AS INTEGER) ELSE 0 END AS age,
+  CASE WHEN fixed_income IS NULL OR trim(fixed_income) = '' THEN NULL
+       ELSE TRY_CAST(TRY_CAST({_prefix('left(fixed_income, 6)')} AS DECIMAL(38,10)) AS DECIMAL(8,0)) END AS fixed_income,
+  CASE WHEN cibil IS NULL OR trim(cibil) = '' THEN NULL ELSE {_int_below('left(cibil, 3)', 999)} END AS cibil_score,
+  {_int_below('crif', 999)} AS crif_score,
+  CASE WHEN hz IS NULL OR trim(hz) = '' THEN NULL WHEN length(hz) <= 6 THEN {_int_below('hz', 10 ** 9)} ELSE 0 END
+    AS home_zipcode,
+  CASE WHEN oz IS NULL OR trim(oz) = '' THEN NULL WHEN length(oz) <= 6 THEN {_int_below('oz', 10 ** 9)} ELSE 0 END
+    AS office_zipcode,
+  CASE WHEN lower(trim(rbs)) = 'full' THEN 1 ELSE 0 END AS bank_statement_read,
+  CASE WHEN lower(trim(aa)) = 'yes' THEN 1 ELSE 0 END AS auto_approval,
+  CASE WHEN ar IS NULL OR trim(ar) = '' THEN 0 ELSE 1 END AS auto_reject
+FROM y
+"""
+
+APPLICATION_DIRTY_KEYS_SQL = "WITH " + CURRENT + """
+SELECT DISTINCT object_id FROM lapp_meta WHERE coll_id = 'lapp'
+  AND object_id NOT IN (SELECT object_id FROM cur WHERE meta_key = 'is_archived' AND lower(trim(meta_value)) = 'yes')
+"""
+
+APPLICATION_REFRESH_STREAM_SQL = "WITH p AS (" + APPLICATION_PLAIN_FIELDS_SQL + """)
+SELECT * FROM p WHERE lower(trim(is_archived)) <> 'yes'
+"""

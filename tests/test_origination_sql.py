@@ -11,6 +11,7 @@ from support import assert_same_rows
 CASES = [
     (attributes.application_attributes_latest, X.APPLICATION_ATTRIBUTES_LATEST_SQL),
     (attributes.application_plain_fields, X.APPLICATION_PLAIN_FIELDS_SQL),
+    (attributes.application_clean_attributes, X.APPLICATION_CLEAN_ATTRIBUTES_SQL),
     (attributes.contact_validation, X.CONTACT_VALIDATION_SQL),
     (attributes.application_change_seed, X.APPLICATION_CHANGE_SEED_SQL),
     (attributes.shared_mobile_groups, X.SHARED_MOBILE_GROUPS_SQL),

@@ -96,3 +96,13 @@ def test_clean_ledger_written_with_quarantine(spark, tmp_path):
     assert clean.count() == ledger.ledger_ingest(spark, sf_dir("0.001")).count()
     assert clean.select("id").distinct().count() == clean.count()
     assert "reject_reason" in spark.read.parquet(f"{out}/loan_entries_quarantine").columns
+
+
+def test_streams_match_reference_sql(spark, sf001):
+    from lendlake.plans.loans import expected_sql as LX
+    from lendlake.plans.origination import expected_sql as AX
+    from support import assert_same_rows
+
+    assert_same_rows(refresh.loan_refresh_stream(spark, sf001), LX.LOAN_MONTH_BALANCES_SQL, sf001)
+    assert_same_rows(refresh.application_dirty_keys(spark, sf001), AX.APPLICATION_DIRTY_KEYS_SQL, sf001)
+    assert_same_rows(refresh.application_refresh_stream(spark, sf001), AX.APPLICATION_REFRESH_STREAM_SQL, sf001)
