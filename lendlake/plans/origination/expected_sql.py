@@ -415,3 +415,38 @@ SELECT DISTINCT object_id FROM lapp_meta WHERE coll_id = 'lapp'
 APPLICATION_REFRESH_STREAM_SQL = "WITH p AS (" + APPLICATION_PLAIN_FIELDS_SQL + """)
 SELECT * FROM p WHERE lower(trim(is_archived)) <> 'yes'
 """
+
+PROCESS_DATASET_SQL = "WITH b AS (" + APPLICATION_BUREAU_PULLS_SQL + "), s AS (" + APPLICATION_STAGE_TURNAROUND_SQL + """),
+u AS (
+  SELECT lapp_id AS object_id, lapp_id, process_id, "user", process_name, process_type, process_subtype, completed,
+    cost, vendor, initiated_dt, work_started_dt, completion_dt, 0 AS prio FROM b
+  UNION ALL
+  SELECT lapp_id, lapp_id, process_id, "user", process_name, process_type, process_subtype, completed,
+    CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), initiated_dt, work_started_dt, completion_dt, 1 FROM s)
+SELECT * EXCLUDE (prio, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_id, process_name, process_id ORDER BY prio) AS rn FROM u)
+WHERE rn = 1
+"""
+
+CALL_ENQUEUE_SQL = "WITH c AS (" + CALL_SUPPRESS_IN_PROGRESS_SQL + "), " + CURRENT + ", " + LEAD_CURRENT + f"""
+, la AS (
+  SELECT object_id, 'lapp' AS object_type,
+    max(CASE WHEN meta_key = 'personal_email' THEN coalesce(meta_value, '') END) AS personal_email,
+    max(CASE WHEN meta_key = 'loan_city' THEN coalesce(meta_value, '') END) AS loan_city,
+    max(CASE WHEN meta_key = 'lapp_date' THEN coalesce(meta_value, '') END) AS d,
+    max(CASE WHEN meta_key = 'channel_code' THEN coalesce(meta_value, '') END) AS channel_code,
+    max(CASE WHEN meta_key = 'req_scheme_id' THEN coalesce(meta_value, '') END) AS product
+  FROM lcur GROUP BY object_id
+  UNION ALL
+  SELECT object_id, 'lead',
+    max(CASE WHEN meta_key = 'personal_email' THEN coalesce(meta_value, '') END),
+    max(CASE WHEN meta_key = 'loan_city' THEN coalesce(meta_value, '') END),
+    max(CASE WHEN meta_key = 'lead_date' THEN coalesce(meta_value, '') END), NULL, NULL
+  FROM leadcur GROUP BY object_id)
+SELECT c.object_id, c.object_type, c.mobile_number, c.agency, 'open' AS stage, CAST(NULL AS VARCHAR) AS status,
+  CAST(NULL AS VARCHAR) AS reason, la.personal_email, la.channel_code, la.product, la.loan_city,
+  TRY_CAST(la.d AS DATE) AS object_date, 0 AS email_count, 0 AS sms_count, 0 AS calling_count,
+  CAST(NULL AS TIMESTAMP) AS calling_start_date, CAST(NULL AS TIMESTAMP) AS calling_end_date
+FROM c LEFT JOIN la USING (object_id, object_type)
+WHERE c.open_count = 0
+"""

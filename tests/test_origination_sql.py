@@ -21,6 +21,8 @@ CASES = [
     (process.application_stage_turnaround, X.APPLICATION_STAGE_TURNAROUND_SQL),
     (process.channel_conversion, X.CHANNEL_CONVERSION_SQL),
     (process.application_funnel_daily, X.APPLICATION_FUNNEL_DAILY_SQL),
+    (process.process_dataset, X.PROCESS_DATASET_SQL),
+    (call_queue.call_enqueue, X.CALL_ENQUEUE_SQL),
     (attributes.lead_conversion, X.LEAD_CONVERSION_SQL),
     (call_queue.call_suppress_in_progress, X.CALL_SUPPRESS_IN_PROGRESS_SQL),
     (links.application_ops_process, X.APPLICATION_OPS_PROCESS_SQL),
