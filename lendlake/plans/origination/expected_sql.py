@@ -450,3 +450,14 @@ SELECT c.object_id, c.object_type, c.mobile_number, c.agency, 'open' AS stage, C
 FROM c LEFT JOIN la USING (object_id, object_type)
 WHERE c.open_count = 0
 """
+
+CALL_DUPLICATE_RESOLUTION_SQL = "WITH c AS (" + CALL_SUPPRESS_IN_PROGRESS_SQL + """),
+d AS (SELECT * FROM c WHERE open_count > 1)
+SELECT object_id, object_type, mobile_number, agency, 'closed' AS stage, 'Discarded' AS status,
+  'Duplicate Entry' AS reason, 'insert' AS action
+FROM d WHERE object_type = 'lead'
+UNION ALL
+SELECT q.object_id, q.object_type, min(q.mobile_number), min(q.agency), 'closed', 'Discarded', 'New Application', 'update'
+FROM callcenter_queue q WHERE q.mobile_number IN (SELECT mobile_number FROM d WHERE object_type = 'lapp')
+GROUP BY q.object_id, q.object_type
+"""

@@ -23,6 +23,7 @@ CASES = [
     (process.application_funnel_daily, X.APPLICATION_FUNNEL_DAILY_SQL),
     (process.process_dataset, X.PROCESS_DATASET_SQL),
     (call_queue.call_enqueue, X.CALL_ENQUEUE_SQL),
+    (call_queue.call_duplicate_resolution, X.CALL_DUPLICATE_RESOLUTION_SQL),
     (attributes.lead_conversion, X.LEAD_CONVERSION_SQL),
     (call_queue.call_suppress_in_progress, X.CALL_SUPPRESS_IN_PROGRESS_SQL),
     (links.application_ops_process, X.APPLICATION_OPS_PROCESS_SQL),
