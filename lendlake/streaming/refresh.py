@@ -2,9 +2,9 @@
 
 Each source table is read as a file stream with its declared schema. Every micro-batch:
 
-1. stores its rows under the run's ``received`` folder, one folder per batch id, so an entity
-   can be rebuilt from everything received so far (late, back-dated rows included: nothing
-   is dropped by a watermark);
+1. stores its rows under the run's ``received`` folder, one folder per batch id and key
+   bucket, so an entity can be rebuilt from everything received so far (late, back-dated
+   rows included: nothing is dropped by a watermark) while reading only its buckets;
 2. names the dirty entities (distinct keys in the batch);
 3. rebuilds them from all their received rows with the same batch job used elsewhere, and
    writes the output table as a new version: the previous version minus the dirty keys plus
@@ -32,6 +32,11 @@ from lendlake.sources import sinks
 from lendlake.sources.tables import SCHEMAS, table_path
 
 
+# Received rows are filed by a hash bucket of their entity key, so a batch reads back only the
+# buckets its dirty keys fall in.
+RECEIVED_BUCKETS = 64
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A table read as a stream with its declared schema.
 
@@ -55,13 +60,22 @@ def refresh_by_key(stream: DataFrame, run_dir: str, key_of: Callable[[DataFrame]
     dirty)`` returns the output rows of those keys from all received rows.
     """
     received_dir, out_dir, log_dir = f"{run_dir}/received", f"{run_dir}/output", f"{run_dir}/log"
+    bucket = F.pmod(F.xxhash64(F.col(log_key)), F.lit(RECEIVED_BUCKETS)).alias("_bucket")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{received_dir}/batch={batch_id}")
-        received = spark.read.schema(batch.schema).parquet(
-            *[f"{received_dir}/batch={b}" for b in range(batch_id + 1)])
+        if batch.isEmpty():
+            return
+        batch.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket") \
+            .parquet(f"{received_dir}/batch={batch_id}")
         dirty = key_of(batch).distinct()
+        # The dirty keys' buckets (at most RECEIVED_BUCKETS values) prune the received folders.
+        buckets = [r[0] for r in dirty.select(bucket).distinct().collect()]
+        fs, _ = sinks._fs(spark, received_dir)
+        paths = [f"{received_dir}/batch={b}" for b in range(batch_id + 1)
+                 if fs.exists(sinks._fs(spark, f"{received_dir}/batch={b}")[1])]
+        received = (spark.read.option("basePath", received_dir).parquet(*paths)
+                    .filter(F.col("_bucket").isin(buckets)).drop("_bucket", "batch"))
         rebuilt = rebuild(received, dirty)
         base = sinks.read_before(spark, out_dir, batch_id)
         requested = dirty.withColumnRenamed(log_key, out_keys[0]) if log_key != out_keys[0] else dirty

@@ -65,7 +65,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     received = spark.read.parquet(f"{run}/received")
     last = max(sinks.complete_versions(spark, f"{run}/output"))
     dirty = received.filter(F.col("batch") == last).select("sublan_id").distinct()
-    rebuilt = refresh.loan_balances_rebuild()(received.drop("batch"), dirty)
+    rebuilt = refresh.loan_balances_rebuild()(received.drop("batch", "_bucket"), dirty)
     base = sinks.read_before(spark, f"{run}/output", last)
     again = sinks.replace_by_key(base, rebuilt, ["sublan_id"], dirty)
     assert sorted(map(tuple, again.collect())) == rows
