@@ -169,3 +169,26 @@ def test_archive_document_round_trips(spark, sf001):
     want = meta.select("object_id", "coll_id", "coll_type", "meta_key", "meta_value").distinct()
     assert rows.count() > 0
     assert parsed.subtract(want).count() == 0 and want.subtract(parsed).count() == 0
+
+
+def test_squad_routing(spark):
+    apps = spark.createDataFrame([("A1", "appraisal-topup", "pune", "S1"), ("A2", "lead", "pune", "S1"),
+                                  ("A3", "lead", "pune", "S2"), ("A4", "lead", "goa", "S3")],
+                                 "lapp_id string, app_type string, loan_city string, scheme_id string")
+    schemes = spark.createDataFrame([("S1", "scheme", "scheme", "squad", "alpha"),
+                                     ("S2", "scheme", "scheme", "squad", "digital")], SCHEMAS["loan_scheme"])
+    cities = spark.createDataFrame([("pune", "west")], "slug string, squad string")
+    got = {r["lapp_id"]: r["squad"] for r in attributes.squads(apps, schemes, cities).collect()}
+    assert got == {"A1": "topup", "A2": "alpha", "A3": "west", "A4": ""}
+
+
+def test_loan_terms_layouts(spark, sf001):
+    from lendlake.plans.loans import terms
+
+    rows = terms.loan_terms(spark, sf001).collect()
+    assert rows and len({r["sublan_id"] for r in rows}) == len(rows)
+    for r in rows:
+        if r["product_or_scheme"] == "product":
+            assert r["loan_id"] == r["sublan_id"] and r["product_category"] is None
+        else:
+            assert r["loan_id"] == r["lan_id"] and r["loan_end_date"] is None
