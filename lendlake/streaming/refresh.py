@@ -53,11 +53,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
 
 def refresh_by_key(stream: DataFrame, run_dir: str, key_of: Callable[[DataFrame], DataFrame],
                    rebuild: Callable[[DataFrame, DataFrame], DataFrame], out_keys: list[str],
-                   log_key: str) -> None:
+                   log_key: str, after: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
     """Run ``stream`` to the end of its input with the four steps above.
 
     ``key_of(batch)`` gives the dirty keys (one column named ``log_key``); ``rebuild(received,
-    dirty)`` returns the output rows of those keys from all received rows.
+    dirty)`` returns the output rows of those keys from all received rows; ``after(received,
+    dirty, batch_id)``, if given, refreshes further tables of the same keys in the same batch.
     """
     received_dir, out_dir, log_dir = f"{run_dir}/received", f"{run_dir}/output", f"{run_dir}/log"
     bucket = F.pmod(F.xxhash64(F.col(log_key)), F.lit(RECEIVED_BUCKETS)).alias("_bucket")
@@ -80,6 +81,8 @@ def refresh_by_key(stream: DataFrame, run_dir: str, key_of: Callable[[DataFrame]
         base = sinks.read_before(spark, out_dir, batch_id)
         requested = dirty.withColumnRenamed(log_key, out_keys[0]) if log_key != out_keys[0] else dirty
         sinks.write_version(sinks.replace_by_key(base, rebuilt, out_keys[:1], requested), out_dir, batch_id)
+        if after is not None:
+            after(received, dirty, batch_id)
         dirty.select(F.col(log_key).alias("entity_id"), F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
@@ -103,10 +106,25 @@ def loan_balances_rebuild(as_of: date = LEDGER_AS_OF) -> Callable[[DataFrame, Da
     return rebuild
 
 
+def drawdowns_after(run_dir: str) -> Callable[[DataFrame, DataFrame, int], None]:
+    """Keep the drawdown table of the refreshed loans current in the same batch."""
+    from lendlake.plans.loans.drawdowns import drawdown_table
+
+    def step(received: DataFrame, dirty: DataFrame, batch_id: int) -> None:
+        spark = received.sparkSession
+        table = f"{run_dir}/drawdowns"
+        rows = drawdown_table(clean_ledger(ledger_extract(received, dirty)))
+        base = sinks.read_before(spark, table, batch_id)
+        sinks.write_version(sinks.replace_by_key(base, rows, ["sublan_id"], dirty), table, batch_id)
+    return step
+
+
 def refresh_loans(spark: SparkSession, tables_dir: str, run_dir: str, as_of: date = LEDGER_AS_OF,
-                  files_per_batch: int = 1) -> None:
+                  files_per_batch: int = 1, with_drawdowns: bool = True) -> None:
+    """Monthly balances (and, by default, the drawdown table) of the loans touched by new legs."""
     refresh_by_key(stream_table(spark, tables_dir, "loan_entries", files_per_batch), run_dir, _dirty_loans,
-                   loan_balances_rebuild(as_of), ["sublan_id", "obs_month"], "sublan_id")
+                   loan_balances_rebuild(as_of), ["sublan_id", "obs_month"], "sublan_id",
+                   drawdowns_after(run_dir) if with_drawdowns else None)
 
 
 # --------------------------------------------------------------------------------------------

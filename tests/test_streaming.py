@@ -34,6 +34,8 @@ def test_loan_refresh_equals_batch(spark, tmp_path):
     out = sinks.read_latest(spark, f"{run}/output")
     _same(out, monthly.loan_month_balances(spark, sf_dir("0.001")))
     assert spark.read.parquet(f"{run}/log").select("batch_id").distinct().count() >= 2
+    from lendlake.plans.loans import drawdowns
+    _same(sinks.read_latest(spark, f"{run}/drawdowns"), drawdowns.drawdown_dataset(spark, sf_dir("0.001")))
 
 
 def test_application_refresh_restart(spark, tmp_path):
