@@ -52,12 +52,12 @@ def _run(*extra: str):
     return _w(*extra).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _d38(c: Column) -> Column:
+def _cents(c: Column) -> Column:
     """Internal money columns are long cents."""
     return c.cast("long")
 
 
-def _zero(t=None) -> Column:
+def _zero() -> Column:
     return F.lit(0).cast("long")
 
 
@@ -209,18 +209,18 @@ def fifo(d: DataFrame) -> DataFrame:
     # value per loan: each day finds the component whose cumulative span holds T - I.
     t_before = F.col("_t") - F.col("_pp") - F.col("_pi")
     comp_p = F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(False).alias("is_interest"),
-                      _d38(t_before).alias("start"), _d38(F.col("_tp") - F.col("_pp")).alias("pp"),
-                      _d38(F.col("_ti") - F.col("_pi")).alias("ip"))
+                      _cents(t_before).alias("start"), _cents(F.col("_tp") - F.col("_pp")).alias("pp"),
+                      _cents(F.col("_ti") - F.col("_pi")).alias("ip"))
     comp_i = F.struct(F.col("obs_date").alias("day"), F.col("_n").alias("n"), F.lit(True).alias("is_interest"),
-                      _d38(t_before + F.col("_pp")).alias("start"), _d38(F.col("_tp")).alias("pp"),
-                      _d38(F.col("_ti") - F.col("_pi")).alias("ip"))
+                      _cents(t_before + F.col("_pp")).alias("start"), _cents(F.col("_tp")).alias("pp"),
+                      _cents(F.col("_ti") - F.col("_pi")).alias("ip"))
     inst = F.col("closing_instalment")
-    lookup = F.when((inst > 0) & (inst <= F.col("_t")), _d38(F.col("_t") - inst))
+    lookup = F.when((inst > 0) & (inst <= F.col("_t")), _cents(F.col("_t") - inst))
     rows = F.filter(F.array(
         F.struct(F.lit(1).alias("kind"), lookup.alias("key"), F.when(F.lit(False), comp_p).alias("c")),
-        F.struct(F.lit(0).alias("kind"), _d38(t_before).alias("key"),
+        F.struct(F.lit(0).alias("kind"), _cents(t_before).alias("key"),
                  F.when(F.col("_pp") > 0, comp_p).alias("c")),
-        F.struct(F.lit(0).alias("kind"), _d38(t_before + F.col("_pp")).alias("key"),
+        F.struct(F.lit(0).alias("kind"), _cents(t_before + F.col("_pp")).alias("key"),
                  F.when(F.col("_pi") > 0, comp_i).alias("c")),
     ), lambda r: (r["kind"] == 1) | r["c"].isNotNull())
     merged = d.select("*", F.explode(rows).alias("_r")).select(
@@ -242,8 +242,8 @@ def fifo(d: DataFrame) -> DataFrame:
                 .otherwise(F.col("_ti") - F.col("_k.ip") - F.when(F.col("_k.is_interest"), partial).otherwise(_zero())))
     start_n = F.when(none, F.lit(None)).when(over, F.col("_newest_n")).otherwise(F.col("_k.n"))
     return merged.withColumns({
-        "closing_instalment_principal": _d38(principal),
-        "closing_instalment_interest": _d38(interest),
+        "closing_instalment_principal": _cents(principal),
+        "closing_instalment_interest": _cents(interest),
         "dpd_start": F.when(none, F.lit(None).cast("date")).when(over, F.col("_newest_day"))
         .otherwise(F.col("_k.day")),
         "dpd_days": F.coalesce(F.col("_n") - start_n, F.lit(0)).cast("int"),
@@ -255,24 +255,24 @@ def openings(d: DataFrame) -> DataFrame:
     w = _w()
 
     def prev(c: str) -> Column:
-        return F.coalesce(F.lag(c, 1).over(w), _zero(D38))
+        return F.coalesce(F.lag(c, 1).over(w), _zero())
 
     d = d.withColumns({
         "closing_all_dues": F.col("closing_dues_account"),
-        "closing_primary_dues": _d38(F.col("closing_dues_account") - F.col("closing_penalty_dues")
+        "closing_primary_dues": _cents(F.col("closing_dues_account") - F.col("closing_penalty_dues")
                                      - F.col("closing_eom_adjustment") - F.col("closing_instalment")),
     })
     d = d.withColumns({
-        "opening_penalty_dues": _d38(prev("closing_penalty_dues")),
-        "opening_eom_adjustment": _d38(prev("closing_eom_adjustment")),
-        "opening_instalment": _d38(prev("closing_instalment")),
-        "opening_instalment_principal": _d38(prev("closing_instalment_principal")),
-        "opening_instalment_interest": _d38(prev("closing_instalment_interest")),
-        "opening_primary_dues": _d38(prev("closing_primary_dues")),
-        "opening_all_dues": _d38(prev("closing_all_dues")),
+        "opening_penalty_dues": _cents(prev("closing_penalty_dues")),
+        "opening_eom_adjustment": _cents(prev("closing_eom_adjustment")),
+        "opening_instalment": _cents(prev("closing_instalment")),
+        "opening_instalment_principal": _cents(prev("closing_instalment_principal")),
+        "opening_instalment_interest": _cents(prev("closing_instalment_interest")),
+        "opening_primary_dues": _cents(prev("closing_primary_dues")),
+        "opening_all_dues": _cents(prev("closing_all_dues")),
     })
     deferred_k = F.when(F.col("eom_day") == 1, -F.col("opening_eom_adjustment")).otherwise(F.col("p_deferred"))
-    d = d.withColumn("knocked_off", _d38(F.col("opening_all_dues") + F.col("p_inst") + F.col("p_charges")
+    d = d.withColumn("knocked_off", _cents(F.col("opening_all_dues") + F.col("p_inst") + F.col("p_charges")
                                          + 2 * deferred_k - F.col("closing_dues_account")))
     # Values on the day two days later (the 2nd of next month when this is a month end); in
     # the sparse spine that day is one or two rows ahead.
