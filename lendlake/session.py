@@ -31,16 +31,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named in ``spark.checkpoint.dir``. A session without one
-    (a local run) gets a fresh folder of its own, which is then set as the checkpoint folder.
+    This is the folder named in ``spark.checkpoint.dir``, or the one set on the Spark context.
+    A local session without either gets a fresh temporary folder; on a cluster, where machines
+    do not share local folders, the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="lendlake-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
