@@ -30,7 +30,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, ids, text``: token ids of every document and the text they decode to."""
-    return bpe.decoded(bpe.encoded(docs))
+    return bpe.encoded(docs, with_decoded=True)
 
 
 STAGES = [

@@ -27,12 +27,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import text_slices
+from lendlake.llm.batches import SLICE_BYTES, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = "\U0010FFFF"
 NEVER = 1 << 60
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 150_000
 # str.split also parts text at these control characters, which are not white space here.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 SOLID = regex.compile(r"\S+")
@@ -54,9 +54,8 @@ class Vocabulary:
         model = spec["model"]
         suffix, ids = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = [""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, number in [*ids.items(), *self.special.items()]:
-            self.strings[number] = token
+        by_id = {number: token for token, number in [*ids.items(), *self.special.items()]}
+        self.strings = pa.array([by_id.get(number, "") for number in range(max(by_id) + 1)])
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = dict(enumerate(byte_letters()))
@@ -187,6 +186,11 @@ class Vocabulary:
         offsets = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Token strings of each list joined by blanks."""
+        tokens = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.strings.take(ids.flatten()))
+        return pc.fill_null(pc.binary_join(tokens, " "), "")
+
 
 class _Chunks(dict):
     """Code of each chunk met so far; an unknown one is encoded on first use."""
@@ -212,20 +216,25 @@ def vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def encoded(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, path: str | None = None, with_decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` of every row: the ids of its whole text, none if it is null or empty.
 
-    Rows that repeat, or lack a doc_id, are encoded like any other. Texts are read in slices, and
-    a worker remembers a bounded number of words.
+    ``with_decoded`` adds ``text``, decoded from the ids in the same pass. Rows that repeat, or
+    lack a doc_id, are encoded like any other. Texts are read in slices, and a worker remembers a
+    bounded number of words.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE_BYTES // 4):
                 ids = vocabulary(path).encode(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], names=["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"), "ids": ids}
+                if with_decoded:
+                    columns["text"] = vocabulary(path).decode(ids)
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>" + ", text string" * with_decoded)
 
 
 def decoded(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -234,15 +243,11 @@ def decoded(rows: DataFrame, path: str | None = None) -> DataFrame:
     Null ids give an empty text; an id outside the vocabulary is an error.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = pa.array(vocabulary(path).strings)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = part.column("ids")
-                tokens = pa.ListArray.from_arrays(
-                    pc.subtract(ids.offsets, ids.offsets[0]), strings.take(ids.flatten()))
-                text = pc.fill_null(pc.binary_join(tokens, " "), "")
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, text], names=["doc_id", "ids", "text"])
+                text = vocabulary(path).decode(part.column("ids"))
+                yield pa.RecordBatch.from_arrays([*part.columns, text], names=["doc_id", "ids", "text"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return (rows.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
@@ -251,7 +256,7 @@ def decoded(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the ids of every row of ``documents`` and of the text that they decode to."""
-    back = decoded(encoded(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    back = encoded(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_decoded=True)
     return back.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
