@@ -59,7 +59,7 @@ def cut(c: str | Column, n: int) -> Column:
 
 
 # A mobile number fit for calling: ten digits starting 6-9, optionally after '+91' or '0'.
-VALID_MOBILE = r"^(\+91|0)?[6-9][0-9]{9}$"
+VALID_MOBILE = r"^(\+91|0)?[6-9][0-9]{9}\z"
 
 
 def mobile_validity(c: str | Column) -> Column:

@@ -9,6 +9,8 @@ aggregate per field, instead of one self-join per field.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +37,13 @@ def pivot_values(eav: DataFrame, fields: dict[str, Column], by: str | list[str]
     """Pivot: ``fields`` maps an output name to a condition selecting that field's rows.
 
     Each field takes the greatest ``value`` (default ``meta_value``) among its rows (one row
-    per key after :func:`latest_attributes`, so usually the only one).
+    per key after :func:`latest_attributes`, so usually the only one). Rows of other keys are
+    filtered out first, which reaches the scan; objects that have none of the fields are left out.
     """
     by = [by] if isinstance(by, str) else by
     value = F.col("meta_value") if value is None else value
-    return eav.groupBy(*by).agg(*[F.max(F.when(cond, value)).alias(name) for name, cond in fields.items()])
+    wanted = eav.filter(reduce(or_, fields.values()))
+    return wanted.groupBy(*by).agg(*[F.max(F.when(cond, value)).alias(name) for name, cond in fields.items()])
 
 
 def has_key(eav: DataFrame, meta_key: str, by: str = "object_id") -> DataFrame:

@@ -97,7 +97,7 @@ def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) ->
     app_fields = pivot_values(app, {"app_customer_id": F.col("meta_key") == "customer_id",
                                     "decision_end_use": F.col("meta_key") == "decision_end_use"}).withColumnRenamed(
         "object_id", "s_lapp_id")
-    t = (w.join(F.broadcast(conf), "scheme_id", "left").join(lan_customer, "lan_id", "left")
+    t = (w.join(conf, "scheme_id", "left").join(lan_customer, "lan_id", "left")
          .join(app_fields, "s_lapp_id", "left"))
 
     product = F.col("product_id").isNotNull()

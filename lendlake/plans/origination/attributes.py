@@ -98,8 +98,9 @@ def clean_attributes(cur: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
         F.when(F.col("__dob").isNull(), F.lit(None))
         .when(age.between(21, 99), age.cast("int")).otherwise(F.lit(0)).alias("age"),
         F.when(is_blank("fixed_income"), F.lit(None)).otherwise(
-            _prefix(cut("fixed_income", 6)).try_cast("decimal(38,10)").try_cast("decimal(8,0)")).alias("fixed_income"),
-        F.when(is_blank("cibil_score"), F.lit(None)).otherwise(_int_below(cut("cibil_score", 3), 999)).alias("cibil_score"),
+            F.coalesce(_prefix(cut("fixed_income", 6)), F.lit("0")).try_cast("decimal(38,10)").try_cast("decimal(8,0)")).alias("fixed_income"),
+        F.when(is_blank("cibil_score"), F.lit(None)).otherwise(
+            F.coalesce(_int_below(cut("cibil_score", 3), 999), F.lit(0))).alias("cibil_score"),
         _int_below(F.col("crif_score"), 999).alias("crif_score"),
         zipcode("home_zipcode").alias("home_zipcode"),
         zipcode("office_zipcode").alias("office_zipcode"),
@@ -165,9 +166,9 @@ def contact_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_distinct_mobiles_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct valid mobiles per acquisition channel (HyperLogLog++, 2% rsd)."""
+    """Approximate distinct valid mobiles per acquisition channel (HyperLogLog++, 1% standard error)."""
     m = channel_mobiles(_lapp_cur(spark, tables_dir), _lead_cur(spark, tables_dir))
-    return m.groupBy("channel").agg(F.approx_count_distinct("mobile", 0.02).alias("distinct_mobiles"),
+    return m.groupBy("channel").agg(F.approx_count_distinct("mobile", 0.01).alias("distinct_mobiles"),
                                     F.count("*").alias("rows"))
 
 
