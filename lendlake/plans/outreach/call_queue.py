@@ -28,6 +28,8 @@ from lendlake.functions.dates import parse_date, parse_ts, within_lookback
 from lendlake.functions.text import is_blank, mobile_validity, norm_r
 from lendlake.operators.eav import pivot_values
 from lendlake.plans.origination.attributes import current_values
+from lendlake.session import materialize
+from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
 
 CALLABLE_STAGES = ("incomplete-application", "channel-app")
@@ -182,24 +184,36 @@ def refreshed_queue(queue: DataFrame, dups: DataFrame, enqueued: DataFrame, move
     return updated.unionByName(inserts.select(*QUEUE_COLUMNS))
 
 
-def queue_attribute_changes(lapp_cur: DataFrame, lead_cur: DataFrame, dups: DataFrame, enqueued: DataFrame,
-                            moved: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
-    """New ``cc_queue`` attribute rows: 'open' for enqueued objects; 'closed' for applications that
-    moved ahead and for every object of the same type sharing a duplicate-resolved mobile."""
-    def mobiles(cur: DataFrame, kind: str) -> DataFrame:
-        return cur.filter(F.col("meta_key") == "mobile_number").select(
-            "object_id", F.lit(kind).alias("object_type"), F.col("meta_value").alias("mobile_number"))
-
-    owners = mobiles(lapp_cur, "lapp").unionByName(mobiles(lead_cur, "lead"))
-    dup_mobiles = dups.select("mobile_number", "object_type").distinct()
-    closed = owners.join(dup_mobiles, ["mobile_number", "object_type"], "left_semi").select(
-        "object_id", "object_type", F.lit("closed").alias("value"))
-    closed = closed.unionByName(moved.filter(F.col("object_type") == "lapp").select(
-        "object_id", "object_type", F.lit("closed").alias("value")))
-    opened = enqueued.select("object_id", "object_type", F.lit("open").alias("value"))
-    return closed.unionByName(opened).distinct().select(
+def attribute_sync(cands: DataFrame, enqueued: DataFrame, lapp_cur: DataFrame, lead_cur: DataFrame) -> DataFrame:
+    """Which objects get a new ``cc_queue`` value: ``object_id, object_type, old_value, new_value``.
+
+    'open' for enqueued objects. 'closed' for all objects that share the mobile of a duplicate
+    candidate of their own type, and for applications past the callable stages. Objects without
+    the attribute, or that have the value already, are left alone.
+    """
+    def current(cur: DataFrame, kind: str) -> DataFrame:
+        names = ["cc_queue", "mobile_number", "lapp_stage"]
+        listed = cur.filter(F.col("meta_key") == "cc_queue").select("object_id").distinct()
+        return listed.join(_fields(cur, names), "object_id", "left").withColumn("object_type", F.lit(kind))
+
+    objects = current(lapp_cur, "lapp").unionByName(current(lead_cur, "lead"))
+    duplicates = cands.filter(F.col("open_count") > 1).select("mobile_number", "object_type", F.lit(True).alias("dup")).distinct()
+    queued = enqueued.select("object_id", "object_type", F.lit(True).alias("queued")).distinct()
+    moved = ((F.col("object_type") == "lapp") & F.col("lapp_stage").isNotNull()
+             & ~_is("lapp_stage", *CALLABLE_STAGES))
+    new = F.when(F.col("dup") | moved, F.lit("closed")).when(F.col("queued"), F.lit("open"))
+    return (objects.join(duplicates, ["mobile_number", "object_type"], "left")
+            .join(queued, ["object_id", "object_type"], "left")
+            .select("object_id", "object_type", F.col("cc_queue").alias("old_value"), new.alias("new_value"))
+            .filter(F.col("new_value").isNotNull()
+                    & ~F.coalesce(norm_r("old_value") == F.col("new_value"), F.lit(False))))
+
+
+def queue_attribute_rows(changes: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
+    """Attribute rows that record the changes of :func:`attribute_sync`, to append to the stores."""
+    return changes.select(
         "object_id", F.col("object_type").alias("coll_id"), F.col("object_type").alias("coll_type"),
-        F.lit("cc_queue").alias("meta_key"), F.col("value").alias("meta_value"),
+        F.lit("cc_queue").alias("meta_key"), F.col("new_value").alias("meta_value"),
         F.lit("call_queue").alias("updated_by"), F.lit(as_of).cast("timestamp_ntz").alias("stamp"))
 
 
@@ -254,6 +268,28 @@ def call_close_moved_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return close_moved_ahead(i.lapp, i.queue)
 
 
+def call_attribute_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applications and leads whose ``cc_queue`` state a queue run changes."""
+    i = _Inputs(spark, tables_dir)
+    cands = i.candidates()
+    return attribute_sync(cands, enqueue(cands, i.lapp, i.lead), i.lapp, i.lead)
+
+
+def publish_queue_run(spark: SparkSession, tables_dir: str, queue_dir: str, lapp_dir: str, lead_dir: str,
+                      as_of: datetime = APP_AS_OF) -> None:
+    """Write one refresh: the queue, then the new ``cc_queue`` rows of both attribute stores.
+
+    All three are decided from the same inputs before anything is written.
+    """
+    changes = materialize(queue_attribute_rows(call_attribute_sync(spark, tables_dir), as_of))
+    refreshed = materialize(call_queue_refresh(spark, tables_dir))
+    sinks.publish(spark, queue_dir, lambda _: refreshed)
+    for kind, folder in (("lapp", lapp_dir), ("lead", lead_dir)):
+        store = read_table(spark, tables_dir, f"{kind}_meta")
+        rows = changes.filter(F.col("coll_id") == kind).select(*store.columns)
+        sinks.publish(spark, folder, lambda _, store=store, rows=rows: store.unionByName(rows))
+
+
 def agency_queue_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue rows, distinct contacts and call attempts per agency and stage."""
     return queue_load(read_table(spark, tables_dir, "callcenter_queue"))

@@ -20,6 +20,8 @@ from lendlake.functions.dates import parse_date
 from lendlake.functions.text import norm_r
 from lendlake.operators.eav import pivot_values
 from lendlake.plans.origination.attributes import current_values
+from lendlake.session import materialize
+from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
 
 # Default cutoffs at the default observation time: 15 days, 4 months, a fixed date, 5 days.
@@ -163,15 +165,30 @@ def sweep_orphan_applications(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def publish_archive(spark: SparkSession, archive_dir: str, store_dir: str, rows: DataFrame, store: DataFrame,
-                    as_of: datetime = APP_AS_OF, kind: str = "lapp") -> tuple[int, int]:
-    """Write the archive first (existing ids win), then the pruned attribute store.
+                    as_of: datetime = APP_AS_OF, kind: str = "lapp", table_dir: str | None = None) -> tuple[int, int]:
+    """Write the archive first, then the attribute store without what the archive now holds.
 
-    Returns the two version numbers. Objects whose id was already archived are not pruned
-    again from their attributes.
+    Ids that were archived before are skipped altogether: their stored document stays, and so do
+    their attributes, which it may not contain. With ``table_dir`` the versioned application or
+    lead table gets ``is_archived = 'yes'`` for the archived ids. Returns the version numbers of
+    the archive and the store.
     """
-    from lendlake.sources import sinks
-
     key = f"{kind}_id"
-    a = sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, rows, [key]))
-    s = sinks.publish(spark, store_dir, lambda _: apply_archive(store, rows, as_of, kind))
+    archived = sinks.read_latest(spark, archive_dir)
+    fresh = materialize(rows if archived is None else rows.join(archived.select(key), key, "left_anti").select(rows.columns))
+    a = sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, fresh, [key]))
+    s = sinks.publish(spark, store_dir, lambda _: apply_archive(store, fresh, as_of, kind))
+    if table_dir:
+        flags = fresh.select(key, F.lit("yes").alias("is_archived"))
+        sinks.publish(spark, table_dir, lambda current: sinks.update_from(current, flags, [key], ["is_archived"]))
     return a, s
+
+
+def publish_purge(spark: SparkSession, archive_dir: str, store_dir: str, table_dir: str, stubs: DataFrame,
+                  store: DataFrame) -> None:
+    """Write the stubs of purged applications, then take them out of the store and the table."""
+    stubs = materialize(stubs)
+    sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, stubs, ["lapp_id"]))
+    sinks.publish(spark, store_dir, lambda _: apply_purge(store, stubs))
+    gone = stubs.select(F.col("lapp_id").alias("object_id"))
+    sinks.publish(spark, table_dir, lambda current: remove_objects(current, gone))
