@@ -76,7 +76,9 @@ def revisions_to_move(posts: DataFrame, as_of: datetime = APP_AS_OF) -> DataFram
     # boundaries before rows at the same instant gives, at each boundary, the rows strictly later.
     marks = rows.filter("is_old").select("id", "post_parent", "t", F.col("boundary").alias("_key"),
                                          F.lit(0).alias("_kind"))
-    events = rows.select(F.lit(None).cast("long").alias("id"), "post_parent", F.lit(None).cast("long").alias("t"),
+    # Only parents with an old revision matter; top-level posts share parent 0 and never have one.
+    parents = rows.filter("is_old").select("post_parent").distinct()
+    events = rows.join(parents, "post_parent", "left_semi").select(F.lit(None).cast("long").alias("id"), "post_parent", F.lit(None).cast("long").alias("t"),
                          F.col("t").alias("_key"), F.lit(1).alias("_kind"))
     order = Window.partitionBy("post_parent").orderBy(F.col("_key").desc(), F.col("_kind").asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import LEDGER_AS_OF
-from lendlake.plans.loans.ledger import clean_ledger, ledger_days
+from lendlake.plans.loans.ledger import DAY_COLUMNS, clean_ledger, ledger_days
 from lendlake.sources.tables import read_table
 
 
@@ -76,11 +76,11 @@ def day_spine(bounds: DataFrame) -> DataFrame:
 
 def loan_month_calendar(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Each loan's month spine from its first ledger entry to its horizon."""
-    days = ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries")))
+    days = ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"), DAY_COLUMNS))
     return month_spine(loan_bounds(days, as_of))
 
 
 def loan_day_spine(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Each loan's day spine over the same span, tagged with the month and numbered."""
-    days = ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries")))
+    days = ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"), DAY_COLUMNS))
     return day_spine(loan_bounds(days, as_of))

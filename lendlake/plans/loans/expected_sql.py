@@ -671,3 +671,17 @@ WHERE id IS NOT NULL AND sublan_id IS NOT NULL AND entry_date IS NOT NULL AND (d
 DRAWDOWN_DATASET_SQL = "WITH d AS (" + LOAN_DRAWDOWNS_SQL + "), s AS (" + LOAN_DRAWDOWN_STATUS_SQL + """)
 SELECT d.*, s.drawdown_status, s.nach_status FROM d JOIN s USING (sublan_id, drawdown_id)
 """
+
+LEDGER_TRIAL_BALANCE_SQL = """
+WITH legs AS (SELECT DISTINCT id, entry_date, lower(trim(head)) AS head, lower(trim(account)) AS account, debit, credit
+              FROM loan_entries),
+m AS (SELECT strftime(entry_date, '%Y%m') AS month, head, account, sum(debit) AS debit, sum(credit) AS credit
+      FROM legs GROUP BY ALL)
+SELECT month, head, account,
+       CAST(coalesce((SELECT sum(e.debit - e.credit) FROM m e
+                      WHERE e.head = m.head AND e.account = m.account AND e.month < m.month), 0) AS DECIMAL(38,2)) AS opening_balance,
+       CAST(debit AS DECIMAL(38,2)) AS debit, CAST(credit AS DECIMAL(38,2)) AS credit,
+       CAST((SELECT sum(e.debit - e.credit) FROM m e
+             WHERE e.head = m.head AND e.account = m.account AND e.month <= m.month) AS DECIMAL(38,2)) AS closing_balance
+FROM m
+"""

@@ -47,6 +47,11 @@ def quarantine_reason() -> Column:
 JOB_COLUMNS = ("id", "lan_id", "sublan_id", "entry_date", "due_date", "txn_set", "txn_set_id", "entry_set",
                "head", "account", "subgroup", "debit", "credit", "success_ref", "current_meta")
 
+# What the per-day sums need. Grouping columns are read whether used or not, so jobs that want the
+# terms documents or the due dates of a moratorium ask for those columns on top.
+DAY_COLUMNS = ("id", "sublan_id", "entry_date", "txn_set", "entry_set", "head", "account", "subgroup",
+               "debit", "credit")
+
 
 def split_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantined): clean legs once each with normalised text; rejects with a reason.
@@ -206,9 +211,12 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     Partial aggregation collapses a busy loan's legs on the map side, so a hot loan costs one
     row per day after the shuffle. The few marker legs whose text is carried (status, terms
     documents, end-of-month moratorium due months) are aggregated apart, over those legs
-    only, and joined back on the same (loan, day) key.
+    only, and joined back on the same (loan, day) key. Terms and due months are NULL and empty
+    when ``clean`` was read without ``current_meta`` and ``due_date``.
     """
     legs = loan_legs(clean)
+    terms = F.col("current_meta") if "current_meta" in clean.columns else F.lit(None).cast("string")
+    due = F.col("due_date") if "due_date" in clean.columns else F.lit(None).cast("date")
     aggs = [
         F.sum(F.when(cond, amount).otherwise(F.lit(0).cast("long"))).alias(name)
         for name, (cond, amount) in leg_measures().items()
@@ -232,9 +240,9 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     eom_due = _t("eom moratorium") & (F.col("norm_subgroup") == "eom_moratorium")
     markers = legs.filter(_h("loan status") | _a("current meta") | eom_due).groupBy("sublan_id", "entry_date").agg(
         F.max(F.when(_h("loan status"), F.struct(F.col("id"), F.trim("account").alias("v")))).alias("status_leg"),
-        F.max(F.when(_a("current meta"), F.struct(F.col("id"), F.col("current_meta").alias("v"))))
+        F.max(F.when(_a("current meta"), F.struct(F.col("id"), terms.alias("v"))))
         .alias("terms_leg"),
-        F.collect_set(F.when(eom_due, F.trunc("due_date", "month"))).alias("eom_due_months"),
+        F.collect_set(F.when(eom_due, F.trunc(due, "month"))).alias("eom_due_months"),
     )
     return sums.join(markers, ["sublan_id", "entry_date"], "left").withColumns({
         "closed_leg_first": F.when(F.col("_closed_id").isNotNull(),

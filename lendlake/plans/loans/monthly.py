@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from lendlake import LEDGER_AS_OF
 from lendlake.plans.loans.calendar import with_bounds
 from lendlake.plans.loans.ledger import (
-    MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
+    DAY_COLUMNS, MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
 )
 from lendlake.functions.money import from_cents
 from lendlake.sources.tables import read_table
@@ -113,8 +113,9 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
 
 
 def month_ledger_from_table(spark: SparkSession, tables_dir: str,
-                            as_of: date = LEDGER_AS_OF) -> DataFrame:
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"))
+                            as_of: date = LEDGER_AS_OF, more: tuple[str, ...] = ()) -> DataFrame:
+    """The month ledger from the columns every job needs and ``more`` of them."""
+    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), (*DAY_COLUMNS, *more))
     return month_ledger(ledger_days(clean), as_of)
 
 
@@ -286,8 +287,8 @@ def last_debit_outcome(clean: DataFrame, months: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 # Query entry points over a folder of tables.
 
-def _months(spark: SparkSession, tables_dir: str, as_of: date) -> DataFrame:
-    return month_ledger_from_table(spark, tables_dir, as_of)
+def _months(spark: SparkSession, tables_dir: str, as_of: date, *more: str) -> DataFrame:
+    return month_ledger_from_table(spark, tables_dir, as_of, more)
 
 
 def loan_month_balances(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
@@ -318,12 +319,12 @@ def loan_instalment_split(spark: SparkSession, tables_dir: str, as_of: date = LE
 
 def loan_moratorium_flags(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Moratorium months of each loan and whether it ever had one."""
-    return moratorium_flags(_months(spark, tables_dir, as_of))
+    return moratorium_flags(_months(spark, tables_dir, as_of, "due_date"))
 
 
 def loan_terms_as_of(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Loan terms valid at each month end from the latest terms document."""
-    return terms_as_of(_months(spark, tables_dir, as_of))
+    return terms_as_of(_months(spark, tables_dir, as_of, "current_meta"))
 
 
 def loan_status_history(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
@@ -339,6 +340,6 @@ def loan_bounce_metrics(spark: SparkSession, tables_dir: str, as_of: date = LEDG
 def loan_last_debit_outcome(spark: SparkSession, tables_dir: str,
                             as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Outcome and date of the last direct-debit presentation in each loan month."""
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"))
+    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), (*DAY_COLUMNS, "txn_set_id"))
     months = month_ledger(ledger_days(clean), as_of)
     return last_debit_outcome(clean, months)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import LEDGER_AS_OF
@@ -23,6 +23,12 @@ from lendlake.sources.tables import read_table
 KEY = ["sublan_id", "obs_month"]
 
 
+def _previous_month(closing: str) -> Column:
+    """What the loan closed its previous month with; 0 in its first month."""
+    months = Window.partitionBy("sublan_id").orderBy("obs_month")
+    return F.coalesce(F.lag(closing).over(months), F.lit(0)).cast("decimal(22,2)")
+
+
 def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFrame, schemes: DataFrame,
                          lapp_meta: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False) -> DataFrame:
     days = materialize(ledger_days(clean))
@@ -73,6 +79,8 @@ def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFr
         "closing_dues_account": F.col("closing_all_dues").cast("decimal(22,2)"),
         "cum_principal_receipt_count": F.lit(0),
         "fees_income_insurance": F.lit(None).cast("decimal(22,2)"),
+        "opening_instalment_principal": _previous_month("closing_instalment_principal"),
+        "opening_instalment_interest": _previous_month("closing_instalment_interest"),
     }).drop("_end_by_tenure")
 
 
@@ -87,7 +95,7 @@ OBSERVATION_COLUMNS = (
     "cum_other_interest", "cum_instalment", "cum_instalment_interest", "cum_instalment_principal",
     "cum_late_payment_fees", "cum_penalty_interest", "cum_penalty_dues", "penalty_dues", "moratorium_month",
     "instalment", "instalment_interest", "instalment_principal", "closing_dues_account", "opening_primary_dues",
-    "opening_instalment", "opening_penalty_dues", "opening_all_dues", "knocked_off", "closing_all_dues",
+    "opening_instalment", "opening_instalment_principal", "opening_instalment_interest", "opening_penalty_dues", "opening_all_dues", "knocked_off", "closing_all_dues",
     "closing_penalty_dues", "closing_instalment_principal", "closing_instalment_interest", "closing_primary_dues",
     "relevant_principal", "dpd_days", "dpd_movement", "dpd", "previous_dpd", "loan_line_utilized",
     "pending_disbursal", "loan_line_available", "first_loan_line_utilization_date", "cum_loan_line_utilized",
@@ -101,7 +109,6 @@ OBSERVATION_COLUMNS = (
     "bounce_month", "last_nach_status", "last_nach_date", "moratorium", "previous_instalment", "nach_max_amount",
     "nach_process", "processing_fees", "nach_frequency", "dealer_discount", "eom_dpd_days",
     "eom_closing_instalment_principal", "eom_closing_principal", "agreement_process", "agreement_created_date",
-    "closing_instalment", "bucket_index", "instalment_consumed", "last_nach_date",
 )
 
 
@@ -111,24 +118,15 @@ def _tables(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "lapp_meta"))
 
 
-def _select(t: DataFrame) -> DataFrame:
-    seen, cols = set(), []
-    for c in OBSERVATION_COLUMNS:
-        if c not in seen:
-            seen.add(c)
-            cols.append(c)
-    return t.select(*cols)
-
-
 def loan_monthly_observations(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """The loan x month observation table for all loans."""
-    return _select(monthly_observations(*_tables(spark, tables_dir), as_of=as_of))
+    return monthly_observations(*_tables(spark, tables_dir), as_of=as_of).select(*OBSERVATION_COLUMNS)
 
 
 def loan_monthly_observations_legacy(spark: SparkSession, tables_dir: str,
                                      as_of: date = LEDGER_AS_OF) -> DataFrame:
     """The observation table under the older rules: no penalty waiver, three dues accounts."""
-    return _select(monthly_observations(*_tables(spark, tables_dir), as_of=as_of, legacy=True))
+    return monthly_observations(*_tables(spark, tables_dir), as_of=as_of, legacy=True).select(*OBSERVATION_COLUMNS)
 
 
 def snapshot(obs: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import cents, from_cents
+from lendlake.functions.text import norm
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, loan_legs
 from lendlake.plans.loans.monthly import month_ledger
+from lendlake.session import materialize
 from lendlake.sources.tables import read_table
 
 D22 = T.DecimalType(22, 2)
@@ -264,9 +266,10 @@ def dense_number(df: DataFrame, col: str = "n") -> DataFrame:
     """Number the rows 1..n without sending them through one task.
 
     Rows keep their partition; a per-partition count (one row per partition, so its size is
-    bounded by the partition count and safe to broadcast) gives each partition its offset.
+    bounded by the partition count and safe to broadcast) gives each partition its offset. The
+    rows are written once with their partition number, as both steps must see the same ones.
     """
-    tagged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    tagged = materialize(df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
     tagged = tagged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn(
@@ -295,3 +298,27 @@ def queue_loan_changes(spark: SparkSession, queue_dir: str, seed: DataFrame) ->
     from lendlake.sources import sinks
 
     return sinks.publish(spark, queue_dir, lambda current: sinks.insert_missing(current, seed, ["object_id"]))
+
+
+def trial_balance(legs: DataFrame) -> DataFrame:
+    """Debits, credits and balances of every account in each month in which it has a leg.
+
+    Months are summed first, so the running balance of an account passes over its months only.
+    """
+    months = legs.groupBy(F.date_format("entry_date", "yyyyMM").alias("month"), norm("head").alias("head"),
+                          norm("account").alias("account")).agg(
+        F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(38,2)").alias("debit"),
+        F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(38,2)").alias("credit"))
+    upto = F.sum(F.col("debit") - F.col("credit")).over(
+        Window.partitionBy("head", "account").orderBy("month")).cast("decimal(38,2)")
+    return months.withColumn("closing_balance", upto).select(
+        "month", "head", "account",
+        (F.col("closing_balance") - F.col("debit") + F.col("credit")).cast("decimal(38,2)").alias("opening_balance"),
+        "debit", "credit", "closing_balance")
+
+
+def ledger_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trial balance of the whole ledger, account-level legs included."""
+    legs = read_table(spark, tables_dir, "loan_entries").select(
+        "id", "entry_date", "head", "account", "debit", "credit").distinct()
+    return trial_balance(legs)
