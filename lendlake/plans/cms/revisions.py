@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import APP_AS_OF
+from lendlake.session import materialize
+from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
 
 KEEP = 3
@@ -93,6 +95,14 @@ def apply_pruning(posts: DataFrame, moved: DataFrame) -> DataFrame:
     return posts.join(moved.select("id"), "id", "left_anti")
 
 
+def publish_pruning(spark: SparkSession, posts_dir: str, backup_dir: str, posts: DataFrame,
+                    as_of: datetime = APP_AS_OF) -> None:
+    """Write the pruned revisions to the backup, then the posts table without them."""
+    moved = materialize(revisions_to_move(posts, as_of))
+    sinks.publish(spark, backup_dir, lambda current: sinks.insert_missing(current, moved, ["id"]))
+    sinks.publish(spark, posts_dir, lambda _: apply_pruning(posts, moved))
+
+
 def prune_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old revisions moved to the backup, one at a time in id order, keeping three newer rows."""
     return revisions_to_move(read_table(spark, tables_dir, "wp_posts"))

@@ -395,6 +395,21 @@ FROM m)
 
 LOAN_GRACE_DPD_SQL = GRACE_STATE + "SELECT * FROM grace"
 
+CUSTOMER_PORTFOLIO_SQL = GRACE_STATE + """
+, last_month AS (
+  SELECT sublan_id, eom_closing_principal AS principal, eom_dpd_days AS dpd FROM grace
+  QUALIFY row_number() OVER (PARTITION BY sublan_id ORDER BY obs_month DESC) = 1),
+account AS (
+  SELECT sublan_id, max(lan_id) AS lan_id, coalesce(bool_or(lower(trim(account)) = 'closed'), false) AS closed
+  FROM loan_entries GROUP BY sublan_id),
+customer AS (
+  SELECT object_id AS lan_id, max(meta_value) AS customer_id FROM sublan
+  WHERE coll_id = 'lan' AND meta_key = 'customer_id' AND trim(meta_value) <> '' GROUP BY object_id)
+SELECT customer_id, count(*) AS loans, count(*) FILTER (NOT closed) AS live_loans,
+  CAST(sum(principal) AS DECIMAL(38,2)) AS principal_outstanding, max(dpd) AS worst_dpd_days
+FROM last_month JOIN account USING (sublan_id) LEFT JOIN customer USING (lan_id) GROUP BY customer_id
+"""
+
 
 # All clean legs (account-level ones included) with normalised text.
 ALL_LEGS = """

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import cents, from_cents
-from lendlake.functions.text import norm
+from lendlake.functions.text import is_blank, norm
+from lendlake.plans.loans.daily import loan_grace_dpd
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, loan_legs
 from lendlake.plans.loans.monthly import month_ledger
 from lendlake.session import materialize
@@ -322,3 +323,30 @@ def ledger_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     legs = read_table(spark, tables_dir, "loan_entries").select(
         "id", "entry_date", "head", "account", "debit", "credit").distinct()
     return trial_balance(legs)
+
+
+def portfolio_by_customer(legs: DataFrame, grace: DataFrame, sublan: DataFrame) -> DataFrame:
+    """Loans, principal outstanding and worst days past due of every customer.
+
+    ``legs`` need sublan_id, lan_id and account; copies change nothing, as only extremes are taken.
+    Loans are summed per customer on the map side first, so the many loans without a customer
+    do not meet in one task.
+    """
+    accounts = legs.groupBy("sublan_id").agg(
+        F.max("lan_id").alias("lan_id"), F.coalesce(F.max(norm("account") == "closed"), F.lit(False)).alias("closed"))
+    latest = grace.groupBy("sublan_id").agg(
+        F.max_by(F.struct("eom_closing_principal", "eom_dpd_days"), "obs_month").alias("last"))
+    customers = sublan.filter((F.col("coll_id") == "lan") & (F.col("meta_key") == "customer_id")
+                              & ~is_blank("meta_value")).groupBy(F.col("object_id").alias("lan_id")).agg(
+        F.max("meta_value").alias("customer_id"))
+    loans = latest.join(accounts, "sublan_id").join(customers, "lan_id", "left")
+    return loans.groupBy("customer_id").agg(
+        F.count("*").alias("loans"), F.count_if(~F.col("closed")).alias("live_loans"),
+        F.sum("last.eom_closing_principal").cast("decimal(38,2)").alias("principal_outstanding"),
+        F.max("last.eom_dpd_days").alias("worst_dpd_days"))
+
+
+def customer_portfolio(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
+    """Exposure per customer across all loans, from each loan's latest month."""
+    legs = read_table(spark, tables_dir, "loan_entries").select("sublan_id", "lan_id", "account")
+    return portfolio_by_customer(legs, loan_grace_dpd(spark, tables_dir, as_of), read_table(spark, tables_dir, "sublan"))

@@ -298,6 +298,28 @@ ARCHIVE_INCOMPLETE_APPLICATIONS_SQL = _archive_apps("incomplete-application", "2
                                                     "('your-needs', 'no-offers')")
 ARCHIVE_REJECTED_APPLICATIONS_SQL = _archive_apps("rejected", "2023-09-01", None)
 
+RETENTION_RUN_SQL = f"""
+WITH held AS (SELECT object_id FROM object_archive WHERE object_type = 'lapp'),
+packed AS (
+  SELECT lapp_id FROM ({ARCHIVE_INCOMPLETE_APPLICATIONS_SQL}) WHERE lapp_id NOT IN (FROM held)
+  UNION ALL SELECT lapp_id FROM ({ARCHIVE_REJECTED_APPLICATIONS_SQL}) WHERE lapp_id NOT IN (FROM held)),
+purged AS (SELECT lapp_id FROM ({PURGE_JUNK_APPLICATIONS_SQL}) WHERE lapp_id NOT IN (FROM held))
+SELECT object_id, coll_id, coll_type, meta_key, meta_value, updated_by, stamp FROM lapp_meta
+WHERE object_id NOT IN (FROM purged)
+  AND (object_id NOT IN (FROM packed) OR (coll_id = 'lapp' AND meta_key = 'lapp_id'))
+UNION ALL
+SELECT lapp_id, 'lapp', 'application_details', 'is_archived', 'yes', NULL, TIMESTAMP '2024-01-01 00:00:00' FROM packed
+"""
+
+ARCHIVE_RESTORE_SQL = """
+WITH items AS (
+  SELECT object_id, object_type, stamp AS archived_at, unnest(json_extract(meta, '$[*]')) AS item
+  FROM (SELECT * FROM object_archive WHERE json_valid(meta)) WHERE json_type(meta) = 'ARRAY')
+SELECT object_id, object_type, archived_at, item->>'$.coll_id' AS coll_id, item->>'$.coll_type' AS coll_type,
+  item->>'$.meta_key' AS meta_key, item->>'$.meta_value' AS meta_value
+FROM items
+"""
+
 ARCHIVE_LEADS_SQL = "WITH " + LEAD_CURRENT + """
 , w AS (
   SELECT object_id, max(CASE WHEN meta_key = 'is_archived' THEN meta_value END) AS arch,

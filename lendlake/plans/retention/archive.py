@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,10 +86,14 @@ def apply_archive(meta: DataFrame, archived: DataFrame, as_of: datetime = APP_AS
     keep = (F.col("coll_id") == kind) & (F.col("meta_key") == f"{kind}_id")
     touched = meta.join(ids, "object_id", "left_semi").filter(keep)
     untouched = meta.join(ids, "object_id", "left_anti")
-    flag = ids.select("object_id", F.lit(kind).alias("coll_id"), F.lit(kind).alias("coll_type"),
+    return untouched.unionByName(touched).unionByName(archived_flags(ids, as_of, kind).select(*meta.columns))
+
+
+def archived_flags(ids: DataFrame, as_of: datetime = APP_AS_OF, kind: str = "lapp") -> DataFrame:
+    """The attribute row that marks each object of ``ids`` as archived."""
+    return ids.select("object_id", F.lit(kind).alias("coll_id"), F.lit("application_details").alias("coll_type"),
                       F.lit("is_archived").alias("meta_key"), F.lit("yes").alias("meta_value"),
-                      F.lit("retention").alias("updated_by"), F.lit(as_of).cast("timestamp_ntz").alias("stamp"))
-    return untouched.unionByName(touched).unionByName(flag.select(*meta.columns))
+                      F.lit(None).cast("string").alias("updated_by"), F.lit(as_of).cast("timestamp_ntz").alias("stamp"))
 
 
 def junk_stubs(meta: DataFrame, stage: str = "junk", cutoff: date = JUNK_CUTOFF,
@@ -123,9 +128,148 @@ def remove_objects(table: DataFrame, ids: DataFrame, key: str = "lapp_id") -> Da
     return table.join(ids.select(F.col("object_id").alias(key)), key, "left_anti")
 
 
+# --------------------------------------------------------------------------------------------
+# The nightly run: both application archives and the junk purge, decided from the same tables.
+
+def retention_choice(meta: DataFrame, log: DataFrame, archive: DataFrame) -> DataFrame:
+    """(object_id, object_date, stage, is_meta): applications to archive (1) or purge (0).
+
+    Applications that the archive already holds are left alone: their stored document may not
+    contain what the attribute store has gained since.
+    """
+    incomplete = select_applications(meta, log, "incomplete-application", INCOMPLETE_CUTOFF, ("your-needs", "no-offers"))
+    rejected = select_applications(meta, log, "rejected", REJECTED_CUTOFF)
+    columns = [F.col("lapp_date").alias("object_date"), F.col("lapp_stage").alias("stage")]
+    chosen = incomplete.unionByName(rejected).select("object_id", *columns, F.lit(1).alias("is_meta")).unionByName(
+        junk_stubs(meta).select(F.col("lapp_id").alias("object_id"), *columns, F.lit(0).alias("is_meta")))
+    return chosen.join(archive.filter(F.col("object_type") == "lapp"), "object_id", "left_anti")
+
+
+def archive_entries(choice: DataFrame, meta: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
+    """Archive rows of the chosen applications: a document for archived ones, a stub for purged ones."""
+    packed = choice.filter("is_meta = 1").select("object_id")
+    docs = pack_attributes(meta.join(packed, "object_id", "left_semi"))
+    return choice.join(docs, "object_id", "left").select(
+        "object_id", F.lit("lapp").alias("object_type"), "object_date", F.lit(as_of).cast("timestamp_ntz").alias("stamp"),
+        "stage", F.col("doc").alias("meta"), "is_meta", F.lit(1).alias("meta_deleted"))
+
+
+def apply_retention(meta: DataFrame, choice: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
+    """The attribute store after a run: purged applications are gone, archived ones keep their id
+    rows and gain ``is_archived = 'yes'``, all other rows stay as they are."""
+    id_row = (F.col("coll_id") == "lapp") & (F.col("meta_key") == "lapp_id")
+    kept = meta.join(choice.select("object_id", "is_meta"), "object_id", "left").filter(
+        F.col("is_meta").isNull() | ((F.col("is_meta") == 1) & id_row)).select(*meta.columns)
+    return kept.unionByName(archived_flags(choice.filter("is_meta = 1"), as_of))
+
+
+def publish_retention(spark: SparkSession, tables_dir: str, archive_dir: str, store_dir: str, table_dir: str,
+                      personal_dir: str, as_of: datetime = APP_AS_OF) -> None:
+    """Write one nightly run to versioned tables, the archive before anything is removed.
+
+    The attribute store, the process log and the archive are read from ``tables_dir``. The
+    application table gets its archive flags and loses purged rows, as does the personal table.
+    """
+    meta, log, archive = (read_table(spark, tables_dir, name) for name in ("lapp_meta", "process_turnaround", "object_archive"))
+    entries = materialize(archive_entries(retention_choice(meta, log, archive), meta, as_of))
+    purged = entries.filter("is_meta = 0")
+    flags = entries.filter("is_meta = 1").select(F.col("object_id").alias("lapp_id"), F.lit("yes").alias("is_archived"))
+    sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(
+        archive if current is None else current, entries, ["object_id", "object_type"]))
+    sinks.publish(spark, store_dir, lambda _: apply_retention(meta, entries, as_of))
+    sinks.publish(spark, table_dir, lambda current: remove_objects(
+        sinks.update_from(current, flags, ["lapp_id"], ["is_archived"]), purged))
+    sinks.publish(spark, personal_dir, lambda current: remove_objects(current, purged))
+
+
+def publish_sweep(spark: SparkSession, table_dirs: list[str], store: DataFrame) -> None:
+    """Take the orphaned applications of ``store`` out of the application and personal tables."""
+    gone = materialize(orphans(store))
+    for folder in table_dirs:
+        sinks.publish(spark, folder, lambda current: remove_objects(current, gone))
+
+
+# --------------------------------------------------------------------------------------------
+# Reading the archive back.
+
+def _document_reader():
+    """A function from documents to lists of attribute rows, NULL for unreadable documents.
+
+    The built-in JSON functions rewrite numbers (1.50 becomes 1.5) and accept text after the
+    array's end, so documents are read by Python's strict parser. Built in a closure so that it
+    ships to Python workers by value.
+    """
+    fields = ("coll_id", "coll_type", "meta_key", "meta_value")
+
+    def text(value):
+        import json
+
+        if value is None:
+            return None
+        if not isinstance(value, str):
+            value = json.dumps(value, ensure_ascii=False)
+        return value.encode("utf-8", "replace").decode("utf-8")  # half a surrogate pair has no UTF-8 form
+
+    def reject(constant):
+        raise ValueError(constant)
+
+    def read(doc):
+        import json
+
+        try:
+            rows = json.loads(doc, parse_int=str, parse_float=str, parse_constant=reject)
+        except (TypeError, ValueError, RecursionError):
+            return None
+        if not isinstance(rows, list) or not all(isinstance(row, dict) for row in rows):
+            return None
+        return [{name: text(row.get(name)) for name in fields} for row in rows]
+
+    @F.pandas_udf("array<struct<coll_id string, coll_type string, meta_key string, meta_value string>>")
+    def documents(docs: pd.Series) -> pd.Series:
+        return docs.map(read)
+
+    return documents
+
+
+def read_documents(archive: DataFrame) -> DataFrame:
+    """Archive rows with a document, and its attribute rows in ``rows`` (NULL if it is unreadable)."""
+    return archive.filter(F.col("meta").isNotNull()).select(
+        "object_id", "object_type", F.col("stamp").alias("archived_at"), "meta", _document_reader()("meta").alias("rows"))
+
+
+def restored_attributes(documents: DataFrame) -> DataFrame:
+    """One row per attribute row of the readable documents."""
+    return documents.select("object_id", "object_type", "archived_at", F.inline("rows"))
+
+
+def unreadable_documents(documents: DataFrame) -> DataFrame:
+    """Documents that are not a complete JSON array of objects, with the id of their object."""
+    return documents.filter(F.col("rows").isNull()).drop("rows")
+
+
+def publish_restore(spark: SparkSession, tables_dir: str, restored_dir: str, quarantine_dir: str) -> None:
+    """Write the attribute rows of all archive documents, and apart from them the unreadable documents."""
+    documents = materialize(read_documents(read_table(spark, tables_dir, "object_archive")))
+    sinks.publish(spark, quarantine_dir, lambda _: unreadable_documents(documents))
+    sinks.publish(spark, restored_dir, lambda _: restored_attributes(documents))
+
+
 # --------------------------------------------------------------------------------------------
 # Query entry points.
 
+def archive_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribute rows packed in every readable archive document."""
+    return restored_attributes(read_documents(read_table(spark, tables_dir, "object_archive")))
+
+
+def retention_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribute store as the nightly archive and purge leave it."""
+    meta = read_table(spark, tables_dir, "lapp_meta")
+    choice = retention_choice(meta, read_table(spark, tables_dir, "process_turnaround"),
+                              read_table(spark, tables_dir, "object_archive"))
+    return apply_retention(meta, choice)
+
+
 def archive_incomplete_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stale incomplete applications packed into archive rows."""
     meta = read_table(spark, tables_dir, "lapp_meta")
@@ -184,11 +328,13 @@ def publish_archive(spark: SparkSession, archive_dir: str, store_dir: str, rows:
     return a, s
 
 
-def publish_purge(spark: SparkSession, archive_dir: str, store_dir: str, table_dir: str, stubs: DataFrame,
+def publish_purge(spark: SparkSession, archive_dir: str, store_dir: str, table_dirs: list[str], stubs: DataFrame,
                   store: DataFrame) -> None:
-    """Write the stubs of purged applications, then take them out of the store and the table."""
+    """Write the stubs of purged applications, then take them out of the store and of the
+    application and personal tables."""
     stubs = materialize(stubs)
     sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, stubs, ["lapp_id"]))
     sinks.publish(spark, store_dir, lambda _: apply_purge(store, stubs))
     gone = stubs.select(F.col("lapp_id").alias("object_id"))
-    sinks.publish(spark, table_dir, lambda current: remove_objects(current, gone))
+    for folder in table_dirs:
+        sinks.publish(spark, folder, lambda current: remove_objects(current, gone))

@@ -56,6 +56,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()), ("post_parent", T.LongType()), ("post_type", S), ("post_date", TS),
         ("post_name", S), ("post_title", S),
     ),
+    "object_archive": _schema(
+        ("object_id", S), ("object_type", S), ("object_date", T.DateType()), ("stamp", TS), ("stage", S),
+        ("meta", S), ("is_meta", T.IntegerType()), ("meta_deleted", T.IntegerType()),
+    ),
 }
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ("loan_entries", "sublan", "sublan_collection", "loan_scheme", "lapp_meta", "lead_meta",
           "process_turnaround", "process_meta", "credit_accounts", "callcenter_queue",
-          "call_center_agencies", "wp_posts")
+          "call_center_agencies", "wp_posts", "object_archive")
 
 
 def data_root() -> str:

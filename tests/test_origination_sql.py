@@ -39,6 +39,8 @@ CASES = [
     (archive.archive_incomplete_applications, X.ARCHIVE_INCOMPLETE_APPLICATIONS_SQL),
     (archive.archive_rejected_applications, X.ARCHIVE_REJECTED_APPLICATIONS_SQL),
     (archive.archive_leads, X.ARCHIVE_LEADS_SQL),
+    (archive.archive_restore, X.ARCHIVE_RESTORE_SQL),
+    (archive.retention_run, X.RETENTION_RUN_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

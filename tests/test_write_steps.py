@@ -1,11 +1,14 @@
 """Steps that write: archives, purges and call-queue runs, on rows made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.functions.text import mobile_validity
 from lendlake.operators.eav import latest_attributes
+from lendlake.plans.cms import revisions
 from lendlake.plans.loans.observations import OBSERVATION_COLUMNS
 from lendlake.plans.loans.reports import dense_number
 from lendlake.plans.origination.attributes import clean_attributes
@@ -13,7 +16,7 @@ from lendlake.plans.outreach import call_queue
 from lendlake.plans.retention import archive
 from lendlake.session import work_dir
 from lendlake.sources import sinks
-from lendlake.sources.tables import SCHEMAS
+from lendlake.sources.tables import SCHEMAS, read_table
 
 STAMP = datetime(2023, 1, 1)
 
@@ -45,7 +48,7 @@ def test_purged_applications_leave_only_a_stub(spark, tmp_path):
                                "live": {"lapp_id": "live", "lapp_stage": "cpv", "lapp_date": "2020-01-01"}})
     folders = [str(tmp_path / name) for name in ("archive", "store", "table")]
     sinks.write_version(spark.createDataFrame([("junk",), ("live",)], "lapp_id string"), folders[2], 0)
-    archive.publish_purge(spark, *folders, archive.junk_stubs(store), store)
+    archive.publish_purge(spark, *folders[:2], folders[2:], archive.junk_stubs(store), store)
     stubs, kept, table = (sinks.read_latest(spark, folder) for folder in folders)
     assert [r.lapp_id for r in stubs.collect()] == ["junk"]
     assert {r.object_id for r in kept.collect()} == {r.lapp_id for r in table.collect()} == {"live"}
@@ -109,3 +112,58 @@ def test_work_folder_without_a_setting():
     assert work_dir(local) == work_dir(local) == local.sparkContext.folder
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_dir(Session("spark://host:7077"))
+
+
+def test_restoring_documents_as_written(spark):
+    # Documents made up for this test, some of them broken on purpose.
+    row = '{"coll_id":"lapp","coll_type":"t","meta_key":"k","meta_value":%s}'
+    docs = {"number": f"[{row % '1.50'}]", "escape": f"[{row % json.dumps(' Ānanda\n')}]", "null": f"[{row % 'null'}]",
+            "missing": '[{"meta_key":"k"}]', "twice": f"[{row % '2'},{row % '2'}]", "none": None, "empty": "[]",
+            "cut": f"[{row % '1'},{row % '2'}"[:-5], "after": f"[{row % '1'}] x", "object": row % "1", "mixed": f"[{row % '1'},7]",
+            "blank": ""}
+    table = spark.createDataFrame([(name, "lapp", None, STAMP, None, doc, 1, 1) for name, doc in docs.items()],
+                                  SCHEMAS["object_archive"])
+    read = archive.read_documents(table)
+    restored = sorted((r.object_id, r.coll_id, r.meta_value) for r in archive.restored_attributes(read).collect())
+    assert restored == [("escape", "lapp", " Ānanda\n"), ("missing", None, None), ("null", "lapp", None),
+                        ("number", "lapp", "1.50"), ("twice", "lapp", "2"), ("twice", "lapp", "2")]
+    assert {r.object_id for r in archive.unreadable_documents(read).collect()} == {"cut", "after", "object", "mixed", "blank"}
+
+
+def test_a_retention_run_keeps_every_removed_row_and_settles(spark, sf001, tmp_path):
+    meta, log, held = (read_table(spark, sf001, name) for name in ("lapp_meta", "process_turnaround", "object_archive"))
+    folders = [str(tmp_path / name) for name in ("archive", "store", "table", "personal")]
+    ids = meta.select(F.col("object_id").alias("lapp_id")).distinct()
+    sinks.write_version(ids.withColumn("is_archived", F.lit("no")), folders[2], 0)
+    sinks.write_version(ids, folders[3], 0)
+    archive.publish_retention(spark, sf001, *folders)
+    entries, store, table, personal = (sinks.read_latest(spark, folder) for folder in folders)
+    new = entries.join(held, "object_id", "left_anti")
+    assert held.exceptAll(entries).isEmpty() and entries.count() == held.count() + new.count()
+    columns = ["object_id", "coll_id", "coll_type", "meta_key", "meta_value"]
+    packed, purged = new.filter("is_meta = 1"), new.filter("is_meta = 0")
+    assert not packed.isEmpty() and not purged.isEmpty()
+    removed = meta.join(packed, "object_id", "left_semi").select(columns).exceptAll(store.select(columns))
+    assert removed.subtract(archive.restored_attributes(archive.read_documents(packed)).select(columns)).isEmpty()
+    assert {r.lapp_id for r in table.filter("is_archived = 'yes'").collect()} == {r.object_id for r in packed.collect()}
+    assert store.join(purged, "object_id", "left_semi").isEmpty()
+    for left in (table, personal):
+        assert left.join(purged, left.lapp_id == purged.object_id, "left_semi").isEmpty()
+    assert archive.retention_choice(store, log, entries).isEmpty()
+
+
+def test_pruned_revisions_are_in_the_backup(spark, sf001, tmp_path):
+    posts = read_table(spark, sf001, "wp_posts")
+    revisions.publish_pruning(spark, str(tmp_path / "posts"), str(tmp_path / "backup"), posts)
+    kept, backup = (sinks.read_latest(spark, str(tmp_path / name)) for name in ("posts", "backup"))
+    assert not backup.isEmpty() and posts.exceptAll(kept.unionByName(backup)).isEmpty()
+    assert kept.join(backup, "id", "left_semi").isEmpty()
+
+
+def test_swept_orphans_leave_the_tables(spark, tmp_path):
+    store = attributes(spark, {"orphan": {"city": "X"}, "live": {"lapp_id": "live", "city": "X"}})
+    folders = [str(tmp_path / name) for name in ("table", "personal")]
+    for folder in folders:
+        sinks.write_version(spark.createDataFrame([("orphan",), ("live",)], "lapp_id string"), folder, 0)
+    archive.publish_sweep(spark, folders, store)
+    assert [r.lapp_id for folder in folders for r in sinks.read_latest(spark, folder).collect()] == ["live", "live"]
