@@ -8,10 +8,12 @@ same rows: replays are harmless. A version is never written over the one it is r
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
 
@@ -22,35 +24,34 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers of ``table_dir`` whose write finished (a _SUCCESS marker exists)."""
+def newest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The newest version (older than ``before``) whose write finished, or None.
+
+    Folders are looked at from the newest on, so the cost doesn't grow with a table's history.
+    """
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None if there is none."""
-    versions = complete_versions(spark, table_dir)
-    if not versions:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/{VERSION_PREFIX}{versions[-1]}")
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    numbers = sorted((int(name[len(VERSION_PREFIX):]) for name in names if name.startswith(VERSION_PREFIX)), reverse=True)
+    for number in numbers:
+        if (before is None or number < before) and fs.exists(root.suffix(f"/{VERSION_PREFIX}{number}/_SUCCESS")):
+            return number
+    return None
 
 
-def read_before(spark: SparkSession, table_dir: str, version: int, schema=None) -> DataFrame | None:
+def read_before(spark: SparkSession, table_dir: str, version: int | None, schema=None) -> DataFrame | None:
     """The newest complete version older than ``version`` (the base a replayed step starts from)."""
-    older = [v for v in complete_versions(spark, table_dir) if v < version]
-    if not older:
+    newest = newest_version(spark, table_dir, version)
+    if newest is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir}/{VERSION_PREFIX}{older[-1]}")
+    return reader.parquet(f"{table_dir}/{VERSION_PREFIX}{newest}")
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None if there is none."""
+    return read_before(spark, table_dir, None, schema)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
@@ -93,8 +94,8 @@ def update_from(current: DataFrame, changes: DataFrame, keys: Iterable[str], col
 
 
 def next_version(spark: SparkSession, table_dir: str) -> int:
-    versions = complete_versions(spark, table_dir)
-    return versions[-1] + 1 if versions else 0
+    newest = newest_version(spark, table_dir)
+    return 0 if newest is None else newest + 1
 
 
 def publish(spark: SparkSession, table_dir: str, change, version: int | None = None) -> int:
@@ -108,3 +109,53 @@ def publish(spark: SparkSession, table_dir: str, change, version: int | None = N
     base = read_before(spark, table_dir, v)
     write_version(change(base), table_dir, v)
     return v
+
+
+# --------------------------------------------------------------------------------------------
+# Tables kept in buckets of their key. A version holds only the buckets that it changed; an index,
+# itself a small versioned table, names the version in which each bucket's rows stand.
+
+BUCKETS = 64
+
+
+def bucket_of(key: str):
+    """The bucket of a key, by a hash that is the same in every run."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+
+def read_buckets(spark: SparkSession, table_dir: str, before: int | None = None,
+                 buckets: Iterable[int] | None = None) -> DataFrame | None:
+    """A bucketed table, or some of its buckets, as of its newest version (older than ``before``)."""
+    index = read_before(spark, f"{table_dir}/index", before)
+    if index is None:
+        return None
+    entries = index.collect()  # one row a bucket, at most BUCKETS
+    wanted = range(BUCKETS) if buckets is None else set(buckets)
+    paths = [f"{table_dir}/data/{VERSION_PREFIX}{e.version}/_bucket={e.bucket}" for e in entries
+             if e.version is not None and e.bucket in wanted]
+    schema = StructType.fromJson(json.loads(entries[0].schema))
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def replace_in_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, key: str, requested: DataFrame,
+                       buckets: Iterable[int], version: int) -> None:
+    """Write ``rows`` in place of all rows of the ``requested`` keys, as version ``version``.
+
+    ``buckets`` are those of the requested keys; no other bucket is read or written. The data stand
+    before the index that names them, so a reader never meets half a version, and a repeated call
+    with the same version writes the same rows again.
+    """
+    changed = sorted(set(buckets)) or [0]
+    current = read_buckets(spark, table_dir, version, changed)
+    data_dir = f"{table_dir}/data/{VERSION_PREFIX}{version}"
+    (replace_by_key(current, rows, [key], requested).withColumn("_bucket", bucket_of(key))
+     .repartition("_bucket", F.pmod(F.hash(key), F.lit(8))).write.mode("overwrite").partitionBy("_bucket").parquet(data_dir))
+    fs, _ = _fs(spark, data_dir)
+    index = read_before(spark, f"{table_dir}/index", version)
+    versions = {} if index is None else {e.bucket: e.version for e in index.collect()}
+    for bucket in changed:
+        versions[bucket] = version if fs.exists(_fs(spark, f"{data_dir}/_bucket={bucket}")[1]) else None
+    schema = rows.schema.json()
+    entries = [(bucket, number, schema) for bucket, number in sorted(versions.items())]
+    write_version(spark.createDataFrame(entries, "bucket int, version int, schema string").coalesce(1),
+                  f"{table_dir}/index", version)

@@ -2,13 +2,13 @@
 
 Each source table is read as a file stream with its declared schema. Every micro-batch:
 
-1. stores its rows under the run's ``received`` folder, one folder per batch id and key
-   bucket, so an entity can be rebuilt from everything received so far (late, back-dated
+1. stores its rows under the run's ``received`` folder, one folder per key bucket and batch
+   id, so an entity can be rebuilt from everything received so far (late, back-dated
    rows included: nothing is dropped by a watermark) while reading only its buckets;
 2. names the dirty entities (distinct keys in the batch);
 3. rebuilds them from all their received rows with the same batch job used elsewhere, and
-   writes the output table as a new version: the previous version minus the dirty keys plus
-   the rebuilt rows;
+   writes the buckets they fall in as a new version of the output table: their previous rows
+   minus the dirty keys plus the rebuilt rows;
 4. appends one log row per refreshed entity and batch.
 
 All writes are keyed by the batch id and overwrite their own folder, so a batch replayed after
@@ -28,13 +28,9 @@ from lendlake import LEDGER_AS_OF
 from lendlake.functions.text import norm
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, ledger_extract
 from lendlake.plans.loans.monthly import month_balances, month_ledger
+from lendlake.session import materialize
 from lendlake.sources import sinks
-from lendlake.sources.tables import SCHEMAS, table_path
-
-
-# Received rows are filed by a hash bucket of their entity key, so a batch reads back only the
-# buckets its dirty keys fall in.
-RECEIVED_BUCKETS = 64
+from lendlake.sources.tables import SCHEMAS, read_table, table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -53,36 +49,31 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batc
 
 def refresh_by_key(stream: DataFrame, run_dir: str, key_of: Callable[[DataFrame], DataFrame],
                    rebuild: Callable[[DataFrame, DataFrame], DataFrame], out_keys: list[str],
-                   log_key: str, after: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+                   log_key: str, after: Callable[[DataFrame, DataFrame, list[int], int], None] | None = None) -> None:
     """Run ``stream`` to the end of its input with the four steps above.
 
     ``key_of(batch)`` gives the dirty keys (one column named ``log_key``); ``rebuild(received,
     dirty)`` returns the output rows of those keys from all received rows; ``after(received,
-    dirty, batch_id)``, if given, refreshes further tables of the same keys in the same batch.
+    dirty, buckets, batch_id)``, if given, refreshes further tables of the same keys in the same batch.
     """
     received_dir, out_dir, log_dir = f"{run_dir}/received", f"{run_dir}/output", f"{run_dir}/log"
-    bucket = F.pmod(F.xxhash64(F.col(log_key)), F.lit(RECEIVED_BUCKETS)).alias("_bucket")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        batch.withColumn("_bucket", bucket).write.mode("overwrite").partitionBy("_bucket") \
-            .parquet(f"{received_dir}/batch={batch_id}")
-        dirty = key_of(batch).distinct()
-        # The dirty keys' buckets (at most RECEIVED_BUCKETS values) prune the received folders.
-        buckets = [r[0] for r in dirty.select(bucket).distinct().collect()]
-        fs, _ = sinks._fs(spark, received_dir)
-        paths = [f"{received_dir}/batch={b}" for b in range(batch_id + 1)
-                 if fs.exists(sinks._fs(spark, f"{received_dir}/batch={b}")[1])]
-        received = (spark.read.option("basePath", received_dir).parquet(*paths)
-                    .filter(F.col("_bucket").isin(buckets)).drop("_bucket", "batch"))
-        rebuilt = rebuild(received, dirty)
-        base = sinks.read_before(spark, out_dir, batch_id)
-        requested = dirty.withColumnRenamed(log_key, out_keys[0]) if log_key != out_keys[0] else dirty
-        sinks.write_version(sinks.replace_by_key(base, rebuilt, out_keys[:1], requested), out_dir, batch_id)
+        (batch.withColumns({"_bucket": sinks.bucket_of(log_key), "_batch": F.lit(batch_id)}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(received_dir))
+        dirty = materialize(key_of(batch).distinct())
+        buckets = [r[0] for r in dirty.select(sinks.bucket_of(log_key)).distinct().collect()]  # at most sinks.BUCKETS
+        received = batch if not buckets else (
+            spark.read.schema(batch.schema).option("basePath", received_dir)
+            .parquet(*[f"{received_dir}/_bucket={b}" for b in buckets])
+            .filter(F.col("_batch") <= batch_id).select(batch.columns))
+        requested = dirty.withColumnRenamed(log_key, out_keys[0])
+        sinks.replace_in_buckets(spark, out_dir, rebuild(received, dirty), out_keys[0], requested, buckets, batch_id)
         if after is not None:
-            after(received, dirty, batch_id)
+            after(received, dirty, buckets, batch_id)
         dirty.select(F.col(log_key).alias("entity_id"), F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
@@ -106,16 +97,13 @@ def loan_balances_rebuild(as_of: date = LEDGER_AS_OF) -> Callable[[DataFrame, Da
     return rebuild
 
 
-def drawdowns_after(run_dir: str) -> Callable[[DataFrame, DataFrame, int], None]:
+def drawdowns_after(run_dir: str) -> Callable[[DataFrame, DataFrame, list[int], int], None]:
     """Keep the drawdown table of the refreshed loans current in the same batch."""
     from lendlake.plans.loans.drawdowns import drawdown_table
 
-    def step(received: DataFrame, dirty: DataFrame, batch_id: int) -> None:
-        spark = received.sparkSession
-        table = f"{run_dir}/drawdowns"
+    def step(received: DataFrame, dirty: DataFrame, buckets: list[int], batch_id: int) -> None:
         rows = drawdown_table(clean_ledger(ledger_extract(received, dirty)))
-        base = sinks.read_before(spark, table, batch_id)
-        sinks.write_version(sinks.replace_by_key(base, rows, ["sublan_id"], dirty), table, batch_id)
+        sinks.replace_in_buckets(received.sparkSession, f"{run_dir}/drawdowns", rows, "sublan_id", dirty, buckets, batch_id)
     return step
 
 
@@ -127,6 +115,29 @@ def refresh_loans(spark: SparkSession, tables_dir: str, run_dir: str, as_of: dat
                    drawdowns_after(run_dir) if with_drawdowns else None)
 
 
+def refresh_observations(spark: SparkSession, tables_dir: str, run_dir: str, as_of: date = LEDGER_AS_OF,
+                         files_per_batch: int = 1) -> None:
+    """The full observation table of the loans touched by new legs, with the loan snapshot (each
+    loan's latest month, in ``snapshot``) and the drawdown table."""
+    from lendlake.plans.loans.observations import OBSERVATION_COLUMNS, monthly_observations, snapshot
+
+    other = [read_table(spark, tables_dir, name) for name in ("sublan", "sublan_collection", "loan_scheme", "lapp_meta")]
+    drawdowns = drawdowns_after(run_dir)
+
+    def rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:
+        legs = clean_ledger(ledger_extract(received, dirty))
+        return monthly_observations(legs, *other, as_of=as_of).select(*OBSERVATION_COLUMNS)
+
+    def after(received: DataFrame, dirty: DataFrame, buckets: list[int], batch_id: int) -> None:
+        rebuilt = sinks.read_buckets(received.sparkSession, f"{run_dir}/output", batch_id + 1, buckets)
+        latest = snapshot(rebuilt.join(dirty, "sublan_id", "left_semi"))
+        sinks.replace_in_buckets(received.sparkSession, f"{run_dir}/snapshot", latest, "sublan_id", dirty, buckets, batch_id)
+        drawdowns(received, dirty, buckets, batch_id)
+
+    refresh_by_key(stream_table(spark, tables_dir, "loan_entries", files_per_batch), run_dir, _dirty_loans,
+                   rebuild, ["sublan_id", "obs_month"], "sublan_id", after)
+
+
 # --------------------------------------------------------------------------------------------
 # Applications: dirty keys and the plain application table from the attribute stream.
 
@@ -180,18 +191,34 @@ def loan_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly balances kept current from the ledger read as a stream."""
     run_dir = _run(spark, "loan_refresh")
     refresh_loans(spark, tables_dir, run_dir)
-    return sinks.read_latest(spark, f"{run_dir}/output")
+    return sinks.read_buckets(spark, f"{run_dir}/output")
+
+
+# What reports read of the refreshed observation table.
+REFRESHED_COLUMNS = (
+    "sublan_id", "obs_month", "loan_id", "lapp_id", "nbfc", "loan_amount", "loan_tenure", "interest_rate", "loan_status",
+    "closing_principal", "bank_receipts", "cum_bank_receipts", "instalment", "cum_instalment", "opening_all_dues",
+    "closing_all_dues", "closing_penalty_dues", "knocked_off", "relevant_principal", "dpd_days", "dpd_movement",
+    "eom_dpd_days", "cum_no_of_bounces", "nach_status",
+)
+
+
+def loan_observation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan x month observation table kept current from the ledger read as a stream."""
+    run_dir = _run(spark, "loan_observations")
+    refresh_observations(spark, tables_dir, run_dir)
+    return sinks.read_buckets(spark, f"{run_dir}/output").select(*REFRESHED_COLUMNS)
 
 
 def application_dirty_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work list of the application refresh: changed, unarchived applications."""
     run_dir = _run(spark, "application_keys")
     refresh_application_keys(spark, tables_dir, run_dir)
-    return sinks.read_latest(spark, f"{run_dir}/output")
+    return sinks.read_buckets(spark, f"{run_dir}/output")
 
 
 def application_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain application table kept current from the attribute stream."""
     run_dir = _run(spark, "application_refresh")
     refresh_applications(spark, tables_dir, run_dir)
-    return sinks.read_latest(spark, f"{run_dir}/output")
+    return sinks.read_buckets(spark, f"{run_dir}/output")

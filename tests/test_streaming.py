@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from lendlake.plans.loans import monthly
+from lendlake.plans.loans import monthly, observations
 from lendlake.plans.origination import attributes
 from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
@@ -23,7 +23,7 @@ def _split(spark, name, out_root, parts):
 
 def _same(a, b):
     cols = a.columns
-    assert sorted(map(tuple, a.select(*cols).collect())) == sorted(map(tuple, b.select(*cols).collect()))
+    assert sorted(map(repr, a.select(*cols).collect())) == sorted(map(repr, b.select(*cols).collect()))
 
 
 def test_loan_refresh_equals_batch(spark, tmp_path):
@@ -31,11 +31,11 @@ def test_loan_refresh_equals_batch(spark, tmp_path):
     _split(spark, "loan_entries", tables, 4)
     run = str(tmp_path / "run")
     refresh.refresh_loans(spark, tables, run)
-    out = sinks.read_latest(spark, f"{run}/output")
+    out = sinks.read_buckets(spark, f"{run}/output")
     _same(out, monthly.loan_month_balances(spark, sf_dir("0.001")))
     assert spark.read.parquet(f"{run}/log").select("batch_id").distinct().count() >= 2
     from lendlake.plans.loans import drawdowns
-    _same(sinks.read_latest(spark, f"{run}/drawdowns"), drawdowns.drawdown_dataset(spark, sf_dir("0.001")))
+    _same(sinks.read_buckets(spark, f"{run}/drawdowns"), drawdowns.drawdown_dataset(spark, sf_dir("0.001")))
 
 
 def test_application_refresh_restart(spark, tmp_path):
@@ -51,7 +51,7 @@ def test_application_refresh_restart(spark, tmp_path):
     for f in files[2:]:
         os.rename(os.path.join(held, f), os.path.join(target, f))
     refresh.refresh_applications(spark, tables, run)
-    out = sinks.read_latest(spark, f"{run}/output")
+    out = sinks.read_buckets(spark, f"{run}/output")
     batch = attributes.application_plain_fields(spark, sf_dir("0.001")).filter(F.col("is_archived") != "yes")
     _same(out, batch)
 
@@ -61,16 +61,41 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     _split(spark, "loan_entries", tables, 2)
     run = str(tmp_path / "run")
     refresh.refresh_loans(spark, tables, run)
-    before = sinks.read_latest(spark, f"{run}/output")
-    rows = sorted(map(tuple, before.collect()))
-    # Replaying the last batch's step rewrites the same version from the same inputs.
+    before = sorted(map(tuple, sinks.read_buckets(spark, f"{run}/output").collect()))
+    # Replaying the last batch's step writes the same version again, from the same inputs.
     received = spark.read.parquet(f"{run}/received")
-    last = max(sinks.complete_versions(spark, f"{run}/output"))
-    dirty = received.filter(F.col("batch") == last).select("sublan_id").distinct()
-    rebuilt = refresh.loan_balances_rebuild()(received.drop("batch", "_bucket"), dirty)
-    base = sinks.read_before(spark, f"{run}/output", last)
-    again = sinks.replace_by_key(base, rebuilt, ["sublan_id"], dirty)
-    assert sorted(map(tuple, again.collect())) == rows
+    last = sinks.newest_version(spark, f"{run}/output/index")
+    dirty = received.filter(F.col("_batch") == last).filter("lower(trim(sublan_id)) <> 'lan'").select("sublan_id").distinct()
+    rebuilt = refresh.loan_balances_rebuild()(received.drop("_batch", "_bucket"), dirty)
+    buckets = [r[0] for r in dirty.select(sinks.bucket_of("sublan_id")).distinct().collect()]
+    sinks.replace_in_buckets(spark, f"{run}/output", rebuilt, "sublan_id", dirty, buckets, last)
+    assert sorted(map(tuple, sinks.read_buckets(spark, f"{run}/output").collect())) == before
+
+
+def test_only_buckets_of_changed_keys_are_written(spark, tmp_path):
+    table = str(tmp_path)
+    rows = spark.range(200).selectExpr("cast(id as string) AS k", "1 AS v")
+    everything = range(sinks.BUCKETS)
+    sinks.replace_in_buckets(spark, table, rows, "k", rows.select("k"), everything, 0)
+    asked = spark.createDataFrame([("7",), ("8",)], "k string")
+    changed = {r[0] for r in asked.select(sinks.bucket_of("k")).collect()}
+    sinks.replace_in_buckets(spark, table, rows.filter("k = '7'").withColumn("v", F.lit(2)), "k", asked, changed, 1)
+    written = {int(name.split("=")[1]) for name in os.listdir(f"{table}/data/version=1") if name.startswith("_bucket=")}
+    assert written <= changed
+    assert {tuple(r) for r in sinks.read_buckets(spark, table).collect()} == {
+        (str(n), 2 if n == 7 else 1) for n in range(200) if n != 8}
+
+
+def test_observation_refresh_equals_batch(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    _split(spark, "loan_entries", tables, 2)
+    for name in ("sublan", "sublan_collection", "loan_scheme", "lapp_meta"):
+        os.symlink(os.path.join(sf_dir("0.001"), f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    run = str(tmp_path / "run")
+    refresh.refresh_observations(spark, tables, run)
+    whole = observations.loan_monthly_observations(spark, sf_dir("0.001")).checkpoint()
+    _same(sinks.read_buckets(spark, f"{run}/output"), whole)
+    _same(sinks.read_buckets(spark, f"{run}/snapshot"), observations.snapshot(whole))
 
 
 def test_publish_replaces_by_key_and_skips_queued(spark, tmp_path):
@@ -86,7 +111,7 @@ def test_publish_replaces_by_key_and_skips_queued(spark, tmp_path):
     asked = spark.createDataFrame([("b",), ("c",)], "k string")
     sinks.publish(spark, table, lambda cur: sinks.replace_by_key(cur, rebuilt, ["k"], asked))
     assert sorted(map(tuple, sinks.read_latest(spark, table).collect())) == [("a", 1), ("b", 5)]
-    assert sinks.complete_versions(spark, table) == [0, 1, 2]
+    assert sinks.newest_version(spark, table) == 2
 
 
 def test_clean_ledger_written_with_quarantine(spark, tmp_path):
