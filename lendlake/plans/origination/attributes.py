@@ -80,19 +80,16 @@ CLEAN_KEYS = ["req_amount", "req_tenure", "dob", "fixed_income", "cibil_score",
               "office_zipcode", "read_bank_statement", "auto_approval", "auto_rejection_rule"]
 
 
-def clean_attributes(cur: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
-    """Typed, range-guarded application fields."""
-    w = fields(cur, CLEAN_KEYS, applications(cur))
-    dob = F.try_to_date(F.trim("dob"), "yyyy-MM-dd")
-    age = F.expr(f"timestampdiff(YEAR, __dob, TIMESTAMP'{as_of:%Y-%m-%d %H:%M:%S}')")
-    w = w.withColumn("__dob", dob)
+def zipcode(c: str) -> Column:
+    return F.when(is_blank(c), F.lit(None)).when(F.char_length(c) <= 6, _int_below(F.col(c), 10 ** 9)).otherwise(F.lit(0))
 
-    def zipcode(c: str) -> Column:
-        return F.when(is_blank(c), F.lit(None)).when(F.char_length(c) <= 6, _int_below(F.col(c), 10 ** 9)) \
-            .otherwise(F.lit(0))
 
-    return w.select(
-        F.col("object_id").alias("lapp_id"),
+def typed_fields(w: DataFrame, *others: str | Column, as_of: datetime = APP_AS_OF) -> DataFrame:
+    """Typed, range-guarded fields from a pivot that has ``CLEAN_KEYS``, after the ``others``."""
+    dob = F.try_to_date(F.trim("dob"), "yyyy-MM-dd")
+    age = F.expr(f"timestampdiff(YEAR, __dob, TIMESTAMP'{as_of:%Y-%m-%d %H:%M:%S}')")
+    return w.withColumn("__dob", dob).select(
+        F.col("object_id").alias("lapp_id"), *others,
         _prefix(F.col("req_amount")).try_cast("decimal(38,10)").try_cast("decimal(11,0)").alias("req_amount"),
         _int_below(F.col("req_tenure"), 240).alias("requested_tenure"),
         F.when(F.col("__dob").isNull(), F.lit(None))
@@ -110,6 +107,11 @@ def clean_attributes(cur: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
     )
 
 
+def clean_attributes(cur: DataFrame, as_of: datetime = APP_AS_OF) -> DataFrame:
+    """Typed, range-guarded application fields."""
+    return typed_fields(fields(cur, CLEAN_KEYS, applications(cur)), as_of=as_of)
+
+
 def contacts(lapp_cur: DataFrame, lead_cur: DataFrame) -> DataFrame:
     """Current mobile number of every application and lead, with its validity for calling."""
     def one(cur: DataFrame, kind: str) -> DataFrame:

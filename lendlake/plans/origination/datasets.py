@@ -1,8 +1,9 @@
 """The wide application table and the personal table.
 
-Both are one pivot of the current attribute values (one aggregate per store, no per-field
-joins), joined on ``lapp_id`` with the per-application results of the other origination jobs.
-Field rules: ``:n`` cuts text to n characters, ``skip blank`` turns blank text into NULL.
+Each is one pivot of the current attribute values (one aggregate, no per-field joins). The
+application table is joined on ``lapp_id`` with the results of the other origination jobs and
+with the table as it was stored: a missing attribute leaves the stored value in place, and
+archived applications, whose attributes are gone, keep their stored row.
 """
 
 from __future__ import annotations
@@ -10,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import blank_to_null, cut
-from lendlake.operators.eav import pivot_values
-from lendlake.plans.origination.attributes import applications, clean_attributes, current_values, plain_fields
-from lendlake.plans.origination.links import (
-    credit_exposure, ops_process, outreach_counters, verification_checks,
-)
-from lendlake.plans.origination.process import activity_span, funnel_milestones
 from lendlake.functions.dates import parse_ts
+from lendlake.functions.text import blank_to_null, cut, norm
+from lendlake.plans.origination.attributes import CLEAN_KEYS, current_values, typed_fields, zipcode
+from lendlake.plans.origination.links import credit_exposure, ops_process, outreach_counters, verification_checks
+from lendlake.plans.origination.process import activity_span, funnel_milestones
 from lendlake.sources.tables import read_table
 
 # (column, attribute key, cut length or None, blank becomes NULL)
 APPLICATION_FIELDS = (
+    ("customer_id", "customer_id", 50, False), ("lead_id", "lead_id", 100, True),
+    ("channel_code", "channel_code", 50, False), ("loan_city", "loan_city", None, False),
+    ("current_stage", "lapp_stage", 50, False),
     ("mapp_id", "mapp_id", 50, False), ("nbfc", "nbfc", 100, False), ("squad", "delivery_squad", 100, True),
     ("referral_code", "rcode", 50, False), ("requested_scheme", "req_scheme_id", 50, False),
     ("req_product_id", "req_product_id", 100, False),
@@ -79,61 +80,83 @@ def _field(name: str, key: str, n: int | None, skip_blank: bool) -> Column:
     return (blank_to_null(c) if skip_blank else c).alias(name)
 
 
-def field_table(cur: DataFrame, spec) -> DataFrame:
-    keys = sorted({k for _, k, _, _ in spec})
-    w = pivot_values(cur, {k: F.col("meta_key") == k for k in keys})
-    w = applications(cur).join(w, "object_id", "left")
-    return w.select(F.col("object_id").alias("lapp_id"), *[_field(*f) for f in spec])
+def attribute_pivot(meta: DataFrame, keys: set[str]) -> DataFrame:
+    """One row per application: current text of each key (a stored NULL counts as ''), whether it is
+    archived, when its identity was verified and its newest stamp."""
+    own = F.col("coll_id") == "lapp"
+    key = F.col("meta_key")
+    yes = norm("meta_value") == "yes"
+    wide = current_values(meta).groupBy("object_id").agg(
+        F.max(F.when(own & (key == "lapp_id"), True)).alias("_is_application"),
+        F.coalesce(F.max((key == "is_archived") & yes), F.lit(False)).alias("_archived"),
+        F.max(F.when(own & (key == "kyc_verified") & yes, F.col("stamp"))).alias("kyc_completed_dt"),
+        F.max("stamp").alias("dataset_timestamp"),
+        *[F.max(F.when(own & (key == k), F.coalesce("meta_value", F.lit("")))).alias(k) for k in sorted(keys)])
+    return wide.filter("_is_application")
+
+
+# Columns that follow the attributes even where these are missing.
+OVERWRITTEN = ("lapp_id", "lan_id", "process_id", "current_status", "is_archived", "relationship_manager",
+               "dataset_timestamp")
+# 1 or 0 where the attribute exists, else as stored.
+FLAGS = {"bank_statement_read": "read_bank_statement", "auto_approval": "auto_approval", "auto_reject": "auto_rejection_rule"}
 
 
 def application_table(meta: DataFrame, log: DataFrame, sublan: DataFrame, collection: DataFrame,
-                      accounts: DataFrame, queue: DataFrame) -> DataFrame:
-    cur = current_values(meta, "lapp")
-    plain = plain_fields(cur)
-    ops = ops_process(plain, sublan).select("lapp_id", F.col("process_id").alias("ops_process_id"))
-    checks = verification_checks(collection).drop("lapp_id").withColumnRenamed("process_id", "ops_process_id")
-    extra = pivot_values(cur, {"lapp_datetime": F.col("meta_key") == "lapp_datetime",
-                               "lapp_date": F.col("meta_key") == "lapp_date"})
-    kyc = cur.filter((F.col("meta_key") == "kyc_verified") & (F.lower(F.trim("meta_value")) == "yes")).groupBy(
-        "object_id").agg(F.max("stamp").alias("kyc_completed_dt"))
-    stamps = cur.groupBy("object_id").agg(F.max("stamp").alias("dataset_timestamp"))
-    dt_text = F.col("lapp_datetime")
-    derived = extra.join(kyc, "object_id", "left").join(stamps, "object_id", "left").select(
-        F.col("object_id").alias("lapp_id"),
-        F.coalesce(parse_ts(dt_text, "dd-MM-yyyy HH:mm:ss"), parse_ts(dt_text)).alias("lapp_datetime"),
-        F.try_to_date("lapp_date", "yyyy-MM-dd").alias("lapp_date"), "kyc_completed_dt", "dataset_timestamp")
-    t = (plain.drop("lan_id").join(ops.join(plain.select("lapp_id", "lan_id"), "lapp_id", "right"), "lapp_id", "left")
-         .withColumn("lan_id", F.coalesce("lan_id", F.lit("")))
-         .withColumn("process_id", F.coalesce("ops_process_id", F.lit("")))
-         .join(checks, "ops_process_id", "left").drop("ops_process_id")
-         .join(clean_attributes(cur), "lapp_id", "left")
-         .join(field_table(cur, APPLICATION_FIELDS), "lapp_id", "left")
-         .join(derived, "lapp_id", "left")
-         .join(funnel_milestones(log), "lapp_id", "left")
-         .join(activity_span(log), "lapp_id", "left")
-         .join(outreach_counters(queue), "lapp_id", "left")
-         .join(credit_exposure(accounts), "lapp_id", "left"))
-    return t
+                      accounts: DataFrame, queue: DataFrame, stored: DataFrame) -> DataFrame:
+    """The application table, with the columns of ``stored``: every unarchived application of ``meta``
+    rebuilt, and the stored rows of all others."""
+    keys = {key for _, key, _, _ in APPLICATION_FIELDS} | set(CLEAN_KEYS) | {
+        "lan_id", "lapp_status", "lapp_status_label", "relationship_manager", "lapp_datetime"}
+    wide = attribute_pivot(meta, keys).filter("NOT _archived")
+    rejected = norm(cut("lapp_stage", 50)) == "rejected"
+    own = typed_fields(
+        wide, *[_field(*field) for field in APPLICATION_FIELDS],
+        F.coalesce(cut("lan_id", 50), F.lit("")).alias("lan_id"),
+        F.coalesce("lapp_status", F.lit("")).alias("current_status"), F.lit("no").alias("is_archived"),
+        blank_to_null("relationship_manager").alias("relationship_manager"),
+        F.when(rejected, blank_to_null(cut("lapp_status_label", 100))).alias("rejected_reason"),
+        F.coalesce(parse_ts(F.col("lapp_datetime"), "dd-MM-yyyy HH:mm:ss"), parse_ts(F.col("lapp_datetime"))).alias("lapp_datetime"),
+        "kyc_completed_dt", "dataset_timestamp", *[F.col(key).isNotNull().alias(f"_has_{name}") for name, key in FLAGS.items()],
+    ).withColumns({name: F.when(F.col(f"_has_{name}"), F.col(name)) for name in FLAGS})
+    # Only applications with an operations process meet the checks: the others would share one key.
+    processes = ops_process(own, sublan).filter("process_id <> ''").drop("lan_id").join(
+        verification_checks(collection).drop("lapp_id"), "process_id", "left")
+    rebuilt = own
+    for part in (processes, funnel_milestones(log), activity_span(log), outreach_counters(queue), credit_exposure(accounts)):
+        rebuilt = rebuilt.join(part, "lapp_id", "left")
+    rebuilt = rebuilt.withColumn("process_id", F.coalesce(cut("process_id", 50), F.lit("")))
+
+    def value(name: str) -> Column:
+        if name in OVERWRITTEN:
+            return F.col(f"new.{name}")
+        return F.coalesce(F.col(f"new.{name}"), F.col(f"old.{name}"), *[F.lit(0)] * (name in FLAGS))
+
+    both = rebuilt.alias("new").join(stored.alias("old"), F.col("new.lapp_id") == F.col("old.lapp_id"), "full")
+    kept = F.col("new.lapp_id").isNull()
+    return both.select(*[F.when(kept, F.col(f"old.{field.name}")).otherwise(value(field.name)).cast(field.dataType)
+                         .alias(field.name) for field in stored.schema])
+
+
+def personal_table(meta: DataFrame) -> DataFrame:
+    """Identity, address, bank and business fields of every application of ``meta``."""
+    codes = ("home_zipcode", "office_zipcode", "business_zipcode")
+    wide = attribute_pivot(meta, {key for _, key, _, _ in PERSONAL_FIELDS} | set(codes))
+    return wide.select(F.col("object_id").alias("lapp_id"), *[_field(*field) for field in PERSONAL_FIELDS],
+                       *[zipcode(code).alias(code) for code in codes])
+
+
+# The tables that application_table takes after the attributes.
+OTHER_TABLES = ("process_turnaround", "sublan", "sublan_collection", "credit_accounts", "callcenter_queue",
+                "all_apps_dataset")
 
 
 def application_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide application table: plain, typed and derived fields, funnel times, checks,
     exposure and outreach counts, one row per application."""
-    def r(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
-
-    return application_table(r("lapp_meta"), r("process_turnaround"), r("sublan"), r("sublan_collection"),
-                             r("credit_accounts"), r("callcenter_queue"))
+    return application_table(*[read_table(spark, tables_dir, name) for name in ("lapp_meta", *OTHER_TABLES)])
 
 
 def application_personal_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal table: identity, address, bank and business fields per application."""
-    cur = current_values(read_table(spark, tables_dir, "lapp_meta"), "lapp")
-    personal = field_table(cur, PERSONAL_FIELDS)
-    zips = clean_attributes(cur).select("lapp_id", "home_zipcode", "office_zipcode")
-    w = pivot_values(cur, {"business_zipcode": F.col("meta_key") == "business_zipcode"})
-    biz = w.select(F.col("object_id").alias("lapp_id"),
-                   F.when(F.char_length("business_zipcode") <= 6,
-                          F.regexp_extract("business_zipcode", r"^(-?[0-9]+)", 1).try_cast("int"))
-                   .otherwise(F.lit(0)).alias("business_zipcode"))
-    return personal.join(zips, "lapp_id", "left").join(biz, "lapp_id", "left")
+    return personal_table(read_table(spark, tables_dir, "lapp_meta"))

@@ -56,6 +56,35 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()), ("post_parent", T.LongType()), ("post_type", S), ("post_date", TS),
         ("post_name", S), ("post_title", S),
     ),
+    # The application table as it was last stored.
+    "all_apps_dataset": _schema(
+        *[(name, S) for name in (
+            "lapp_id lan_id process_id customer_id mapp_id lead_id nbfc squad channel_code referral_code "
+            "requested_scheme req_product_id loan_city utm_source utm_medium utm_source_medium utm_referrer "
+            "utm_campaign utm_campaign_id utm_device utm_mobile_os utm_term gclid utm_ad utm_adset utm_ad_id "
+            "utm_time utm_origin utm_origin_flow current_stage current_status is_archived relationship_manager "
+            "rejected_reason educational_qualification employer_name employment_year gender marital_status "
+            "job_type dob employment_duration emi_outflow rent_outflow job_subtype end_use doc_combo kyc_method "
+            "no_offers_reason no_offers_id equifax_score equifax_writeoff equifax_overdue equifax_temp_rejection "
+            "equifax_temp_reason credit_score non_financial_credit_score preferred_agreement_method "
+            "lt_generic_fail auto_reject_reason rejected_by bv_vendor cpv_office_vendor cpv_resi_vendor").split()],
+        *[(name, T.IntegerType()) for name in (
+            "requested_tenure age cibil_score crif_score bank_statement_read auto_approval auto_reject").split()],
+        *[(name, T.LongType()) for name in (
+            "outbound_email_count outbound_sms_count outbound_calling_count").split()],
+        *[(name, T.DecimalType(11, 0)) for name in (
+            "req_amount").split()],
+        *[(name, T.DecimalType(8, 0)) for name in (
+            "fixed_income").split()],
+        *[(name, T.DecimalType(30, 2)) for name in (
+            "hl_current_outstanding cc_current_outstanding non_hl_current_outstanding").split()],
+        *[(name, TS) for name in (
+            "lapp_datetime kyc_completed_dt dataset_timestamp first_activity_dt last_activity_dt rejected_dt "
+            "orig_login_dt decision_init_dt ops_init_dt approval_init_dt form_completed_dt "
+            "decision_completion_time documentation_init_time approval_done_dt rate_checked_dt offer_availed_dt "
+            "doc_uploaded_dt bv_init_dt bv_done_dt cpv_office_init_dt cpv_office_done_dt cpv_resi_init_dt "
+            "cpv_resi_done_dt outbound_calling_start_dt outbound_calling_end_dt").split()],
+    ),
     "object_archive": _schema(
         ("object_id", S), ("object_type", S), ("object_date", T.DateType()), ("stamp", TS), ("stage", S),
         ("meta", S), ("is_meta", T.IntegerType()), ("meta_deleted", T.IntegerType()),

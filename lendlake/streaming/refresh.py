@@ -178,6 +178,40 @@ def refresh_applications(spark: SparkSession, tables_dir: str, run_dir: str, fil
                    plain_rebuild, ["lapp_id"], "object_id")
 
 
+def refresh_application_table(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> None:
+    """The full application table of the applications touched by new attributes, with their rows in
+    the personal table (``personal``) and the process table (``processes``).
+
+    The table starts from its stored state, which is also where the values of missing attributes and
+    the rows of archived applications come from, whatever earlier batches wrote.
+    """
+    from lendlake.plans.origination.datasets import OTHER_TABLES, application_table, personal_table
+    from lendlake.plans.origination.process import process_table
+
+    *other, stored = [read_table(spark, tables_dir, name) for name in OTHER_TABLES]
+    log, bureau = other[0], read_table(spark, tables_dir, "process_meta")
+    out_dir = f"{run_dir}/output"
+    if sinks.newest_version(spark, f"{out_dir}/index") is None:
+        # Batches count from 0, so the stored state is the version before the first.
+        sinks.replace_in_buckets(spark, out_dir, stored, "lapp_id", stored.select("lapp_id"), range(sinks.BUCKETS), -1)
+
+    def rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:
+        touched = dirty.withColumnRenamed("object_id", "lapp_id")
+        return application_table(received.join(dirty, "object_id", "left_semi"), *other,
+                                 stored.join(touched, "lapp_id", "left_semi"))
+
+    def after(received: DataFrame, dirty: DataFrame, buckets: list[int], batch_id: int) -> None:
+        touched = dirty.withColumnRenamed("object_id", "lapp_id")
+        personal = personal_table(received.join(dirty, "object_id", "left_semi"))
+        processes = process_table(*[table.join(touched, "lapp_id", "left_semi").select(table.columns) for table in (log, bureau)])
+        for name, rows in (("personal", personal), ("processes", processes)):
+            sinks.replace_in_buckets(spark, f"{run_dir}/{name}", rows, "lapp_id", touched, buckets, batch_id)
+
+    # Attributes of every collection count here: any of them can hold an application's newest stamp.
+    refresh_by_key(stream_table(spark, tables_dir, "lapp_meta", files_per_batch), run_dir,
+                   lambda batch: batch.select("object_id"), rebuild, ["lapp_id"], "object_id", after)
+
+
 # --------------------------------------------------------------------------------------------
 # Query entry points: run the stream over a table to the end and read the result.
 
@@ -222,3 +256,19 @@ def application_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFram
     run_dir = _run(spark, "application_refresh")
     refresh_applications(spark, tables_dir, run_dir)
     return sinks.read_buckets(spark, f"{run_dir}/output")
+
+
+# What reports read of the refreshed application table.
+APPLICATION_COLUMNS = (
+    "lapp_id", "lan_id", "process_id", "customer_id", "squad", "requested_scheme", "current_stage", "current_status",
+    "is_archived", "relationship_manager", "rejected_reason", "requested_tenure", "age", "cibil_score", "auto_approval",
+    "req_amount", "hl_current_outstanding", "outbound_calling_count", "lapp_datetime", "kyc_completed_dt",
+    "dataset_timestamp", "last_activity_dt", "approval_done_dt", "bv_done_dt",
+)
+
+
+def application_dataset_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full application table kept current from the attribute store read as a stream."""
+    run_dir = _run(spark, "application_table")
+    refresh_application_table(spark, tables_dir, run_dir)
+    return sinks.read_buckets(spark, f"{run_dir}/output").select(*APPLICATION_COLUMNS)

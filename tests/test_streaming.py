@@ -98,6 +98,19 @@ def test_observation_refresh_equals_batch(spark, tmp_path):
     _same(sinks.read_buckets(spark, f"{run}/snapshot"), observations.snapshot(whole))
 
 
+def test_application_table_refresh_equals_batch(spark, tmp_path):
+    from lendlake.plans.origination import datasets
+
+    tables = str(tmp_path / "tables")
+    _split(spark, "lapp_meta", tables, 2)
+    for name in (*datasets.OTHER_TABLES, "process_meta"):
+        os.symlink(os.path.join(sf_dir("0.001"), f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    run = str(tmp_path / "run")
+    refresh.refresh_application_table(spark, tables, run)
+    _same(sinks.read_buckets(spark, f"{run}/output"), datasets.application_dataset(spark, sf_dir("0.001")))
+    _same(sinks.read_buckets(spark, f"{run}/personal"), datasets.application_personal_dataset(spark, sf_dir("0.001")))
+
+
 def test_publish_replaces_by_key_and_skips_queued(spark, tmp_path):
     from lendlake.sources import sinks
 

@@ -11,6 +11,7 @@ from lendlake.operators.eav import latest_attributes
 from lendlake.plans.cms import revisions
 from lendlake.plans.loans.observations import OBSERVATION_COLUMNS
 from lendlake.plans.loans.reports import dense_number
+from lendlake.plans.origination import datasets
 from lendlake.plans.origination.attributes import clean_attributes
 from lendlake.plans.outreach import call_queue
 from lendlake.plans.retention import archive
@@ -167,3 +168,27 @@ def test_swept_orphans_leave_the_tables(spark, tmp_path):
         sinks.write_version(spark.createDataFrame([("orphan",), ("live",)], "lapp_id string"), folder, 0)
     archive.publish_sweep(spark, folders, store)
     assert [r.lapp_id for folder in folders for r in sinks.read_latest(spark, folder).collect()] == ["live", "live"]
+
+
+def test_missing_attributes_leave_stored_values(spark):
+    # Applications and their stored rows are made up for this test.
+    meta = attributes(spark, {
+        "A1": {"lapp_id": "A1", "lapp_stage": "rejected", "lapp_status_label": "Low score", "gender": None, "rcode": " r1"},
+        "A2": {"lapp_id": "A2", "lapp_stage": "cpv", "lapp_status_label": "Passing", "lead_id": "", "auto_approval": "no"},
+        "A3": {"lapp_id": "A3", "is_archived": "yes", "gender": "new"},
+        "A4": {"lapp_id": "A4", "is_archived": "yes"},
+        "A5": {"gender": "no application id"}})
+    fields = SCHEMAS["all_apps_dataset"].fieldNames()
+    old = {"gender": "old", "lead_id": "L9", "relationship_manager": "M", "rejected_reason": "Old", "current_status": "s",
+           "auto_approval": 1, "bv_vendor": "V", "is_archived": "no"}
+    stored = spark.createDataFrame([tuple((old | {"lapp_id": name}).get(f) for f in fields) for name in ("A1", "A2", "A3", "A9")],
+                                   SCHEMAS["all_apps_dataset"])
+    others = [spark.createDataFrame([], SCHEMAS[name]) for name in datasets.OTHER_TABLES[:-1]]
+    rows = {r.lapp_id: r.asDict() for r in datasets.application_table(meta, *others, stored).collect()}
+    assert sorted(rows) == ["A1", "A2", "A3", "A9"]
+    names = ("gender", "lead_id", "relationship_manager", "rejected_reason", "current_status", "auto_approval", "bv_vendor")
+    assert [rows["A1"][n] for n in names] == ["", "L9", None, "Low score", "", 1, "V"]
+    assert [rows["A2"][n] for n in names] == ["old", "L9", None, "Old", "", 0, "V"]
+    assert rows["A1"]["referral_code"] == " r1" and rows["A1"]["dataset_timestamp"] == STAMP
+    for name in ("A3", "A9"):
+        assert [rows[name][n] for n in names] == [old[n] for n in names]
