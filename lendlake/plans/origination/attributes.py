@@ -199,32 +199,35 @@ def application_change_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def squads(apps: DataFrame, schemes: DataFrame, city_squads: DataFrame | None = None) -> DataFrame:
     """Sales squad per application: top-ups, then the scheme's squad, then the city's squad.
 
-    ``apps`` has lapp_id, app_type, loan_city, scheme_id. ``city_squads`` (slug, squad) comes
-    from the CMS taxonomy of loan cities; without it the city step finds nothing. Both lookups
-    are small configuration tables joined by key.
+    ``apps`` has lapp_id, app_type, loan_city, scheme_id, and ``city_squads`` slug and squad;
+    without it the city step finds nothing. Both lookups are small configuration tables joined by key.
     """
     scheme_squad = schemes.filter((F.col("meta_key") == "squad") & (F.col("coll_id") == "scheme")).groupBy(
         "object_id").agg(F.max("meta_value").alias("scheme_squad"))
     t = apps.join(scheme_squad.withColumnRenamed("object_id", "scheme_id"), "scheme_id", "left")
     if city_squads is not None:
-        t = t.join(city_squads.groupBy("slug").agg(F.max("squad").alias("city_squad"))
-                   .withColumnRenamed("slug", "loan_city"), "loan_city", "left")
+        t = t.withColumn("_city", norm("loan_city")).join(
+            city_squads.groupBy(norm("slug").alias("_city")).agg(F.max("squad").alias("city_squad")), "_city", "left")
     else:
         t = t.withColumn("city_squad", F.lit(None).cast("string"))
     topup = F.col("app_type").isin("appraisal-topup", "topup-uncalled")
-    by_scheme = F.col("scheme_squad").isNotNull() & (F.col("scheme_squad") != "") & (F.col("scheme_squad") != "digital")
+    by_scheme = ~is_blank("scheme_squad") & (norm("scheme_squad") != "digital")
     squad = (F.when(topup, "topup").when(by_scheme, F.col("scheme_squad"))
              .otherwise(F.coalesce("city_squad", F.lit(""))))
     return t.select("lapp_id", "app_type", "scheme_id", "loan_city", squad.alias("squad"))
 
 
 def squad_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route each application to a sales squad (the application's stage is its type)."""
+    """Route each application to a sales squad by its type, its scheme and its city."""
     cur = _lapp_cur(spark, tables_dir)
-    w = fields(cur, ["lapp_stage", "loan_city", "req_scheme_id"], applications(cur)).select(
-        F.col("object_id").alias("lapp_id"), F.col("lapp_stage").alias("app_type"), "loan_city",
-        F.col("req_scheme_id").alias("scheme_id"))
-    return squads(w, read_table(spark, tables_dir, "loan_scheme"))
+    routing = read_table(spark, tables_dir, "squad_routing")
+    types = routing.filter("coll_id = 'lapp' AND meta_key = 'type'").groupBy("object_id").agg(
+        F.max(norm("meta_value")).alias("app_type"))
+    cities = routing.filter("coll_id = 'loan_city' AND meta_key = 'squad'").select(
+        F.col("object_id").alias("slug"), F.col("meta_value").alias("squad"))
+    w = fields(cur, ["loan_city", "req_scheme_id"], applications(cur)).join(types, "object_id", "left").select(
+        F.col("object_id").alias("lapp_id"), "app_type", "loan_city", F.col("req_scheme_id").alias("scheme_id"))
+    return squads(w, read_table(spark, tables_dir, "loan_scheme"), cities)
 
 
 def lead_matches(lead_cur: DataFrame, lapp_cur: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", T.LongType()), ("post_parent", T.LongType()), ("post_type", S), ("post_date", TS),
         ("post_name", S), ("post_title", S),
     ),
+    "wp_post_changes": _schema(
+        ("change_id", T.LongType()), ("op", S), ("post_id", T.LongType()), ("post_name", S), ("post_title", S),
+        ("edit_last", S), ("changed_at", TS),
+    ),
+    # The type of each application (coll_id 'lapp') and the squad of each city (coll_id 'loan_city').
+    "squad_routing": _schema(("object_id", S), ("coll_id", S), ("meta_key", S), ("meta_value", S)),
     # The application table as it was last stored.
     "all_apps_dataset": _schema(
         *[(name, S) for name in (

@@ -1,30 +1,21 @@
 """CMS post change log from a stream of post changes.
 
-Every inserted, updated or deleted post is logged with its name, title, last editor (the
-post's ``_edit_last`` meta value; a post without one is not logged) and a half-hour stamp:
-``yyyyMMddHH`` followed by ``30`` when the minute is past 30, else ``00`` (minute 30 itself
-falls in the ``00`` half). Deletes are logged too, from the deleted row carried by the change.
-
-The change stream is joined to the static post meta table (stream-static join, the meta side
-reduced to one editor per post), and each micro-batch is written to its own folder keyed by
-batch id, so a replay rewrites the same rows.
+Every inserted, updated or deleted post is logged with its name, title, last editor (a change
+without one is not logged) and a half-hour stamp: ``yyyyMMddHH`` followed by ``30`` when the minute
+is past 30, else ``00`` (minute 30 itself falls in the ``00`` half).
+
+Changes can arrive more than once. Each micro-batch is written to its own folder keyed by batch id,
+so a replay rewrites the same rows, and readers of the log keep one row per change.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("op", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("post_name", T.StringType()), T.StructField("post_title", T.StringType()),
-    T.StructField("changed_at", T.TimestampNTZType()),
-])
-POSTMETA_SCHEMA = T.StructType([
-    T.StructField("post_id", T.LongType()), T.StructField("meta_key", T.StringType()),
-    T.StructField("meta_value", T.StringType()),
-])
+from lendlake.functions.text import is_blank
+from lendlake.session import new_run_dir
+from lendlake.streaming.refresh import stream_table
 
 
 def half_hour_stamp(ts: str = "changed_at"):
@@ -32,27 +23,26 @@ def half_hour_stamp(ts: str = "changed_at"):
     return F.concat(F.date_format(ts, "yyyyMMddHH"), F.when(minute > 30, F.lit("30")).otherwise(F.lit("00")))
 
 
-def change_log(changes: DataFrame, postmeta: DataFrame) -> DataFrame:
+def change_log(changes: DataFrame) -> DataFrame:
     """Log rows for a batch or stream of post changes."""
-    editors = postmeta.filter(F.col("meta_key") == "_edit_last").groupBy("post_id").agg(
-        F.max("meta_value").alias("_editor"))
-    return changes.join(editors, changes["id"] == editors["post_id"]).select(
-        half_hour_stamp().alias("stamp"), F.col("id").alias("post_id"), F.lit("changed").alias("activity"),
+    return changes.filter(~is_blank("edit_last")).select(
+        "change_id", half_hour_stamp().alias("stamp"), "post_id", F.lit("changed").alias("activity"),
         F.lit("post").alias("post_type"), "post_name", "post_title",
-        F.col("_editor").try_cast("int").alias("last_edited"), F.col("op").alias("change"),
-        "changed_at")
+        F.col("edit_last").try_cast("int").alias("last_edited"), F.col("op").alias("change"), "changed_at")
 
 
-def log_post_changes(spark: SparkSession, changes_dir: str, postmeta: DataFrame, run_dir: str,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Stream ``changes_dir`` to the end, append the log per batch, return the whole log."""
-    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(changes_dir)
+def log_post_changes(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the post changes to the end, append the log per batch, return the whole log."""
     out_dir = f"{run_dir}/log"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        change_log(batch, postmeta).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        change_log(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    (stream_table(spark, tables_dir, "wp_post_changes", files_per_batch).writeStream.foreachBatch(each_batch)
+     .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(out_dir).drop("batch").distinct()
+
 
-    (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{run_dir}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out_dir).drop("batch")
+def post_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a CMS post with its last editor and half-hour stamp."""
+    return log_post_changes(spark, tables_dir, new_run_dir(spark, "post_changes"))

@@ -12,12 +12,13 @@ from lendlake.plans.cms import revisions
 from lendlake.plans.loans.observations import OBSERVATION_COLUMNS
 from lendlake.plans.loans.reports import dense_number
 from lendlake.plans.origination import datasets
-from lendlake.plans.origination.attributes import clean_attributes
+from lendlake.plans.origination.attributes import clean_attributes, squads
 from lendlake.plans.outreach import call_queue
 from lendlake.plans.retention import archive
 from lendlake.session import work_dir
 from lendlake.sources import sinks
 from lendlake.sources.tables import SCHEMAS, read_table
+from lendlake.streaming.post_changes import log_post_changes
 
 STAMP = datetime(2023, 1, 1)
 
@@ -192,3 +193,22 @@ def test_missing_attributes_leave_stored_values(spark):
     assert rows["A1"]["referral_code"] == " r1" and rows["A1"]["dataset_timestamp"] == STAMP
     for name in ("A3", "A9"):
         assert [rows[name][n] for n in names] == [old[n] for n in names]
+
+
+def test_each_post_change_is_logged_once(spark, tmp_path):
+    # Changes made up for this test: one arrives twice, one has no editor.
+    at = datetime(2023, 5, 1, 9, 31)
+    rows = [(1, "insert", 5, "a", "A", "7", at), (1, "insert", 5, "a", "A", "7", at), (2, "delete", 5, "a", None, "8", at.replace(minute=30)),
+            (3, "update", 6, "b", "B", None, at)]
+    spark.createDataFrame(rows, SCHEMAS["wp_post_changes"]).write.parquet(f"{tmp_path}/tables/wp_post_changes.parquet")
+    log = log_post_changes(spark, f"{tmp_path}/tables", f"{tmp_path}/run")
+    assert sorted((r.change_id, r.stamp, r.change, r.last_edited) for r in log.collect()) == [
+        (1, "202305010930", "insert", 7), (2, "202305010900", "delete", 8)]
+
+
+def test_squads_by_type_scheme_and_city(spark):
+    apps = spark.createDataFrame([("A1", "topup-uncalled", "pune", "S1"), ("A2", "fresh", "pune", "S1"), ("A3", "fresh", "Pune", "S2"),
+                                  ("A4", None, "agra", None)], "lapp_id string, app_type string, loan_city string, scheme_id string")
+    schemes = spark.createDataFrame([("S1", "scheme", "t", "squad", "dealer"), ("S2", "scheme", "t", "squad", "digital")], SCHEMAS["loan_scheme"])
+    cities = spark.createDataFrame([("pune", "west")], "slug string, squad string")
+    assert {r.lapp_id: r.squad for r in squads(apps, schemes, cities).collect()} == {"A1": "topup", "A2": "dealer", "A3": "west", "A4": ""}
