@@ -10,6 +10,10 @@
    the most buckets with others. So a bucket of n texts costs n comparisons, not n squared.
 3. A comparison counts the shingles of both whole texts. Links with a similarity of 0.8 or more
    join documents into groups, found by spreading the smallest id along the links.
+4. Where a bucket's members are still in several groups, two of them can be near copies although
+   neither is near the hub. An exact similarity join finds these pairs: with shingles ordered from
+   rare to common, near copies share one of their first shingles, and its places in both texts show
+   how much they can have in common at most. Pairs that can reach 0.8 are compared as before.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import text_slices
@@ -28,6 +32,8 @@ from lendlake.session import materialize
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+CELLS = 1 << 20
+ROUNDING = 1e-6
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +106,8 @@ def signed(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, text_a long, text_b long, bands array<long>")
 
 
-def candidate_links(bands: DataFrame) -> DataFrame:
-    """Pairs (doc_id, hub) to compare, from rows (doc_id, bands) of distinct texts."""
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """``band, doc_id, hub`` of every bucket with several texts, from rows (doc_id, bands) of distinct texts."""
     slots = bands.select("doc_id", F.explode("bands").alias("band"))
     shared = slots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = materialize(slots.join(shared, "band"))
@@ -109,9 +115,91 @@ def candidate_links(bands: DataFrame) -> DataFrame:
     ranked = buckets.join(reach, "doc_id").select("band", "doc_id", "reach")
     hubs = ranked.groupBy("band").agg(
         F.max(F.struct("reach", (-F.col("doc_id")).alias("first"))).alias("top"))
-    return (ranked.join(hubs, "band")
-            .select("doc_id", (-F.col("top.first")).alias("hub"))
-            .where("doc_id != hub").distinct())
+    return ranked.join(hubs, "band").select("band", "doc_id", (-F.col("top.first")).alias("hub"))
+
+
+def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, group_id`` of texts that share a bucket with a text of another group, hubs aside."""
+    placed = (buckets.where("doc_id != hub").join(groups, "doc_id", "left")
+              .select("band", "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")))
+    mixed = (placed.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+             .where("low < high").select("band"))
+    return placed.join(mixed, "band").select("doc_id", "group_id").distinct()
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """About how many texts have a shingle: counts by the lowest bits of its hash, CELLS in all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(CELLS, dtype=np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                shingles, _, _ = weighted_shingles(part.column("text"))
+                held += np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        cells = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(held[cells])], names=["cell", "n"])
+
+    sums = (texts.select("text").mapInArrow(count, "cell long, n long")
+            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(CELLS, dtype=np.int64)
+    counts[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
+    """``shingle, doc_id, size, place``: the first shingles of each text from rare to common.
+
+    There are as many as a text of the given similarity cannot all lack. ``size`` is the number of
+    the text's shingles.
+    """
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                shingles, owner, _ = weighted_shingles(part.column("text"))
+                ranks = np.lexsort((shingles, counts[(shingles % np.uint64(CELLS)).astype(np.int64)], owner))
+                sizes = np.bincount(owner, minlength=len(part))
+                size = sizes[owner]
+                place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+                first = size - place >= similarity * size - ROUNDING
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[ranks][first].view(np.int64)),
+                     part.column("doc_id").take(pa.array(owner[first])),
+                     pa.array(size[first]), pa.array(place[first])],
+                    names=["shingle", "doc_id", "size", "place"])
+
+    return texts.select("doc_id", "text").mapInArrow(order, "shingle long, doc_id long, size long, place long")
+
+
+def possible_links(rare: DataFrame, groups: DataFrame, similarity: float = SIMILARITY,
+                   central: bool = False) -> DataFrame:
+    """Pairs (doc_id, hub) of different groups that can be similar enough, from ``rare_shingles``.
+
+    ``groups`` has doc_id and group_id of all texts. With ``central``, only pairs with the text of
+    each shingle that has the fewest rarer ones for its size. A shingle's largest group meets only
+    texts outside it, so a large group is not paired with itself.
+    """
+    rows = rare.join(groups, "doc_id")
+    by_group = rows.groupBy("shingle", "group_id").agg(F.count("*").alias("n"))
+    several = (by_group.groupBy("shingle").agg(F.max(F.struct("n", "group_id")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", F.col("top.group_id").alias("largest")))
+    rows = rows.join(several, "shingle").withColumn("outside", F.col("group_id") != F.col("largest")).drop("largest")
+
+    def enough(common: Column, sizes: Column) -> Column:
+        return common * (1 + similarity) >= similarity * sizes - ROUNDING
+
+    short = rows.where(enough(F.col("size") - F.col("place"), 2 * F.col("size")))
+    if central:
+        short = short.groupBy("shingle").agg(F.min_by(
+            F.struct("doc_id", "size", "place", "group_id", "outside"),
+            F.struct(F.col("place") / F.col("size"), "doc_id")).alias("of")).select("shingle", "of.*")
+    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
+    fits = ((a("shingle") == b("shingle")) & (a("group_id") != b("group_id")) & (a("size") <= b("size"))
+            & enough(F.least(a("size") - a("place"), b("size") - b("place")), a("size") + b("size")))
+    pairs = [short.where(one).alias("a").join(rows.where(other).alias("b"), fits)
+             .select(F.greatest(a("doc_id"), b("doc_id")).alias("doc_id"), F.least(a("doc_id"), b("doc_id")).alias("hub"))
+             for one, other in (("outside", "true"), ("not outside", "outside"))]
+    return pairs[0].union(pairs[1]).distinct()
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -165,6 +253,30 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def completed_links(docs: DataFrame, buckets: DataFrame, links: DataFrame,
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, group_id`` of every linked document, with the links that comparing with hubs leaves out.
+
+    Texts central to a shingle come first: they join most of what belongs together, so that few
+    pairs are left for the full join.
+    """
+    groups = connected(links)
+    left = materialize(unsettled(buckets, groups))
+    if left.isEmpty():
+        return groups
+    texts = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(left.select("doc_id"), "doc_id"))
+    rare = materialize(rare_shingles(texts, shingle_counts(texts), similarity))
+    for central in (True, False):
+        placed = left.select("doc_id").join(groups, "doc_id", "left").select(
+            "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+        pairs = materialize(possible_links(rare, placed, similarity, central))
+        found = materialize(verified_links(texts, pairs, similarity))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected(links)
+    return groups
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its group: ``doc_id, group_id, group_size``.
 
@@ -178,8 +290,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
                           .groupBy("doc_id").agg(F.min("same_as").alias("same_as")))
     firsts = members.where("doc_id = same_as").select("doc_id")
     distinct_texts = marks.select("doc_id", "bands").join(firsts, "doc_id").dropDuplicates(["doc_id"])
-    links = materialize(candidate_links(distinct_texts))
-    groups = connected(materialize(verified_links(docs, links, similarity)))
+    buckets = materialize(shared_buckets(distinct_texts))
+    links = materialize(buckets.where("doc_id != hub").select("doc_id", "hub").distinct())
+    groups = completed_links(docs, buckets, materialize(verified_links(docs, links, similarity)), similarity)
     placed = (members.join(groups.withColumnRenamed("doc_id", "same_as"), "same_as", "left")
               .select("doc_id", F.coalesce("group_id", "same_as").alias("group_id")))
     everyone = docs.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()

@@ -57,6 +57,18 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_near_copies_meet_in_a_large_family_around_one_passage(spark):
+    rows = []
+    for family in range(4):
+        passage = [f"f{family}p{k}" for k in range(500)]
+        for own in [100] * 250 + [55] * 2:
+            rows.append((len(rows), " ".join(passage + [f"d{len(rows)}w{k}" for k in range(own)])))
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA).repartition(8)
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    near = {252 * family + 251: 252 * family + 250 for family in range(4)}
+    assert groups == {doc_id: near.get(doc_id, doc_id) for doc_id, _ in rows}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text, None), (1, text, None), (2, text, None), (None, text, None)], SCHEMA)
