@@ -310,7 +310,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without those that repeat another: each group keeps its smallest doc_id.
 
-    Columns and their order stay. Rows without a doc_id are kept.
+    Columns and their order stay. Of rows with the same doc_id one is kept; rows without a doc_id
+    all are.
     """
     repeats = near_duplicate_groups(docs, similarity).where("doc_id != group_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id is not null").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))

@@ -100,8 +100,9 @@ def words_taken(docs: DataFrame, targets: DataFrame, buckets: int = BUCKETS) ->
         "bucket", "epochs", "rest", "last", "passed", "part")
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken`` for every row.
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
+          carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken`` and the ``carried`` columns for every row.
 
     ``taken`` counts the words that the mix takes of the row, repeats included: 0 to
     ``max_epochs`` times its size. A null or empty text has size 0; null is a source of its own,
@@ -109,12 +110,13 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int =
     """
     sized = materialize(
         docs.select("doc_id", "source", text_size(F.col("text")).alias("size"),
-                    F.length("text").alias("chars"), F.xxhash64("text").alias("tie"))
+                    F.length("text").alias("chars"), F.xxhash64("text").alias("tie"), *carried)
         .withColumn("key", arrival_key(F.col("doc_id"), quality_weight(F.col("chars"), F.col("size"))))
         .drop("chars"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(cycled_weights(sources, weights), max_epochs))
-    return words_taken(sized, targets).select("doc_id", "source", "size", "source_size", "target", "taken")
+    return words_taken(sized, targets).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", *carried)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,13 +130,14 @@ def repeated_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     """The mix itself: each document as often as it is taken, with its columns as they were.
 
     Copies are whole: the document at which a source's budget ends is taken once more if at least
-    half of its words fit, and documents without words are left out. doc_id must tell rows apart;
-    a document that is taken again keeps its doc_id.
+    half of its words fit, and documents without words are left out. Rows are told apart by a number
+    that is written with them, so doc_id may be null or repeat; a document that is taken again keeps it.
     """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"),
+                                   F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("doc")))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = (mixed(docs, weights, max_epochs).where("size > 0 and 2 * taken >= size")
-              .select("doc_id", times.alias("copies")))
-    names = [F.col(f"doc.`{n}`") for n in docs.columns]
-    held = docs.select("doc_id", F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("doc"))
-    return (held.join(copies, "doc_id")
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*names))
+    copies = (mixed(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, max_epochs, ("row",))
+              .where("size > 0 and 2 * taken >= size").select("row", times.alias("copies")))
+    return (rows.join(copies, "row")
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[F.col(f"doc.`{n}`") for n in docs.columns]))

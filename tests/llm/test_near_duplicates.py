@@ -74,5 +74,5 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, text, None), (1, text, None), (2, text, None), (None, text, None)], SCHEMA)
     got = [tuple(r) for r in near_duplicate_groups(docs).orderBy("doc_id").collect()]
     assert got == [(1, 1, 2), (2, 1, 2)]
-    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 1, 1]
+    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 1]
     assert near_duplicate_groups(docs.limit(0)).count() == 0

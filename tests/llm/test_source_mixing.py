@@ -55,3 +55,10 @@ def test_documents_repeat_as_often_as_taken(spark):
     got = [r.doc_id for r in result.where("doc_id between 2 and 299").collect()]
     assert {d: got.count(d) for d in times} == times
     assert mixed(docs.limit(0)).count() == repeated_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_with_missing_or_repeated_ids_are_taken_one_by_one(spark):
+    rows = [(None, "one two", "a", "x"), (None, "three", "a", "x"), (5, "four", "a", "x"), (5, "four", "a", "x"),
+            (5, "five six", "a", "y"), (6, "seven", "a", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row string")
+    assert sorted(map(str, map(tuple, repeated_documents(docs).collect()))) == sorted(map(str, rows))
