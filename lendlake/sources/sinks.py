@@ -8,12 +8,10 @@ same rows: replays are harmless. A version is never written over the one it is r
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
 
@@ -112,50 +110,47 @@ def publish(spark: SparkSession, table_dir: str, change, version: int | None = N
 
 
 # --------------------------------------------------------------------------------------------
-# Tables kept in buckets of their key. A version holds only the buckets that it changed; an index,
-# itself a small versioned table, names the version in which each bucket's rows stand.
+# Tables partitioned by a bucket of their key, for jobs that keep rebuilding a few entities. A step
+# overwrites the partitions of the entities' buckets and leaves the others alone.
 
 BUCKETS = 64
 
 
-def bucket_of(key: str):
+def bucket_of(key: str) -> Column:
     """The bucket of a key, by a hash that is the same in every run."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
 
-def read_buckets(spark: SparkSession, table_dir: str, before: int | None = None,
-                 buckets: Iterable[int] | None = None) -> DataFrame | None:
-    """A bucketed table, or some of its buckets, as of its newest version (older than ``before``)."""
-    index = read_before(spark, f"{table_dir}/index", before)
-    if index is None:
+def last_step(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest step whose rows are safe, or None before the first."""
+    return newest_version(spark, f"{table_dir}_steps")
+
+
+def read_buckets(spark: SparkSession, table_dir: str, buckets: Iterable[int] | None = None) -> DataFrame | None:
+    """A partitioned table, or some of its buckets; None before its first step."""
+    fs, path = _fs(spark, table_dir)
+    if not fs.exists(path):
         return None
-    entries = index.collect()  # one row a bucket, at most BUCKETS
-    wanted = range(BUCKETS) if buckets is None else set(buckets)
-    paths = [f"{table_dir}/data/{VERSION_PREFIX}{e.version}/_bucket={e.bucket}" for e in entries
-             if e.version is not None and e.bucket in wanted]
-    schema = StructType.fromJson(json.loads(entries[0].schema))
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    rows = spark.read.parquet(table_dir)
+    if buckets is not None:
+        rows = rows.where(F.col("_bucket").isin(list(buckets)))
+    return rows.where("_is_row").drop("_is_row", "_bucket")
 
 
 def replace_in_buckets(spark: SparkSession, table_dir: str, rows: DataFrame, key: str, requested: DataFrame,
-                       buckets: Iterable[int], version: int) -> None:
-    """Write ``rows`` in place of all rows of the ``requested`` keys, as version ``version``.
+                       buckets: Iterable[int], step: int) -> None:
+    """Put ``rows`` in place of all rows of the ``requested`` keys, whose buckets are ``buckets``.
 
-    ``buckets`` are those of the requested keys; no other bucket is read or written. The data stand
-    before the index that names them, so a reader never meets half a version, and a repeated call
-    with the same version writes the same rows again.
+    The new content of these buckets is first written to a folder of the step beside the table, then
+    over their partitions. A step that is repeated after a crash only copies that folder again, so
+    rows of other entities survive even if the crash came between removing and renaming partitions.
     """
-    changed = sorted(set(buckets)) or [0]
-    current = read_buckets(spark, table_dir, version, changed)
-    data_dir = f"{table_dir}/data/{VERSION_PREFIX}{version}"
-    (replace_by_key(current, rows, [key], requested).withColumn("_bucket", bucket_of(key))
-     .repartition("_bucket", F.pmod(F.hash(key), F.lit(8))).write.mode("overwrite").partitionBy("_bucket").parquet(data_dir))
-    fs, _ = _fs(spark, data_dir)
-    index = read_before(spark, f"{table_dir}/index", version)
-    versions = {} if index is None else {e.bucket: e.version for e in index.collect()}
-    for bucket in changed:
-        versions[bucket] = version if fs.exists(_fs(spark, f"{data_dir}/_bucket={bucket}")[1]) else None
-    schema = rows.schema.json()
-    entries = [(bucket, number, schema) for bucket, number in sorted(versions.items())]
-    write_version(spark.createDataFrame(entries, "bucket int, version int, schema string").coalesce(1),
-                  f"{table_dir}/index", version)
+    buckets = sorted(set(buckets)) or [0]
+    if last_step(spark, table_dir) != step:
+        merged = replace_by_key(read_buckets(spark, table_dir, buckets), rows, [key], requested)
+        # A marker in each bucket has its partition overwritten even if no row is left in it.
+        markers = spark.createDataFrame([(bucket, False) for bucket in buckets], "_bucket int, _is_row boolean")
+        write_version(merged.withColumns({"_bucket": bucket_of(key), "_is_row": F.lit(True)})
+                      .unionByName(markers, allowMissingColumns=True), f"{table_dir}_steps", step)
+    (spark.read.parquet(f"{table_dir}_steps/{VERSION_PREFIX}{step}").hint("rebalance", F.col("_bucket")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_dir))

@@ -7,13 +7,13 @@ Each source table is read as a file stream with its declared schema. Every micro
    rows included: nothing is dropped by a watermark) while reading only its buckets;
 2. names the dirty entities (distinct keys in the batch);
 3. rebuilds them from all their received rows with the same batch job used elsewhere, and
-   writes the buckets they fall in as a new version of the output table: their previous rows
-   minus the dirty keys plus the rebuilt rows;
+   overwrites the partitions of the output table that they fall in: the previous rows of these
+   buckets minus the dirty keys plus the rebuilt rows;
 4. appends one log row per refreshed entity and batch.
 
-All writes are keyed by the batch id and overwrite their own folder, so a batch replayed after
-a restart rewrites the same rows; offsets live in the stream's checkpoint. Results do not
-depend on how the input is split into batches because each rebuild reads every row received.
+All writes are keyed by the batch id, so a batch replayed after a restart writes the same rows again;
+offsets live in the stream's checkpoint. Results do not depend on how the input is split into batches
+because each rebuild reads every row received.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def refresh_observations(spark: SparkSession, tables_dir: str, run_dir: str, as_
         return monthly_observations(legs, *other, as_of=as_of).select(*OBSERVATION_COLUMNS)
 
     def after(received: DataFrame, dirty: DataFrame, buckets: list[int], batch_id: int) -> None:
-        rebuilt = sinks.read_buckets(received.sparkSession, f"{run_dir}/output", batch_id + 1, buckets)
+        rebuilt = sinks.read_buckets(received.sparkSession, f"{run_dir}/output", buckets)
         latest = snapshot(rebuilt.join(dirty, "sublan_id", "left_semi"))
         sinks.replace_in_buckets(received.sparkSession, f"{run_dir}/snapshot", latest, "sublan_id", dirty, buckets, batch_id)
         drawdowns(received, dirty, buckets, batch_id)
@@ -191,8 +191,8 @@ def refresh_application_table(spark: SparkSession, tables_dir: str, run_dir: str
     *other, stored = [read_table(spark, tables_dir, name) for name in OTHER_TABLES]
     log, bureau = other[0], read_table(spark, tables_dir, "process_meta")
     out_dir = f"{run_dir}/output"
-    if sinks.newest_version(spark, f"{out_dir}/index") is None:
-        # Batches count from 0, so the stored state is the version before the first.
+    if sinks.last_step(spark, out_dir) in (None, -1):
+        # Batches count from 0, so the stored state is the step before the first.
         sinks.replace_in_buckets(spark, out_dir, stored, "lapp_id", stored.select("lapp_id"), range(sinks.BUCKETS), -1)
 
     def rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:

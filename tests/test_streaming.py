@@ -62,30 +62,58 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     run = str(tmp_path / "run")
     refresh.refresh_loans(spark, tables, run)
     before = sorted(map(tuple, sinks.read_buckets(spark, f"{run}/output").collect()))
-    # Replaying the last batch's step writes the same version again, from the same inputs.
+    # The last batch's step comes again, from the same inputs: once as it was, once as if nothing of it had been kept.
     received = spark.read.parquet(f"{run}/received")
-    last = sinks.newest_version(spark, f"{run}/output/index")
+    last = received.agg(F.max("_batch")).first()[0]
     dirty = received.filter(F.col("_batch") == last).filter("lower(trim(sublan_id)) <> 'lan'").select("sublan_id").distinct()
     rebuilt = refresh.loan_balances_rebuild()(received.drop("_batch", "_bucket"), dirty)
     buckets = [r[0] for r in dirty.select(sinks.bucket_of("sublan_id")).distinct().collect()]
-    sinks.replace_in_buckets(spark, f"{run}/output", rebuilt, "sublan_id", dirty, buckets, last)
-    assert sorted(map(tuple, sinks.read_buckets(spark, f"{run}/output").collect())) == before
+    for step in (last, last + 1):
+        sinks.replace_in_buckets(spark, f"{run}/output", rebuilt, "sublan_id", dirty, buckets, step)
+        assert sorted(map(tuple, sinks.read_buckets(spark, f"{run}/output").collect())) == before
+
+
+def _files(table):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(table) for name in names if name.endswith(".parquet")}
 
 
 def test_only_buckets_of_changed_keys_are_written(spark, tmp_path):
-    table = str(tmp_path)
+    table = str(tmp_path / "table")
     rows = spark.range(200).selectExpr("cast(id as string) AS k", "1 AS v")
-    everything = range(sinks.BUCKETS)
-    sinks.replace_in_buckets(spark, table, rows, "k", rows.select("k"), everything, 0)
+    sinks.replace_in_buckets(spark, table, rows, "k", rows.select("k"), range(sinks.BUCKETS), 0)
+    before = _files(table)
     asked = spark.createDataFrame([("7",), ("8",)], "k string")
     changed = {r[0] for r in asked.select(sinks.bucket_of("k")).collect()}
     sinks.replace_in_buckets(spark, table, rows.filter("k = '7'").withColumn("v", F.lit(2)), "k", asked, changed, 1)
-    written = {int(name.split("=")[1]) for name in os.listdir(f"{table}/data/version=1") if name.startswith("_bucket=")}
-    assert written <= changed
+    assert {f"_bucket={b}" for b in changed} == {os.path.basename(os.path.dirname(f)) for f in before ^ _files(table)}
     assert {tuple(r) for r in sinks.read_buckets(spark, table).collect()} == {
         (str(n), 2 if n == 7 else 1) for n in range(200) if n != 8}
 
 
+def test_a_step_cut_off_while_overwriting_loses_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(300).selectExpr("cast(id as string) AS k", "1 AS v")
+    sinks.replace_in_buckets(spark, table, rows, "k", rows.select("k"), range(sinks.BUCKETS), 0)
+    asked = rows.filter("k = '7'").select("k")
+    bucket = asked.select(sinks.bucket_of("k")).first()[0]
+    sinks.replace_in_buckets(spark, table, rows.limit(0), "k", asked, [bucket], 1)
+    # As if the run had ended after the old partition was removed and before the new one was in place.
+    os.rename(f"{table}/_bucket={bucket}", str(tmp_path / "gone"))
+    assert sinks.read_buckets(spark, table).count() < 299
+    sinks.replace_in_buckets(spark, table, rows.limit(0), "k", asked, [bucket], 1)
+    assert {r.k for r in sinks.read_buckets(spark, table).collect()} == {str(n) for n in range(300) if n != 7}
+
+
+def test_a_bucket_can_become_empty(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    bucket = [r[0] for r in rows.select(sinks.bucket_of("k")).collect()]
+    sinks.replace_in_buckets(spark, table, rows, "k", rows, bucket, 0)
+    sinks.replace_in_buckets(spark, table, rows.limit(0), "k", rows, bucket, 1)
+    left = sinks.read_buckets(spark, table)
+    assert left.count() == 0 and left.columns == ["k", "v"]
+
+
 def test_observation_refresh_equals_batch(spark, tmp_path):
     tables = str(tmp_path / "tables")
     _split(spark, "loan_entries", tables, 2)
