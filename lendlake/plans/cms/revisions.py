@@ -99,7 +99,7 @@ def publish_pruning(spark: SparkSession, posts_dir: str, backup_dir: str, posts:
                     as_of: datetime = APP_AS_OF) -> None:
     """Write the pruned revisions to the backup, then the posts table without them."""
     moved = materialize(revisions_to_move(posts, as_of))
-    sinks.publish(spark, backup_dir, lambda current: sinks.insert_missing(current, moved, ["id"]))
+    sinks.append_missing(spark, backup_dir, moved, ["id"])
     sinks.publish(spark, posts_dir, lambda _: apply_pruning(posts, moved))
 
 

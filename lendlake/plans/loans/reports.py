@@ -298,7 +298,7 @@ def queue_loan_changes(spark: SparkSession, queue_dir: str, seed: DataFrame) ->
     """Append seed rows to the loan change queue, skipping loans already queued."""
     from lendlake.sources import sinks
 
-    return sinks.publish(spark, queue_dir, lambda current: sinks.insert_missing(current, seed, ["object_id"]))
+    return sinks.append_missing(spark, queue_dir, seed, ["object_id"])
 
 
 def trial_balance(legs: DataFrame) -> DataFrame:

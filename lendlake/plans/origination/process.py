@@ -230,4 +230,4 @@ def queue_application_changes(spark: SparkSession, queue_dir: str, seed: DataFra
     """Append seed rows to the application change queue, skipping objects already queued."""
     from lendlake.sources import sinks
 
-    return sinks.publish(spark, queue_dir, lambda current: sinks.insert_missing(current, seed, ["object_id"]))
+    return sinks.append_missing(spark, queue_dir, seed, ["object_id"])

@@ -167,15 +167,19 @@ def publish_retention(spark: SparkSession, tables_dir: str, archive_dir: str, st
                       personal_dir: str, as_of: datetime = APP_AS_OF) -> None:
     """Write one nightly run to versioned tables, the archive before anything is removed.
 
-    The attribute store, the process log and the archive are read from ``tables_dir``. The
-    application table gets its archive flags and loses purged rows, as does the personal table.
+    The attribute store and the process log are read from ``tables_dir``. What is archived already is
+    decided by the archive that the run adds to; only the first run takes it from ``tables_dir``. So
+    attributes are removed only with the document that this run writes of them. The application table
+    gets its archive flags and loses purged rows, as does the personal table.
     """
-    meta, log, archive = (read_table(spark, tables_dir, name) for name in ("lapp_meta", "process_turnaround", "object_archive"))
+    meta, log = (read_table(spark, tables_dir, name) for name in ("lapp_meta", "process_turnaround"))
+    if sinks.newest_version(spark, archive_dir) is None:
+        sinks.publish(spark, archive_dir, lambda _: read_table(spark, tables_dir, "object_archive"))
+    archive = sinks.read_latest(spark, archive_dir)
     entries = materialize(archive_entries(retention_choice(meta, log, archive), meta, as_of))
     purged = entries.filter("is_meta = 0")
     flags = entries.filter("is_meta = 1").select(F.col("object_id").alias("lapp_id"), F.lit("yes").alias("is_archived"))
-    sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(
-        archive if current is None else current, entries, ["object_id", "object_type"]))
+    sinks.append_missing(spark, archive_dir, entries, ["object_id", "object_type"])
     sinks.publish(spark, store_dir, lambda _: apply_retention(meta, entries, as_of))
     sinks.publish(spark, table_dir, lambda current: remove_objects(
         sinks.update_from(current, flags, ["lapp_id"], ["is_archived"]), purged))
@@ -320,7 +324,7 @@ def publish_archive(spark: SparkSession, archive_dir: str, store_dir: str, rows:
     key = f"{kind}_id"
     archived = sinks.read_latest(spark, archive_dir)
     fresh = materialize(rows if archived is None else rows.join(archived.select(key), key, "left_anti").select(rows.columns))
-    a = sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, fresh, [key]))
+    a = sinks.append_missing(spark, archive_dir, fresh, [key])
     s = sinks.publish(spark, store_dir, lambda _: apply_archive(store, fresh, as_of, kind))
     if table_dir:
         flags = fresh.select(key, F.lit("yes").alias("is_archived"))
@@ -333,7 +337,7 @@ def publish_purge(spark: SparkSession, archive_dir: str, store_dir: str, table_d
     """Write the stubs of purged applications, then take them out of the store and of the
     application and personal tables."""
     stubs = materialize(stubs)
-    sinks.publish(spark, archive_dir, lambda current: sinks.insert_missing(current, stubs, ["lapp_id"]))
+    sinks.append_missing(spark, archive_dir, stubs, ["lapp_id"])
     sinks.publish(spark, store_dir, lambda _: apply_purge(store, stubs))
     gone = stubs.select(F.col("lapp_id").alias("object_id"))
     for folder in table_dirs:

@@ -70,13 +70,27 @@ def replace_by_key(current: DataFrame | None, rows: DataFrame, keys: Iterable[st
     return current.join(req, keys, "left_anti").unionByName(rows.select(*current.columns))
 
 
-def insert_missing(current: DataFrame | None, rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Insert rows whose key is absent; an existing key wins, then the first new row."""
+def first_per_key(rows: DataFrame, keys: Iterable[str], order: Iterable[str] = ()) -> DataFrame:
+    """The first row of each key by the columns ``order``, then by all others."""
     keys = list(keys)
-    new = rows.dropDuplicates(keys)
-    if current is None:
-        return new
-    return current.unionByName(new.join(current.select(*keys).distinct(), keys, "left_anti").select(*current.columns))
+    rest = [c for c in rows.columns if c not in keys]
+    if not rest:
+        return rows.distinct()
+    first = F.min_by(F.struct(*rest), F.struct(*order, *rest)).alias("_first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
+
+
+def insert_missing(current: DataFrame | None, rows: DataFrame, keys: Iterable[str], order: Iterable[str] = ()) -> DataFrame:
+    """Insert rows whose key is absent; an existing key wins, then the first new row by ``order``."""
+    new = missing_rows(current, rows, keys, order)
+    return new if current is None else current.unionByName(new)
+
+
+def missing_rows(current: DataFrame | None, rows: DataFrame, keys: Iterable[str], order: Iterable[str] = ()) -> DataFrame:
+    """What :func:`insert_missing` adds."""
+    keys = list(keys)
+    new = first_per_key(rows, keys, order)
+    return new if current is None else new.join(current.select(*keys), keys, "left_anti").select(*current.columns)
 
 
 def update_from(current: DataFrame, changes: DataFrame, keys: Iterable[str], columns: Iterable[str]) -> DataFrame:
@@ -109,6 +123,19 @@ def publish(spark: SparkSession, table_dir: str, change, version: int | None = N
     return v
 
 
+def append_missing(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Iterable[str],
+                   order: Iterable[str] = ()) -> int:
+    """Add the rows whose key is absent to the newest version, writing nothing else; return its number.
+
+    A repeated call finds its keys and adds nothing.
+    """
+    version = newest_version(spark, table_dir)
+    new = missing_rows(read_latest(spark, table_dir), rows, keys, order)
+    version = 0 if version is None else version
+    new.write.mode("append").parquet(f"{table_dir}/{VERSION_PREFIX}{version}")
+    return version
+
+
 # --------------------------------------------------------------------------------------------
 # Tables partitioned by a bucket of their key, for jobs that keep rebuilding a few entities. A step
 # overwrites the partitions of the entities' buckets and leaves the others alone.

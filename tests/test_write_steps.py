@@ -154,6 +154,34 @@ def test_a_retention_run_keeps_every_removed_row_and_settles(spark, sf001, tmp_p
     assert archive.retention_choice(store, log, entries).isEmpty()
 
 
+def test_attributes_written_between_retention_runs_survive(spark, tmp_path):
+    # A stale application made up for this test; only its attribute rows change between the runs.
+    tables, folders = str(tmp_path / "tables"), [str(tmp_path / name) for name in ("archive", "store", "table", "personal")]
+    values = {"lapp_id": "A1", "lapp_stage": "rejected", "lapp_date": "2020-01-01"}
+    log = [(1, "A1", None, "lapp_status_change", "rejected", "x", datetime(2020, 1, 2), None)]
+    spark.createDataFrame(log, SCHEMAS["process_turnaround"]).write.parquet(f"{tables}/process_turnaround.parquet")
+    spark.createDataFrame([], SCHEMAS["object_archive"]).write.parquet(f"{tables}/object_archive.parquet")
+    for folder in folders[2:]:
+        sinks.write_version(spark.createDataFrame([("A1", "no")], "lapp_id string, is_archived string"), folder, 0)
+    for late in ({}, {"city": "X"}):
+        attributes(spark, {"A1": values | late}).write.mode("overwrite").parquet(f"{tables}/lapp_meta.parquet")
+        archive.publish_retention(spark, tables, *folders)
+    entries, store = (sinks.read_latest(spark, folder) for folder in folders[:2])
+    assert entries.count() == 1 and "city" not in entries.first().meta
+    assert store.filter("meta_key = 'city'").count() == 1
+
+
+def test_appending_writes_only_new_rows(spark, tmp_path):
+    table = str(tmp_path)
+    rows = spark.createDataFrame([("a", 2, "y"), ("a", 1, "z"), ("b", None, "x")], "k string, n int, v string")
+    assert sinks.append_missing(spark, table, rows, ["k"], ["n"]) == 0
+    before = set((tmp_path / "version=0").iterdir())
+    sinks.append_missing(spark, table, spark.createDataFrame([("b", 0, "new"), ("c", 3, "w")], rows.schema), ["k"])
+    sinks.append_missing(spark, table, rows, ["k"])
+    assert before <= set((tmp_path / "version=0").iterdir())
+    assert {tuple(r) for r in sinks.read_latest(spark, table).collect()} == {("a", 1, "z"), ("b", None, "x"), ("c", 3, "w")}
+
+
 def test_pruned_revisions_are_in_the_backup(spark, sf001, tmp_path):
     posts = read_table(spark, sf001, "wp_posts")
     revisions.publish_pruning(spark, str(tmp_path / "posts"), str(tmp_path / "backup"), posts)
