@@ -10,8 +10,8 @@ without a loop, with windows over the loan's days:
   end-of-month moratorium transaction; the restart is a window partition.
 * **Instalment bucket** ``A = min(I' + inst, D - P - E)`` with ``I = A`` when positive and an
   instalment component exists, else 0. Once components exist and ``A`` never turns negative
-  the floor is inactive and the same closed form holds; loans where it would turn negative
-  (instalment reversals larger than what is due) are routed to an exact per-loan fold.
+  the floor is inactive and the same closed form holds; the days of loans where it would turn
+  negative (instalment reversals larger than what is due) are folded exactly, once for each loan.
 * **FIFO ageing** is a threshold as-of lookup: with ``T`` the total of components so far and
   the covered amount ``I``, the oldest covered component is the one whose cumulative span
   contains ``T - I``. Components and days are merged in one sort per loan.
@@ -182,26 +182,31 @@ def waterfall(d: DataFrame, use_waiver: bool = True) -> DataFrame:
                      F.when((F.col("_comp") == 1) & (F.col("_x") > 0), F.col("_x")).otherwise(_zero()))
     d = d.withColumn("_fold", F.max(F.when((F.col("_comp") == 1) & (F.col("_x") < 0), 1).otherwise(0))
                      .over(Window.partitionBy("sublan_id")))
-    return d.withColumn("closing_instalment", F.when(F.col("_fold") == 1, exact_instalment())
-                        .otherwise(F.col("closing_instalment")))
+    return exact_instalment(d)
 
 
-def exact_instalment() -> Column:
-    """The instalment bucket by direct iteration over the loan's days so far.
+def exact_instalment(d: DataFrame) -> DataFrame:
+    """The instalment bucket day by day, for loans where the closed form's floor would bind.
 
-    Used only for loans where the closed form's floor would bind. The running
-    ``collect_list`` and fold cost grows with the square of the loan's day count, which the
-    calendar bounds; other loans collect nothing.
+    Such a loan's days are folded once, on its last day, into the list of its buckets, from which
+    every day takes its own. Other loans collect nothing.
     """
-    step = F.struct(F.col("p_inst").alias("inst"), F.col("_cap").alias("cap"),
-                    F.col("_comp").alias("comp"))
-    prefix = F.collect_list(F.when(F.col("_fold") == 1, step)).over(_run())
+    step = F.struct(F.col("p_inst").alias("inst"), F.col("_cap").alias("cap"), F.col("_comp").alias("comp"))
+    d = d.withColumns({
+        "_days": F.collect_list(F.when(F.col("_fold") == 1, step)).over(_run()),
+        "_day": F.row_number().over(_w()),
+        "_last": F.lead("obs_date", 1).over(_w()).isNull(),
+    })
 
-    def merge(acc, x):
-        a = F.least(acc + x["inst"], x["cap"])
-        return F.when((a > 0) & (x["comp"] == 1), a).otherwise(_zero())
+    def next_bucket(buckets, x):
+        a = F.least(F.element_at(buckets, -1) + x["inst"], x["cap"])
+        return F.array_append(buckets, F.when((a > 0) & (x["comp"] == 1), a).otherwise(_zero()))
 
-    return F.aggregate(prefix, _zero(), merge)
+    folded = F.aggregate("_days", F.array(_zero()), next_bucket)
+    d = d.withColumn("_buckets", F.when(F.col("_last") & (F.col("_fold") == 1), folded)).drop("_days")
+    d = d.withColumn("_buckets", F.max("_buckets").over(Window.partitionBy("sublan_id")))
+    return d.withColumn("closing_instalment", F.when(F.col("_fold") == 1, F.get("_buckets", F.col("_day")))
+                        .otherwise(F.col("closing_instalment"))).drop("_buckets", "_day", "_last")
 
 
 def fifo(d: DataFrame) -> DataFrame:
@@ -428,18 +433,23 @@ def month_rollup_state(d: DataFrame) -> DataFrame:
     })
 
 
+def rollup_columns() -> list[Column]:
+    return [from_cents(c, 38).alias(c) for c in (
+        "opening_all_dues", "opening_penalty_dues", "opening_primary_dues", "opening_instalment",
+        "closing_all_dues", "closing_penalty_dues", "closing_primary_dues", "knocked_off")]
+
+
 def month_rollup(m: DataFrame) -> DataFrame:
-    money = ("opening_all_dues", "opening_penalty_dues", "opening_primary_dues", "opening_instalment",
-             "closing_all_dues", "closing_penalty_dues", "closing_primary_dues", "closing_instalment",
-             "closing_instalment_principal", "closing_instalment_interest")
-    return m.select("sublan_id", "obs_month", *[from_cents(c, 38).alias(c) for c in money],
-                    F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
-                    from_cents("knocked_off", 38).alias("knocked_off"))
+    *dues, knocked_off = rollup_columns()
+    instalment = [from_cents(c, 38).alias(c) for c in (
+        "closing_instalment", "closing_instalment_principal", "closing_instalment_interest")]
+    return m.select("sublan_id", "obs_month", *dues, *instalment, F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
+                    knocked_off)
 
 
-def grace_dpd(m: DataFrame) -> DataFrame:
-    return m.select(
-        "sublan_id", "obs_month", F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
+def grace_columns() -> list[Column]:
+    return [
+        F.col("eom_dpd_days").cast("int").alias("eom_dpd_days"),
         F.col("grace_dpd_days").cast("int").alias("dpd_days"),
         from_cents("eom_closing_principal", 22).alias("eom_closing_principal"),
         from_cents("grace_closing_principal", 22).alias("closing_principal"),
@@ -447,7 +457,11 @@ def grace_dpd(m: DataFrame) -> DataFrame:
         from_cents("grace_closing_instalment", 38).alias("closing_instalment"),
         from_cents("grace_closing_instalment_principal", 38).alias("closing_instalment_principal"),
         from_cents("grace_closing_instalment_interest", 38).alias("closing_instalment_interest"),
-    )
+    ]
+
+
+def grace_dpd(m: DataFrame) -> DataFrame:
+    return m.select("sublan_id", "obs_month", *grace_columns())
 
 
 # Delinquency buckets by days past due, in order; each range is inclusive.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import cents
 from lendlake.functions.text import norm
+from lendlake.plans.loans.terms import document_terms
 from lendlake.sources.tables import SCHEMAS, read_table
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["loan_entries"].fields]
@@ -63,17 +64,15 @@ def split_ledger(raw: DataFrame, columns: tuple[str, ...] | None = JOB_COLUMNS)
     kept = tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     if columns is not None:
         kept = kept.select(*columns)
-    clean = kept.distinct().withColumns({
-        "norm_head": norm("head"),
-        "norm_entry_set": norm("entry_set"),
-        "norm_account": norm("account"),
-        "norm_txn_set": norm("txn_set"),
-        "norm_subgroup": norm("subgroup"),
-        "norm_sublan_id": norm("sublan_id"),
-    })
-    return clean, quarantined
+    return with_norms(kept.distinct()), quarantined
 
 
+def with_norms(legs: DataFrame) -> DataFrame:
+    """``legs`` with a normalised copy of every text column that rules compare."""
+    return legs.withColumns({f"norm_{c}": norm(c) for c in NORMALISED if c in legs.columns})
+
+
+NORMALISED = ("head", "entry_set", "account", "txn_set", "subgroup", "sublan_id")
 # Normalised columns used inside the jobs only; the published clean ledger carries the first three.
 INTERNAL_NORMS = ("norm_txn_set", "norm_subgroup", "norm_sublan_id")
 
@@ -105,6 +104,27 @@ def write_clean_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> No
      .parquet(f"{out_dir}/loan_entries_clean"))
 
 
+LEDGER_BUCKETS = 64
+
+
+def store_ledger(spark: SparkSession, tables_dir: str, table: str, path: str, buckets: int = LEDGER_BUCKETS) -> None:
+    """Save the clean ledger as the catalog table ``table``, bucketed by loan, with its files in ``path``.
+
+    Jobs on :func:`stored_ledger` find each leg once and each loan in one bucket, so they neither
+    remove copies nor shuffle the ledger. A bucket is written by several tasks, which part a loan
+    that holds much of the ledger between them.
+    """
+    legs = split_ledger(read_table(spark, tables_dir, "loan_entries"), columns=None)[0].select(*LEDGER_COLUMNS)
+    bucket = F.pmod(F.hash("sublan_id"), F.lit(buckets))  # as bucketBy deals out rows
+    (legs.repartition(4 * buckets, bucket, F.pmod("id", F.lit(4))).write.mode("errorifexists").option("path", path)
+     .bucketBy(buckets, "sublan_id").sortBy("sublan_id", "entry_date").saveAsTable(table))
+
+
+def stored_ledger(spark: SparkSession, table: str) -> DataFrame:
+    """The clean ledger of a table written by :func:`store_ledger`, for any job that takes clean legs."""
+    return with_norms(spark.table(table))
+
+
 def ledger_extract(clean: DataFrame, loan_ids: DataFrame) -> DataFrame:
     """The legs of chosen loans (``loan_ids`` has a sublan_id column): a semi-join, so the
     chosen keys filter the ledger without adding columns or rows."""
@@ -211,11 +231,11 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     Partial aggregation collapses a busy loan's legs on the map side, so a hot loan costs one
     row per day after the shuffle. The few marker legs whose text is carried (status, terms
     documents, end-of-month moratorium due months) are aggregated apart, over those legs
-    only, and joined back on the same (loan, day) key. Terms and due months are NULL and empty
-    when ``clean`` was read without ``current_meta`` and ``due_date``.
+    only, and joined back on the same (loan, day) key. Days without due months have NULL there, and
+    terms and due months are all NULL when ``clean`` was read without ``current_meta`` and ``due_date``.
     """
     legs = loan_legs(clean)
-    terms = F.col("current_meta") if "current_meta" in clean.columns else F.lit(None).cast("string")
+    document = F.col("current_meta") if "current_meta" in clean.columns else F.lit(None).cast("string")
     due = F.col("due_date") if "due_date" in clean.columns else F.lit(None).cast("date")
     aggs = [
         F.sum(F.when(cond, amount).otherwise(F.lit(0).cast("long"))).alias(name)
@@ -240,12 +260,16 @@ def ledger_days(clean: DataFrame) -> DataFrame:
     eom_due = _t("eom moratorium") & (F.col("norm_subgroup") == "eom_moratorium")
     markers = legs.filter(_h("loan status") | _a("current meta") | eom_due).groupBy("sublan_id", "entry_date").agg(
         F.max(F.when(_h("loan status"), F.struct(F.col("id"), F.trim("account").alias("v")))).alias("status_leg"),
-        F.max(F.when(_a("current meta"), F.struct(F.col("id"), terms.alias("v"))))
-        .alias("terms_leg"),
+        F.max(F.when(_a("current meta"), F.struct(F.col("id"), document.alias("v"))))
+        .alias("_document"),
         F.collect_set(F.when(eom_due, F.trunc(due, "month"))).alias("eom_due_months"),
-    )
+    ).withColumn("_parsed", F.try_parse_json("_document.v"))
+    # Each document is read once, on its day; later steps carry its few typed terms.
+    markers = markers.withColumns({
+        "terms_leg": F.when(F.col("_document").isNotNull(), F.struct("_document.id", document_terms("_parsed").alias("v"))),
+        "eom_due_months": F.when(F.size("eom_due_months") > 0, F.col("eom_due_months")),
+    }).drop("_document", "_parsed")
     return sums.join(markers, ["sublan_id", "entry_date"], "left").withColumns({
         "closed_leg_first": F.when(F.col("_closed_id").isNotNull(),
                                    F.struct(F.col("_closed_id").alias("id"), F.col("entry_date").alias("v"))),
-        "eom_due_months": F.coalesce("eom_due_months", F.array().cast("array<date>")),
     }).drop("_closed_id")

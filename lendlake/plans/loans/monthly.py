@@ -126,79 +126,86 @@ def _d22(c: str | Column) -> Column:
 # --------------------------------------------------------------------------------------------
 # Column groups of the monthly observation table.
 
+KEY = ("sublan_id", "obs_month")
+
+
 def month_balances(months: DataFrame) -> DataFrame:
     return months.select(
-        "sublan_id", "obs_month", "obs_end",
+        *KEY, "obs_end",
         _d22("m_inst").alias("instalment"),
         _d22("m_bank_receipts").alias("bank_receipts"),
         _d22("c_principal").alias("closing_principal"),
     )
 
 
+def flow_columns() -> list[Column]:
+    return [_d22(f"m_{c}").alias(c) for c in (
+        "loan_line_utilized", "bank_receipts", "processing_fees", "interest_income_dealer",
+        "interest_income_bpi", "interest_income_days", "interest_income_monthly_interest",
+        "fees_income_pf", "fees_income_foreclosure")]
+
+
 def period_flows(months: DataFrame) -> DataFrame:
-    return months.select(
-        "sublan_id", "obs_month",
-        *[_d22(f"m_{c}").alias(c) for c in (
-            "loan_line_utilized", "bank_receipts", "processing_fees", "interest_income_dealer",
-            "interest_income_bpi", "interest_income_days", "interest_income_monthly_interest",
-            "fees_income_pf", "fees_income_foreclosure")],
-    )
+    return months.select(*KEY, *flow_columns())
+
+
+def balance_columns() -> list[Column]:
+    penalty = F.col("c_late_payment_fees") + F.col("c_penalty_interest")
+    return [
+        _d22("c_loan_amount").alias("loan_amount"),
+        _d22("c_loan_line_utilized").alias("cum_loan_line_utilized"),
+        _d22("c_pending_disbursal").alias("pending_disbursal"),
+        _d22("c_loan_line_available").alias("loan_line_available"),
+        _d22("c_bank_receipts").alias("cum_bank_receipts"),
+        _d22("c_excess_amount").alias("cum_excess_amount"),
+        _d22("c_late_payment_fees").alias("cum_late_payment_fees"),
+        _d22("c_penalty_interest").alias("cum_penalty_interest"),
+        _d22(penalty).alias("cum_penalty_dues"),
+        _d22(F.coalesce(penalty - F.lag(penalty, 1).over(_month_w()), F.lit(0).cast("long"))).alias("penalty_dues"),
+    ]
 
 
 def cumulative_balances(months: DataFrame) -> DataFrame:
-    cum_penalty = F.col("c_late_payment_fees") + F.col("c_penalty_interest")
-    return (
-        months.select(
-            "sublan_id", "obs_month",
-            _d22("c_loan_amount").alias("loan_amount"),
-            _d22("c_loan_line_utilized").alias("cum_loan_line_utilized"),
-            _d22("c_pending_disbursal").alias("pending_disbursal"),
-            _d22("c_loan_line_available").alias("loan_line_available"),
-            _d22("c_bank_receipts").alias("cum_bank_receipts"),
-            _d22("c_excess_amount").alias("cum_excess_amount"),
-            _d22("c_late_payment_fees").alias("cum_late_payment_fees"),
-            _d22("c_penalty_interest").alias("cum_penalty_interest"),
-            _d22(cum_penalty).alias("cum_penalty_dues"),
-        )
-        .withColumn("penalty_dues", F.coalesce(
-            F.col("cum_penalty_dues") - F.lag("cum_penalty_dues", 1).over(_month_w()),
-            F.lit(0).cast(D22)).cast(D22))
-    )
+    return months.select(*KEY, *balance_columns())
 
 
-def milestones(months: DataFrame) -> DataFrame:
-    return months.select(
-        "sublan_id", "obs_month", "sanction_date", "first_loan_line_utilization_date",
-        "last_bank_receipt_date", "instalment_start_date",
+def milestone_columns() -> list[Column]:
+    return [
+        *[F.col(c) for c in ("sanction_date", "first_loan_line_utilization_date", "last_bank_receipt_date",
+                             "instalment_start_date")],
         F.date_format("instalment_start_date", "yyyyMM").alias("first_instalment_month"),
         F.date_format("first_bounce_date", "yyyyMM").alias("first_bounce_month"),
         F.col("closed_leg_first.v").alias("loan_closed_date"),
-    )
+    ]
 
 
-def instalment_split(months: DataFrame) -> DataFrame:
-    billed = F.col("m_inst") != 0
+def milestones(months: DataFrame) -> DataFrame:
+    return months.select(*KEY, *milestone_columns())
+
+
+def split_columns() -> list[Column]:
     zero = F.lit(0).cast("long")
-    split = months.select(
-        "sublan_id", "obs_month", F.col("m_inst").alias("_i"),
-        F.when(billed, F.col("m_inst_interest")).otherwise(zero).alias("_ii"),
-        F.when(billed, F.col("m_inst_principal")).otherwise(zero).alias("_ip"),
-    )
-    return split.select(
-        "sublan_id", "obs_month",
-        from_cents("_i", 22).alias("instalment"),
-        from_cents("_ii", 22).alias("instalment_interest"),
-        from_cents("_ip", 22).alias("instalment_principal"),
-        from_cents(F.sum("_i").over(_running()), 32).alias("cum_instalment"),
-        from_cents(F.sum("_ii").over(_running()), 32).alias("cum_instalment_interest"),
-        from_cents(F.sum("_ip").over(_running()), 32).alias("cum_instalment_principal"),
-        from_cents(F.coalesce(F.lag("_i", 1).over(_month_w()), zero), 22).alias("previous_instalment"),
-    )
+    billed = F.col("m_inst") != 0
+    parts = {"instalment": F.col("m_inst"),
+             "instalment_interest": F.when(billed, F.col("m_inst_interest")).otherwise(zero),
+             "instalment_principal": F.when(billed, F.col("m_inst_principal")).otherwise(zero)}
+    return [
+        *[_d22(part).alias(name) for name, part in parts.items()],
+        *[from_cents(F.sum(part).over(_running()), 32).alias(f"cum_{name}") for name, part in parts.items()],
+        _d22(F.coalesce(F.lag("m_inst", 1).over(_month_w()), zero)).alias("previous_instalment"),
+    ]
+
+
+def instalment_split(months: DataFrame) -> DataFrame:
+    return months.select(*KEY, *split_columns())
+
+
+def moratorium_columns() -> list[Column]:
+    return [F.col(c).cast("int").alias(c) for c in ("moratorium_month", "moratorium")]
 
 
 def moratorium_flags(months: DataFrame) -> DataFrame:
-    return months.select("sublan_id", "obs_month", F.col("moratorium_month").cast("int"),
-                         F.col("moratorium").cast("int"))
+    return months.select(*KEY, *moratorium_columns())
 
 
 def terms_as_of(months: DataFrame) -> DataFrame:
@@ -206,49 +213,35 @@ def terms_as_of(months: DataFrame) -> DataFrame:
 
     The document is parsed strictly: a truncated one yields NULL in every field.
     """
-    parsed = months.select("sublan_id", "obs_month",
-                           F.expr("try_parse_json(terms_leg.v)").alias("__doc"))
-
-    def leaf(key: str) -> Column:
-        return F.trim(F.expr(f"try_variant_get(__doc, '$.{key}', 'string')"))
-
-    def as_date(key: str) -> Column:
-        return F.try_to_date(leaf(key), "yyyy-MM-dd")
-
-    return parsed.select(
-        "sublan_id", "obs_month",
-        F.expr("try_cast(trim(try_variant_get(__doc, '$.tenure', 'string')) as int)").alias("loan_tenure"),
-        F.expr("try_cast(trim(try_variant_get(__doc, '$.interest_rate', 'string')) as decimal(10,2))")
-        .alias("interest_rate"),
-        as_date("next_instalment_date").alias("next_instalment_date"),
-        as_date("next_instalment_due_date").alias("next_instalment_due_date"),
-        F.expr("try_cast(trim(try_variant_get(__doc, '$.next_instalment_amount', 'string')) as decimal(12,2))")
-        .alias("next_instalment_amount"),
-        F.expr("try_cast(trim(try_variant_get(__doc, '$.instalments_left', 'string')) as int)")
-        .alias("instalments_left"),
-        F.expr("try_cast(trim(try_variant_get(__doc, '$.instalments_total', 'string')) as int)")
-        .alias("instalments_total"),
-        as_date("end_date").alias("instalment_end_date"),
-    )
+    return months.select(*KEY, "terms_leg.v.*")
+
+
+def status_columns() -> list[Column]:
+    return [F.col("status_leg.v").alias("loan_status"), F.col("final_status_leg.v").alias("final_loan_status")]
 
 
 def status_history(months: DataFrame) -> DataFrame:
-    return months.select("sublan_id", "obs_month", F.col("status_leg.v").alias("loan_status"),
-                         F.col("final_status_leg.v").alias("final_loan_status"))
+    return months.select(*KEY, *status_columns())
 
 
-def bounce_metrics(months: DataFrame) -> DataFrame:
-    return months.select(
-        "sublan_id", "obs_month",
+def bounce_columns() -> list[Column]:
+    return [
         F.when(F.col("m_bounce_legs") > 0, 1).otherwise(0).cast("int").alias("bounce_month"),
         F.col("m_bounce_legs").cast("long").alias("no_of_bounces"),
         F.col("c_bounce_legs").cast("long").alias("cum_no_of_bounces"),
-    )
+    ]
+
+
+def bounce_metrics(months: DataFrame) -> DataFrame:
+    return months.select(*KEY, *bounce_columns())
 
 
 def last_debit_outcome(clean: DataFrame, months: DataFrame) -> DataFrame:
-    """Outcome of the month's last direct-debit presentation (greatest NACH Update txn id)."""
-    legs = loan_legs(clean)
+    """Outcome of the month's last direct-debit presentation (greatest NACH Update txn id).
+
+    Only direct-debit transactions are grouped and shuffled.
+    """
+    legs = loan_legs(clean).filter(F.col("norm_txn_set") == "nach update")
     is_outcome = (F.col("norm_head").isin("bank", "nach", "not presented")
                   | F.col("norm_account").isin("loan account excess", "loan account returns"))
     txn_flags = legs.groupBy("sublan_id", "txn_set_id").agg(
@@ -257,24 +250,16 @@ def last_debit_outcome(clean: DataFrame, months: DataFrame) -> DataFrame:
             "nach not presented", "drawdown nach not presented"), 1)).alias("not_presented"),
         F.max(F.when(is_outcome, 1)).alias("outcome"),
     )
-    txn_days = (
-        legs.withColumn("nach", (F.col("norm_txn_set") == "nach update").cast("int"))
-        .groupBy("sublan_id", "txn_set_id", "entry_date").agg(F.max("nach").alias("nach"))
-    )
     spine = months.select("sublan_id", "obs_month", "obs_start", "obs_end")
-    dated = (
-        txn_days.withColumn("obs_month", F.date_format("entry_date", "yyyyMM"))
+    last = (
+        legs.groupBy("sublan_id", "entry_date").agg(F.max("txn_set_id").alias("txn_set_id"))
+        .withColumn("obs_month", F.date_format("entry_date", "yyyyMM"))
         .join(spine, ["sublan_id", "obs_month"])
         .filter(F.col("entry_date") <= F.col("obs_end"))
-    )
-    per_txn = dated.groupBy("sublan_id", "obs_month", "txn_set_id").agg(
-        F.max("nach").alias("nach"), F.max("entry_date").alias("last_date"))
-    last = (
-        per_txn.filter(F.col("nach") == 1)
         .groupBy("sublan_id", "obs_month")
-        .agg(F.max(F.struct("txn_set_id", "last_date")).alias("t"))
+        .agg(F.max(F.struct("txn_set_id", "entry_date")).alias("t"))
         .select("sublan_id", "obs_month", F.col("t.txn_set_id").alias("txn_set_id"),
-                F.col("t.last_date").alias("last_nach_date"))
+                F.col("t.entry_date").alias("last_nach_date"))
         .join(txn_flags, ["sublan_id", "txn_set_id"], "left")
     )
     status = (F.when(F.col("bounce") == 1, "Bounce")

@@ -35,35 +35,19 @@ def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFr
     months = materialize(monthly.month_ledger(days, as_of))
     roll = materialize(daily.month_rollup_state(daily.daily_state(days, as_of, legacy=legacy, sparse=True)))
     grace = daily.grace_dpd(roll)
-    split = monthly.instalment_split(months)
-    base = months.select(
-        *KEY, "obs_start", "obs_end",
-        from_cents(F.col("c_principal") - F.col("m_principal"), 22).alias("opening_principal"),
-        from_cents("c_processing_fees", 22).alias("cum_processing_fees"),
-        from_cents("c_bpi", 22).alias("cum_bpi"),
-        from_cents("c_insurance_fees", 22).alias("cum_insurance_fees"),
-        from_cents("c_foreclosure_fees", 22).alias("cum_foreclosure_fees"),
-        from_cents("c_other_interest", 22).alias("cum_other_interest"),
-    )
+    opening = F.col("c_principal") - F.col("m_principal")
+    t = months.select(
+        *KEY, "obs_start", "obs_end", from_cents(opening, 22).alias("opening_principal"),
+        *[from_cents(f"c_{c}", 22).alias(f"cum_{c}") for c in (
+            "processing_fees", "bpi", "insurance_fees", "foreclosure_fees", "other_interest")],
+        *monthly.balance_columns(), *monthly.flow_columns(), *monthly.milestone_columns(), *monthly.moratorium_columns(),
+        *monthly.status_columns(), *monthly.bounce_columns(), *monthly.split_columns(), "terms_leg.v.*")
     parts = [
-        monthly.cumulative_balances(months),
-        monthly.period_flows(months).drop("bank_receipts"),
-        monthly.milestones(months),
-        monthly.moratorium_flags(months),
-        monthly.terms_as_of(months),
-        monthly.status_history(months),
-        monthly.bounce_metrics(months),
+        roll.select(*KEY, *daily.rollup_columns(), *daily.grace_columns()),
+        daily.dpd_buckets(grace).select(*KEY, F.col("dpd_bucket").alias("dpd"), "previous_dpd", "dpd_movement"),
+        daily.relevant_principal(monthly.instalment_split(months), grace),
         monthly.last_debit_outcome(clean, months),
-        monthly.month_balances(months).select(*KEY, "bank_receipts"),
-        split,
-        daily.month_rollup(roll).drop("closing_instalment", "closing_instalment_principal",
-                                      "closing_instalment_interest", "eom_dpd_days"),
-        grace,
-        daily.dpd_buckets(grace).select(*KEY, F.col("dpd_bucket").alias("dpd"), "previous_dpd", "dpd_movement",
-                                        "bucket_index"),
-        daily.relevant_principal(split, grace),
     ]
-    t = base
     for p in parts:
         t = t.join(p, KEY, "left")
     static = terms.static_terms(sublan, schemes, lapp_meta)

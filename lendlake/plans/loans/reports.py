@@ -18,7 +18,7 @@ from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import cents, from_cents
 from lendlake.functions.text import is_blank, norm
 from lendlake.plans.loans.daily import loan_grace_dpd
-from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, loan_legs
+from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, DAY_COLUMNS, clean_ledger, ledger_days, loan_legs
 from lendlake.plans.loans.monthly import month_ledger
 from lendlake.session import materialize
 from lendlake.sources.tables import read_table
@@ -27,8 +27,10 @@ D22 = T.DecimalType(22, 2)
 D32 = T.DecimalType(32, 2)
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ledger(read_table(spark, tables_dir, "loan_entries"))
+def _clean(spark: SparkSession, tables_dir: str, columns: str | tuple[str, ...] = DAY_COLUMNS) -> DataFrame:
+    """Clean legs with the columns that a report uses."""
+    columns = tuple(columns.split()) if isinstance(columns, str) else columns
+    return clean_ledger(read_table(spark, tables_dir, "loan_entries"), columns)
 
 
 def _zero():
@@ -103,7 +105,7 @@ def vintage_receipts(days: DataFrame, last_month: date = LEDGER_AS_OF) -> DataFr
 
 def loan_vintage_receipts(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Vintage curves of receipts against sanctioned money by cohort and month on book."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, "id sublan_id entry_date head account debit credit")
     legs = loan_legs(clean)
     is_sanction = F.col("norm_account") == "loan sanction"
     days = legs.groupBy("sublan_id", "entry_date").agg(
@@ -140,7 +142,7 @@ def line_utilization(clean: DataFrame) -> DataFrame:
 
 def credit_line_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan account: account-level line movements against money disbursed through its loans."""
-    clean = _clean(spark, tables_dir).withColumn("sublan_id", F.when(
+    clean = _clean(spark, tables_dir, "id lan_id sublan_id account debit credit").withColumn("sublan_id", F.when(
         F.col("norm_sublan_id") == ACCOUNT_LEVEL_ID, F.lit(ACCOUNT_LEVEL_ID)).otherwise(F.col("sublan_id")))
     return line_utilization(clean)
 
@@ -157,7 +159,7 @@ def dealer_summary(clean: DataFrame) -> DataFrame:
 
 def dealer_disbursal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money paid out to each dealer through drawdowns, with counts and first/last payout."""
-    return dealer_summary(_clean(spark, tables_dir))
+    return dealer_summary(_clean(spark, tables_dir, "id sublan_id entry_date entry_set head account subgroup credit"))
 
 
 def bounce_rate(clean: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ def bounce_rate(clean: DataFrame) -> DataFrame:
 
 def nach_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly direct-debit presentations, bounces and bounce rate across the portfolio."""
-    return bounce_rate(_clean(spark, tables_dir))
+    return bounce_rate(_clean(spark, tables_dir, "id sublan_id entry_date txn_set txn_set_id entry_set"))
 
 
 def closure_details(clean: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def closure_details(clean: DataFrame) -> DataFrame:
 
 def loan_closure_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal settled at closure and how it was settled, per closed loan."""
-    return closure_details(_clean(spark, tables_dir))
+    return closure_details(_clean(spark, tables_dir, "id sublan_id entry_date entry_set account credit"))
 
 
 def instalments_left(clean: DataFrame) -> DataFrame:
@@ -224,7 +226,7 @@ def instalments_left(clean: DataFrame) -> DataFrame:
 
 def loan_instalments_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which billed instalments remain unpaid and how much of each is left."""
-    return instalments_left(_clean(spark, tables_dir))
+    return instalments_left(_clean(spark, tables_dir, "id sublan_id due_date txn_set entry_set account debit credit"))
 
 
 def ledger_statement(clean: DataFrame) -> DataFrame:
@@ -291,7 +293,7 @@ def change_seed(clean: DataFrame) -> DataFrame:
 
 def loan_change_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily full reseed: every loan in the ledger marked as changed."""
-    return change_seed(_clean(spark, tables_dir))
+    return change_seed(_clean(spark, tables_dir, "sublan_id"))
 
 
 def queue_loan_changes(spark: SparkSession, queue_dir: str, seed: DataFrame) -> int:

@@ -15,6 +15,7 @@ from lendlake.operators.eav import pivot_values
 from lendlake.sources.tables import read_table
 
 NACH_KEYS = ("nach_status", "nach_umrn", "nach_mandate_id", "nach_process", "nach_frequency")
+TERMS_COLUMNS = ("id", "sublan_id", "account", "current_meta")
 AGREEMENT_KEYS = ("agreement_process", "agreement_created_date")
 
 
@@ -49,6 +50,22 @@ def loan_mandate_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
                          read_table(spark, tables_dir, "sublan_collection"))
 
 
+def document_terms(document: str) -> Column:
+    """The terms that a parsed terms document (a variant column) states; all NULL for an unreadable one."""
+
+    def leaf(key: str, kind: str = "string") -> Column:
+        text = F.trim(F.try_variant_get(document, f"$.{key}", "string"))
+        return F.try_to_date(text, "yyyy-MM-dd") if kind == "date" else text.try_cast(kind)
+
+    return F.struct(*[leaf(key, kind).alias(name) for name, key, kind in (
+        ("loan_tenure", "tenure", "int"), ("interest_rate", "interest_rate", "decimal(10,2)"),
+        ("next_instalment_date", "next_instalment_date", "date"),
+        ("next_instalment_due_date", "next_instalment_due_date", "date"),
+        ("next_instalment_amount", "next_instalment_amount", "decimal(12,2)"),
+        ("instalments_left", "instalments_left", "int"), ("instalments_total", "instalments_total", "int"),
+        ("instalment_end_date", "end_date", "date"))])
+
+
 def _parsed_json(col: str, path: str) -> Column:
     return F.expr(f"try_variant_get(try_parse_json({col}), '$.{path}', 'string')")
 
@@ -150,7 +167,7 @@ def loan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = static_terms(read_table(spark, tables_dir, "sublan"), read_table(spark, tables_dir, "loan_scheme"),
                      read_table(spark, tables_dir, "lapp_meta"))
-    legs = loan_legs(clean_ledger(read_table(spark, tables_dir, "loan_entries")))
+    legs = loan_legs(clean_ledger(read_table(spark, tables_dir, "loan_entries"), TERMS_COLUMNS))
     doc = legs.filter(F.col("norm_account") == "current meta").groupBy("sublan_id").agg(
         F.max(F.struct("id", "current_meta")).alias("_d"))
     doc = doc.select("sublan_id", F.try_to_date(_parsed_json("_d.current_meta", "end_date"), "yyyy-MM-dd")

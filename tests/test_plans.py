@@ -3,7 +3,8 @@ never form Cartesian products."""
 
 import pytest
 
-from lendlake.plans.loans import daily, monthly, reports
+from lendlake.plans.loans import daily, drawdowns, ledger, monthly, reports, terms
+from lendlake.plans.loans.ledger import DAY_COLUMNS
 from lendlake.plans.origination import attributes, process
 
 JOBS = [monthly.loan_month_balances, monthly.loan_terms_as_of, daily.loan_grace_dpd, daily.loan_daily_observations,
@@ -33,3 +34,51 @@ def test_ledger_scan_is_pruned(spark, sf001):
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     for unused in ("reason", "voucher_no", "txn_ref", "entry_timestamp"):
         assert unused not in scan.split("ReadSchema:")[1]
+
+
+REPORT_COLUMNS = [
+    (reports.loan_vintage_receipts, "id sublan_id entry_date head account debit credit"),
+    (reports.credit_line_utilization, "id lan_id sublan_id entry_date account debit credit"),
+    (reports.dealer_disbursal_summary, "id sublan_id entry_date entry_set head account subgroup debit credit"),
+    (reports.nach_bounce_rate, "id sublan_id entry_date txn_set txn_set_id entry_set debit credit"),
+    (reports.loan_closure_details, "id sublan_id entry_date entry_set account debit credit"),
+    (reports.loan_instalments_left, "id sublan_id entry_date due_date txn_set entry_set account debit credit"),
+    (reports.loan_ledger_statement, " ".join(DAY_COLUMNS)),
+    (reports.portfolio_monthly_summary, " ".join(DAY_COLUMNS)),
+    (drawdowns.loan_drawdown_status, " ".join(drawdowns.STATUS_COLUMNS) + " entry_date debit credit"),
+    (drawdowns.drawdown_dataset, " ".join(drawdowns.DETAIL_COLUMNS)),
+    (terms.loan_terms, " ".join(terms.TERMS_COLUMNS) + " entry_date debit credit"),
+]
+
+
+@pytest.mark.parametrize("job,columns", REPORT_COLUMNS, ids=[j.__name__ for j, _ in REPORT_COLUMNS])
+def test_reports_read_only_their_columns(spark, sf001, job, columns):
+    """The checks for unusable rows read id, loan, value date and amounts besides a report's own columns."""
+    scans = [line.split("ReadSchema: struct<")[1] for line in _plan(job(spark, sf001)).splitlines()
+             if "FileScan parquet" in line and "loan_entries" in line]
+    read = {field.split(":")[0] for scan in scans for field in scan.rstrip(">").split(",") if ":" in field}
+    assert scans and read <= set(columns.split())
+
+
+def test_a_stored_ledger_is_not_shuffled(spark, sf001, tmp_path):
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ledger.store_ledger(spark, sf001, "clean_legs", str(tmp_path / "legs"), buckets=8)
+        stored = ledger.stored_ledger(spark, "clean_legs")
+        assert stored.select(*ledger.LEDGER_COLUMNS).exceptAll(ledger.ledger_ingest(spark, sf001).select(*ledger.LEDGER_COLUMNS)).isEmpty()
+        jobs = {
+            "balances": monthly.month_balances(monthly.month_ledger(ledger.ledger_days(stored))),
+            "ageing": daily.grace_dpd(daily.month_rollup_state(daily.daily_state(ledger.ledger_days(stored), sparse=True))),
+            "left": reports.instalments_left(stored),
+            "closures": reports.closure_details(stored),
+        }
+        for name, job in jobs.items():
+            assert "Exchange" not in _plan(job), name
+        assert sorted(jobs["balances"].collect()) == sorted(monthly.loan_month_balances(spark, sf001).collect())
+        assert sorted(jobs["left"].collect()) == sorted(reports.loan_instalments_left(spark, sf001).collect())
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+        spark.sql("DROP TABLE IF EXISTS clean_legs")
