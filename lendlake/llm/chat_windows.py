@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.rank_files import encoder
+from lendlake.llm.rank_files import encode
 
 START, END = "<|im_start|>", "<|im_end|>"
 BUDGET = 2048
@@ -143,12 +143,10 @@ def formatted(conversations: DataFrame, budget: int = BUDGET, path: str | None =
                         ("loss_starts", pa.list_(pa.int32())), ("loss_ends", pa.list_(pa.int32()))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode_ordinary
-
         def each() -> Iterator[tuple]:
             for conv_id, rows in groupby(_rows(batches), itemgetter(0)):
                 turns = ((role, text) for _, role, text in rows)
-                for k, (held, repeated) in enumerate(windows(turns, lambda text: len(encode(text)), budget)):
+                for k, (held, repeated) in enumerate(windows(turns, lambda text: len(encode(text, path)), budget)):
                     text, starts, ends = formatted_window(held, repeated)
                     yield conv_id, k, text, len(held) - repeated, repeated, starts, ends
 

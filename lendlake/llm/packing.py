@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.llm.batches import text_slices
-from lendlake.llm.rank_files import encoder
+from lendlake.llm.rank_files import encode
 
 CONTEXT = 2048
 PADDING = 50256
@@ -122,7 +122,7 @@ def packed(docs: DataFrame, context: int = CONTEXT, path: str | None = None) ->
         for batch in batches:
             for part in text_slices(batch):
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.array(encoder(path).encode_ordinary(text or ""), dtype="<u2")
+                    ids = np.array(encode(text or "", path), dtype="<u2")
                     for start in range(0, len(ids), context):
                         pieces.append((doc_id, start, ids[start:start + context]))
                     held += len(ids)

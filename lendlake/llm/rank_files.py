@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import tiktoken
@@ -19,3 +20,27 @@ def encoder(path: str | None = None) -> tiktoken.Encoding:
         pairs = (line.split() for line in file)
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+LONG_RUN = 1 << 16
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = re.compile(f"(?<!{BLANK}){BLANK}{{{LONG_RUN},}}")
+
+
+def encode(text: str, path: str | None = None) -> list[int]:
+    """Token ids of a whole text.
+
+    The split pattern runs out of stack on about a million blanks in a row. Long runs of them are
+    therefore found first and encoded on their own, which gives the ids that the pattern would give: a
+    run is one piece, without its last blank if a word follows.
+    """
+    ranks = encoder(path)
+    if len(text) <= LONG_RUN:
+        return ranks.encode_ordinary(text)
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += ranks.encode_ordinary(text[at:run.start()])
+        ids += ranks._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + ranks.encode_ordinary(text[at:])

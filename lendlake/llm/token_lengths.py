@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import text_slices
-from lendlake.llm.rank_files import encoder
+from lendlake.llm.rank_files import encode
 from lendlake.session import materialize
 
 SPAN = 1024
@@ -25,8 +25,7 @@ def length_histogram(docs: DataFrame, path: str | None = None) -> DataFrame:
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                encode = encoder(path).encode_ordinary
-                counts = [len(encode(text)) if text else 0 for text in part.column("text").to_pylist()]
+                counts = [len(encode(text, path)) if text else 0 for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], names=["n_tokens"])
 
     return docs.select("text").mapInArrow(lengths, "n_tokens long").groupBy("n_tokens").agg(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from lendlake.llm import packing, token_lengths
-from lendlake.llm.rank_files import encoder
+from lendlake.llm.rank_files import encode, encoder
 
 TEXTS = [None, "", "a", "one two three " * 900, "日本語 🙂"] + [" ".join(["word"] * k) for k in range(1, 60)] * 2
 
@@ -60,3 +60,13 @@ def test_packed_rows_hold_every_token(spark):
         own = [pieces[place] for place in sorted(pieces) if place[0] == doc_id]
         assert sum(own, []) == encoder().encode_ordinary(text or "")
     assert packing.packed(table(spark).limit(0)).count() == 0
+
+
+def test_long_runs_of_blanks():
+    for run in (" " * 70_000, "\n" * 70_001, "\t \u3000\n" * 20_000, "\r\n" * 40_000):
+        for text in (run, f"word{run}word", f"{run}\x1fword", f"a{run}b c{run}", f"x{run}7{run[:65_000]}!"):
+            assert encode(text) == encoder().encode_ordinary(text)
+    for blank in " \n":
+        text = f"one{blank * 3_000_000}two"
+        assert encoder().decode(encode(text)) == text
+    assert encoder().decode(encode("x" * 3_000_000)) == "x" * 3_000_000
