@@ -2,8 +2,8 @@
 
 Paragraphs pass points for their length and commas to the elements around them, discounted by the
 share of their text that is links. The element with the most points, taken out to the article it
-belongs to, is the main text, together with siblings that score well enough. Parts that are no
-article text wherever they stand (menus, forms, adverts, comments and the like) never enter.
+belongs to, is the main text, together with its siblings, unless they are mostly links. Parts that are
+no article text wherever they stand (menus, forms, adverts, comments and the like) never enter.
 """
 
 from __future__ import annotations
@@ -25,17 +25,27 @@ LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 RAW = frozenset("script style template noscript iframe textarea title svg select option".split())
 # Elements that hold no article text.
 SIDE = frozenset("head nav header footer aside form button dialog menu".split())
-# Words in a class, id or role that mark such parts.
-SIDE_LABEL = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login"
-    r"|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|sharing"
-    r"|sidebar|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
-# "no-sidebar" and "has-comments" say how a page is laid out, not what an element is.
-LAYOUT_LABEL = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+", re.I)
+# A class, id or role marks such a part if it has a word of SIDE_WORDS or EDGE_WORDS and no words but those
+# of the sets below: "related-posts" does, "related-work" doesn't.
+SIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising advertorial alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies disqus login menu modal nav navbar navigation newsletter notice
+    notices pagination popup promo promos promotion related replies search share sharing sidebar social sponsor sponsored
+    subscribe subscription toolbar""".split())
+EDGE_WORDS = frozenset("footer header masthead".split())
+"""Marks of a page's edges, but not of an article's: "site-header" is a side part, "article-header" isn't."""
+PLACE_WORDS = frozenset("""area bar block bottom box button buttons container desktop fixed form global icons inner item items
+    left link links list main message mobile outer page panel primary right secondary section signup site slot sticky top
+    unit user widget widgets wrap wrapper""".split())
+ARTICLE_WORDS = frozenset("article articles blog content entry post posts reader stories story".split())
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+"""Elements that are article text whatever their labels say."""
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
 ARTICLE = frozenset(("article", "main"))
+# Parts of an article that never hold all of it.
+INNER = TEXT_TAGS | frozenset("blockquote dd dl dt figure li ol pre section table tbody td th tr ul".split())
 # An opening tag ends an open element of these kinds.
 ENDS = {
     "p": frozenset(("p",)), "li": frozenset(("li",)), "tr": frozenset(("tr", "td", "th")),
@@ -43,7 +53,17 @@ ENDS = {
     "dd": frozenset(("dt", "dd")),
 }
 SCOPES = frozenset("html body div section article main table ul ol dl blockquote td th".split())
-SIBLING_SHARE = 0.2
+
+
+def marks_side(labels: str) -> bool:
+    """Whether one of the labels of an element says that it is no article text."""
+    for label in labels.split():
+        words = {word.lower() for word in WORDS.findall(label)}
+        if words & SIDE_WORDS and words <= SIDE_WORDS | EDGE_WORDS | PLACE_WORDS | ARTICLE_WORDS:
+            return True
+        if words & EDGE_WORDS and words <= EDGE_WORDS | PLACE_WORDS:
+            return True
+    return False
 
 
 class Element:
@@ -107,7 +127,7 @@ def blocks(html: str) -> list[tuple[Element, str, int]]:
         if node.parent and node.tag in ends:
             here = node.parent
         labels = " ".join("".join(m) for m in LABELS.findall(tag[3])) if "=" in tag[3] else ""
-        side = name in SIDE or bool(labels and name not in ("html", "body") and SIDE_LABEL.search(LAYOUT_LABEL.sub("", labels)))
+        side = name in SIDE or (name not in TEXT_TAGS | {"html", "body"} and marks_side(labels))
         here = Element(name, here, here.side or side, here.linked or name == "a")
 
 
@@ -136,20 +156,32 @@ def main_text(html: str | None) -> str:
         if node.tag in ARTICLE:
             best = node
         node = node.parent
-    least = SIBLING_SHARE * score(best)
-    chosen = {best} | {node for node in elements if node.parent is best.parent and node.parent
-                       and score(node) >= least and best.tag not in ARTICLE | {"body", "html"}}
-    chosen |= {node for node in elements if node.tag in ARTICLE and node.parent is best.parent}
-
-    def inside(node: Element | None) -> bool:
-        while node and node not in chosen:
-            node = node.parent
-        return node is not None
-
-    paragraphs = best.parent if best.tag not in ARTICLE else None
-    return " ".join(text for around, text, links in found
-                    if inside(around) or (paragraphs and around.parent is paragraphs and around.tag == "p"
-                                          and 2 * links < len(text)))
+    while best.tag in INNER and best.parent:
+        best = best.parent
+    # The article can be spread over the best element's siblings; those that are mostly links aren't part of it.
+    whole = best.parent if best.parent and best.tag not in ARTICLE | {"body", "html"} else best
+    if best.tag in ARTICLE and any(node.tag in ARTICLE and node.parent is best.parent for node in elements if node is not best):
+        whole = best.parent
+    parts: dict[Element, list[int]] = {}
+    places = []
+    for around, text, links in found:
+        part = around
+        while part and part is not whole and part.parent is not whole:
+            part = part.parent
+        places.append(part)
+        if part:
+            sums = parts.setdefault(part, [0, 0])
+            sums[0] += len(text)
+            sums[1] += links
+
+    def belongs(part: Element | None) -> bool:
+        if part is None or part is best or whole is best:
+            return part is not None
+        if best.tag in ARTICLE:
+            return part.tag in ARTICLE
+        return 2 * parts[part][1] < parts[part][0]
+
+    return " ".join(text for part, (_, text, _) in zip(places, found) if belongs(part))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

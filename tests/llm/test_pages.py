@@ -1,8 +1,11 @@
 """Archives read back as written, and main texts of made-up pages."""
 
 import hashlib
+import random
 import zlib
 
+import pytest
+
 from lendlake.llm import warc_archives
 from lendlake.llm.main_text import extracted, main_text
 
@@ -50,3 +53,33 @@ def test_main_text_leaves_out_everything_around(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>a<p>b", "x")],
                                   "page_id long, url string, html string, text string")
     assert {tuple(r) for r in extracted(pages).collect()} == {(1, None, ""), (None, "u", "a b")}
+
+
+def test_labels_are_read_as_a_whole():
+    long = "<p>" + "Some words, then more. " * 20 + "</p>"
+    page = f"""<article><div class="article-header"><h1>Title</h1></div>{long}<h2 id="related-work">Related work</h2><p>A.</p>
+      <section id="social-impact"><p>B.</p></section><div class="related-posts">C</div><div id="socialShare">D</div></article>"""
+    assert main_text(page) == "Title " + ("Some words, then more. " * 20) + "Related work A. B."
+
+
+SIDES = ["<nav><a href=/>Home</a> text</nav>", "<div class='ad slot-3'>Buy, now, cheap.</div>", "<aside><p>Other, things.</p></aside>",
+         "<div id=cookie-notice><p>We store, as you know, cookies.</p></div>", "<form><p>Mail</p><input></form>",
+         "<ul><li><a href=/a>More of this</a><li><a href=/b>And of that</a></ul>", "<script>var a = '<p>x</p>'</script>",
+         "<section class='post comments'><p>Readers, too, write, with, commas.</p></section>", "<!-- <p>gone</p> -->"]
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div", "div class=content"])
+def test_made_up_articles_come_back_whole(around):
+    pick = random.Random(around)
+    for _ in range(300):
+        texts, body = [], ""
+        for n in range(pick.randrange(1, 6)):
+            part = ""
+            for tag in pick.choices(["p", "p", "p", "h2", "blockquote", "pre"], k=pick.randrange(1, 8)):
+                text = " ".join(pick.choices(["word", "two,", "more.", "üß", "7", "related", "comments"], k=pick.choice([1, 5, 80])))
+                texts.append(text)
+                part += f"<{tag}>{text}</{tag}>\n"
+            body += part if pick.random() < 0.3 else f"<section id=part-{n}>{part}</section>"
+        before, after = (" ".join(pick.sample(SIDES, 3)) for _ in "ab")
+        page = f"<html><body>{before}<{around}>{body}</{around.split()[0]}>{after}<footer>(c)</footer></body></html>"
+        assert main_text(page) == " ".join(texts)
