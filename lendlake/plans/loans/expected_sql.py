@@ -154,7 +154,7 @@ SELECT sublan_id, obs_month, moratorium_month,
 LOAN_TERMS_AS_OF_SQL = LEDGER_SPINE + """
 , last_doc AS (
 SELECT sublan_id, obs_month,
-  arg_max(CASE WHEN a = 'current meta' THEN current_meta END, CASE WHEN a = 'current meta' THEN id END) AS doc,
+  arg_max_null(CASE WHEN a = 'current meta' THEN current_meta END, CASE WHEN a = 'current meta' THEN id END) AS doc,
   max(CASE WHEN a = 'current meta' THEN id END) AS doc_id
 FROM sl GROUP BY sublan_id, obs_month),
 j AS (SELECT sublan_id, obs_month, CASE WHEN json_valid(doc) THEN CAST(doc AS JSON) END AS d FROM last_doc)
@@ -700,3 +700,33 @@ SELECT month, head, account,
              WHERE e.head = m.head AND e.account = m.account AND e.month <= m.month) AS DECIMAL(38,2)) AS closing_balance
 FROM m
 """
+
+ASSET_QUALITY_REPORT_SQL = GRACE_STATE + """
+, partner AS (
+  SELECT object_id AS sublan_id,
+    CASE WHEN count(*) FILTER (coll_type = 'core' AND meta_key = 'product_id' AND meta_value IS NOT NULL) > 0
+      THEN max(meta_value) FILTER (coll_type = 'core' AND meta_key = 'nbfc')
+      ELSE max(meta_value) FILTER (coll_type = 'sublan' AND meta_key = 'nbfc') END AS nbfc
+  FROM sublan WHERE coll_id = 'sublan' GROUP BY object_id),
+classes AS (
+  SELECT obs_month, CASE WHEN trim(nbfc) <> '' THEN nbfc END AS nbfc,
+    CASE WHEN dpd_days <= 30 THEN 'Standard' WHEN dpd_days <= 60 THEN 'SMA1' WHEN dpd_days <= 90 THEN 'SMA2'
+      WHEN dpd_days <= 365 THEN 'SubStandard' ELSE 'Doubtful' END AS loan_quality,
+    count(*) AS loans, CAST(sum(closing_principal) AS DECIMAL(38,2)) AS principal
+  FROM grace LEFT JOIN partner USING (sublan_id) GROUP BY ALL)
+SELECT *, CAST(principal AS DOUBLE) / nullif(CAST(sum(principal) OVER (PARTITION BY obs_month, nbfc) AS DOUBLE), 0) AS principal_share
+FROM classes
+"""
+
+COLLECTION_FORECAST_SQL = f"""
+WITH terms AS ({LOAN_TERMS_AS_OF_SQL}),
+loans AS (
+  SELECT date_trunc('month', next_instalment_due_date) AS due, instalments_left AS n, next_instalment_amount AS amount
+  FROM terms WHERE sublan_id NOT IN (SELECT sublan_id FROM loan_entries WHERE lower(trim(account)) = 'closed')
+  QUALIFY row_number() OVER (PARTITION BY sublan_id ORDER BY obs_month DESC) = 1),
+months AS (
+  SELECT strftime(due + to_months(CAST(k AS INTEGER)), '%Y%m') AS due_month, amount
+  FROM loans, unnest(range(n)) AS t(k) WHERE due IS NOT NULL AND amount IS NOT NULL)
+SELECT due_month, count(*) AS loans, CAST(sum(amount) AS DECIMAL(38,2)) AS expected_amount
+FROM months WHERE due_month > '202312' GROUP BY due_month
+"""

@@ -161,6 +161,14 @@ def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) ->
     )
 
 
+def lending_partner(sublan: DataFrame) -> DataFrame:
+    """``sublan_id, nbfc``: the partner that carries each loan, from the layout its terms are stored in."""
+    loans = pivot_values(sublan.filter(F.col("coll_id") == "sublan"), {
+        "product_id": _k("product_id", "core"), "core_nbfc": _k("nbfc", "core"), "scheme_nbfc": _k("nbfc", "sublan")})
+    return loans.select(F.col("object_id").alias("sublan_id"),
+                        F.when(F.col("product_id").isNotNull(), F.col("core_nbfc")).otherwise(F.col("scheme_nbfc")).alias("nbfc"))
+
+
 def loan_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Static loan terms per loan from the product or scheme layout."""
     from lendlake.plans.loans.ledger import clean_ledger, loan_legs

@@ -16,6 +16,8 @@ from lendlake.functions.text import blank_to_null, cut, norm
 from lendlake.plans.origination.attributes import CLEAN_KEYS, current_values, typed_fields, zipcode
 from lendlake.plans.origination.links import credit_exposure, ops_process, outreach_counters, verification_checks
 from lendlake.plans.origination.process import activity_span, funnel_milestones
+from lendlake.plans.retention.archive import read_documents, restored_attributes
+from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
 
 # (column, attribute key, cut length or None, blank becomes NULL)
@@ -146,6 +148,59 @@ def personal_table(meta: DataFrame) -> DataFrame:
                        *[zipcode(code).alias(code) for code in codes])
 
 
+ZIPCODES = ("home_zipcode", "office_zipcode", "business_zipcode")
+# Columns that become NULL with their attribute. All others keep what is stored when it is missing.
+FOLLOWING = ("fathers_name", "mothers_maiden_name", "aadhar_uid", "permanent_address1", "permanent_address2",
+             "permanent_city", "permanent_zipcode")
+
+
+def personal_values(attributes: DataFrame) -> DataFrame:
+    """The personal columns of each object from one value a key (the greatest, if there are several).
+
+    NULL stands for a missing attribute, '' for one stored as NULL. ``_current`` tells applications
+    that aren't archived.
+    """
+    key, value = F.col("meta_key"), F.coalesce("meta_value", F.lit(""))
+    keys = {field[1] for field in PERSONAL_FIELDS} | {*ZIPCODES, "lapp_id", "is_archived"}
+    wide = attributes.filter("coll_id = 'lapp'").groupBy("object_id").agg(
+        *[F.max(F.when(key == k, value)).alias(k) for k in sorted(keys)])
+    columns = []
+    for field in PERSONAL_FIELDS:
+        columns.append(_field(*field))
+        code = field[0].replace("_city", "_zipcode")
+        if code != field[0] and code in ZIPCODES:
+            columns.append(zipcode(code).alias(code))
+    archived = F.coalesce(norm("is_archived") == "yes", F.lit(False))
+    return wide.select(F.col("object_id").alias("lapp_id"), *columns, (F.col("lapp_id").isNotNull() & ~archived).alias("_current"))
+
+
+def archived_personal(archive: DataFrame) -> DataFrame:
+    """The personal table's rows of archived applications, read from their documents."""
+    documents = read_documents(archive.filter("object_type = 'lapp'")).filter(F.col("rows").isNotNull())
+    values = personal_values(restored_attributes(documents)).drop("_current")
+    return documents.select(F.col("object_id").alias("lapp_id")).join(values, "lapp_id", "left")
+
+
+def refreshed_personal(meta: DataFrame, stored: DataFrame) -> DataFrame:
+    """The personal table ``stored`` with the rows of all unarchived applications of ``meta`` brought up to date."""
+    new = personal_values(current_values(meta, "lapp")).filter("_current").drop("_current")
+    both = new.alias("new").join(stored.alias("old"), F.col("new.lapp_id") == F.col("old.lapp_id"), "full")
+    kept = F.col("new.lapp_id").isNull()
+
+    def value(name: str) -> Column:
+        if name in FOLLOWING:
+            return F.when(kept, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}"))
+        return F.coalesce(F.col(f"new.{name}"), F.col(f"old.{name}"))
+
+    return both.select(*[value(name).alias(name) for name in new.columns])
+
+
+def publish_personal(spark: SparkSession, table_dir: str, meta: DataFrame, archive: DataFrame) -> int:
+    """Write the next version of the personal table; the first starts from the archived documents."""
+    return sinks.publish(spark, table_dir, lambda current: refreshed_personal(
+        meta, archived_personal(archive) if current is None else current))
+
+
 # The tables that application_table takes after the attributes.
 OTHER_TABLES = ("process_turnaround", "sublan", "sublan_collection", "credit_accounts", "callcenter_queue",
                 "all_apps_dataset")
@@ -160,3 +215,9 @@ def application_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_personal_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal table: identity, address, bank and business fields per application."""
     return personal_table(read_table(spark, tables_dir, "lapp_meta"))
+
+
+def application_personal_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal table after a refresh: current applications, and archived ones as their documents state them."""
+    return refreshed_personal(read_table(spark, tables_dir, "lapp_meta"),
+                              archived_personal(read_table(spark, tables_dir, "object_archive")))

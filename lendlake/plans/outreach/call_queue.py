@@ -124,6 +124,7 @@ def enqueue(cands: DataFrame, lapp_cur: DataFrame, lead_cur: DataFrame) -> DataF
     new = cands.filter(F.col("open_count") == 0)
 
     def details(cur: DataFrame, kind: str, date_key: str) -> DataFrame:
+        cur = cur.join(new.filter(F.col("object_type") == kind).select("object_id"), "object_id", "left_semi")
         keys = ["personal_email", "loan_city", date_key, "channel_code", "req_scheme_id"]
         w = pivot_values(cur, {k: F.col("meta_key") == k for k in keys}, value=F.coalesce("meta_value", F.lit("")))
         app = kind == "lapp"

@@ -4,8 +4,8 @@ Every inserted, updated or deleted post is logged with its name, title, last edi
 without one is not logged) and a half-hour stamp: ``yyyyMMddHH`` followed by ``30`` when the minute
 is past 30, else ``00`` (minute 30 itself falls in the ``00`` half).
 
-Changes can arrive more than once. Each micro-batch is written to its own folder keyed by batch id,
-so a replay rewrites the same rows, and readers of the log keep one row per change.
+Changes can arrive more than once. The stream remembers the ids it has seen and drops repeats. Each
+micro-batch is written to its own folder keyed by batch id, so a replay rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ def log_post_changes(spark: SparkSession, tables_dir: str, run_dir: str, files_p
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         change_log(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    (stream_table(spark, tables_dir, "wp_post_changes", files_per_batch).writeStream.foreachBatch(each_batch)
+    changes = stream_table(spark, tables_dir, "wp_post_changes", files_per_batch).dropDuplicates(["change_id"])
+    (changes.writeStream.foreachBatch(each_batch)
      .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out_dir).drop("batch").distinct()
+    return spark.read.parquet(out_dir).drop("batch")
 
 
 def post_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,60 @@ def test_duplicates_close_only_their_own_type(spark):
         ("A1", "lapp", "initiated", "closed"), ("A2", "lapp", "Open ", "closed"), ("A5", "lapp", "initiated", "open")}
 
 
+def test_a_queue_run_writes_the_queue_and_both_stores(spark, tmp_path):
+    # Applications, leads and queue rows are made up for this test.
+    tables, ended = str(tmp_path / "tables"), "2023-12-30 10:00:00"
+    app = {"cc_queue": "initiated", "lapp_stage": "channel-app", "lapp_status": "x", "turnaround_end": ended}
+    attributes(spark, {
+        "new": app | {"mobile_number": "9000000001", "loan_city": "pune", "lapp_date": "2023-12-30"},
+        "done": {"cc_queue": "open", "lapp_stage": "cpv", "mobile_number": "9000000002"},
+        "queued": app | {"mobile_number": "9000000003"}}).write.parquet(f"{tables}/lapp_meta.parquet")
+    attributes(spark, {"lead": {"cc_queue": "initiated", "lead_stage": "lead", "mobile_number": "9000000004", "turnaround_end": ended}},
+               "lead").write.parquet(f"{tables}/lead_meta.parquet")
+    names = SCHEMAS["callcenter_queue"].fieldNames()
+    old = {"agency": "A", "stage": "open", "status": "s", "object_date": date(2023, 12, 1), "object_type": "lapp",
+           "email_count": 0, "sms_count": 0, "calling_count": 3}
+    rows = [old | {"object_id": "done", "mobile_number": "9000000002"}, old | {"object_id": "queued", "mobile_number": "9000000003"}]
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SCHEMAS["callcenter_queue"]).write.parquet(
+        f"{tables}/callcenter_queue.parquet")
+    spark.createDataFrame([("new", "B"), ("lead", "C")], SCHEMAS["call_center_agencies"]).write.parquet(
+        f"{tables}/call_center_agencies.parquet")
+    folders = [str(tmp_path / name) for name in ("queue", "lapp", "lead")]
+    call_queue.publish_queue_run(spark, tables, *folders)
+    queue, lapp, lead = (sinks.read_latest(spark, folder) for folder in folders)
+    assert {(r.object_id, r.object_type, r.agency, r.stage, r.reason, r.loan_city, r.calling_count) for r in queue.collect()} == {
+        ("new", "lapp", "B", "open", None, "pune", 0), ("lead", "lead", "C", "open", None, None, 0),
+        ("done", "lapp", "A", "closed", "Application moved ahead", None, 3), ("queued", "lapp", "A", "open", None, None, 3)}
+    for kind, store, expected in (("lapp", lapp, {("new", "open"), ("done", "closed")}), ("lead", lead, {("lead", "open")})):
+        added = store.exceptAll(read_table(spark, tables, f"{kind}_meta"))
+        assert {(r.object_id, r.meta_value) for r in added.collect()} == expected
+        assert read_table(spark, tables, f"{kind}_meta").exceptAll(store).isEmpty()
+
+
+def test_personal_details_outlive_their_attributes(spark, tmp_path):
+    # Personal details made up for this test.
+    def row(key, value):
+        return {"coll_id": "lapp", "coll_type": "t", "meta_key": key, "meta_value": value}
+
+    kept = [row("full_name", "Old"), row("pan_card", "P1"), row("home_city", "Pune"), row("fathers_name", "F"), row("home_zipcode", "411001"),
+            row("full_name", "A name")]
+    docs = {"A1": json.dumps(kept), "A2": json.dumps(kept), "A3": "[]", "A4": "[cut"}
+    held = spark.createDataFrame([(name, "lapp", None, STAMP, None, doc, 1, 1) for name, doc in docs.items()], SCHEMAS["object_archive"])
+    meta = attributes(spark, {
+        "A1": {"lapp_id": "A1", "full_name": None, "pan_card": " ", "mobile_number": "9" * 20, "home_zipcode": "560001"},
+        "A2": {"lapp_id": "A2", "is_archived": "Yes ", "full_name": "ignored"},
+        "A5": {"lapp_id": "A5", "ip": "::1", "aadhar_uid": ""}, "A6": {"full_name": "no application id"}})
+    table = str(tmp_path / "personal")
+    names = ("full_name", "pan_card", "home_city", "fathers_name", "home_zipcode", "mobile_number", "ip", "aadhar_uid")
+    expected = {"A1": ("", "P1", "Pune", None, 560001, "9" * 15, None, None), "A2": ("Old", "P1", "Pune", "F", 411001, None, None, None),
+                "A3": (None,) * 8, "A5": (None, None, None, None, None, None, "::1", None)}
+    for _ in range(2):  # a second refresh changes nothing
+        datasets.publish_personal(spark, table, meta, held)
+        assert {r.lapp_id: tuple(r[n] for n in names) for r in sinks.read_latest(spark, table).collect()} == expected
+    (value,) = datasets.personal_table(meta.filter("object_id = 'A1'")).collect()
+    assert (value.full_name, value.pan_card, value.mobile_number, value.home_zipcode) == ("", None, "9" * 15, 560001)
+
+
 def test_a_trailing_line_break_makes_a_mobile_invalid(spark):
     rows = spark.createDataFrame([("9000000001",), ("9000000001\n",)], "m string").select(mobile_validity("m").alias("v"))
     assert [r.v for r in rows.collect()] == ["valid", "invalid"]
