@@ -32,6 +32,7 @@ from lendlake.session import materialize
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+MOST_WEIGHT = 2
 CELLS = 1 << 20
 ROUNDING = 1e-6
 
@@ -48,6 +49,12 @@ def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return keys & np.uint64((1 << 44) - 1), (keys >> np.uint64(44)).astype(np.int64), times
 
 
+def weight(times: np.ndarray) -> np.ndarray:
+    """Weight of a shingle that occurs ``times``: up to MOST_WEIGHT, so that texts that differ only in how
+    often they repeat a passage still share most of their signatures."""
+    return np.minimum(1 + np.log(times), MOST_WEIGHT)
+
+
 def prob_minhash(shingles: np.ndarray, owner: np.ndarray, weights: np.ndarray, n_texts: int,
                  slots: int) -> np.ndarray:
     """Signatures (n_texts x slots): the shingle that arrives first on each slot; 0 without shingles."""
@@ -90,8 +97,7 @@ def signed(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
             for part in text_slices(batch):
                 shingles, owner, times = weighted_shingles(part.column("text"))
                 found = np.unique(owner)
-                marks = prob_minhash(shingles, np.searchsorted(found, owner), 1 + np.log(times),
-                                     len(found), bands * rows)
+                marks = prob_minhash(shingles, np.searchsorted(found, owner), weight(times), len(found), bands * rows)
                 keys = band_keys(marks, bands, rows)
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, keys.size + 1, bands, dtype=np.int32), pa.array(keys.reshape(-1)))

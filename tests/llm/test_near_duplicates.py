@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
+
+from lendlake.llm import near_duplicates as near
 from lendlake.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, group_id string"
@@ -76,3 +79,16 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert got == [(1, 1, 2), (2, 1, 2)]
     assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 1]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_passage_does_not_part_copies():
+    # Pairs made up for this test: the same words, but one text says a fifth of them 400 times.
+    pick, together = random.Random(8), 0
+    for _ in range(300):
+        words = pick.choices([f"w{k}" for k in range(5000)], k=100)
+        texts = pa.array([" ".join(words[:20] * 400 + words[20:]), " ".join(words)])
+        shingles, owner, times = near.weighted_shingles(texts)
+        marks = near.prob_minhash(shingles, owner, near.weight(times), 2, near.BANDS * near.ROWS)
+        one, other = near.band_keys(marks, near.BANDS, near.ROWS)
+        together += bool(set(one.tolist()) & set(other.tolist()))
+    assert together >= 297
