@@ -121,7 +121,11 @@ def store_ledger(spark: SparkSession, tables_dir: str, table: str, path: str, bu
 
 
 def stored_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The clean ledger of a table written by :func:`store_ledger`, for any job that takes clean legs."""
+    """The clean ledger of a table written by :func:`store_ledger`, for any job that takes clean legs.
+
+    Joins on loan and day need no shuffle either if ``spark.sql.requireAllClusterKeysForCoPartition`` is
+    false. Leave it true where single loans hold much of the ledger, so that their days are dealt out.
+    """
     return with_norms(spark.table(table))
 
 

@@ -23,6 +23,9 @@ from lendlake.plans.loans.monthly import month_ledger
 from lendlake.session import materialize
 from lendlake.sources.tables import read_table
 
+ID_BLOCK_BITS = 20
+"""Running totals over a loan's legs are cut at every 2**ID_BLOCK_BITS leg ids."""
+
 D22 = T.DecimalType(22, 2)
 D32 = T.DecimalType(32, 2)
 
@@ -200,28 +203,32 @@ def loan_closure_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def instalments_left(clean: DataFrame) -> DataFrame:
-    """Unpaid billed instalments after applying all instalment receipts oldest first."""
+    """Unpaid billed instalments after applying all instalment receipts oldest first.
+
+    Running totals have two levels: sums of blocks of leg ids, then the legs of each block. So the legs
+    of one loan are spread over many tasks; only its block sums meet.
+    """
     legs = loan_legs(clean)
     is_debit = ((F.col("norm_txn_set") == "monthly instalment") & (F.col("norm_entry_set") == "instalment")
                 & (F.col("norm_account") == "loan account monthly instalment") & (F.col("debit") > 0))
     is_receipt = ((F.col("norm_entry_set") == "receipt")
                   & (F.col("norm_account") == "loan account instalment dues") & (F.col("credit") > 0))
     rel = legs.filter(is_debit | is_receipt).select(
-        "sublan_id", "id", "due_date", "debit", cents("debit").alias("_d"), cents("credit").alias("_c"),
-        is_debit.alias("is_debit"))
-    loan = Window.partitionBy("sublan_id")
-    running = Window.partitionBy("sublan_id").orderBy("id").rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    rel = rel.withColumns({
-        "_r": F.coalesce(F.sum(F.when(~F.col("is_debit"), F.col("_c"))).over(loan), F.lit(0)),
-        "_s": F.sum(F.when(F.col("is_debit"), F.col("_d")).otherwise(0)).over(running),
-    })
-    left = rel.filter(F.col("is_debit") & (F.col("_s") > F.col("_r"))).withColumn(
-        "_left", F.least(F.col("_d"), F.col("_s") - F.col("_r")))
-    return left.select(
-        "sublan_id", "id", "due_date", "debit", from_cents("_left").alias("left_amount"),
-        F.count("*").over(loan).cast("long").alias("instalments_left"),
-        from_cents(F.sum("_left").over(loan), 32).alias("total_left"))
+        "sublan_id", "id", "due_date", "debit", F.shiftright("id", ID_BLOCK_BITS).alias("_block"),
+        F.when(is_debit, cents("debit")).alias("_d"), F.when(~is_debit, cents("credit")).alias("_c"))
+    loan, order = Window.partitionBy("sublan_id"), Window.partitionBy("sublan_id").orderBy("_block")
+    blocks = rel.groupBy("sublan_id", "_block").agg(F.sum("_d").alias("_d"), F.sum("_c").alias("_c")).select(
+        "sublan_id", "_block",
+        F.coalesce(F.sum("_d").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_c").over(loan), F.lit(0)).alias("_r"), F.sum("_d").over(loan).alias("_billed"))
+    within = Window.partitionBy("sublan_id", "_block").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = (rel.filter(F.col("_d").isNotNull()).join(blocks, ["sublan_id", "_block"])
+            .withColumn("_s", F.col("_before") + F.sum("_d").over(within)).filter(F.col("_s") > F.col("_r")))
+    counts = left.groupBy("sublan_id").agg(F.count("*").alias("instalments_left"))
+    return left.join(counts, "sublan_id").select(
+        "sublan_id", "id", "due_date", "debit",
+        from_cents(F.least(F.col("_d"), F.col("_s") - F.col("_r"))).alias("left_amount"), "instalments_left",
+        from_cents(F.col("_billed") - F.col("_r"), 32).alias("total_left"))
 
 
 def loan_instalments_left(spark: SparkSession, tables_dir: str) -> DataFrame:

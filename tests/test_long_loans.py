@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from builders import frame, instalment, leg, payment
 
-from lendlake.plans.loans import daily
+from lendlake.plans.loans import daily, reports
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -33,3 +33,19 @@ def test_many_reversals_in_a_long_loan(spark):
         bucket = bucket if bucket > 0 and r["_comp"] == 1 else 0
         assert r.closing_instalment == bucket
     assert floors > 50
+
+
+def test_instalments_left_do_not_depend_on_blocks(spark, monkeypatch):
+    # Two loans made up for this test, one with half of its instalments paid and one with more paid than billed.
+    rows = []
+    for k in range(60):
+        day = (date(2020, 1, 1) + timedelta(days=30 * k)).isoformat()
+        rows += instalment(day, 100 + k, 7) + payment(day, 40 + k // 2)
+        rows += instalment(day, 50, 5, sublan_id="SL2") + payment(day, 60, sublan_id="SL2")
+    clean = clean_ledger(frame(spark, rows))
+    whole = sorted(reports.instalments_left(clean).collect())
+    owed = sum(107 + k - 40 - k // 2 for k in range(60))
+    assert {r.sublan_id for r in whole} == {"SL1"} and {r.instalments_left for r in whole} == {len(whole)}
+    assert sum(r.left_amount for r in whole) == owed == whole[0].total_left
+    monkeypatch.setattr(reports, "ID_BLOCK_BITS", 4)
+    assert sorted(reports.instalments_left(clean).collect()) == whole
