@@ -20,6 +20,9 @@ STEPS = 16
 NEVER = 4095
 """The code of probability zero."""
 
+SPARE_BITS = 2
+"""With 1, a number takes the least room; each one more halves how many share their high bits."""
+
 U64 = np.uint64
 
 
@@ -79,7 +82,7 @@ class EliasFano:
     def of(cls, values: np.ndarray) -> "EliasFano":
         n = len(values)
         top = int(values[-1]) if n else 0
-        bits = max((top // max(n, 1)).bit_length() - 1, 0)
+        bits = max((top // max(n, 1)).bit_length() - SPARE_BITS, 0)
         low = np.zeros(n * bits // 64 + 2, dtype=U64)
         if bits and n:
             at = np.arange(n) * bits
@@ -260,7 +263,7 @@ class Trie:
         """The trie of a file, mapped into memory."""
         with open(path, "rb") as file:
             line = file.readline()
-        head, data, at, arrays = json.loads(line), np.memmap(path, mode="r"), len(line), {}
+        head, data, at, arrays = json.loads(line), np.asarray(np.memmap(path, mode="r")), len(line), {}
         for name, kind, length in head["arrays"]:
             size = np.dtype(kind).itemsize * length
             arrays[name] = data[at:at + size].view(kind)
