@@ -36,7 +36,7 @@ from lendlake.session import materialize
 
 BLOCK_BYTES = 1 << 23
 WORD_SHARD_BYTES = 1 << 26
-TRIE_SHARD_BYTES = 10_000_000
+TRIE_SHARD_BYTES = 6_000_000
 """Text for each block, for each shard of the vocabulary and for each trie."""
 CLASS_TOKENS = 1 << 20
 
