@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendlake.llm.batches import SLICE_BYTES, text_slices
 
@@ -36,6 +38,9 @@ KNOWN_CHUNKS = 150_000
 # str.split also parts text at these control characters, which are not white space here.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 SOLID = regex.compile(r"\S+")
+# Outside these blocks (Latin, Greek, Cyrillic, punctuation, East Asian) Unicode versions differ in which
+# characters are letters, have a small form or combine. There the tokenizer file's own rules are run.
+UNSETTLED = re.compile(r"[^\x00-\u052f\u2000-\u206f\u3000-\u9fff\uac00-\ud7a3]")
 
 
 def byte_letters() -> list[str]:
@@ -58,6 +63,7 @@ class Vocabulary:
         self.strings = pa.array([by_id.get(number, "") for number in range(max(by_id) + 1)])
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.rules = Tokenizer.from_file(path)
         self.letters = dict(enumerate(byte_letters()))
 
         shapes = {s: c + end for c in self.letters.values() for s, end in ((c, ""), (c + suffix, END))}
@@ -148,7 +154,10 @@ class Vocabulary:
 
     def chunk_ids(self, chunk: str) -> list[int]:
         """Ids of text without white space, in lower case."""
-        words = self.word_pattern.findall(chunk)
+        if UNSETTLED.search(chunk):
+            words = [chunk[a:b] for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(chunk)]
+        else:
+            words = self.word_pattern.findall(chunk)
         if words == [chunk]:
             return self.encode_word(chunk.encode().decode("latin-1").translate(self.letters) + END)
         ids: list[int] = []
@@ -160,12 +169,20 @@ class Vocabulary:
     def chunks(self, text: str) -> list[str]:
         """Keys of ``known`` for a text: its parts between white space, and special tokens after a blank."""
         if not any(token in text for token in self.special):
-            return plain_chunks(text)
+            return self.plain_chunks(text)
         keys = []
         for k, piece in enumerate(self.special_pattern.split(text)):
-            keys += [" " + piece] if k % 2 else plain_chunks(piece)
+            keys += [" " + piece] if k % 2 else self.plain_chunks(piece)
         return keys
 
+    def plain_chunks(self, text: str) -> list[str]:
+        """Normalised text between white space. Every sigma becomes the same small letter."""
+        if UNSETTLED.search(text):
+            text = self.rules.normalizer.normalize_str(text)
+        else:
+            text = normalize("NFC", text).replace("Σ", "σ").lower()
+        return SOLID.findall(text) if SEPARATORS.search(text) else text.split()
+
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of each text; a null text has none."""
         if len(self.known) > KNOWN_CHUNKS:
@@ -204,12 +221,6 @@ class _Chunks(dict):
         return code
 
 
-def plain_chunks(text: str) -> list[str]:
-    """Normalised text between white space. Every sigma becomes the same small letter."""
-    text = normalize("NFC", text).replace("Σ", "σ").lower()
-    return SOLID.findall(text) if SEPARATORS.search(text) else text.split()
-
-
 @lru_cache(maxsize=2)
 def vocabulary(path: str | None = None) -> Vocabulary:
     """The tokenizer file at ``path``, by default TOKENIZER_FILE in the folder TOKENIZER_DIR names."""

@@ -48,3 +48,18 @@ def test_tables_round_trip(spark, library):
                        for (d, _, _), i in zip(rows, expected(library, [t for _, t, _ in rows]))), key=str)
         assert got == want
     assert bpe.encoded(docs.limit(0)).count() == 0
+
+
+def test_every_character_matches_the_library(library):
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(letters), 50_000):
+        texts = [f"a{c}b {c}1" for c in letters[start:start + 50_000]]
+        got, want = bpe.vocabulary().encode(texts).to_pylist(), expected(library, texts)
+        assert [t for t, a, b in zip(texts, got, want) if a != b] == []
+
+
+def test_combining_marks_match_the_library(library):
+    pick = random.Random(9)
+    marks = [chr(c) for c in [*range(0x300, 0x370), *range(0x897, 0x8A0), *range(0x1AB0, 0x1AD0), 0x5B0, 0x11930, 0x3099]]
+    texts = ["".join(pick.choice("aEσΩиİ가か\U00011935ק") + "".join(pick.choices(marks, k=3)) for _ in range(4)) for _ in range(5000)]
+    assert bpe.vocabulary().encode(texts).to_pylist() == expected(library, texts)
