@@ -20,6 +20,7 @@ from lendlake.session import materialize
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
 BUCKETS = 4096
+LEAST_WEIGHT = 0.25
 SEED = 17
 
 
@@ -29,8 +30,8 @@ def text_size(text: Column) -> Column:
 
 
 def quality_weight(chars: Column, size: Column) -> Column:
-    """How strongly a document is drawn: 1 for usual mean word lengths, 0.25 for others."""
-    return F.when(chars.between(3 * size, 12 * size), F.lit(1.0)).otherwise(F.lit(0.25))
+    """How strongly a document is drawn: 1 for usual mean word lengths, LEAST_WEIGHT for others."""
+    return F.when(chars.between(3 * size, 12 * size), F.lit(1.0)).otherwise(F.lit(LEAST_WEIGHT))
 
 
 def cycled_weights(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -71,9 +72,10 @@ def words_taken(docs: DataFrame, targets: DataFrame, buckets: int = BUCKETS) ->
     """Adds ``taken``, the words the mix takes of each row of ``source, size, key, tie``.
 
     ``targets`` has ``source, source_size, target``. The document at which a budget ends gives
-    only the words still missing, so a source's words add up to its rounded target.
+    only the words still missing, so a source's words add up to its rounded target. Buckets are even
+    for keys of LEAST_WEIGHT; of those with weight 1, one holds at most 1 / LEAST_WEIGHT times as many.
     """
-    bucket = F.floor((1 - F.exp(-F.col("key"))) * buckets)
+    bucket = F.floor((1 - F.exp(-LEAST_WEIGHT * F.col("key"))) * buckets)
     placed = docs.withColumn("bucket", F.least(bucket, F.lit(buckets - 1)))
     budget = F.round("target").cast("long")
     plan = targets.select(
