@@ -283,13 +283,8 @@ def completed_links(docs: DataFrame, buckets: DataFrame, links: DataFrame,
     return groups
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document with its group: ``doc_id, group_id, group_size``.
-
-    ``group_id`` is the smallest doc_id of the group; a document without near copies is a group
-    of its own, and so is one whose text is null or has no word. Of rows with the same doc_id one
-    is returned; rows without a doc_id have no place in the result. Other columns are ignored.
-    """
+def grouped(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, group_id`` of every document, as in ``near_duplicate_groups``."""
     marks = materialize(signed(docs))
     equal = marks.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("same_as"))
     members = materialize(marks.select("doc_id", "text_a", "text_b").join(equal, ["text_a", "text_b"])
@@ -302,8 +297,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     placed = (members.join(groups.withColumnRenamed("doc_id", "same_as"), "same_as", "left")
               .select("doc_id", F.coalesce("group_id", "same_as").alias("group_id")))
     everyone = docs.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    full = materialize(everyone.join(placed, "doc_id", "left")
+    return materialize(everyone.join(placed, "doc_id", "left")
                        .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id")))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document with its group: ``doc_id, group_id, group_size``.
+
+    ``group_id`` is the smallest doc_id of the group; a document without near copies is a group
+    of its own, and so is one whose text is null or has no word. Of rows with the same doc_id one
+    is returned; rows without a doc_id have no place in the result. Other columns are ignored.
+    """
+    full = grouped(docs, similarity)
     sizes = full.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return full.join(sizes, "group_id").select("doc_id", "group_id", "group_size")
 
@@ -314,11 +319,17 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those that repeat another: each group keeps its smallest doc_id.
+    """The documents without those that repeat another: each group keeps the row with its smallest doc_id.
 
-    Columns and their order stay. Of rows with the same doc_id one is kept; rows without a doc_id
-    all are.
+    Columns and their order stay. Rows are told apart by a number that is written with them, so
+    different texts are kept even if they share a doc_id. Rows without a doc_id all stay, and so do
+    those whose text is null or has no word.
     """
-    repeats = near_duplicate_groups(docs, similarity).where("doc_id != group_id").select("doc_id")
-    kept = docs.where("doc_id is not null").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"),
+                                   F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("doc")))
+    known = rows.where("doc.doc_id is not null")
+    groups = grouped(known.select(F.col("row").alias("doc_id"), "doc.text"), similarity)
+    placed = known.select("row", "doc.doc_id").join(groups.select(F.col("doc_id").alias("row"), "group_id"), "row")
+    first = placed.groupBy("group_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    kept = known.join(first, "row", "left_semi").union(rows.where("doc.doc_id is null"))
+    return kept.select(*[F.col(f"doc.`{n}`") for n in docs.columns])
