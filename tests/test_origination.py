@@ -1,5 +1,6 @@
 """Origination, outreach and retention rules on hand-built rows (all values made up for the tests)."""
 
+import random
 from datetime import datetime
 
 import pandas as pd
@@ -137,6 +138,23 @@ def test_revisions_match_brute_force(spark, sf001):
     assert got == want and len(got) > 0
 
 
+@pytest.mark.parametrize("disorder", [0, 2, 40])
+def test_revisions_in_any_order_match_brute_force(spark, disorder):
+    # Parents with a few days of revisions made up for this test, some at midnight; ids stray from the order of dates.
+    pick = random.Random(disorder)
+    rows = []
+    for parent in range(1, 81):
+        times = sorted(datetime(2023, 11, pick.randint(27, 30), pick.choice([0, 0, 9, 15])) for _ in range(pick.randint(1, 14)))
+        times += [datetime(2023, 12, 5, 9)] * pick.randint(0, 2)
+        places = sorted(range(len(times)), key=lambda k: k + pick.uniform(0, disorder))
+        rows += [(1000 * parent + place, parent, pick.choice(["revision"] * 9 + ["attachment"]), at, "r", None)
+                 for place, at in zip(places, times)]
+    posts = _posts(spark, rows + [(1, None, "revision", datetime(2023, 6, 1), "r", None), (2, 1, "revision", None, "r", None)])
+    want = brute_force_prune(posts.toPandas(), datetime(2023, 12, 1))
+    assert sorted(r["id"] for r in revisions_to_move(posts).collect()) == want and len(want) > 80
+    assert revisions_to_move(posts.limit(0)).count() == 0
+
+
 def test_plain_fields_defaults(spark):
     rows = [("A1", "lapp", "lapp_id", "A1"), ("A1", "lapp", "lapp_stage", " Rejected "),
             ("A1", "lapp", "lapp_status_label", "low score"), ("A1", "lapp", "lead_id", "  ")]
