@@ -33,15 +33,19 @@ from lendlake.sources import sinks
 from lendlake.sources.tables import SCHEMAS, read_table, table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
     """A table read as a stream with its declared schema.
 
-    A table stored as a folder of files is streamed file by file; a table stored as a single
-    file is streamed from its parent folder through a file-name filter.
+    A table stored as a folder of files is streamed ``files_per_batch`` files at a time; a table stored
+    as a single file is streamed from its parent folder through a file-name filter. None takes all
+    files that have arrived as one micro-batch. That is the way to catch up on a long backlog: a
+    batch rewrites the buckets it touches, so many small ones would write the table over and over.
     """
     path = table_path(tables_dir, name)
     fs, p = sinks._fs(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -108,7 +112,7 @@ def drawdowns_after(run_dir: str) -> Callable[[DataFrame, DataFrame, list[int],
 
 
 def refresh_loans(spark: SparkSession, tables_dir: str, run_dir: str, as_of: date = LEDGER_AS_OF,
-                  files_per_batch: int = 1, with_drawdowns: bool = True) -> None:
+                  files_per_batch: int | None = 1, with_drawdowns: bool = True) -> None:
     """Monthly balances (and, by default, the drawdown table) of the loans touched by new legs."""
     refresh_by_key(stream_table(spark, tables_dir, "loan_entries", files_per_batch), run_dir, _dirty_loans,
                    loan_balances_rebuild(as_of), ["sublan_id", "obs_month"], "sublan_id",
@@ -116,7 +120,7 @@ def refresh_loans(spark: SparkSession, tables_dir: str, run_dir: str, as_of: dat
 
 
 def refresh_observations(spark: SparkSession, tables_dir: str, run_dir: str, as_of: date = LEDGER_AS_OF,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int | None = 1) -> None:
     """The full observation table of the loans touched by new legs, with the loan snapshot (each
     loan's latest month, in ``snapshot``) and the drawdown table."""
     from lendlake.plans.loans.observations import OBSERVATION_COLUMNS, monthly_observations, snapshot
@@ -168,17 +172,17 @@ def plain_rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:
     return plain_fields(current_values(rows, "lapp"))
 
 
-def refresh_application_keys(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> None:
+def refresh_application_keys(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int | None = 1) -> None:
     refresh_by_key(stream_table(spark, tables_dir, "lapp_meta", files_per_batch), run_dir, _dirty_apps,
                    dirty_keys_rebuild, ["object_id"], "object_id")
 
 
-def refresh_applications(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> None:
+def refresh_applications(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int | None = 1) -> None:
     refresh_by_key(stream_table(spark, tables_dir, "lapp_meta", files_per_batch), run_dir, _dirty_apps,
                    plain_rebuild, ["lapp_id"], "object_id")
 
 
-def refresh_application_table(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> None:
+def refresh_application_table(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int | None = 1) -> None:
     """The full application table of the applications touched by new attributes, with their rows in
     the personal table (``personal``) and the process table (``processes``).
 
@@ -270,5 +274,5 @@ APPLICATION_COLUMNS = (
 def application_dataset_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full application table kept current from the attribute store read as a stream."""
     run_dir = _run(spark, "application_table")
-    refresh_application_table(spark, tables_dir, run_dir)
+    refresh_application_table(spark, tables_dir, run_dir, files_per_batch=None)
     return sinks.read_buckets(spark, f"{run_dir}/output").select(*APPLICATION_COLUMNS)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.plans.loans import monthly, observations
@@ -174,3 +175,22 @@ def test_streams_match_reference_sql(spark, sf001):
     assert_same_rows(refresh.loan_refresh_stream(spark, sf001), LX.LOAN_MONTH_BALANCES_SQL, sf001)
     assert_same_rows(refresh.application_dirty_keys(spark, sf001), AX.APPLICATION_DIRTY_KEYS_SQL, sf001)
     assert_same_rows(refresh.application_refresh_stream(spark, sf001), AX.APPLICATION_REFRESH_STREAM_SQL, sf001)
+
+
+BACKLOGS = [
+    (refresh.application_dataset_refresh, "lapp_meta"),
+]
+
+
+@pytest.mark.parametrize("query,table", BACKLOGS, ids=[query.__name__ for query, _ in BACKLOGS])
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path, monkeypatch, query, table):
+    """The number of batches, each of which rewrites buckets, doesn't grow with the number of files."""
+    tables, run = str(tmp_path / "tables"), str(tmp_path / "run")
+    _split(spark, table, tables, 3)
+    for name in os.listdir(sf_dir("0.001")):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(sf_dir("0.001"), name), os.path.join(tables, name))
+    for module in ("lendlake.session", "lendlake.streaming.post_changes"):
+        monkeypatch.setattr(f"{module}.new_run_dir", lambda *_: run)
+    assert not query(spark, tables).isEmpty()
+    assert {name for name in os.listdir(f"{run}/checkpoint/commits") if name.isdigit()} == {"0"}
