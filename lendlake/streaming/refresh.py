@@ -228,7 +228,7 @@ def _run(spark: SparkSession, name: str) -> str:
 def loan_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly balances kept current from the ledger read as a stream."""
     run_dir = _run(spark, "loan_refresh")
-    refresh_loans(spark, tables_dir, run_dir)
+    refresh_loans(spark, tables_dir, run_dir, files_per_batch=None)
     return sinks.read_buckets(spark, f"{run_dir}/output")
 
 
