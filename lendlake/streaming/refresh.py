@@ -258,7 +258,7 @@ def application_dirty_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plain application table kept current from the attribute stream."""
     run_dir = _run(spark, "application_refresh")
-    refresh_applications(spark, tables_dir, run_dir)
+    refresh_applications(spark, tables_dir, run_dir, files_per_batch=None)
     return sinks.read_buckets(spark, f"{run_dir}/output")
 
 
