@@ -31,7 +31,7 @@ def change_log(changes: DataFrame) -> DataFrame:
         F.col("edit_last").try_cast("int").alias("last_edited"), F.col("op").alias("change"), "changed_at")
 
 
-def log_post_changes(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int = 1) -> DataFrame:
+def log_post_changes(spark: SparkSession, tables_dir: str, run_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the post changes to the end, append the log per batch, return the whole log."""
     out_dir = f"{run_dir}/log"
 
@@ -46,4 +46,4 @@ def log_post_changes(spark: SparkSession, tables_dir: str, run_dir: str, files_p
 
 def post_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a CMS post with its last editor and half-hour stamp."""
-    return log_post_changes(spark, tables_dir, new_run_dir(spark, "post_changes"))
+    return log_post_changes(spark, tables_dir, new_run_dir(spark, "post_changes"), files_per_batch=None)

@@ -9,7 +9,7 @@ from lendlake.plans.loans import monthly, observations
 from lendlake.plans.origination import attributes
 from lendlake.sources import sinks
 from lendlake.sources.tables import read_table
-from lendlake.streaming import refresh
+from lendlake.streaming import post_changes, refresh
 from support import sf_dir
 
 
@@ -181,6 +181,7 @@ BACKLOGS = [
     (refresh.application_dataset_refresh, "lapp_meta"),
     (refresh.loan_refresh_stream, "loan_entries"),
     (refresh.application_refresh_stream, "lapp_meta"),
+    (post_changes.post_change_log, "wp_post_changes"),
 ]
 
 
