@@ -251,7 +251,7 @@ def loan_observation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def application_dirty_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work list of the application refresh: changed, unarchived applications."""
     run_dir = _run(spark, "application_keys")
-    refresh_application_keys(spark, tables_dir, run_dir)
+    refresh_application_keys(spark, tables_dir, run_dir, files_per_batch=None)
     return sinks.read_buckets(spark, f"{run_dir}/output")
 
 

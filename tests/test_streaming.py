@@ -182,6 +182,7 @@ BACKLOGS = [
     (refresh.loan_refresh_stream, "loan_entries"),
     (refresh.application_refresh_stream, "lapp_meta"),
     (post_changes.post_change_log, "wp_post_changes"),
+    (refresh.application_dirty_keys, "lapp_meta"),
 ]
 
 
