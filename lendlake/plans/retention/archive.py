@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,11 +227,8 @@ def _document_reader():
             return None
         return [{name: text(row.get(name)) for name in fields} for row in rows]
 
-    @F.pandas_udf("array<struct<coll_id string, coll_type string, meta_key string, meta_value string>>")
-    def documents(docs: pd.Series) -> pd.Series:
-        return docs.map(read)
-
-    return documents
+    # Without Arrow, a worker holds the attributes of a hundred documents at a time rather than of ten thousand.
+    return F.udf(read, "array<struct<coll_id string, coll_type string, meta_key string, meta_value string>>", useArrow=False)
 
 
 def read_documents(archive: DataFrame) -> DataFrame:

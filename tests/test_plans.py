@@ -6,6 +6,7 @@ import pytest
 from lendlake.plans.loans import daily, drawdowns, ledger, monthly, reports, terms
 from lendlake.plans.loans.ledger import DAY_COLUMNS
 from lendlake.plans.origination import attributes, process
+from lendlake.plans.retention import archive
 
 JOBS = [monthly.loan_month_balances, monthly.loan_terms_as_of, daily.loan_grace_dpd, daily.loan_daily_observations,
         reports.loan_ledger_statement, reports.credit_line_utilization, attributes.application_plain_fields,
@@ -82,3 +83,9 @@ def test_a_stored_ledger_is_not_shuffled(spark, sf001, tmp_path):
         for name in settings:
             spark.conf.unset(name)
         spark.sql("DROP TABLE IF EXISTS clean_legs")
+
+
+def test_archive_documents_are_read_in_small_batches(spark, sf001):
+    """An Arrow batch would hold ten thousand documents and all their attributes in a worker at once."""
+    plan = _plan(archive.archive_restore(spark, sf001))
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
