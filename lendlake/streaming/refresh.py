@@ -244,7 +244,7 @@ REFRESHED_COLUMNS = (
 def loan_observation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan x month observation table kept current from the ledger read as a stream."""
     run_dir = _run(spark, "loan_observations")
-    refresh_observations(spark, tables_dir, run_dir)
+    refresh_observations(spark, tables_dir, run_dir, files_per_batch=None)
     return sinks.read_buckets(spark, f"{run_dir}/output").select(*REFRESHED_COLUMNS)
 
 

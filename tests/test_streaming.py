@@ -180,6 +180,7 @@ def test_streams_match_reference_sql(spark, sf001):
 BACKLOGS = [
     (refresh.application_dataset_refresh, "lapp_meta"),
     (refresh.loan_refresh_stream, "loan_entries"),
+    (refresh.loan_observation_refresh, "loan_entries"),
     (refresh.application_refresh_stream, "lapp_meta"),
     (post_changes.post_change_log, "wp_post_changes"),
     (refresh.application_dirty_keys, "lapp_meta"),
