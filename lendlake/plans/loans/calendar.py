@@ -7,6 +7,7 @@ calendar month of that life, cut at the horizon; the day spine one row per day.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,32 @@ def loan_bounds(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
     )
 
 
+# Rows of loan spines that one task sorts at a time: a few hundred MB of memory.
+ROWS_PER_TASK = 250_000
+
+
+def deal_by_loan(days: DataFrame, legs: DataFrame, as_of: date = LEDGER_AS_OF, every_day: bool = False) -> DataFrame:
+    """``days`` shuffled by loan into parts whose spines have about ``ROWS_PER_TASK`` rows.
+
+    A day row grows into a stretch of its loan's spine, so the size of what is shuffled says little
+    about the memory its task needs. The spines' rows are estimated from ``legs``, any rows with
+    loan and value date: one for each of them and, if not ``every_day``, three for each month.
+    """
+    last_day = F.greatest(F.max("entry_date"), F.lit(as_of))
+    life = F.coalesce(F.datediff(last_day, F.min("entry_date")), F.lit(0))
+    loans = legs.groupBy("sublan_id").agg((F.count("*") + (life if every_day else life / 10)).alias("rows"))
+    rows = loans.agg(F.sum("rows")).first()[0] or 0
+    parts = max(days.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return days.repartition(parts, "sublan_id")
+
+
+def loan_days(spark: SparkSession, tables_dir: str, columns: tuple[str, ...], as_of: date = LEDGER_AS_OF,
+              every_day: bool = False) -> DataFrame:
+    """The per-day ledger sums of a folder's ledger, dealt out by loan for the spines built on them."""
+    legs = read_table(spark, tables_dir, "loan_entries")
+    return deal_by_loan(ledger_days(clean_ledger(legs, columns)), legs, as_of, every_day)
+
+
 def with_bounds(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Attach first_date and horizon to every day row with a loan-partitioned window.
 

@@ -33,9 +33,8 @@ from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import from_cents
-from lendlake.plans.loans.calendar import with_bounds
-from lendlake.plans.loans.ledger import CHARGE_MEASURES, DAY_COLUMNS, clean_ledger, ledger_days
-from lendlake.sources.tables import read_table
+from lendlake.plans.loans.calendar import loan_days, with_bounds
+from lendlake.plans.loans.ledger import CHARGE_MEASURES, DAY_COLUMNS
 
 D22 = T.DecimalType(22, 2)
 
@@ -309,8 +308,7 @@ def daily_state(days: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = Fals
 
 def daily_from_table(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF,
                      legacy: bool = False, sparse: bool = False) -> DataFrame:
-    return daily_state(ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"), DUES_COLUMNS)), as_of, legacy,
-                       sparse)
+    return daily_state(loan_days(spark, tables_dir, DUES_COLUMNS, as_of, every_day=not sparse), as_of, legacy, sparse)
 
 
 # --------------------------------------------------------------------------------------------
@@ -532,7 +530,7 @@ def relevant_principal(split: DataFrame, grace: DataFrame) -> DataFrame:
 # Query entry points over a folder of tables.
 
 def _posted_days(spark: SparkSession, tables_dir: str, as_of: date) -> DataFrame:
-    return postings(dense_days(ledger_days(clean_ledger(read_table(spark, tables_dir, "loan_entries"), DUES_COLUMNS)), as_of))
+    return postings(dense_days(loan_days(spark, tables_dir, DUES_COLUMNS, as_of, every_day=True), as_of))
 
 
 def loan_daily_postings(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
@@ -584,8 +582,7 @@ def loan_relevant_principal(spark: SparkSession, tables_dir: str, as_of: date =
     """Principal as of the latest month whose cumulative billing has been consumed."""
     from lendlake.plans.loans.monthly import instalment_split, month_ledger
 
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), DUES_COLUMNS)
-    days = ledger_days(clean)
+    days = loan_days(spark, tables_dir, DUES_COLUMNS, as_of)
     grace = grace_dpd(month_rollup_state(daily_state(days, as_of, sparse=True)))
     return relevant_principal(instalment_split(month_ledger(days, as_of)), grace)
 

@@ -1,11 +1,14 @@
 """A loan with thousands of posting days and many reversals, against a day-by-day fold in Python."""
 
 import random
+import re
 from datetime import date, timedelta
 
+import pytest
 from builders import frame, instalment, leg, payment
+from support import sf_dir
 
-from lendlake.plans.loans import daily, reports
+from lendlake.plans.loans import calendar, daily, monthly, reports
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -49,3 +52,25 @@ def test_instalments_left_do_not_depend_on_blocks(spark, monkeypatch):
     assert sum(r.left_amount for r in whole) == owed == whole[0].total_left
     monkeypatch.setattr(reports, "ID_BLOCK_BITS", 4)
     assert sorted(reports.instalments_left(clean).collect()) == whole
+
+
+DEALT = [
+    daily.loan_daily_observations,
+]
+
+
+@pytest.mark.parametrize("job", DEALT, ids=[job.__name__ for job in DEALT])
+def test_tasks_follow_the_length_of_spines(spark, monkeypatch, job):
+    """Loans are dealt out to more tasks as their spines grow, though little is shuffled."""
+    plans = []
+
+    def with_bounds(days, *args):
+        plans.append(days._jdf.queryExecution().executedPlan().toString())
+        return calendar.with_bounds(days, *args)
+
+    monkeypatch.setattr(calendar, "ROWS_PER_TASK", 50)
+    for module in (daily, monthly):
+        monkeypatch.setattr(module, "with_bounds", with_bounds)
+    job(spark, sf_dir("0.001"))
+    parts = [re.search(r"hashpartitioning\(sublan_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan) for plan in plans]
+    assert parts and all(found and int(found[1]) > 2 * spark.sparkContext.defaultParallelism for found in parts)
