@@ -56,6 +56,7 @@ def test_instalments_left_do_not_depend_on_blocks(spark, monkeypatch):
 
 DEALT = [
     daily.loan_daily_observations,
+    daily.loan_month_rollup,
 ]
 
 
