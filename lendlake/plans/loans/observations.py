@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import from_cents
 from lendlake.plans.loans import daily, monthly, reports, terms
+from lendlake.plans.loans.calendar import deal_by_loan
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 from lendlake.session import materialize
 from lendlake.sources.tables import read_table
@@ -31,7 +32,8 @@ def _previous_month(closing: str) -> Column:
 
 def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFrame, schemes: DataFrame,
                          lapp_meta: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False) -> DataFrame:
-    days = materialize(ledger_days(clean))
+    sums = materialize(ledger_days(clean))
+    days = deal_by_loan(sums, sums, as_of)
     months = materialize(monthly.month_ledger(days, as_of))
     roll = materialize(daily.month_rollup_state(daily.daily_state(days, as_of, legacy=legacy, sparse=True)))
     grace = daily.grace_dpd(roll)

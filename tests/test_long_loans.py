@@ -8,7 +8,7 @@ import pytest
 from builders import frame, instalment, leg, payment
 from support import sf_dir
 
-from lendlake.plans.loans import calendar, daily, monthly, reports
+from lendlake.plans.loans import calendar, daily, monthly, observations, reports
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -57,6 +57,7 @@ def test_instalments_left_do_not_depend_on_blocks(spark, monkeypatch):
 DEALT = [
     daily.loan_daily_observations,
     daily.loan_month_rollup,
+    observations.loan_monthly_observations,
 ]
 
 
