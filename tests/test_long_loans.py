@@ -58,6 +58,7 @@ DEALT = [
     daily.loan_daily_observations,
     daily.loan_month_rollup,
     observations.loan_monthly_observations,
+    observations.loan_snapshot,
 ]
 
 
