@@ -59,6 +59,7 @@ DEALT = [
     daily.loan_month_rollup,
     observations.loan_monthly_observations,
     observations.loan_snapshot,
+    observations.loan_monthly_observations_legacy,
 ]
 
 
