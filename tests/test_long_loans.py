@@ -60,6 +60,7 @@ DEALT = [
     observations.loan_monthly_observations,
     observations.loan_snapshot,
     observations.loan_monthly_observations_legacy,
+    daily.loan_dpd_buckets,
 ]
 
 
