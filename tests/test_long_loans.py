@@ -61,6 +61,7 @@ DEALT = [
     observations.loan_snapshot,
     observations.loan_monthly_observations_legacy,
     daily.loan_dpd_buckets,
+    daily.loan_grace_dpd,
 ]
 
 
