@@ -62,6 +62,7 @@ DEALT = [
     observations.loan_monthly_observations_legacy,
     daily.loan_dpd_buckets,
     daily.loan_grace_dpd,
+    daily.dpd_roll_rates,
 ]
 
 
