@@ -63,6 +63,7 @@ DEALT = [
     daily.loan_dpd_buckets,
     daily.loan_grace_dpd,
     daily.dpd_roll_rates,
+    reports.customer_portfolio,
 ]
 
 
