@@ -8,7 +8,7 @@ import pytest
 from builders import frame, instalment, leg, payment
 from support import sf_dir
 
-from lendlake.plans.loans import calendar, daily, monthly, observations, reports
+from lendlake.plans.loans import calendar, daily, monthly, observations, outlook, reports
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -64,6 +64,7 @@ DEALT = [
     daily.loan_grace_dpd,
     daily.dpd_roll_rates,
     reports.customer_portfolio,
+    outlook.asset_quality_report,
 ]
 
 
