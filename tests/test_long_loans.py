@@ -65,6 +65,7 @@ DEALT = [
     daily.dpd_roll_rates,
     reports.customer_portfolio,
     outlook.asset_quality_report,
+    daily.loan_fifo_ageing,
 ]
 
 
