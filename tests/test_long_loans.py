@@ -66,6 +66,7 @@ DEALT = [
     reports.customer_portfolio,
     outlook.asset_quality_report,
     daily.loan_fifo_ageing,
+    daily.loan_dues_waterfall,
 ]
 
 
