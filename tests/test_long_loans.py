@@ -67,6 +67,7 @@ DEALT = [
     outlook.asset_quality_report,
     daily.loan_fifo_ageing,
     daily.loan_dues_waterfall,
+    daily.loan_relevant_principal,
 ]
 
 
