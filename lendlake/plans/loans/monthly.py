@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
-from lendlake.plans.loans.calendar import with_bounds
+from lendlake.plans.loans.calendar import deal_by_loan, loan_days, with_bounds
 from lendlake.plans.loans.ledger import (
     DAY_COLUMNS, MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
 )
@@ -115,8 +115,7 @@ def month_ledger(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
 def month_ledger_from_table(spark: SparkSession, tables_dir: str,
                             as_of: date = LEDGER_AS_OF, more: tuple[str, ...] = ()) -> DataFrame:
     """The month ledger from the columns every job needs and ``more`` of them."""
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), (*DAY_COLUMNS, *more))
-    return month_ledger(ledger_days(clean), as_of)
+    return month_ledger(loan_days(spark, tables_dir, (*DAY_COLUMNS, *more), as_of), as_of)
 
 
 def _d22(c: str | Column) -> Column:
@@ -325,6 +324,7 @@ def loan_bounce_metrics(spark: SparkSession, tables_dir: str, as_of: date = LEDG
 def loan_last_debit_outcome(spark: SparkSession, tables_dir: str,
                             as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Outcome and date of the last direct-debit presentation in each loan month."""
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), (*DAY_COLUMNS, "txn_set_id"))
-    months = month_ledger(ledger_days(clean), as_of)
+    legs = read_table(spark, tables_dir, "loan_entries")
+    clean = clean_ledger(legs, (*DAY_COLUMNS, "txn_set_id"))
+    months = month_ledger(deal_by_loan(ledger_days(clean), legs, as_of), as_of)
     return last_debit_outcome(clean, months)

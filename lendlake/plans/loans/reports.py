@@ -19,7 +19,7 @@ from lendlake.functions.money import cents, from_cents
 from lendlake.functions.text import is_blank, norm
 from lendlake.plans.loans.daily import loan_grace_dpd
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, DAY_COLUMNS, clean_ledger, ledger_days, loan_legs
-from lendlake.plans.loans.monthly import month_ledger
+from lendlake.plans.loans.monthly import month_ledger_from_table
 from lendlake.session import materialize
 from lendlake.sources.tables import read_table
 
@@ -60,13 +60,13 @@ def collection_efficiency(months: DataFrame) -> DataFrame:
 
 def loan_collection_efficiency(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Portfolio collection efficiency per month: bank receipts against instalments billed."""
-    return collection_efficiency(month_ledger(ledger_days(_clean(spark, tables_dir)), as_of))
+    return collection_efficiency(month_ledger_from_table(spark, tables_dir, as_of))
 
 
 def portfolio_monthly_summary(spark: SparkSession, tables_dir: str,
                               as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Portfolio totals per calendar month: live loans, disbursed, receipts, principal."""
-    return portfolio_summary(month_ledger(ledger_days(_clean(spark, tables_dir)), as_of))
+    return portfolio_summary(month_ledger_from_table(spark, tables_dir, as_of))
 
 
 def vintage_receipts(days: DataFrame, last_month: date = LEDGER_AS_OF) -> DataFrame:

@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake import LEDGER_AS_OF
-from lendlake.plans.loans.ledger import DAY_COLUMNS, clean_ledger, ledger_days
-from lendlake.plans.loans.monthly import month_ledger
+from lendlake.plans.loans.monthly import month_ledger_from_table
 from lendlake.session import materialize
-from lendlake.sources.tables import read_table
 
 FEATURES = ("bounced_now", "bounces_3m", "cum_bounces", "billed", "paid_ratio", "penalty_dues",
             "months_on_book", "moratorium_month")
@@ -64,6 +62,5 @@ def bounce_scores(months: DataFrame, seed: int = 7) -> tuple[DataFrame, dict]:
 
 def bounce_risk_model(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:
     """Probability of a bounce next month for every active loan, from its monthly history."""
-    clean = clean_ledger(read_table(spark, tables_dir, "loan_entries"), (*DAY_COLUMNS, "due_date"))
-    months = materialize(month_ledger(ledger_days(clean), as_of))  # fitting, metrics and scoring read it
+    months = materialize(month_ledger_from_table(spark, tables_dir, as_of, ("due_date",)))  # fitting, metrics and scoring read it
     return bounce_scores(months)[0]

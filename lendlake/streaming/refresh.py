@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.text import norm
+from lendlake.plans.loans.calendar import deal_by_loan
 from lendlake.plans.loans.ledger import ACCOUNT_LEVEL_ID, clean_ledger, ledger_days, ledger_extract
 from lendlake.plans.loans.monthly import month_balances, month_ledger
 from lendlake.session import materialize
@@ -97,7 +98,7 @@ def _dirty_loans(batch: DataFrame) -> DataFrame:
 def loan_balances_rebuild(as_of: date = LEDGER_AS_OF) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def rebuild(received: DataFrame, dirty: DataFrame) -> DataFrame:
         legs = ledger_extract(received, dirty)
-        return month_balances(month_ledger(ledger_days(clean_ledger(legs)), as_of))
+        return month_balances(month_ledger(deal_by_loan(ledger_days(clean_ledger(legs)), legs, as_of), as_of))
     return rebuild
 
 

@@ -8,7 +8,7 @@ import pytest
 from builders import frame, instalment, leg, payment
 from support import sf_dir
 
-from lendlake.plans.loans import calendar, daily, monthly, observations, outlook, reports
+from lendlake.plans.loans import calendar, daily, monthly, observations, outlook, reports, risk
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -68,6 +68,7 @@ DEALT = [
     daily.loan_fifo_ageing,
     daily.loan_dues_waterfall,
     daily.loan_relevant_principal,
+    risk.bounce_risk_model,
 ]
 
 
