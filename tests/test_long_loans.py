@@ -8,7 +8,7 @@ import pytest
 from builders import frame, instalment, leg, payment
 from support import sf_dir
 
-from lendlake.plans.loans import calendar, daily, monthly, observations, outlook, reports, risk
+from lendlake.plans.loans import calendar, daily, ledger, monthly, observations, outlook, reports, risk
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -87,3 +87,23 @@ def test_tasks_follow_the_length_of_spines(spark, monkeypatch, job):
     job(spark, sf_dir("0.001"))
     parts = [re.search(r"hashpartitioning\(sublan_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan) for plan in plans]
     assert parts and all(found and int(found[1]) > 2 * spark.sparkContext.defaultParallelism for found in parts)
+
+
+LEDGER_DEALT = [
+    daily.loan_month_rollup,
+]
+
+
+@pytest.mark.parametrize("job", LEDGER_DEALT, ids=[job.__name__ for job in LEDGER_DEALT])
+def test_tasks_follow_the_size_of_the_ledger(spark, monkeypatch, job):
+    """Legs are compared in more tasks as the ledger grows, whatever the session's number of shuffle partitions."""
+    parts, with_norms = [], ledger.with_norms
+
+    def counted(legs):
+        parts.append(legs.rdd.getNumPartitions())
+        return with_norms(legs)
+
+    monkeypatch.setattr(ledger, "LEGS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(ledger, "with_norms", counted)
+    job(spark, sf_dir("0.001"))
+    assert parts and min(parts) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
