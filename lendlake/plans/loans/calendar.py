@@ -31,19 +31,26 @@ def loan_bounds(days: DataFrame, as_of: date = LEDGER_AS_OF) -> DataFrame:
 ROWS_PER_TASK = 250_000
 
 
-def deal_by_loan(days: DataFrame, legs: DataFrame, as_of: date = LEDGER_AS_OF, every_day: bool = False) -> DataFrame:
-    """``days`` shuffled by loan into parts whose spines have about ``ROWS_PER_TASK`` rows.
+def spine_parts(legs: DataFrame, as_of: date = LEDGER_AS_OF, every_day: bool = False) -> int:
+    """The number of parts in which the spines of all loans have about ``ROWS_PER_TASK`` rows each.
 
-    A day row grows into a stretch of its loan's spine, so the size of what is shuffled says little
-    about the memory its task needs. The spines' rows are estimated from ``legs``, any rows with
-    loan and value date: one for each of them and, if not ``every_day``, three for each month.
+    The spines' rows are estimated from ``legs``, any rows with loan and value date: one for each of
+    them and, if not ``every_day``, three for each month.
     """
     last_day = F.greatest(F.max("entry_date"), F.lit(as_of))
     life = F.coalesce(F.datediff(last_day, F.min("entry_date")), F.lit(0))
     loans = legs.groupBy("sublan_id").agg((F.count("*") + (life if every_day else life / 10)).alias("rows"))
     rows = loans.agg(F.sum("rows")).first()[0] or 0
-    parts = max(days.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
-    return days.repartition(parts, "sublan_id")
+    return max(legs.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def deal_by_loan(days: DataFrame, legs: DataFrame, as_of: date = LEDGER_AS_OF, every_day: bool = False) -> DataFrame:
+    """``days`` shuffled by loan into as many parts as the spines of ``legs`` need.
+
+    A day row grows into a stretch of its loan's spine, so the size of what is shuffled says little
+    about the memory its task needs.
+    """
+    return days.repartition(spine_parts(legs, as_of, every_day), "sublan_id")
 
 
 def loan_days(spark: SparkSession, tables_dir: str, columns: tuple[str, ...], as_of: date = LEDGER_AS_OF,

@@ -33,8 +33,9 @@ from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import from_cents
-from lendlake.plans.loans.calendar import loan_days, with_bounds
-from lendlake.plans.loans.ledger import CHARGE_MEASURES, DAY_COLUMNS
+from lendlake.plans.loans.calendar import loan_days, spine_parts, with_bounds
+from lendlake.plans.loans.ledger import CHARGE_MEASURES, DAY_COLUMNS, clean_ledger, ledger_days
+from lendlake.sources.tables import read_table
 
 D22 = T.DecimalType(22, 2)
 
@@ -498,29 +499,29 @@ def dpd_buckets(grace: DataFrame) -> DataFrame:
                     movement.alias("dpd_movement"))
 
 
-def relevant_principal(split: DataFrame, grace: DataFrame) -> DataFrame:
+def relevant_principal(split: DataFrame, grace: DataFrame, parts: int) -> DataFrame:
     """Closing principal of the loan's latest month whose cumulative billing is consumed.
 
     The latest month with ``cum_instalment <= v`` is the latest month whose suffix minimum of
     ``cum_instalment`` is ``<= v``; suffix minima rise with the month, so the lookup is one
-    merge of months and probes sorted by value per loan.
+    merge of months and probes sorted by value per loan. Months are joined and merged in ``parts`` tasks.
     """
-    j = split.select("sublan_id", "obs_month", "cum_instalment").join(
-        grace.select("sublan_id", "obs_month", "closing_instalment", "closing_principal"),
-        ["sublan_id", "obs_month"])
+    key = ["sublan_id", "obs_month"]
+    j = split.select(*key, "cum_instalment").repartition(parts, *key).join(
+        grace.select(*key, "closing_instalment", "closing_principal"), key).repartition(parts, "sublan_id")
     suffix = Window.partitionBy("sublan_id").orderBy(F.col("obs_month").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     j = j.withColumns({
         "instalment_consumed": (F.col("cum_instalment") - F.col("closing_instalment")).cast(D38),
         "_sm": F.min("cum_instalment").over(suffix).cast(D38),
     })
-    months = j.select("sublan_id", F.col("_sm").alias("_key"), F.lit(0).alias("_kind"),
-                      F.struct("obs_month", "closing_principal").alias("_m"))
-    probes = j.select("sublan_id", F.col("instalment_consumed").alias("_key"), F.lit(1).alias("_kind"),
-                      "obs_month", "instalment_consumed")
+    month = F.struct("obs_month", "closing_principal")
+    rows = F.array(
+        F.struct(F.col("_sm").alias("_key"), F.lit(0).alias("_kind"), month.alias("_m")),
+        F.struct(F.col("instalment_consumed").alias("_key"), F.lit(1).alias("_kind"), F.when(F.lit(False), month).alias("_m")))
     order = Window.partitionBy("sublan_id").orderBy(F.col("_key").asc_nulls_first(), "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = probes.unionByName(months, allowMissingColumns=True) \
+    merged = j.select(*key, "instalment_consumed", F.inline(rows)) \
         .withColumn("_best", F.max("_m").over(order)).filter(F.col("_kind") == 1)
     return merged.select("sublan_id", "obs_month", "instalment_consumed",
                          F.col("_best.closing_principal").cast(D22).alias("relevant_principal"))
@@ -582,9 +583,11 @@ def loan_relevant_principal(spark: SparkSession, tables_dir: str, as_of: date =
     """Principal as of the latest month whose cumulative billing has been consumed."""
     from lendlake.plans.loans.monthly import instalment_split, month_ledger
 
-    days = loan_days(spark, tables_dir, DUES_COLUMNS, as_of)
+    legs = read_table(spark, tables_dir, "loan_entries")
+    parts = spine_parts(legs, as_of)
+    days = ledger_days(clean_ledger(legs, DUES_COLUMNS)).repartition(parts, "sublan_id")
     grace = grace_dpd(month_rollup_state(daily_state(days, as_of, sparse=True)))
-    return relevant_principal(instalment_split(month_ledger(days, as_of)), grace)
+    return relevant_principal(instalment_split(month_ledger(days, as_of)), grace, parts)
 
 
 def dpd_roll_rates(spark: SparkSession, tables_dir: str, as_of: date = LEDGER_AS_OF) -> DataFrame:

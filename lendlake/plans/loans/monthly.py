@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake import LEDGER_AS_OF
-from lendlake.plans.loans.calendar import deal_by_loan, loan_days, with_bounds
+from lendlake.plans.loans.calendar import loan_days, spine_parts, with_bounds
 from lendlake.plans.loans.ledger import (
     DAY_COLUMNS, MEASURE_NAMES, clean_ledger, ledger_days, loan_legs,
 )
@@ -235,21 +235,21 @@ def bounce_metrics(months: DataFrame) -> DataFrame:
     return months.select(*KEY, *bounce_columns())
 
 
-def last_debit_outcome(clean: DataFrame, months: DataFrame) -> DataFrame:
+def last_debit_outcome(clean: DataFrame, months: DataFrame, parts: int) -> DataFrame:
     """Outcome of the month's last direct-debit presentation (greatest NACH Update txn id).
 
-    Only direct-debit transactions are grouped and shuffled.
+    Only direct-debit transactions are grouped and shuffled. They are joined to months in ``parts`` tasks.
     """
     legs = loan_legs(clean).filter(F.col("norm_txn_set") == "nach update")
     is_outcome = (F.col("norm_head").isin("bank", "nach", "not presented")
                   | F.col("norm_account").isin("loan account excess", "loan account returns"))
-    txn_flags = legs.groupBy("sublan_id", "txn_set_id").agg(
+    txn_flags = legs.repartition(parts, "sublan_id", "txn_set_id").groupBy("sublan_id", "txn_set_id").agg(
         F.max(F.when(is_outcome & (F.col("norm_entry_set") == "bounce"), 1)).alias("bounce"),
         F.max(F.when(is_outcome & F.col("norm_entry_set").isin(
             "nach not presented", "drawdown nach not presented"), 1)).alias("not_presented"),
         F.max(F.when(is_outcome, 1)).alias("outcome"),
     )
-    spine = months.select("sublan_id", "obs_month", "obs_start", "obs_end")
+    spine = months.select("sublan_id", "obs_month", "obs_end").repartition(parts, "sublan_id", "obs_month")
     last = (
         legs.groupBy("sublan_id", "entry_date").agg(F.max("txn_set_id").alias("txn_set_id"))
         .withColumn("obs_month", F.date_format("entry_date", "yyyyMM"))
@@ -326,5 +326,6 @@ def loan_last_debit_outcome(spark: SparkSession, tables_dir: str,
     """Outcome and date of the last direct-debit presentation in each loan month."""
     legs = read_table(spark, tables_dir, "loan_entries")
     clean = clean_ledger(legs, (*DAY_COLUMNS, "txn_set_id"))
-    months = month_ledger(deal_by_loan(ledger_days(clean), legs, as_of), as_of)
-    return last_debit_outcome(clean, months)
+    parts = spine_parts(legs, as_of)
+    months = month_ledger(ledger_days(clean).repartition(parts, "sublan_id"), as_of)
+    return last_debit_outcome(clean, months, parts)

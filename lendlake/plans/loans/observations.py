@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendlake import LEDGER_AS_OF
 from lendlake.functions.money import from_cents
 from lendlake.plans.loans import daily, monthly, reports, terms
-from lendlake.plans.loans.calendar import deal_by_loan
+from lendlake.plans.loans.calendar import spine_parts
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 from lendlake.session import materialize
 from lendlake.sources.tables import read_table
@@ -32,10 +32,16 @@ def _previous_month(closing: str) -> Column:
 
 def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFrame, schemes: DataFrame,
                          lapp_meta: DataFrame, as_of: date = LEDGER_AS_OF, legacy: bool = False) -> DataFrame:
+    """One wide row per loan month.
+
+    Months are joined in as many tasks as their spines need, first by loan and month, then by loan.
+    """
     sums = materialize(ledger_days(clean))
-    days = deal_by_loan(sums, sums, as_of)
-    months = materialize(monthly.month_ledger(days, as_of))
+    parts = spine_parts(sums, as_of)
+    days = sums.repartition(parts, "sublan_id")
+    months = materialize(monthly.month_ledger(days, as_of)).repartition(parts, "sublan_id")
     roll = materialize(daily.month_rollup_state(daily.daily_state(days, as_of, legacy=legacy, sparse=True)))
+    roll = roll.repartition(parts, "sublan_id")
     grace = daily.grace_dpd(roll)
     opening = F.col("c_principal") - F.col("m_principal")
     t = months.select(
@@ -43,19 +49,20 @@ def monthly_observations(clean: DataFrame, sublan: DataFrame, collection: DataFr
         *[from_cents(f"c_{c}", 22).alias(f"cum_{c}") for c in (
             "processing_fees", "bpi", "insurance_fees", "foreclosure_fees", "other_interest")],
         *monthly.balance_columns(), *monthly.flow_columns(), *monthly.milestone_columns(), *monthly.moratorium_columns(),
-        *monthly.status_columns(), *monthly.bounce_columns(), *monthly.split_columns(), "terms_leg.v.*")
-    parts = [
+        *monthly.status_columns(), *monthly.bounce_columns(), *monthly.split_columns(), "terms_leg.v.*").repartition(parts, *KEY)
+    monthly_parts = [
         roll.select(*KEY, *daily.rollup_columns(), *daily.grace_columns()),
         daily.dpd_buckets(grace).select(*KEY, F.col("dpd_bucket").alias("dpd"), "previous_dpd", "dpd_movement"),
-        daily.relevant_principal(monthly.instalment_split(months), grace),
-        monthly.last_debit_outcome(clean, months),
+        daily.relevant_principal(monthly.instalment_split(months), grace, parts),
+        monthly.last_debit_outcome(clean, months, parts),
     ]
-    for p in parts:
+    for p in monthly_parts:
         t = t.join(p, KEY, "left")
     static = terms.static_terms(sublan, schemes, lapp_meta)
     mandate = terms.mandate_terms(sublan, collection).drop("nach_id")
     closure = reports.closure_details(clean).select("sublan_id", "closure_mode", "closure_amount")
-    t = (t.join(static, "sublan_id", "left").join(mandate, "sublan_id", "left").join(closure, "sublan_id", "left"))
+    t = (t.repartition(parts, "sublan_id").join(static, "sublan_id", "left").join(mandate, "sublan_id", "left")
+         .join(closure, "sublan_id", "left"))
     end = F.when(F.col("product_or_scheme") == "product",
                  F.coalesce(F.col("instalment_end_date"), F.col("_end_by_tenure")))
     return t.withColumns({

@@ -107,3 +107,24 @@ def test_tasks_follow_the_size_of_the_ledger(spark, monkeypatch, job):
     monkeypatch.setattr(ledger, "with_norms", counted)
     job(spark, sf_dir("0.001"))
     assert parts and min(parts) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+MONTHS_DEALT = [
+    observations.loan_snapshot,
+    daily.loan_relevant_principal,
+    monthly.loan_last_debit_outcome,
+]
+
+
+@pytest.mark.parametrize("job", MONTHS_DEALT, ids=[job.__name__ for job in MONTHS_DEALT])
+def test_joins_of_months_follow_the_length_of_spines(spark, monkeypatch, job):
+    """Months are joined in more tasks as spines grow, whatever the session's number of shuffle partitions."""
+    monkeypatch.setattr(calendar, "ROWS_PER_TASK", 50)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for large tables
+    try:
+        plan = job(spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(sublan_id#\d+, obs_month#\d+, (\d+)\)", plan)]
+    assert parts and min(parts) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
