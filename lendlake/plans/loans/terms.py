@@ -70,6 +70,16 @@ def _parsed_json(col: str, path: str) -> Column:
     return F.expr(f"try_variant_get(try_parse_json({col}), '$.{path}', 'string')")
 
 
+def _look_up(loans: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``loans`` with the ``values`` of their ``key``.
+
+    Each layout lacks the ids of the other. Loans without the key match nothing and are dealt out by their own
+    id, or all of them would meet in one task.
+    """
+    return loans.withColumn("_near", F.coalesce(key, "sublan_id")).join(
+        values.withColumn("_near", F.col(key)), [key, "_near"], "left").drop("_near")
+
+
 def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) -> DataFrame:
     """Static terms per loan from the product layout or the scheme layout.
 
@@ -100,7 +110,12 @@ def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) ->
         "s_adv": key("sublan", "advance_instalments"), "s_emi_end": key("sublan", "emi_end_date"),
         "dealer_code": key("dealer", "dealer_code"),
     }
-    w = pivot_values(loans, spec).withColumnRenamed("object_id", "sublan_id")
+    # The long product document is read here, so that the joins carry only the few terms taken from it.
+    w = pivot_values(loans, spec).withColumnRenamed("object_id", "sublan_id").withColumns({
+        name: _parsed_json("product_json", path) for name, path in (
+            ("p_label", "base.label"), ("p_bureau", "bureau.account_type"), ("p_method", "instalment.instalment_method"),
+            ("p_beneficiary", "disbursal.beneficiary"), ("p_dealer", "dealer.type"), ("p_end_use", "base.end_use"))
+    }).drop("product_json")
 
     conf = schemes.groupBy("object_id").agg(*[
         F.max(F.when((F.col("coll_id") == c) & (F.col("meta_key") == k), F.col("meta_value"))).alias(n)
@@ -114,8 +129,7 @@ def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) ->
     app_fields = pivot_values(app, {"app_customer_id": F.col("meta_key") == "customer_id",
                                     "decision_end_use": F.col("meta_key") == "decision_end_use"}).withColumnRenamed(
         "object_id", "s_lapp_id")
-    t = (w.join(conf, "scheme_id", "left").join(lan_customer, "lan_id", "left")
-         .join(app_fields, "s_lapp_id", "left"))
+    t = _look_up(_look_up(w.join(conf, "scheme_id", "left"), lan_customer, "lan_id"), app_fields, "s_lapp_id")
 
     product = F.col("product_id").isNotNull()
 
@@ -136,27 +150,22 @@ def static_terms(sublan: DataFrame, schemes: DataFrame, lapp_meta: DataFrame) ->
         F.when(product, "product").otherwise("scheme").alias("product_or_scheme"),
         F.when(~product, F.col("sc_category")).alias("product_category"),
         pick("product_id", "scheme_id").alias("loan_product"),
-        F.when(product, _parsed_json("product_json", "base.label")).otherwise(F.col("sc_label")).alias("loan_product_label"),
-        F.when(product, _parsed_json("product_json", "bureau.account_type")).otherwise(F.col("sc_bureau"))
-        .alias("bureau_account_type"),
-        F.when(product, _parsed_json("product_json", "instalment.instalment_method")).otherwise(F.col("sc_method"))
-        .alias("sublan_instalment_method"),
-        F.when(product, _parsed_json("product_json", "disbursal.beneficiary")).otherwise(F.col("sc_beneficiary"))
-        .alias("disbursal_beneficiary"),
+        pick("p_label", "sc_label").alias("loan_product_label"),
+        pick("p_bureau", "sc_bureau").alias("bureau_account_type"),
+        pick("p_method", "sc_method").alias("sublan_instalment_method"),
+        pick("p_beneficiary", "sc_beneficiary").alias("disbursal_beneficiary"),
         tenure.alias("sublan_loan_tenure"),
         numeric_prefix(pick("ld_rate", "s_rate")).try_cast("decimal(10,2)").alias("sublan_loan_interest_rate"),
         numeric_prefix(pick("ld_amount", "s_amount")).try_cast("decimal(12,2)").alias("sublan_loan_amount"),
         setup.alias("sublan_setup_date"),
         F.when(F.coalesce(F.trim(adv), F.lit("")) == "", F.lit(0))
         .otherwise(numeric_prefix(adv, integer=True).try_cast("int")).alias("sublan_advance_instalments"),
-        F.when(product, _parsed_json("product_json", "dealer.type")).otherwise(F.col("dealer_code"))
-        .alias("sublan_dealer_code"),
+        pick("p_dealer", "dealer_code").alias("sublan_dealer_code"),
         pick("core_va", "s_va").alias("sublan_virtual_account"),
         end_date.alias("sublan_loan_end_date"),
         F.date_format(end_date, "dd MMMM, yyyy").alias("sublan_loan_end_date_label"),
         F.when(product, by_tenure).alias("_end_by_tenure"),
-        F.when(product, _parsed_json("product_json", "base.end_use")).otherwise(F.col("decision_end_use"))
-        .alias("loan_end_use"),
+        pick("p_end_use", "decision_end_use").alias("loan_end_use"),
         "loan_city_label", "hypothecation", "dealer_code", "dealer_discount",
     )
 

@@ -8,7 +8,7 @@ import pytest
 from builders import frame, instalment, leg, payment
 from support import sf_dir
 
-from lendlake.plans.loans import calendar, daily, ledger, monthly, observations, outlook, reports, risk
+from lendlake.plans.loans import calendar, daily, ledger, monthly, observations, outlook, reports, risk, terms
 from lendlake.plans.loans.ledger import clean_ledger, ledger_days
 
 
@@ -129,3 +129,31 @@ def test_joins_of_months_follow_the_length_of_spines(spark, monkeypatch, job):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     parts = [int(n) for n in re.findall(r"hashpartitioning\(sublan_id#\d+, obs_month#\d+, (\d+)\)", plan)]
     assert parts and min(parts) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_loans_without_a_looked_up_id_are_dealt_out(spark):
+    """Product loans name no application in the scheme layout and scheme loans no account; neither kind meets in one task."""
+    # Loans made up for this test, 300 of each layout.
+    rows = []
+    for k in range(300):
+        rows += [(f"P{k}", "sublan", "core", "product_id", "PRD1"), (f"P{k}", "sublan", "core", "lan_id", f"LN{k}"),
+                 (f"LN{k}", "lan", "core", "customer_id", f"CU{k}"),
+                 (f"P{k}", "sublan", "loan_details", "product_json", '{"base": {"label": "Label %d"}}' % k),
+                 (f"S{k}", "sublan", "sublan", "scheme_id", "SCH1"), (f"S{k}", "sublan", "sublan", "lapp_id", f"AP{k}")]
+    sublan = frame(spark, [dict(zip(("object_id", "coll_id", "coll_type", "meta_key", "meta_value"), r)) for r in rows], "sublan")
+    scheme = {"object_id": "SCH1", "coll_id": "scheme", "meta_key": "scheme_label", "meta_value": "Scheme 1"}
+    apps = [{"object_id": f"AP{k}", "coll_id": "lapp", "coll_type": "lapp", "meta_key": "customer_id", "meta_value": f"CA{k}"}
+            for k in range(300)]
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in large}
+    for key, value in large.items():  # as for large tables
+        spark.conf.set(key, value)
+    try:
+        parts = terms.static_terms(sublan, frame(spark, [scheme], "loan_scheme"), frame(spark, apps, "lapp_meta")).select(
+            "sublan_id", "customer_id", "loan_product_label").rdd.glom().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(map(len, parts)) < 150
+    assert {tuple(r) for part in parts for r in part} == {
+        row for k in range(300) for row in ((f"P{k}", f"CU{k}", f"Label {k}"), (f"S{k}", f"CA{k}", "Scheme 1"))}
